@@ -32,18 +32,13 @@ class FlatArm:
     def reach(self) -> float:
         return self.upper_link + self.lower_link
 
-    def tip_sql(self, shoulder: str, elbow: str) -> tuple[str, str]:
-        """SQL for the x and y of the tip, given SQL for the two angles."""
-        upper, lower = f"radians({shoulder})", f"radians(({shoulder}) + ({elbow}))"
-        return (
-            f"({self.upper_link}D * cos({upper}) + {self.lower_link}D * cos({lower}))",
-            f"({self.upper_link}D * sin({upper}) + {self.lower_link}D * sin({lower}))",
-        )
-
     def tip(self, shoulder: str, elbow: str) -> tuple[Column, Column]:
         """The x and y of the tip for two angle columns."""
-        x, y = self.tip_sql(quoted(shoulder), quoted(elbow))
-        return F.expr(x), F.expr(y)
+        upper, lower = f"radians({quoted(shoulder)})", f"radians({quoted(shoulder)} + {quoted(elbow)})"
+        return (
+            F.expr(f"{self.upper_link}D * cos({upper}) + {self.lower_link}D * cos({lower})"),
+            F.expr(f"{self.upper_link}D * sin({upper}) + {self.lower_link}D * sin({lower})"),
+        )
 
 
 TWO_JOINT_ARM = FlatArm()

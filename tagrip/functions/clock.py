@@ -1,6 +1,6 @@
 """Arithmetic on zoneless timestamps that gives the same answer in every session time zone."""
 
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +13,11 @@ DAY = timedelta(days=1)
 Moment = datetime | str
 
 
+def utc_now() -> datetime:
+    """The current time as the tables hold times: in UTC, without a zone."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def parse_time(moment: Moment) -> datetime:
     """Read 'YYYY-MM-DD HH:MM:SS' text; anything else but a zoneless datetime is a ValueError."""
     if isinstance(moment, str):

@@ -22,14 +22,8 @@ def build_dataset(poses: DataFrame, folder: str, seed: int, joints: int = JOINTS
 
     Returns one row per complete pose: cluster_no, partner_id and distance if it has one, and codes.
     """
-    used = encoded(with_position(poses), joints)
-    centres = fit_centres(used, "pose_id", POSITION, clusters, seed)
-    vectors = used.select(
-        "pose_id",
-        nearest_centre(POSITION, centres)["cluster_no"].alias("cluster_no"),
-        *POSITION,
-        F.transform("codes", lambda code: rounded(code, 12)).alias("codes"),
-    )
+    codes = F.transform("codes", lambda code: rounded(code, 12)).alias("codes")
+    vectors = cluster_positions(poses, seed, joints, clusters).select("pose_id", "cluster_no", *POSITION, codes)
     vectors = write_and_read(vectors, f"{folder}/vectors")
     pairs = write_and_read(mutual_pairs(vectors, ["cluster_no"]), f"{folder}/pairs")
     distance_statistics(pairs).write.parquet(f"{folder}/pair_statistics")
@@ -38,6 +32,13 @@ def build_dataset(poses: DataFrame, folder: str, seed: int, joints: int = JOINTS
     return vectors.join(partners, "pose_id", "left").select("pose_id", "cluster_no", "partner_id", "distance", "codes")
 
 
+def cluster_positions(poses: DataFrame, seed: int, joints: int = JOINTS, clusters: int = CLUSTERS) -> DataFrame:
+    """The complete, tracked poses with their codes and the ``cluster_no`` of their tip position."""
+    used = encoded(with_position(poses), joints)
+    centres = fit_centres(used, "pose_id", POSITION, clusters, seed)
+    return used.withColumn("cluster_no", nearest_centre(POSITION, centres)["cluster_no"])
+
+
 def cluster_configurations(poses: DataFrame, seed: int, joints: int = JOINTS, clusters: int = CLUSTERS) -> DataFrame:
     """Group complete poses by their codes: cluster_no, that cluster's centre and the distance to it."""
     used = encoded(poses, joints)

@@ -1,9 +1,11 @@
 """Fitting arm models, saving and reloading them, and scoring them on held-out poses.
 
-Each job fills a new folder with ``model``, ``predictions`` and ``metrics``, and returns the
+Each training job fills a new folder with ``model``, ``predictions`` and ``metrics``, and returns the
 predictions that the reloaded model made for the test poses.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from tagrip.functions.numbers import finite
 from tagrip.operators.arms.linear import LinearMap, fit_least_squares
 from tagrip.operators.arms.network import Network, train_on_angles, train_on_reach
 from tagrip.operators.arms.poses import POSITION, encoded, with_angles, with_position
-from tagrip.operators.arms.scoring import decoded, regression_metrics, tip_metrics
+from tagrip.operators.arms.scoring import decoded, refined, regression_metrics, tip_metrics
 from tagrip.sources.model_files import load_model, save_model
 from tagrip.sources.scratch import write_and_read
 
@@ -36,6 +38,20 @@ def train_self_supervised(poses: DataFrame, folder: str, seed: int) -> DataFrame
     return predictions.where("is_test").select("pose_id", "angle1", "angle2", "miss")
 
 
+def compare_training(poses: DataFrame, folder: str, seed: int) -> DataFrame:
+    """Train both ways, and give each one's mean miss on the same test poses before and after refining."""
+    used = with_angles(poses, 2).where(finite("x", "y"))
+    scores = []
+    for method, train in (("supervised", train_on_angles), ("self_supervised", train_on_reach)):
+        save_model(poses.sparkSession, train(used.where("NOT is_test"), seed), f"{folder}/{method}")
+        scores.append(predict_angles(used.where("is_test"), f"{folder}/{method}").withColumn("method", F.lit(method)))
+    return (
+        refined(reduce(DataFrame.union, scores))
+        .groupBy("method")
+        .agg(F.expr("count(*) AS n"), F.expr("avg(miss_before) AS miss_before"), F.expr("avg(miss) AS miss_after"))
+    )
+
+
 def predict_angles(poses: DataFrame, model_folder: str) -> DataFrame:
     """Steer to each pose's x and y with a saved network, and work out where the tip lands."""
     network = load_model(poses.sparkSession, Network, model_folder)

@@ -5,9 +5,12 @@ from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tagrip.functions.clock import Moment
+from tagrip.functions.names import quoted
 from tagrip.operators.conform import conform
+from tagrip.operators.joins import look_up
 from tagrip.operators.merge import has_whole_key, unseen_rows, update, upsert
 from tagrip.session import run_together
 from tagrip.sources.records import as_rows
@@ -69,11 +72,11 @@ class Batch:
     retired: Collection[str] = ()
 
 
-def load(batch: Batch, target: Target) -> DataFrame:
+def load(batch: Batch, target: Target, **notes: object) -> DataFrame:
     """Write a batch to one table, all or nothing, and return the rows that were written.
 
     Those are the added rows under Append and IgnoreConflicts, and otherwise the whole table;
-    UpdateOnly flags them as ``updated`` or not. Only Append does anything when it is repeated.
+    UpdateOnly flags them as ``updated`` or not.
     """
     table, order, schema = target.table, batch.order, target.table.version().schema
 
@@ -83,41 +86,50 @@ def load(batch: Batch, target: Target) -> DataFrame:
 
     match target.rule:
         case Append():
-            return table.append(shaped().to(schema))
+            return table.append(shaped().to(schema), **notes)
         case IgnoreConflicts(keys):
-            return table.extend(lambda stored: unseen_rows(stored, shaped(), keys, order))
-        case Upsert(keys, overwrite, overwrite_unless_null, reject_null_keys):
+            return table.extend(lambda stored: unseen_rows(stored, shaped(), keys, order), **notes)
+        case Upsert(keys, always, unless_null, reject_null_keys):
             rows = shaped().where(has_whole_key(keys)) if reject_null_keys else shaped()
-            return table.rewrite(lambda stored: upsert(stored, rows, keys, order, overwrite, overwrite_unless_null))
+            return table.rewrite(lambda stored: upsert(stored, rows, keys, order, always, unless_null), **notes)
         case UpdateOnly(keys, columns):
             rows = shaped(pad=set(schema.names) - {*keys, *columns, order})
-            return table.rewrite(lambda stored: update(stored, rows, keys, order, columns))
+            return table.rewrite(lambda stored: update(stored, rows, keys, order, columns), **notes)
     raise TypeError(f"unknown conflict rule {target.rule!r}")
 
 
 def load_all(batch: Batch, targets: Mapping[str, Target]) -> DataFrame:
-    """Load several tables side by side, and report per table what became of the batch's distinct rows."""
+    """Load several tables side by side, and report per table what became of the batch's distinct rows.
+
+    Each table notes a fingerprint of its last batch and does not take the same batch again. So
+    after a failure the whole load can be repeated, even where rows without a key were inserted.
+    """
     spark = batch.rows.sparkSession
-    distinct_rows = batch.rows.select(batch.order).distinct().count()
-    loads = {name: partial(_load_and_count, batch, target, distinct_rows) for name, target in targets.items()}
+    hashes = batch.rows.select(quoted(batch.order), F.xxhash64("*").alias("_hash")).distinct()
+    distinct_rows, checksum = hashes.selectExpr("count(*)", "bit_xor(_hash)").first()
+    loads = {name: partial(_load_once, batch, target, distinct_rows, checksum) for name, target in targets.items()}
     reports = [{"table_name": name, **counts} for name, counts in run_together(spark, loads).items()]
     return as_rows(spark, reports, LOAD_REPORT)
 
 
-def _load_and_count(batch: Batch, target: Target, distinct_rows: int) -> dict[str, int]:
-    stored, rows = target.table.read(), batch.rows.withColumnsRenamed(dict(target.renames))
-    load(batch, target)
-    before, after = stored.count(), target.table.read().count()
-    inserted = after - before
+def _load_once(batch: Batch, target: Target, distinct_rows: int, checksum: int | None) -> dict[str, int]:
+    table, fingerprint = target.table, f"{distinct_rows}:{checksum}"
+    if table.version().notes.get("last_load") != fingerprint:
+        load(batch, target, last_load=fingerprint, rows_before=table.read().count())
+    before, after = table.version().notes["rows_before"], table.read().count()
+
+    rows, order = batch.rows.withColumnsRenamed(dict(target.renames)), quoted(batch.order)
+    not_inserted = distinct_rows - (after - before)
     updated = ignored = rejected = 0
     match target.rule:
         case IgnoreConflicts():
-            ignored = distinct_rows - inserted
+            ignored = not_inserted
         case Upsert(keys, reject_null_keys=rejects):
-            rejected = rows.where(~has_whole_key(keys)).select(batch.order).distinct().count() if rejects else 0
-            updated = distinct_rows - inserted - rejected
+            rejected = rows.where(~has_whole_key(keys)).select(order).distinct().count() if rejects else 0
+            updated = not_inserted - rejected
         case UpdateOnly(keys):
-            offered = rows.select(*dict.fromkeys([batch.order, *keys])).distinct()
-            updated = offered.join(stored.select(*keys).distinct(), list(keys), "left_semi").count()
-            ignored = distinct_rows - updated
-    return dict(rows_before=before, inserted=inserted, updated=updated, ignored=ignored, rejected=rejected, rows_after=after)
+            stored_keys = table.read().select(*map(quoted, keys)).distinct()
+            updated = look_up(rows, stored_keys, keys, "left_semi").select(order).distinct().count()
+            ignored = not_inserted - updated
+    fates = {"inserted": after - before, "updated": updated, "ignored": ignored, "rejected": rejected}
+    return {"rows_before": before, **fates, "rows_after": after}

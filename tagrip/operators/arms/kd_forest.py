@@ -5,7 +5,7 @@ from collections.abc import Iterator
 import numpy as np
 
 # The most pairs of a query and a node that are looked at together, which bounds a search's memory.
-PAIRS_AT_ONCE = 16_384
+PAIRS_AT_ONCE = 8_192
 
 
 def spans(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -39,6 +39,9 @@ class Cells:
     forest: KdForest | None
     buckets: int
 
+    def __len__(self) -> int:
+        return self.buckets + (int((self.forest.left < 0).sum()) if self.forest else 0)
+
     def home(self, group_keys: np.ndarray, points: np.ndarray) -> np.ndarray:
         """The cell of each point."""
         cells = group_keys % self.buckets
@@ -76,20 +79,20 @@ class NeighbourSearch:
         self.id_column, self.axes, self.by = id_column, list(axes), list(by)
         context = points.sparkSession.sparkContext
         total = max(points.count(), 1)
-        cell_size = cell_size or min(max(math.ceil(1.25 * total / context.defaultParallelism), SMALLEST_CELL), LARGEST_CELL)
+        cell_size = cell_size or min(max(math.ceil(total / context.defaultParallelism), SMALLEST_CELL), LARGEST_CELL)
         share = min(1.0, SAMPLE_PER_CELL / cell_size, LARGEST_SAMPLE / total)
-        self._tasks = math.ceil(1.25 * total / cell_size)
 
         # Copies of a position are drawn together, so a crowded position counts once.
         drawn = points.where(uniform(0, *by, *axes) < share).select(F.xxhash64(*by).alias("_group"), *axes)
         sample = drawn.distinct().limit(2 * LARGEST_SAMPLE).toArrow().to_pandas()
         per_cell = max(math.ceil(share * cell_size), 4)
-        sample = sample[sample.groupby("_group")["_group"].transform("size") > per_cell // 2]
+        is_large = sample.groupby("_group")["_group"].transform("size") > per_cell // 2
+        buckets, sample = int((~is_large).sum()) // per_cell + 1, sample[is_large]
         large, roots = np.unique(sample["_group"].to_numpy(), return_inverse=True)
         forest = KdForest(_coordinates(sample, axes), roots, per_cell) if len(large) else None
         if forest:
             forest.fill_space()
-        self._cells = Cells(large, forest, self._tasks)
+        self._cells = Cells(large, forest, buckets)
 
     def nearest(self, points: DataFrame, count: int, slack: float = 1.0) -> DataFrame:
         """Each point's ``count`` nearest others as neighbour_no, neighbour_id and distance; ties by id.
@@ -157,8 +160,8 @@ class NeighbourSearch:
         )
         answers = rows.selectExpr(identity, *by, f"{identity} AS neighbour_id", "reach AS distance").schema
         located = rows.mapInPandas(locate, rows.schema)
-        visited = located.repartitionById(self._tasks, "_cell").groupBy("_cell").applyInPandas(send_visitors, rows.schema)
-        found = visited.repartitionById(self._tasks, "_cell").groupBy("_cell").applyInPandas(answer, answers)
+        visited = located.repartitionById(len(cells), "_cell").groupBy("_cell").applyInPandas(send_visitors, rows.schema)
+        found = visited.repartitionById(len(cells), "_cell").groupBy("_cell").applyInPandas(answer, answers)
         best = top_per_group(found, [identity], ["distance", "neighbour_id"], count)
         return best.selectExpr(identity, *by, "pos AS neighbour_no", "neighbour_id", "distance")
 
@@ -190,7 +193,7 @@ class _CellSearch:
             found = [self._first_guess(block)]
             reach = self.radius[block] / slack
             for query, leaf in self.forest.leaves_within(self.points[:, block], self.roots[block], reach):
-                found.append(self._within_radius(block[query], self.forest.start[leaf], self.forest.stop[leaf]))
+                found.append(self._in_leaves(block[query], leaf))
                 if sum(len(part[0]) for part in found) > 8 * self.count * QUERIES_AT_ONCE:
                     found = [self._keep_best(found)]
                     reach[:] = self.radius[block] / slack
@@ -202,16 +205,24 @@ class _CellSearch:
         return np.array_split(side_by_side, math.ceil(len(side_by_side) / QUERIES_AT_ONCE))
 
     def _first_guess(self, block: np.ndarray) -> list[np.ndarray]:
-        """The best hosts in and beside each row's own leaf."""
-        tree, leaf, root = self.forest, self.leaves[block], self.roots[block]
-        start = np.maximum(tree.start[leaf] - self.count, tree.start[root])
-        stop = np.minimum(tree.stop[leaf] + self.count, tree.stop[root])
-        return self._keep_best([self._within_radius(block, start, stop)])
-
-    def _within_radius(self, queries: np.ndarray, start: np.ndarray, stop: np.ndarray) -> list[np.ndarray]:
-        owner, places = spans(start, stop)
+        """Lower each row's radius by the hosts in and after its own leaf, and return those within it."""
+        tree, root, width = self.forest, self.roots[block], LEAF_SIZE + self.count
+        start = np.maximum(np.minimum(tree.start[self.leaves[block]], tree.stop[root] - width), tree.start[root])
+        places, stop = start[:, None] + np.arange(width), tree.stop[root, None]
+        query, host = np.repeat(block[:, None], width, axis=1), self.hosts[np.minimum(places, stop - 1)]
+        distance = np.where((places < stop) & (query != host), self._distance(query, host), np.nan)
+        self.radius[block] = np.fmin(self.radius[block], np.sort(distance, axis=1)[:, self.count - 1])
+        return self._within_radius(query, host, distance)
+
+    def _in_leaves(self, queries: np.ndarray, leaves: np.ndarray) -> list[np.ndarray]:
+        owner, places = spans(self.forest.start[leaves], self.forest.stop[leaves])
         query, host = queries[owner], self.hosts[places]
-        distance = np.sqrt(sum((values[query] - values[host]) ** 2 for values in self.points))
+        return self._within_radius(query, host, self._distance(query, host))
+
+    def _distance(self, query: np.ndarray, host: np.ndarray) -> np.ndarray:
+        return np.sqrt(sum((values.take(query) - values.take(host)) ** 2 for values in self.points))
+
+    def _within_radius(self, query: np.ndarray, host: np.ndarray, distance: np.ndarray) -> list[np.ndarray]:
         close = (distance <= self.radius[query]) & (query != host)
         return [query[close], host[close], distance[close]]
 

@@ -9,6 +9,7 @@ from tagrip.functions.angles import encode_angles
 from tagrip.functions.numbers import finite, finite_entries, uniform
 from tagrip.operators.expand import repeat_numbered
 from tagrip.operators.joins import look_up
+from tagrip.sources.scratch import precomputed
 
 POSITION = ("x", "y", "z")
 
@@ -51,7 +52,7 @@ def generate_vectors(poses: DataFrame, seed: int, step: float = 0.5) -> DataFram
 
     def draw(limits: Column) -> Column:
         choices = limits["highest"] - limits["lowest"] + 1
-        return (limits["lowest"] + _whole_below(uniform(seed, "joints", "place", limits["joint"]) * choices)) * step
+        return (limits["lowest"] + F.rint(uniform(seed, "joints", "place", limits["joint"]) * choices - 0.5)) * step
 
     return repeat_numbered(arms, "poses", "place").select(
         "joints", F.expr("place + 1 AS vector_no"), F.transform("limits", draw).alias("angles")
@@ -81,7 +82,7 @@ def normalise_positions(poses: DataFrame) -> DataFrame:
     """
     tracked = with_position(poses)
     figures = (F.expr(f"{figure}({axis}) AS {figure}_{axis}") for axis in POSITION for figure in ("avg", "stddev_pop", "min", "max"))
-    training = tracked.where("NOT is_test").groupBy("joints").agg(*figures)
+    training = precomputed(tracked.where("NOT is_test").groupBy("joints").agg(*figures), "training-statistics")
 
     def per_axis(formula: str) -> str:
         return f"array({', '.join(f'if(min_{axis} = max_{axis}, 0D, {formula.format(axis)})' for axis in POSITION)})"

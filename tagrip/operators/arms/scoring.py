@@ -1,5 +1,6 @@
 """Where predicted angles put the two-joint arm's tip, how far off that is, and improving on it."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -117,21 +118,40 @@ def refinement_gains(predictions: DataFrame) -> DataFrame:
 
 
 def _best_move(rows: DataFrame, step: float, arm: FlatArm) -> DataFrame:
+    """Seen from the upper link, a shoulder move only turns the target and an elbow move only the tip.
+
+    So nine misses follow from three targets and three tips, and turning needs no more trigonometry.
+    """
     moves = [(0.0, 0.0), *((a, b) for a in (-step, 0.0, step) for b in (-step, 0.0, step) if a or b)]
     lowest, highest = arm.elbow_limits
+    seen = {
+        "_along": "target_x * cos(radians(angle1)) + target_y * sin(radians(angle1))",
+        "_across": "target_y * cos(radians(angle1)) - target_x * sin(radians(angle1))",
+        "_lower_along": f"{arm.lower_link}D * cos(radians(angle2))",
+        "_lower_across": f"{arm.lower_link}D * sin(radians(angle2))",
+    }
 
-    def miss(shoulder_move: float, elbow_move: float) -> str:
-        x, y = arm.tip_sql(f"angle1 + {shoulder_move}D", f"angle2 + {elbow_move}D")
-        distance = f"sqrt(pow({x} - target_x, 2) + pow({y} - target_y, 2))"
-        allowed = f"angle2 + {elbow_move}D BETWEEN {lowest}D AND {highest}D"
-        return f"{distance} + if({allowed}, 0D, double('inf'))" if shoulder_move or elbow_move else distance
+    def turned(x: str, y: str, degrees: float) -> tuple[str, str]:
+        cos, sin = math.cos(math.radians(degrees)), math.sin(math.radians(degrees))
+        return (f"({x} * {cos}D - {y} * {sin}D)", f"({x} * {sin}D + {y} * {cos}D)") if degrees else (x, y)
 
-    names = [f"_miss{place}" for place in range(len(moves))]
-    tried = rows.selectExpr("*", *(f"{miss(*move)} AS {name}" for move, name in zip(moves, names)))
-    tried = tried.withColumn("_good_enough", F.expr(f"least({', '.join(names)}) + {_SAME_MISS}"))
+    def miss(shoulder_move: float, elbow_move: float) -> str:
+        target_x, target_y = turned("_along", "_across", -shoulder_move)
+        lower_x, lower_y = turned("_lower_along", "_lower_across", elbow_move)
+        distance = f"sqrt(pow({arm.upper_link}D + {lower_x} - {target_x}, 2) + pow({lower_y} - {target_y}, 2))"
+        allowed = f"angle2 + {elbow_move}D >= {lowest}D AND angle2 + {elbow_move}D <= {highest}D"
+        return f"if({allowed}, {distance}, double('inf'))" if shoulder_move or elbow_move else distance
 
-    def chosen(joint: int) -> Column:
-        branches = " ".join(f"WHEN {name} <= _good_enough THEN {move[joint - 1]}D" for move, name in zip(moves, names))
-        return F.expr(f"angle{joint} + CASE {branches} END")
+    def moved(joint: int) -> Column:
+        return F.expr(f"angle{joint} + array({', '.join(f'{move[joint - 1]}D' for move in moves)})[_choice]")
 
-    return tried.withColumns({"angle1": chosen(1), "angle2": chosen(2)}).drop("_good_enough", *names)
+    # The lambda also ends the generated method here; all steps in one would be too long for the JIT.
+    first_best = f"int(array_position(transform(_misses, miss -> miss <= _least + {_SAME_MISS}), true)) - 1"
+    return (
+        rows.withColumns({name: F.expr(value) for name, value in seen.items()})
+        .selectExpr("*", f"array({', '.join(miss(*move) for move in moves)}) AS _misses")
+        .selectExpr("*", "array_min(_misses) AS _least")
+        .selectExpr("*", f"if(isnan(_least), 0, {first_best}) AS _choice")
+        .withColumns({"angle1": moved(1), "angle2": moved(2)})
+        .select(*rows.columns)
+    )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tagrip.functions.clock import micros
 from tagrip.operators.devices.light import decided_level
 from tagrip.operators.throttle import throttle
-from tagrip.operators.timeline import look_back
+from tagrip.operators.timeline import look_back, shared
 
 MEASURING, CLOSING, WAITING = 0, 1, 2
 
@@ -27,8 +27,8 @@ _COMMANDED = f"CASE WHEN in_b THEN {MEASURING} WHEN in_a THEN {CLOSING} END"
 
 def throttled_samples(samples: DataFrame, period: timedelta = MEASURING_PERIOD) -> DataFrame:
     """The samples left when each must follow the last accepted one by ``period``, with ``gap_us``."""
-    marked = throttle(samples.select("device_id", "sampled_at", "clear_light"), "device_id", "sampled_at", period)
-    return marked.where("accepted").drop("accepted")
+    readings = samples.select("device_id", "sampled_at", "clear_light").distinct()
+    return throttle(readings, "device_id", "sampled_at", period).where("accepted").drop("accepted")
 
 
 def idle_gaps(samples: DataFrame, timeout: timedelta = IDLE_TIMEOUT) -> DataFrame:
@@ -95,8 +95,8 @@ def control_replay(
     measuring = F.expr(f"state = {MEASURING}")
     level = F.when(F.col("accepted"), decided_level()).when(~measuring, False)
     measured = throttle(commanded, "device_id", "sampled_at", period, eligible=measuring).withColumn("level", level)
-    traced = look_back(measured.drop("clear_light", "gap_us"), ["device_id"], "sampled_at", was_high=F.col("level"))
-    return traced.selectExpr(
+    levels = shared(measured.drop("clear_light", "gap_us"))
+    return look_back(levels, ["device_id"], "sampled_at", was_high=F.col("level")).selectExpr(
         "device_id",
         "sampled_at",
         "state",

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagrip.functions.clock import micros
-from tagrip.operators.timeline import look_back
+from tagrip.operators.timeline import look_back, shared
 
 # Clear-light counts below which the signal falls, and above which it rises.
 DARK = 35
@@ -33,7 +33,7 @@ def timed_signal_changes(samples: DataFrame, dark: int = DARK, bright: int = BRI
     switches = _levels(samples, dark, bright).where("signal_high != was_high")
     switches = switches.selectExpr("device_id", "sampled_at AS changed_at", "signal_high", "first_at AS began_at")
     held = micros(F.expr("changed_at - coalesce(previous_at, began_at)"))
-    return look_back(switches, ["device_id"], "changed_at").select(
+    return look_back(shared(switches), ["device_id"], "changed_at").select(
         "device_id", "changed_at", "signal_high", held.alias("held_us")
     )
 

@@ -7,7 +7,7 @@ ordinary aggregate, so a run of any length is shared among tasks.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagrip.operators.timeline import look_back
+from tagrip.operators.timeline import look_back, shared
 
 # The sensor's default alert range, and the registers that set it.
 LOW_THRESHOLD = 0
@@ -40,15 +40,11 @@ def configured_alerts(samples: DataFrame, calls: DataFrame) -> DataFrame:
         f"if(target = {LOW_THRESHOLD_REGISTER}, val, NULL) AS low",
         f"if(target = {HIGH_THRESHOLD_REGISTER}, val, NULL) AS high",
     )
-    instants = (
-        _readings(samples)
-        .unionByName(writes, allowMissingColumns=True)
-        .groupBy("device_id", "sampled_at")
-        .agg(*(F.expr(f"max({name}) AS {name}") for name in ("proximity", "low", "high")))
-    )
+    events = _readings(samples).unionByName(writes, allowMissingColumns=True)
+    events = events.withColumn("is_reading", F.isnotnull("proximity"))
     flagged = (
-        look_back(instants, ["device_id"], "sampled_at", earlier_low=F.col("low"), earlier_high=F.col("high"))
-        .where("proximity IS NOT NULL")
+        look_back(events, ["device_id"], "sampled_at", "is_reading", earlier_low=F.col("low"), earlier_high=F.col("high"))
+        .where("is_reading")
         .selectExpr(
             "device_id",
             "sampled_at",
@@ -58,7 +54,7 @@ def configured_alerts(samples: DataFrame, calls: DataFrame) -> DataFrame:
         )
     )
     return _persistent_runs(
-        flagged,
+        shared(flagged),
         "min_by(low_threshold, sampled_at) AS low_threshold",
         "min_by(high_threshold, sampled_at) AS high_threshold",
     )

@@ -1,10 +1,12 @@
-"""A join for looking up per-key figures when one key may hold a large share of the rows."""
+"""Joins for a large side in which one key may hold a great share of the rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagrip.functions.names import quoted
+
 _KEY_HASH = "_key_hash"
 
 
@@ -16,6 +18,14 @@ def look_up(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     on the same keys, which is the usual case here. Joining on the keys' hash as well gives the
     join shuffles of its own.
     """
-    key_hash = F.xxhash64(*keys)
+    key_hash = F.xxhash64(*map(quoted, keys))
     joined = rows.withColumn(_KEY_HASH, key_hash).join(per_key.withColumn(_KEY_HASH, key_hash), [_KEY_HASH, *keys], how)
     return joined.drop(_KEY_HASH)
+
+
+def matching(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows whose key occurs in a batch. The range of the batch's keys lets the scan skip data."""
+    key_type = rows.schema[key].dataType
+    ends = batch.agg(F.min(key).cast("string"), F.max(key).cast("string")).first()
+    in_range = F.col(key).between(*(F.lit(end).cast(key_type) for end in ends))
+    return look_up(rows.where(in_range), batch.select(key).distinct(), [key], "left_semi")

@@ -8,6 +8,7 @@ from tagrip.functions.text import ascii_lower, strip_blanks, words
 from tagrip.operators.joins import look_up
 from tagrip.operators.posts.tags import latest_per_text, mentions
 from tagrip.operators.posts.trending import THREE_DAYS
+from tagrip.sources.scratch import materialise
 
 
 def digest_entries(posts: DataFrame, tags: DataFrame, base_time: Moment) -> DataFrame:
@@ -47,24 +48,25 @@ def digest_texts(entries: DataFrame) -> DataFrame:
 
 def extractive_summaries(posts: DataFrame) -> DataFrame:
     """Per tag, its number of distinct texts and the one with the highest summed TF-IDF weight."""
-    # Terms and tags travel with a hash of their text; only the weighed texts are shuffled whole.
+    # Terms and tags travel with a hash of their text, so a text is not copied for each of them.
     texts = posts.where("content IS NOT NULL").withColumn("text_id", F.expr("unhex(sha2(content, 224))"))
     documents = texts.select("text_id", "content").distinct()
-    term_counts = (
-        documents.select("text_id", F.explode(words(ascii_lower(F.col("content")))).alias("term"))
-        .groupBy("text_id", "term")
-        .agg(F.expr("count(*) AS occurrences"))
-    )
-    document_count = documents.agg(F.count("*")).scalar()
-    rarities = term_counts.groupBy("term").agg(F.expr("count_if(occurrences > 0) AS holders"))
-    rarities = rarities.select("term", F.ln(document_count / F.col("holders")).alias("rarity"))
-    weights = look_up(term_counts, rarities, ["term"]).groupBy("text_id").agg(F.expr("sum(occurrences * rarity) AS weight"))
+    terms = words(ascii_lower(F.col("content")))
+
+    # Every document also holds the empty term, whose holders are thus the number of documents.
+    holders = documents.select(F.explode(F.array_append(F.array_distinct(terms), "")).alias("term")).groupBy("term").count()
+    holders = materialise(holders, "term-holders")
+    document_count = holders.where("term = ''").select("count").scalar()
+    rarities = holders.select("term", F.ln(document_count / F.col("count")).alias("rarity"))
+    occurrences = documents.select("text_id", F.explode(terms).alias("term"))
+    weights = look_up(occurrences, rarities, ["term"]).groupBy("text_id").agg(F.expr("sum(rarity) AS weight"))
 
-    candidates = documents.join(weights, "text_id", "left").join(mentions(texts, "text_id").distinct(), "text_id")
-    heaviest = "min(struct(-round(coalesce(weight, 0D), 6), content, coalesce(weight, 0D) AS weight))"
+    weighed = documents.join(weights, "text_id", "left").fillna({"weight": 0.0})
+    ranked = weighed.selectExpr("text_id", "struct(-round(weight, 6) AS lightness, content, weight) AS document")
     return (
-        candidates.groupBy("tag")
-        .agg(F.expr("count(*) AS document_count"), F.expr(f"{heaviest} AS best"))
+        look_up(mentions(texts, "text_id").distinct(), ranked, ["text_id"])
+        .groupBy("tag")
+        .agg(F.expr("count(*) AS document_count"), F.expr("min(document) AS best"))
         .select("tag", "document_count", "best.weight", strip_blanks(F.col("best.content")).alias("summary"))
     )
 

@@ -28,13 +28,13 @@ def backlog(posts: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
 
 def with_labels(posts: DataFrame, labeller: Labeller) -> DataFrame:
     """Fill in the tags of unlabelled posts, adding ``attempts`` and, where they stay null, ``error``."""
-    labels = labeller(posts.where("tags IS NULL")).withColumnRenamed("tags", "_new_tags")
-    labelled = posts.join(labels, "post_id", "left").withColumn("tags", F.coalesce("tags", "_new_tags"))
-    return labelled.selectExpr(
+    waiting = posts.where("tags IS NULL")
+    tried = waiting.drop("tags").join(labeller(waiting), "post_id", "left").selectExpr(
         *posts.columns,
         "coalesce(attempts, 0) AS attempts",
         "if(tags IS NULL, coalesce(error, 'no_reply'), NULL) AS error",
     )
+    return tried.union(posts.where("tags IS NOT NULL").selectExpr("*", "0 AS attempts", "NULL AS error"))
 
 
 def model_labeller(vocabulary: DataFrame, model: Model, calls_at_once: int | None = None) -> Labeller:
@@ -63,13 +63,12 @@ def retrying_labeller(replies: DataFrame) -> Labeller:
     """Replay a post's recorded replies by rising response_id until one is usable."""
 
     def label(posts: DataFrame) -> DataFrame:
-        tries = _replies_to(posts, replies).distinct()
-        outcomes = with_parsed_tags(tries).groupBy("post_id").agg(
+        outcomes = with_parsed_tags(_replies_to(posts, replies)).groupBy("post_id").agg(
             F.expr("min(struct(response_id, tags)) FILTER (WHERE tags IS NOT NULL) AS usable"),
             F.expr("max_by(status, response_id) AS last_status"),
         )
         counted = (
-            look_up(tries, outcomes, ["post_id"])
+            look_up(replies.select("post_id", "response_id").distinct(), outcomes, ["post_id"])
             .where("usable IS NULL OR response_id <= usable.response_id")
             .selectExpr("post_id", "usable.tags", "if(usable IS NULL, last_status, NULL) AS error")
         )
@@ -79,4 +78,4 @@ def retrying_labeller(replies: DataFrame) -> Labeller:
 
 
 def _replies_to(posts: DataFrame, replies: DataFrame) -> DataFrame:
-    return replies.select("post_id", "response_id", "body").join(posts.select("post_id"), "post_id", "left_semi")
+    return look_up(replies.select("post_id", "response_id", "body"), posts.select("post_id"), ["post_id"], "left_semi")

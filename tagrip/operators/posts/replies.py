@@ -1,6 +1,6 @@
 """Reading and checking the labelling model's replies, which ought to be ``{"tags": [...]}``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The agreed output: one to 17 tags, each made of these characters.
@@ -11,6 +11,12 @@ MAX_TAGS = 17
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 
+# Two shortcuts past the JSON parser, which is slow, and slowest when it fails: the expected form
+# without any escapes, and the outline that every JSON value has. A space is any JSON white space.
+_PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
+_PLAIN_REPLY = rf'\A \{{ "tags" : \[ (?:{_PLAIN_STRING} (?:, {_PLAIN_STRING} )*+)?\] \}} \z'
+_JSON_OUTLINE = r'(?s)\A (?:\{ (?:".*)?\}|\[.*\]|".*"|[-+.\w]++) \z'
+
 
 def with_parsed_tags(replies: DataFrame) -> DataFrame:
     """Replace ``body`` by its ``status`` and its ``tags``. No body can make the job fail.
@@ -53,35 +59,44 @@ def with_failure_flag(replies: DataFrame) -> DataFrame:
 
 
 def _checked(replies: DataFrame) -> DataFrame:
-    """Add is_json, is_object and ``_value``, the body with an 's' at the front of every string.
+    """Add is_json, is_object and, unless the body is plain, ``_value``: the body with its strings prefixed.
 
-    from_json ignores trailing text and reads numbers and lists as if they were strings. The
-    prefix lets real strings be told apart afterwards. It also means that the body cannot hold
-    the plain string "end", so finding that next after it proves that nothing else followed.
+    from_json ignores trailing text and reads numbers and lists as if they were strings. An 's' at
+    the front of every string lets real ones be told apart afterwards. It also means that the body
+    cannot hold the string "end", so finding that right after it proves that nothing else followed.
     """
     prefixed = F.regexp_replace("body", _JSON_STRING, '"s$1"')
     pair = F.from_json(F.concat(F.lit("["), prefixed, F.lit(',"end"]')), "array<string>", _STRICT)
-    # Exploding a list of one keeps later filters from being pushed down, each with a parse of its own.
-    return (
-        replies.withColumn("_pair", F.explode(F.array(pair)))
-        .selectExpr("*", "get(_pair, 0) AS _value", "get(_pair, 1) <=> 'end' AS is_json")
-        .selectExpr("*", "is_json AND startswith(_value, '{') <=> true AS is_object")
+    sorted_out = _evaluated_once(replies, "_plain", _body_matches(_PLAIN_REPLY).eqNullSafe(True))
+    return _evaluated_once(sorted_out, "_pair", F.when(~F.col("_plain") & _body_matches(_JSON_OUTLINE), pair)).selectExpr(
+        "*",
+        "get(_pair, 0) AS _value",
+        "_plain OR get(_pair, 1) <=> 'end' AS is_json",
+        "_plain OR is_json AND startswith(_value, '{') <=> true AS is_object",
     )
 
 
 def _dissected(replies: DataFrame) -> DataFrame:
     """Also add has_tags, has_other_keys and items: the last tags list, with null for non-strings."""
     members = "map_entries(from_json(if(is_object, _value, NULL), 'map<string, string>'))"
-    return (
-        _checked(replies)
-        .selectExpr("*", f"explode(array({members})) AS _members")
-        .selectExpr("*", "try_element_at(filter(_members, member -> member.key = 'stags'), -1) AS _tags")
-        .selectExpr(
-            "*",
-            "_tags IS NOT NULL AS has_tags",
-            "exists(_members, member -> member.key != 'stags') AS has_other_keys",
-            """explode(array(transform(
-                   from_json(if(startswith(_tags.value, '['), _tags.value, NULL), 'array<string>'),
-                   item -> if(startswith(item, 's'), substr(item, 2), NULL)))) AS items""",
-        )
+    items = """
+        CASE WHEN _plain THEN regexp_extract_all(substr(body, instr(body, '[')), '"([^"]*+)"')
+             WHEN startswith(_tags.value, '[') THEN transform(
+                 from_json(_tags.value, 'array<string>'), item -> if(startswith(item, 's'), substr(item, 2), NULL))
+        END"""
+    keyed = _evaluated_once(_checked(replies), "_members", F.expr(members)).selectExpr(
+        "*",
+        "try_element_at(filter(_members, member -> member.key = 'stags'), -1) AS _tags",
+        "_plain OR _tags IS NOT NULL AS has_tags",
+        "exists(_members, member -> member.key != 'stags') AS has_other_keys",
     )
+    return _evaluated_once(keyed, "items", F.expr(items))
+
+
+def _body_matches(pattern: str) -> Column:
+    return F.col("body").rlike(pattern.replace(" ", r"[ \t\r\n]*+"))
+
+
+def _evaluated_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column by exploding a list of one, so that no later filter gets a copy of its expression."""
+    return rows.withColumn(name, F.explode(F.array(value)))

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from tagrip.functions.clock import (
     DAY,
+    HOUR,
+    MICROSECOND,
     Moment,
     hours,
     micros,
@@ -25,6 +27,7 @@ from tagrip.operators.posts.tags import mentions
 from tagrip.operators.ranking import top, top_per_group
 
 TOP_TAGS = 20
+MIDNIGHTS_PER_BLOCK = 24
 
 # The ten-day score: a mention starts at 4 and loses 1 a day; an author's sum is divided by 0.8
 # for each of their first three mentions; every author costs the tag 10; at most 10 authors.
@@ -55,17 +58,16 @@ def rising_tags(
     return top(_ten_day_scores(aged, max_authors), _best_first(), count)
 
 
-def slot_totals(posts: DataFrame, width: timedelta, start: str) -> DataFrame:
-    """Mentions per tag, author and slot of the clock, whose beginning is the column ``start``.
+def hourly_totals(posts: DataFrame) -> DataFrame:
+    """Per tag, author and ``hour_start``: the mentions, and how far into the hour they lie in sum.
 
-    ``offset_us`` sums how far into the slot they lie. A mention's weight is linear in its age,
-    so these two totals give the exact ten-day score at any slot boundary.
+    A mention's weight is linear in its age, so these two totals give the exact ten-day score at
+    any full hour.
     """
-    dated = posts.where("posted_at IS NOT NULL").withColumn(start, slot_start(F.col("posted_at"), width))
-    offset = micros(F.col("posted_at") - F.col(start)).cast("decimal(18, 0)")
+    dated = posts.where("posted_at IS NOT NULL").withColumn("hour_start", slot_start(F.col("posted_at"), HOUR))
     return (
-        mentions(dated, "author", start, offset.alias("offset_us"))
-        .groupBy("tag", "author", start)
+        mentions(dated, "author", "hour_start", micros(F.expr("posted_at - hour_start")).alias("offset_us"))
+        .groupBy("tag", "author", "hour_start")
         .agg(F.expr("count(*) AS mentions"), F.expr("sum(offset_us) AS offset_us"))
     )
 
@@ -76,12 +78,13 @@ def rising_tags_from_hours(
     max_authors: int = MAX_AUTHORS,
     count: int = TOP_TAGS,
 ) -> DataFrame:
-    """The ranking of rising_tags for a full hour, from slot totals by ``hour_start`` alone."""
+    """The ranking of rising_tags for a full hour, from hourly_totals alone."""
     base_time = parse_time(base_time)
     if base_time != base_time.replace(minute=0, second=0, microsecond=0):
         raise ValueError(f"hourly totals can only be ranked at a full hour, not at {base_time}")
     recent = hourly.where(within_look_back("hour_start", base_time, TEN_DAYS))
-    aged = recent.withColumn("summed_age", _summed_age(time_literal(base_time), "hour_start"))
+    age_of_hour = hours(time_literal(base_time) - F.col("hour_start"))
+    aged = recent.withColumn("summed_age", F.col("mentions") * age_of_hour - F.col("offset_us") / (HOUR / MICROSECOND))
     return top(_ten_day_scores(aged, max_authors), _best_first(), count)
 
 
@@ -96,16 +99,35 @@ def rising_tags_by_day(
     first, last = parse_time(first_midnight), parse_time(last_midnight)
     if first > last or any(moment.time() != moment.min.time() for moment in (first, last)):
         raise ValueError(f"expected a range of midnights, got {first} to {last}")
-    daily = slot_totals(posts.where(within_look_back("posted_at", last, last - first + TEN_DAYS)), DAY, "day")
-    midnights_served = F.sequence(
-        F.greatest(F.col("day") + F.lit(DAY), time_literal(first)),
-        F.least(F.col("day") + F.lit(TEN_DAYS), time_literal(last)),
-        F.lit(DAY),
+    # Each midnight is a pair of columns in the two aggregates. Copying a mention to its ten midnights
+    # as rows would shuffle ten times as much. Only between blocks of midnights is it copied.
+    midnights = (last - first).days + 1
+    width = min(midnights, MIDNIGHTS_PER_BLOCK)
+    since_first = (hours(F.col("posted_at") - time_literal(first)) / 24).alias("day")
+    served = (f"floor(least(greatest(day + {days}, 0), {midnights - 1}) / {width})" for days in (1, TEN_DAYS.days))
+    dated = (
+        mentions(posts.where(within_look_back("posted_at", last, last - first + TEN_DAYS)), "author", since_first)
+        .where(has_marker(F.col("tag")))
+        .withColumn("block", F.expr(f"explode(sequence({', '.join(served)}))"))
+        .withColumn("day", F.expr(f"day - block * {width}"))
     )
-    aged = daily.withColumn("base_time", F.explode(midnights_served))
-    aged = aged.withColumn("summed_age", _summed_age(F.col("base_time"), "day"))
-    ranked = top_per_group(_ten_day_scores(aged, max_authors, ["base_time"]), ["base_time"], _best_first(), count)
-    return ranked.select("base_time", "pos", "tag", "score", "users")
+
+    per_author, per_tag = [], []
+    for n in range(width):
+        weight = f"if(day < {n} AND day >= {n - TEN_DAYS.days}, {FRESH_WEIGHT} - ({n} - day), NULL)"
+        per_author.append(f"sum({weight}) / {_repeat_divisor(f'count({weight})')}")
+        per_tag.append(f"struct(sum(weights[{n}]) AS weight, count(if(author IS NULL, NULL, weights[{n}])) AS users)")
+    scores = (
+        dated.groupBy("block", "tag", "author")
+        .agg(F.expr(f"array({', '.join(per_author)}) AS weights"))
+        .groupBy("block", "tag")
+        .agg(F.expr(f"array({', '.join(per_tag)}) AS totals"))
+        .selectExpr("block", "tag", "posexplode(totals) AS (n, total)")
+        .where(f"total.weight IS NOT NULL AND total.users <= {max_authors:d}")
+        .selectExpr(f"block * {width} + n AS n", "tag", f"total.weight - {AUTHOR_PENALTY} * total.users AS score", "total.users")
+    )
+    base_time = (time_literal(first) + F.lit(DAY) * F.col("n")).alias("base_time")
+    return top_per_group(scores, ["n"], _best_first(), count).select(base_time, "pos", "tag", "score", "users")
 
 
 def niche_tags(
@@ -135,19 +157,18 @@ def hottest_niche_tags(posts: DataFrame, base_time: Moment, count: int = TOP_TAG
 def _ten_day_scores(aged: DataFrame, max_authors: int, by: Sequence[str] = ()) -> DataFrame:
     """Score tags from rows of tag, author, a number of mentions and their summed age in hours."""
     weight = f"{FRESH_WEIGHT} * sum(mentions) - sum(summed_age) / 24"
-    divisor = f"pow({REPEAT_DIVISOR}D, least(sum(mentions), {REPEATS_REWARDED}))"
     return (
         aged.where(has_marker(F.col("tag")))
         .groupBy(*by, "tag", "author")
-        .agg(F.expr(f"({weight}) / {divisor} AS weight"))
+        .agg(F.expr(f"({weight}) / {_repeat_divisor('sum(mentions)')} AS weight"))
         .groupBy(*by, "tag")
         .agg(F.expr(f"sum(weight) - {AUTHOR_PENALTY} * count(author) AS score"), F.expr("count(author) AS users"))
         .where(f"users <= {max_authors:d}")
     )
 
 
-def _summed_age(base_time: Column, start: str) -> Column:
-    return F.col("mentions") * hours(base_time - F.col(start)) - F.expr("double(offset_us) / 3.6e9")
+def _repeat_divisor(mention_count: str) -> str:
+    return f"pow({REPEAT_DIVISOR}D, least({mention_count}, {REPEATS_REWARDED}))"
 
 
 def _best_first() -> list[Column]:

@@ -9,6 +9,7 @@ from tagrip.functions.names import quoted
 from tagrip.functions.numbers import chi_square_tail
 from tagrip.operators.joins import look_up
 from tagrip.operators.stats.profile import stacked
+from tagrip.sources.scratch import precomputed
 
 NOTABLE_CORRELATION = 0.3
 
@@ -61,6 +62,7 @@ def outcome_counts(table: DataFrame, factors: Sequence[str], outcome: str) -> Da
 
 def cross_tables(counts: DataFrame, outcome: str) -> DataFrame:
     """From outcome_counts: observed and expected counts of every cell, the empty ones included."""
+    counts = precomputed(counts, "outcome-counts")
     per_category, per_outcome = _margins(counts, outcome)
     cells = look_up(per_category, per_outcome, ["factor"]).join(counts, ["factor", "category", outcome], "left")
     return cells.selectExpr(
@@ -74,6 +76,7 @@ def chi_square_tests(counts: DataFrame, factors: Sequence[str], outcome: str) ->
     Empty cells are never listed. Each adds its expected count to the statistic, and together
     they expect what the filled cells leave of the total.
     """
+    counts = precomputed(counts, "outcome-counts")
     per_category, per_outcome = _margins(counts, outcome)
     cells = look_up(look_up(counts, per_category, ["factor", "category"]), per_outcome, ["factor", outcome])
     sums = (

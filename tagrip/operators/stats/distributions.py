@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from tagrip.functions.names import quoted
 from tagrip.operators.expand import repeat_numbered
 from tagrip.operators.joins import look_up
-from tagrip.operators.stats.profile import stacked
-from tagrip.sources.scratch import materialise
+from tagrip.operators.stats.profile import nan_as_null, stacked
+from tagrip.sources.scratch import materialise, precomputed
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 WHISKER_REACH = 1.5
@@ -98,11 +98,12 @@ def approximate_quartiles(table: DataFrame, columns: Sequence[str], rank_error:
     """Quartiles from one pass and a sketch of fixed size, off by at most ``rank_error`` of the rows."""
     shares = ", ".join(map(str, QUARTILES.values()))
     # Merging the tasks' sketches can double their error, so each is built twice as fine.
-    figures = (
-        f"struct(count({name}) AS n, percentile_approx(nanvl(double({name}), NULL), array({shares}), {round(2 / rank_error)}) AS q)"
+    accuracy = round(2 / rank_error)
+    figures = ", ".join(
+        f"struct(count({name}) AS n, percentile_approx(double({name}), array({shares}), {accuracy}) AS q)"
         for name in map(quoted, columns)
     )
-    per_column = table.selectExpr(f"array({', '.join(figures)}) AS figures").selectExpr("posexplode(figures)")
+    per_column = nan_as_null(table).selectExpr(f"array({figures}) AS figures").selectExpr("posexplode(figures)")
     return per_column.select(
         F.get(F.lit(list(columns)), "pos").alias("column_name"),
         "col.n",
@@ -124,7 +125,7 @@ def histograms(frequencies: Frequencies) -> DataFrame:
         "if(max_value > min_value, max_value - min_value, 1) AS extent",
         f"if(max_value > min_value, greatest({sturges}, {freedman_diaconis}), 1) AS bins",
     )
-    layouts = materialise(layouts, "histogram-layouts")
+    layouts = precomputed(layouts, "histogram-layouts")
 
     # Whole numbers are divided as decimals, which keeps a value on an edge in the bin that it opens.
     place = """

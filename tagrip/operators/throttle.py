@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagrip.functions.clock import MICROSECOND, micros, time_literal
+from tagrip.functions.clock import MICROSECOND, micros, slot_number, time_literal
 from tagrip.operators.batches import group_starts, whole_groups
 from tagrip.operators.timeline import SLICE_WIDTH
 
@@ -23,33 +23,29 @@ _LONG_AGO, _FAR_AHEAD, _NEVER = -(2**61), 2**61, -(2**62)
 
 
 def throttle(events: DataFrame, key: str, time: str, gap: timedelta, eligible: Column | None = None) -> DataFrame:
-    """Return the distinct events with ``accepted`` and ``gap_us``, the time since the last accepted.
+    """Return the events with ``accepted`` and ``gap_us``, the time since the last accepted.
 
     Exactly ``gap`` is enough. Events that are rejected or not ``eligible`` do not restart the
     wait. ``gap_us`` is null for rejected events and for a key's first. ``key`` is an integer
-    column; neither it nor the time may be null, and events equal in both must be copies.
+    column; neither it nor the time may be null, and no two events may be equal in both.
     """
     if gap <= timedelta(0):
         raise ValueError("the gap must be positive")
     gap_us = gap // MICROSECOND
-    slice_us = max(SLICE_WIDTH, 100 * gap) // MICROSECOND
     per_slice = [key, "_slice"]
 
-    sliced = (
-        events.distinct()
-        .withColumn("_start", micros(F.col(time) - time_literal(datetime.min)))
-        .withColumn("_slice", F.expr(f"_start DIV {slice_us}"))
-    )
-    if eligible is not None:
-        sliced = sliced.withColumn("_start", F.when(eligible, F.col("_start")).otherwise(_NEVER))
+    instant = micros(F.col(time) - time_literal(datetime.min))
+    start = instant if eligible is None else F.when(eligible, instant).otherwise(_NEVER)
+    sliced = events.withColumns({"_slice": slot_number(F.col(time), max(SLICE_WIDTH, 100 * gap)), "_start": start})
+    sliced = sliced.repartition(*per_slice)
 
-    outcomes = _outcomes(sliced.select(*per_slice, "_start"), per_slice, gap_us)
-    chained = _walk(outcomes.withColumn("_before", F.lit(_LONG_AGO)), [key], "_end", gap_us)
+    outcomes = _outcomes(sliced, per_slice, gap_us).withColumn("_before", F.lit(_LONG_AGO))
+    chained = _walk(outcomes.repartition(key), [key], "_end", gap_us)
     handovers = chained.where("_before IS NOT NULL").select(*per_slice, "_before")
 
-    # A handover has no start, so it sorts first in its slice. A slice without one accepts nothing.
-    walked = _walk(sliced.unionByName(handovers, allowMissingColumns=True), per_slice, "_start", gap_us)
-    return walked.where("_start IS NOT NULL").selectExpr(
+    # A slice that the chain passes over has no handover, and accepts nothing.
+    walked = _walk(sliced.join(handovers.hint("shuffle_hash"), per_slice, "left"), per_slice, "_start", gap_us)
+    return walked.selectExpr(
         *events.columns, "_before IS NOT NULL AS accepted", f"_start - nullif(_before, {_LONG_AGO}) AS gap_us"
     )
 
@@ -60,7 +56,7 @@ def _outcomes(instants: DataFrame, group: Sequence[str], gap_us: int) -> DataFra
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, group):
             starts = batch["_start"].to_numpy()
-            batch, starts = batch.filter(starts != _NEVER), starts[starts != _NEVER]
+            batch, starts = batch.select([*group, "_start"]).filter(starts != _NEVER), starts[starts != _NEVER]
             firsts, stops = _group_bounds(batch, group)
             following = _first_from(starts, starts + gap_us, np.arange(len(starts)), stops)
             last = np.where(following < stops, following, np.arange(len(starts)))
@@ -70,20 +66,20 @@ def _outcomes(instants: DataFrame, group: Sequence[str], gap_us: int) -> DataFra
             entries = entries[np.diff(last[entries], append=-1) != 0]
             yield batch.take(entries).append_column("_end", pa.array(starts[last[entries]]))
 
-    schema = instants.selectExpr("*", "_start AS _end").schema
-    return instants.repartition(*group).sortWithinPartitions(*group, "_start").mapInArrow(follow, schema)
+    schema = instants.selectExpr(*group, "_start", "_start AS _end").schema
+    return instants.sortWithinPartitions(*group, "_start").mapInArrow(follow, schema)
 
 
 def _walk(spans: DataFrame, group: Sequence[str], end: str, gap_us: int) -> DataFrame:
     """In each group, take every span that starts a gap or more after the last taken one ended.
 
-    On the way in, ``_before`` of a group's first row says when the last span before the group
-    ended. On the way out it says so for every taken span, and is null for the others.
+    A group must lie in one partition. On the way in, ``_before`` says when the last span before the
+    group ended. On the way out it says so for every taken span, and is null for the others.
     """
 
     def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, group):
-            starts, ends = (batch[name].fill_null(_NEVER).to_numpy() for name in ("_start", end))
+            starts, ends = batch["_start"].to_numpy(), batch[end].to_numpy()
             firsts, stops = _group_bounds(batch, group)
             following = _first_from(starts, ends + gap_us, np.arange(len(starts)), stops)
 
@@ -98,7 +94,7 @@ def _walk(spans: DataFrame, group: Sequence[str], end: str, gap_us: int) -> Data
             place = batch.schema.get_field_index("_before")
             yield batch.set_column(place, "_before", pa.array(before, mask=before == _NEVER))
 
-    return spans.repartition(*group).sortWithinPartitions(*group, "_start").mapInArrow(take, spans.schema.toNullable())
+    return spans.sortWithinPartitions(*group, "_start").mapInArrow(take, spans.schema.toNullable())
 
 
 def _group_bounds(batch: pa.RecordBatch, group: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:

@@ -21,19 +21,22 @@ _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
-def look_back(events: DataFrame, keys: Sequence[str], time: str, **latest: Column) -> DataFrame:
+def look_back(events: DataFrame, keys: Sequence[str], time: str, ties: str | None = None, **latest: Column) -> DataFrame:
     """Return the distinct events, each with what its key's earlier events left behind.
 
     Every keyword adds a column: the last value of its expression that is not null among the
     events strictly before the row. Also added are ``previous_at``, the time of the event before,
     and ``first_at`` and ``last_at``, the ends of the key's whole history. Keys and times must
-    not be null, and events with the same key and time must be copies.
+    not be null, and events with the same key and time must be copies, unless they differ in
+    the column ``ties``, which then orders them.
+
+    The events are read twice. If they come from costly work, pass them through ``shared`` first.
     """
     carried = {"previous_at": F.col(time), **latest}
     key_list = ", ".join(keys)
-    rows = events.distinct().withColumns({"_slice": slot_number(F.col(time), SLICE_WIDTH), **carried})
+    derived = {"_slice": slot_number(F.col(time), SLICE_WIDTH), **carried}
 
-    summaries = rows.groupBy(*keys, "_slice").agg(
+    summaries = events.withColumns(derived).groupBy(*keys, "_slice").agg(
         F.expr(f"min({time}) AS first_at"),
         F.expr(f"max({time}) AS last_at"),
         *(F.expr(f"max_by({name}, if({name} IS NULL, NULL, {time})) AS {name}") for name in carried),
@@ -48,7 +51,13 @@ def look_back(events: DataFrame, keys: Sequence[str], time: str, **latest: Colum
     )
 
     # A handover has no time, so it sorts ahead of its slice's events and stands in for the past.
-    within_slice = f"PARTITION BY {key_list}, _slice ORDER BY {time} NULLS FIRST {_EARLIER}"
+    order = f"{time} NULLS FIRST" + (f", {ties}" if ties else "")
+    within_slice = f"PARTITION BY {key_list}, _slice ORDER BY {order} {_EARLIER}"
     added = (f"last({name}, true) OVER ({within_slice}) AS {name}" for name in (*carried, "first_at", "last_at"))
-    both = rows.unionByName(handovers, allowMissingColumns=True)
+    both = events.distinct().withColumns(derived).unionByName(handovers, allowMissingColumns=True)
     return both.selectExpr(*events.columns, *added).where(f"{time} IS NOT NULL")
+
+
+def shared(events: DataFrame) -> DataFrame:
+    """Put a shuffle after costly work, so that both readings of look_back start from its output."""
+    return events.distinct()

@@ -54,6 +54,12 @@ def pair_poses_iterative(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs
 
 
+def pair_round_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the number and length of pairs develop as each arm's pairing goes on."""
+    pairs = pairing.pair_repeatedly(read_table(spark, data_dir, POSES), ["joints"])
+    return pairing.distance_statistics(pairs, ["joints", "round_no"])
+
+
 def pair_distance_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far apart the mutually nearest poses of each recording run are."""
     return pairing.group_pair_statistics(read_table(spark, data_dir, POSES), ["run_id", "joints"])
@@ -64,6 +70,11 @@ def pose_kmeans(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFra
     return arm_dataset.cluster_configurations(read_table(spark, data_dir, POSES), seed)
 
 
+def pose_cluster_summary(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """Size, centre and radius of the clusters in the seven-joint arm's data set."""
+    return poses.group_summary(arm_dataset.cluster_positions(read_table(spark, data_dir, POSES), seed), ["cluster_no"])
+
+
 def pose_pca(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven-joint poses reduced to three principal components."""
     return arm_dataset.project_configurations(read_table(spark, data_dir, POSES), scratch_folder(spark, "components"))
@@ -84,6 +95,11 @@ def arm_self_supervised_train(spark: SparkSession, data_dir: str, seed: int = SE
     return arm_models.train_self_supervised(read_table(spark, data_dir, POSES), scratch_folder(spark, "arm-model"), seed)
 
 
+def arm_training_comparison(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """Supervised against self-supervised training, each with and without refinement."""
+    return arm_models.compare_training(read_table(spark, data_dir, POSES), scratch_folder(spark, "arm-models"), seed)
+
+
 def arm_linear_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test predictions of a linear fit of the seven-joint arm's tip position."""
     return arm_models.train_linear_baseline(read_table(spark, data_dir, POSES), scratch_folder(spark, "arm-baseline"))

@@ -93,6 +93,11 @@ WITH pairs1 AS MATERIALIZED (
 ), {",".join(_later_pairs(number) for number in (2, 3, 4, 5))}
 SELECT * FROM pairs5"""
 
+PAIRING_PROGRESS = f"""
+SELECT joints, round_no, count(*) AS pair_count, avg(distance) AS mean_distance, min(distance) AS min_distance,
+       max(distance) AS max_distance
+FROM ({REPEATED_PAIRING}) GROUP BY ALL"""
+
 PAIR_DISTANCES_PER_RUN = f"""
 SELECT run_id, joints, pose_count, count(distance) AS pair_count, avg(distance) AS mean_distance,
        min(distance) AS min_distance, max(distance) AS max_distance

@@ -4,7 +4,7 @@ from tagrip.plans.labelling_sql import PARSED_REPLIES
 
 _FEED = """
 WITH feed AS (
-    SELECT * REPLACE (nullif(price, 'nan'::DOUBLE) AS price, nullif(market_cap, 'nan'::DOUBLE) AS market_cap),
+    SELECT * REPLACE (if(isnan(price), NULL, price) AS price, if(isnan(market_cap), NULL, market_cap) AS market_cap),
            TIMESTAMP '2024-11-16 00:00:00' AS loaded_at
     FROM token_feed
 ), conformed AS (

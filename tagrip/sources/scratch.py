@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+FEW_ROWS = 5_000
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a new folder that all executors can reach."""
@@ -31,6 +33,18 @@ def materialise(rows: DataFrame, purpose: str) -> DataFrame:
     return write_and_read(rows, scratch_folder(rows.sparkSession, purpose))
 
 
+def precomputed(summary: DataFrame, purpose: str, few: int = FEW_ROWS) -> DataFrame:
+    """Compute a summary now, so that its users share it and the planner knows its true size.
+
+    Up to ``few`` rows become part of the plan, and can be broadcast before the other side of a
+    join is shuffled in vain. Anything larger is written to scratch space.
+    """
+    rows = summary.limit(few + 1).toArrow()
+    if rows.num_rows > few:
+        return materialise(summary, purpose)
+    return summary.sparkSession.createDataFrame(rows, summary.schema).coalesce(1)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the actions of one block; a lost cache is rebuilt from the lineage."""

@@ -40,8 +40,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read a table's files, oldest first, and any that arrive later, as a stream."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    """Read a table's files, oldest first, and any that arrive later, as a stream; the table must exist."""
+    reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses the path of a single file, but accepts a pattern that matches it.

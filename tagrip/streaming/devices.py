@@ -59,15 +59,20 @@ class DeviceFollower(StandingJob):
 
     def final_events(self) -> DataFrame:
         """All events if the stream has ended: the certain ones, and those of the rows still held."""
-        return self.events.read().unionByName(self._new_events(self.detector.find(self.held.read())))
+        remaining = self._new_events(self.detector.find(self.held.read()))
+        return self.events.read().unionByName(remaining) if self.events.exists() else remaining
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return self.detector.narrow(stream)
+        narrowed = self.detector.narrow(stream)
+        self.held.create(narrowed.drop("received_at").schema)
+        return narrowed
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        self.held.create(batch.drop("received_at").schema)
-        if not self.lacks(self.held, batch_id):
-            return
+        if self.lacks(self.held, batch_id):
+            with cached(batch):
+                self._advance(batch, batch_id)
+
+    def _advance(self, batch: DataFrame, batch_id: int) -> None:
         time, settled = F.col(self.detector.time), self.settled_before()
         horizon = F.col("received_at") - F.lit(self.max_delay)
         late = (time < horizon) | (time < time_literal(settled))

@@ -5,8 +5,8 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagrip.functions.clock import micros, slot_start, time_literal
-from tagrip.operators.joins import look_up
+from tagrip.functions.clock import micros, slot_start
+from tagrip.operators.joins import matching
 from tagrip.operators.posts.labellers import Labeller, with_labels
 from tagrip.operators.posts.replies import with_failure_flag
 from tagrip.operators.posts.reposts import strip_reposted_handles
@@ -35,12 +35,12 @@ class LabelService(StandingJob):
         if self.lacks(self.posts, batch_id):
             labelled = self._labelled(batch).withColumn("arrived", F.lit(True))
             arrivals = self.posts.patch(
-                lambda stored: stored.join(ids, "post_id", "left_semi"),
+                lambda stored: matching(stored, ids, "post_id"),
                 lambda stored: stored.join(ids, "post_id", "left_anti").unionByName(labelled, allowMissingColumns=True),
                 **self.receipt(self.posts, batch_id),
             ).where("arrived")
         else:
-            arrivals = self.posts.read().join(ids, "post_id", "left_semi")
+            arrivals = matching(self.posts.read(), ids, "post_id")
         if self.lacks(self.runs, batch_id):
             counts = arrivals.selectExpr(
                 "count(*) AS posts", "count_if(attempts > 0 AND error IS NULL) AS labelled", "count(error) AS failed"
@@ -86,20 +86,14 @@ class ReplyMonitor(StandingJob):
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         if self.lacks(self.replies, batch_id):
             batch = self.replies.append(batch, **self.receipt(self.replies, batch_id))
-        earliest = batch.agg(F.min("run_start")).first()[0]
-        if earliest is None or not self.lacks(self.runs, batch_id):
-            return
-        slots = batch.select("run_start").distinct()
-
-        def in_slots(rows: DataFrame) -> DataFrame:
-            return look_up(rows.where(F.col("run_start") >= time_literal(earliest)), slots, ["run_start"], "left_semi")
-
-        recounted = _run_figures(in_slots(self.replies.read()))
-        self.runs.patch(
-            in_slots,
-            lambda stored: stored.join(slots, "run_start", "left_anti").unionByName(recounted),
-            **self.receipt(self.runs, batch_id),
-        )
+        if self.lacks(self.runs, batch_id):
+            slots = batch.select("run_start").distinct()
+            recounted = _run_figures(matching(self.replies.read(), batch, "run_start"))
+            self.runs.patch(
+                lambda stored: matching(stored, batch, "run_start"),
+                lambda stored: stored.join(slots, "run_start", "left_anti").unionByName(recounted),
+                **self.receipt(self.runs, batch_id),
+            )
 
 
 def _run_figures(replies: DataFrame) -> DataFrame:

@@ -1,14 +1,14 @@
 """Hourly mention totals, and a ten-day ranking kept current from them without rereading posts."""
 
-from datetime import UTC, datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagrip.functions.clock import HOUR, Moment, slot_start, time_literal
+from tagrip.functions.clock import HOUR, Moment, slot_start, time_literal, utc_now
 from tagrip.functions.text import has_marker
-from tagrip.operators.joins import look_up
-from tagrip.operators.posts.trending import rising_tags_from_hours, slot_totals
+from tagrip.operators.joins import matching
+from tagrip.operators.posts.trending import hourly_totals, rising_tags_from_hours
 from tagrip.streaming.standing_job import MAX_DELAY, StandingJob
 
 _KEY = ["tag", "author", "hour_start"]
@@ -42,16 +42,16 @@ class HourlyTotals(StandingJob):
             return
         on_time = batch.where("NOT late")
         late_rows = self.late_rows() + (0 if self.max_delay is None else batch.where("late").count())
-        hours = on_time.select(slot_start(F.col("posted_at"), HOUR).alias("hour_start")).distinct()
+        hours = on_time.select(slot_start(F.col("posted_at"), HOUR).alias("hour_start"))
 
         # Files are written in order of hours, so that finished hours settle in files of their own.
         def add_batch(stored: DataFrame) -> DataFrame:
-            both = stored.unionByName(slot_totals(on_time, HOUR, "hour_start").to(stored.schema))
+            both = stored.unionByName(hourly_totals(on_time))
             summed = both.groupBy(*_KEY).agg(F.expr("sum(mentions) AS mentions"), F.expr("sum(offset_us) AS offset_us"))
             return summed.sortWithinPartitions("hour_start")
 
         self.totals.patch(
-            lambda stored: look_up(stored, hours, ["hour_start"], "left_semi"),
+            lambda stored: matching(stored, hours, "hour_start"),
             add_batch,
             late_rows=late_rows,
             **self.receipt(self.totals, batch_id),
@@ -75,6 +75,6 @@ class TrendRefresher(HourlyTotals):
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         super().handle(batch, batch_id)
         if self.lacks(self.ranking, batch_id):
-            base_time = self.base_time or datetime.now(UTC).replace(minute=0, second=0, microsecond=0, tzinfo=None)
+            base_time = self.base_time or utc_now().replace(minute=0, second=0, microsecond=0)
             ranking = rising_tags_from_hours(self.totals.read(), base_time).withColumn("base_time", time_literal(base_time))
             self.ranking.rewrite(lambda _: ranking, **self.receipt(self.ranking, batch_id))

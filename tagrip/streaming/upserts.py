@@ -1,12 +1,12 @@
 """Upserting a feed whose rows may arrive in any order, and any number of times."""
 
 from collections.abc import Sequence
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField
 
+from tagrip.functions.clock import utc_now
 from tagrip.jobs.token_tables import QUOTE
 from tagrip.operators.conform import conform
 from tagrip.operators.merge import has_whole_key
@@ -50,7 +50,7 @@ class FeedUpserter(StandingJob):
         if not self.lacks(self.table, batch_id):
             return
         traced = batch.withColumns(dict.fromkeys(self._origins, F.col(self.order)))
-        rows = conform(traced, self.table.version().schema, load_time=datetime.now(UTC).replace(tzinfo=None))
+        rows = conform(traced, self.table.version().schema, load_time=utc_now())
         self.table.patch(
             lambda stored: stored.join(rows.select(*self.keys).distinct(), self.keys, "left_semi"),
             lambda stored: self._winners(stored.unionByName(rows)),

@@ -91,6 +91,7 @@ SQL = {
     arms.pose_group_summary: arms_sql.RUN_SUMMARIES,
     arms.nearest_poses: arms_sql.NEAREST_POSES,
     arms.pair_poses_iterative: arms_sql.REPEATED_PAIRING,
+    arms.pair_round_stats: arms_sql.PAIRING_PROGRESS,
     arms.pair_distance_stats: arms_sql.PAIR_DISTANCES_PER_RUN,
     arms.arm_positions: arms_sql.ARM_POSITIONS,
     arms.model_metrics: arms_sql.MODEL_METRICS,
