@@ -65,6 +65,11 @@ def build_dataset(spark: SparkSession, data_dir: str, folder: str, seed: int = S
     return arm_dataset.build_dataset(read_table(spark, data_dir, "arm_poses"), folder, seed)
 
 
+def export_pairs(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """Export each arm's iteratively made pairs of close poses, with their distance statistics."""
+    return arm_dataset.export_pairs(read_table(spark, data_dir, "arm_poses"), folder)
+
+
 def train(
     spark: SparkSession,
     data_dir: str,

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tagrip.functions.numbers import rounded
 from tagrip.operators.arms.clustering import fit_centres, nearest_centre
 from tagrip.operators.arms.linear import fit_components
-from tagrip.operators.arms.pairing import distance_statistics, mutual_pairs
+from tagrip.operators.arms.pairing import distance_statistics, mutual_pairs, pair_repeatedly
 from tagrip.operators.arms.poses import POSITION, encoded, with_position
 from tagrip.sources.model_files import save_model
 from tagrip.sources.records import as_rows
@@ -32,6 +32,13 @@ def build_dataset(poses: DataFrame, folder: str, seed: int, joints: int = JOINTS
     return vectors.join(partners, "pose_id", "left").select("pose_id", "cluster_no", "partner_id", "distance", "codes")
 
 
+def export_pairs(poses: DataFrame, folder: str) -> DataFrame:
+    """Pair each arm's poses repeatedly; write the ``pairs`` and ``pair_statistics`` per round_no into a new folder."""
+    pairs = write_and_read(pair_repeatedly(poses, ["joints"]), f"{folder}/pairs")
+    distance_statistics(pairs, ["joints", "round_no"]).write.parquet(f"{folder}/pair_statistics")
+    return pairs
+
+
 def cluster_positions(poses: DataFrame, seed: int, joints: int = JOINTS, clusters: int = CLUSTERS) -> DataFrame:
     """The complete, tracked poses with their codes and the ``cluster_no`` of their tip position."""
     used = encoded(with_position(poses), joints)

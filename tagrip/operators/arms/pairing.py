@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tagrip.operators.arms.neighbours import NeighbourSearch
 from tagrip.operators.arms.poses import POSITION, with_position
 from tagrip.operators.joins import look_up
-from tagrip.sources.scratch import materialise
+from tagrip.sources.scratch import materialise, precomputed
 
 PAIRING_ROUNDS = 5
 BOUND_FACTOR = 2.0
@@ -48,7 +48,9 @@ def pair_repeatedly(
     search = NeighbourSearch(unpaired, "pose_id", POSITION, by)
     latest = pairs = materialise(search.mutual_pairs(unpaired).withColumn("round_no", F.lit(1)), "pairs")
     for round_no in range(2, max_rounds + 1):
-        bounds = latest.groupBy(*by).agg((bound_factor * F.avg("distance")).alias("bound"))
+        bounds = precomputed(latest.groupBy(*by).agg((bound_factor * F.avg("distance")).alias("bound")), "bounds")
+        if bounds.isEmpty():
+            break
         taken = pairs.selectExpr("explode(array(id_a, id_b)) AS pose_id")
         candidates = look_up(unpaired.join(taken, "pose_id", "left_anti"), bounds, by)
         latest = materialise(search.mutual_pairs(candidates, "bound").withColumn("round_no", F.lit(round_no)), "pairs")

@@ -49,9 +49,7 @@ def nearest_poses_approx(spark: SparkSession, data_dir: str, joints: int = 7, sl
 
 def pair_poses_iterative(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of close poses, made under a bound that follows the mean distance of the pairs before."""
-    pairs = pairing.pair_repeatedly(read_table(spark, data_dir, POSES), ["joints"])
-    pairing.distance_statistics(pairs, ["joints", "round_no"]).write.parquet(scratch_folder(spark, "pair-statistics"))
-    return pairs
+    return arm_dataset.export_pairs(read_table(spark, data_dir, POSES), scratch_folder(spark, "pose-pairs"))
 
 
 def pair_round_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -7,6 +8,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 FEW_ROWS = 5_000
 
 
@@ -19,7 +22,9 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tagrip-"))
         root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    folder = f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    log.info("writing %s to %s", purpose, folder)
+    return folder
 
 
 def write_and_read(rows: DataFrame, path: str) -> DataFrame:
