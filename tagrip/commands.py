@@ -21,6 +21,7 @@ from tagrip.streaming.trends import HourlyTotals, TrendRefresher
 from tagrip.streaming.upserts import token_upserter
 
 LabellerName = Literal["replies", "rules", "model"]
+ModelKind = Literal["supervised", "self-supervised", "linear"]
 StreamName = Literal[
     "labels", "replies", "hourly-totals", "trends", "tokens", "throttle", "light", "proximity", "states", "gestures"
 ]
@@ -70,19 +71,14 @@ def export_pairs(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     return arm_dataset.export_pairs(read_table(spark, data_dir, "arm_poses"), folder)
 
 
-def train(
-    spark: SparkSession,
-    data_dir: str,
-    folder: str,
-    kind: Literal["supervised", "self-supervised", "linear"] = "supervised",
-    seed: int = SEED,
-) -> DataFrame:
+def train(spark: SparkSession, data_dir: str, folder: str, kind: ModelKind = "supervised") -> DataFrame:
     """Fit an arm model, and write it with its test predictions and metrics."""
-    poses = read_table(spark, data_dir, "arm_poses")
-    if kind == "linear":
-        return arm_models.train_linear_baseline(poses, folder)
-    job = arm_models.train_supervised if kind == "supervised" else arm_models.train_self_supervised
-    return job(poses, folder, seed)
+    jobs = {
+        "supervised": arm_models.train_supervised,
+        "self-supervised": arm_models.train_self_supervised,
+        "linear": arm_models.train_linear_baseline,
+    }
+    return jobs[kind](read_table(spark, data_dir, "arm_poses"), folder)
 
 
 def follow(

@@ -18,32 +18,32 @@ from tagrip.sources.model_files import load_model, save_model
 from tagrip.sources.scratch import write_and_read
 
 
-def train_supervised(poses: DataFrame, folder: str, seed: int) -> DataFrame:
+def train_supervised(poses: DataFrame, folder: str) -> DataFrame:
     """Learn the two-joint arm's angles from recorded poses: pose_id, angle1, angle2, miss."""
     used = with_angles(poses, 2).where(finite("x", "y"))
-    save_model(poses.sparkSession, train_on_angles(used.where("NOT is_test"), seed), f"{folder}/model")
+    save_model(poses.sparkSession, train_on_angles(used.where("NOT is_test")), f"{folder}/model")
     predictions = write_and_read(predict_angles(used.where("is_test"), f"{folder}/model"), f"{folder}/predictions")
     mean_miss = predictions.agg(F.avg("miss")).scalar()
     tip_metrics(predictions).withColumn("mean_miss", mean_miss).write.parquet(f"{folder}/metrics")
     return predictions.select("pose_id", "angle1", "angle2", "miss")
 
 
-def train_self_supervised(poses: DataFrame, folder: str, seed: int) -> DataFrame:
+def train_self_supervised(poses: DataFrame, folder: str) -> DataFrame:
     """Learn the two-joint arm's angles from tip positions alone: pose_id, angle1, angle2, miss."""
     used = poses.where("joints = 2").where(finite("x", "y"))
-    save_model(poses.sparkSession, train_on_reach(used.where("NOT is_test"), seed), f"{folder}/model")
+    save_model(poses.sparkSession, train_on_reach(used.where("NOT is_test")), f"{folder}/model")
     predictions = write_and_read(predict_angles(used, f"{folder}/model"), f"{folder}/predictions")
     misses = predictions.groupBy("is_test").agg(F.expr("count(*) AS n"), F.expr("avg(miss) AS mean_miss"))
     misses.write.parquet(f"{folder}/metrics")
     return predictions.where("is_test").select("pose_id", "angle1", "angle2", "miss")
 
 
-def compare_training(poses: DataFrame, folder: str, seed: int) -> DataFrame:
+def compare_training(poses: DataFrame, folder: str) -> DataFrame:
     """Train both ways, and give each one's mean miss on the same test poses before and after refining."""
     used = with_angles(poses, 2).where(finite("x", "y"))
     scores = []
     for method, train in (("supervised", train_on_angles), ("self_supervised", train_on_reach)):
-        save_model(poses.sparkSession, train(used.where("NOT is_test"), seed), f"{folder}/{method}")
+        save_model(poses.sparkSession, train(used.where("NOT is_test")), f"{folder}/{method}")
         scores.append(predict_angles(used.where("is_test"), f"{folder}/{method}").withColumn("method", F.lit(method)))
     return (
         refined(reduce(DataFrame.union, scores))

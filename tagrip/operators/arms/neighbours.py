@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tagrip.functions.numbers import uniform
@@ -74,53 +74,48 @@ class NeighbourSearch:
         id_column: str,
         axes: Sequence[str],
         by: Sequence[str],
-        cell_size: int | None = None,
+        cell_size: int = LARGEST_CELL,
     ):
         self.id_column, self.axes, self.by = id_column, list(axes), list(by)
-        context = points.sparkSession.sparkContext
-        total = max(points.count(), 1)
-        cell_size = cell_size or min(max(math.ceil(total / context.defaultParallelism), SMALLEST_CELL), LARGEST_CELL)
-        share = min(1.0, SAMPLE_PER_CELL / cell_size, LARGEST_SAMPLE / total)
-
-        # Copies of a position are drawn together, so a crowded position counts once.
-        drawn = points.where(uniform(0, *by, *axes) < share).select(F.xxhash64(*by).alias("_group"), *axes)
-        sample = drawn.distinct().limit(2 * LARGEST_SAMPLE).toArrow().to_pandas()
-        per_cell = max(math.ceil(share * cell_size), 4)
-        is_large = sample.groupby("_group")["_group"].transform("size") > per_cell // 2
-        buckets, sample = int((~is_large).sum()) // per_cell + 1, sample[is_large]
-        large, roots = np.unique(sample["_group"].to_numpy(), return_inverse=True)
-        forest = KdForest(_coordinates(sample, axes), roots, per_cell) if len(large) else None
-        if forest:
-            forest.fill_space()
-        self._cells = Cells(large, forest, buckets)
+        self._cells = _lay_out_cells(points, self.axes, self.by, cell_size)
 
     def nearest(self, points: DataFrame, count: int, slack: float = 1.0) -> DataFrame:
         """Each point's ``count`` nearest others as neighbour_no, neighbour_id and distance; ties by id.
 
         A ``slack`` above 1 is faster and may name neighbours up to that many times too far away.
         """
-        identity = self.id_column
-        leading = self._leading_copies(points.select(identity, *self.by, *self.axes), count + 1)
+        identity, position, places = self.id_column, [*self.by, *self.axes], range(1, count + 2)
         crowded = (
-            leading.groupBy(*self.by, *self.axes)
-            .agg(*(F.expr(f"max({identity}) FILTER (WHERE pos = {place}) AS _copy{place}") for place in range(1, count + 2)))
+            self._leading_copies(points, count + 1)
+            .groupBy(*position)
+            .agg(*(F.expr(f"max({identity}) FILTER (WHERE pos = {place}) AS _copy{place}") for place in places))
             .where(f"_copy{count + 1} IS NOT NULL")
         )
-        lowest = ", ".join(f"({place}, _copy{place} AS id, 0D)" for place in range(1, count + 1))
-        of_copies = look_up(points, crowded, [*self.by, *self.axes]).where(f"{identity} > _copy{count + 1}")
-        found = self._search(leading.withColumn("reach", F.lit(math.inf)), count, slack).drop(*self.by)
+        lowest = ", ".join(f"({place}, _copy{place} AS id, 0D)" for place in places[:-1])
+        of_copies = look_up(points, crowded, position).where(f"{identity} > _copy{count + 1}")
+        found = self._search(self.place(points, count + 1), count, slack).drop(*self.by)
         return found.union(of_copies.selectExpr(identity, f"inline(array({lowest}))"))
 
-    def mutual_pairs(self, points: DataFrame, reach: str | None = None) -> DataFrame:
-        """Points that are each other's nearest, as id_a < id_b with their group and distance.
+    def place(self, points: DataFrame, copies: int = 2) -> DataFrame:
+        """The lowest ``copies`` ids of each position with their cell, and a ``reach`` without limit."""
+        axes, cells = self.axes, self._cells
 
-        ``reach`` may name a column with the greatest distance allowed in the point's group.
+        def locate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for rows in batches:
+                yield rows.assign(_cell=cells.home(rows["_group"].to_numpy(), _coordinates(rows, axes)))
+
+        added = {"reach": F.lit(math.inf), "_group": F.xxhash64(*self.by), "_cell": F.lit(0)}
+        leading = self._leading_copies(points, copies).drop("pos").withColumns(added)
+        return leading.mapInPandas(locate, leading.schema)
+
+    def mutual_pairs(self, placed: DataFrame) -> DataFrame:
+        """Placed points that are each other's nearest, as id_a < id_b with their group and distance.
+
+        Lower a group's ``reach`` to leave out its pairs of a greater distance.
         """
-        limit = F.col(reach) if reach else F.lit(math.inf)
-        leading = self._leading_copies(points.select(self.id_column, *self.by, *self.axes, limit.alias("reach")), 2)
         ends = f"{self.id_column}, neighbour_id"
         return (
-            self._search(leading, 1, 1.0)
+            self._search(placed, 1, 1.0)
             .groupBy(F.expr(f"least({ends}) AS id_a"), F.expr(f"greatest({ends}) AS id_b"), *self.by)
             .agg(F.expr("max(distance) AS distance"), F.expr("count(*) AS namings"))
             .where("namings = 2")
@@ -128,15 +123,12 @@ class NeighbourSearch:
         )
 
     def _leading_copies(self, points: DataFrame, count: int) -> DataFrame:
-        return top_per_group(points, [*self.by, *self.axes], [self.id_column], count)
+        position = [*self.by, *self.axes]
+        return top_per_group(points.select(self.id_column, *position), position, [self.id_column], count)
 
-    def _search(self, points: DataFrame, count: int, slack: float) -> DataFrame:
+    def _search(self, placed: DataFrame, count: int, slack: float) -> DataFrame:
         identity, axes, by, cells = self.id_column, self.axes, self.by, self._cells
 
-        def locate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for rows in batches:
-                yield rows.assign(_cell=cells.home(rows["_group"].to_numpy(), _coordinates(rows, axes)))
-
         def send_visitors(rows: pd.DataFrame) -> pd.DataFrame:
             group_key, own_cell = rows["_group"].iat[0], rows["_cell"].iat[0]
             if own_cell < cells.buckets:
@@ -155,17 +147,35 @@ class NeighbourSearch:
             ids = cell.rows[identity].to_numpy()
             return cell.rows[[identity, *by]].iloc[query].assign(neighbour_id=ids[neighbour], distance=distance)
 
-        rows = points.selectExpr(
-            identity, *by, *axes, "reach", f"xxhash64({', '.join(by)}) AS _group", "0 AS _cell", "true AS _home"
-        )
-        answers = rows.selectExpr(identity, *by, f"{identity} AS neighbour_id", "reach AS distance").schema
-        located = rows.mapInPandas(locate, rows.schema)
-        visited = located.repartitionById(len(cells), "_cell").groupBy("_cell").applyInPandas(send_visitors, rows.schema)
-        found = visited.repartitionById(len(cells), "_cell").groupBy("_cell").applyInPandas(answer, answers)
+        def per_cell(rows: DataFrame) -> GroupedData:
+            return rows.repartitionById(len(cells), "_cell").groupBy("_cell")
+
+        at_home = placed.withColumn("_home", F.lit(True))
+        answers = placed.selectExpr(identity, *by, f"{identity} AS neighbour_id", "reach AS distance").schema
+        found = per_cell(per_cell(at_home).applyInPandas(send_visitors, at_home.schema)).applyInPandas(answer, answers)
         best = top_per_group(found, [identity], ["distance", "neighbour_id"], count)
         return best.selectExpr(identity, *by, "pos AS neighbour_no", "neighbour_id", "distance")
 
 
+def _lay_out_cells(points: DataFrame, axes: list[str], by: list[str], cell_size: int) -> Cells:
+    """Cells of up to about ``cell_size`` distinct positions, or fewer if that keeps more cores busy."""
+    cores, total = points.sparkSession.sparkContext.defaultParallelism, max(points.count(), 1)
+    share = min(1.0, SAMPLE_PER_CELL * max(1 / cell_size, 2 * cores / total), LARGEST_SAMPLE / total)
+
+    # Copies of a position are drawn together, so a crowded position counts once.
+    drawn = points.where(uniform(0, *by, *axes) < share).select(F.xxhash64(*by).alias("_group"), *axes)
+    sample = drawn.distinct().limit(2 * LARGEST_SAMPLE).toArrow().to_pandas()
+    per_cell = max(math.ceil(min(share * cell_size, max(len(sample) / cores, share * SMALLEST_CELL))), 4)
+
+    is_large = sample.groupby("_group")["_group"].transform("size") > per_cell // 2
+    buckets, sample = int((~is_large).sum()) // per_cell + 1, sample[is_large]
+    large, roots = np.unique(sample["_group"].to_numpy(), return_inverse=True)
+    forest = KdForest(_coordinates(sample, axes), roots, per_cell) if len(large) else None
+    if forest:
+        forest.fill_space()
+    return Cells(large, forest, buckets)
+
+
 class _CellSearch:
     """The search within one cell. Rows are sorted by id, so a lower position is a lower id."""
 

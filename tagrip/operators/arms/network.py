@@ -1,8 +1,8 @@
-"""A small dense network from a tip position to the sine and cosine of both joint angles.
+"""A small radial-basis network from a tip position to the sine and cosine of both joint angles.
 
 It is trained by damped Gauss-Newton steps (Levenberg-Marquardt). For each step Spark sums the
 loss, gradient and curvature over all training poses, so the step is the same however they are
-divided, and a few passes do the work of many epochs. A small sample supplies the first weights.
+divided, and a handful of passes do the work of many epochs of gradient descent.
 """
 
 from collections.abc import Callable
@@ -15,25 +15,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagrip.functions.angles import TWO_JOINT_ARM, FlatArm
-from tagrip.functions.numbers import uniform
-from tagrip.operators.batches import as_matrix, reduce_matrix
+from tagrip.operators.batches import reduce_matrix
 from tagrip.sources.scratch import cached
 
 CODES = ("sin1", "cos1", "sin2", "cos2")
 
-# The inputs: a one; x, y and the distance from the base, each scaled; the bearing's sine and cosine.
-INPUTS = 6
-HIDDEN_UNITS = 12
-WEIGHT_DECAY = 0.01
-SAMPLE_SIZE = 512
-SAMPLE_STEPS = 60
+# Where the hidden units are centred, in standard deviations of the tip's distance from the base.
+UNIT_CENTRES = np.linspace(-2.0, 2.0, 7)
+
+WEIGHT_DECAY = 0.03
 MAX_PASSES = 30
 
-# Training stops once a pass lowers the loss by less than this share.
+# Training stops once even a barely damped step promises to lower the loss by less than this share.
 SETTLED = 0.02
 
 # A pose's loss is the length of its residual, rounded off below this so that it can be differentiated.
 _SMOOTHING = 0.02
+_POSES_AT_ONCE = 256
 
 # From outputs (pose, code) and training rows: residuals, and their derivatives (pose, residual, code).
 Objective = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -41,54 +39,45 @@ Objective = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 @dataclass(frozen=True)
 class Network:
-    """Input scaling, a tanh layer, and a linear layer that sees both the tanh layer and the inputs."""
+    """The preprocessing and the weights. Distances are cut at ``limit`` and scaled by training statistics."""
 
     limit: float
-    mean: np.ndarray
-    deviation: np.ndarray
-    hidden: np.ndarray
-    output: np.ndarray
+    mean: float
+    deviation: float
+    weights: np.ndarray
 
     def codes(self, x: str, y: str) -> Column:
         """A struct of the four predicted codes for a position."""
 
         @F.pandas_udf(", ".join(f"{code} double" for code in CODES))
         def predict(positions: pd.DataFrame) -> pd.DataFrame:
-            return pd.DataFrame(self.features(positions.to_numpy(float)) @ self.output, columns=CODES)
+            return pd.DataFrame(self.features(positions.to_numpy(float)) @ self.weights, columns=CODES)
 
         return predict(F.struct(x, y))
 
     def features(self, positions: np.ndarray) -> np.ndarray:
-        """Per position: the inputs, followed by the hidden units."""
-        x, y = np.clip(positions, -self.limit, self.limit).T
-        scaled, bearing = (np.column_stack([x, y, np.hypot(x, y)]) - self.mean) / self.deviation, np.arctan2(y, x)
-        inputs = np.column_stack([np.ones(len(scaled)), scaled, np.sin(bearing), np.cos(bearing)])
-        return np.hstack([inputs, np.tanh(inputs @ self.hidden)])
-
-    @property
-    def weights(self) -> np.ndarray:
-        return np.append(self.hidden, self.output)
-
-    def with_weights(self, weights: np.ndarray) -> "Network":
-        hidden, output = np.split(weights, [self.hidden.size])
-        return replace(self, hidden=hidden.reshape(self.hidden.shape), output=output.reshape(self.output.shape))
+        """A one, the scaled distance and the hidden units: alone, and times the bearing's sine and cosine."""
+        x, y = positions[:, :1], positions[:, 1:]
+        distance, bearing = (np.minimum(np.hypot(x, y), self.limit) - self.mean) / self.deviation, np.arctan2(y, x)
+        units = np.hstack([np.ones_like(distance), distance, np.exp(-((distance - UNIT_CENTRES) ** 2))])
+        return np.hstack([units, units * np.sin(bearing), units * np.cos(bearing)])
 
 
-def train_on_angles(poses: DataFrame, seed: int, arm: FlatArm = TWO_JOINT_ARM) -> Network:
+def train_on_angles(poses: DataFrame, arm: FlatArm = TWO_JOINT_ARM) -> Network:
     """Supervised training: match the sines and cosines of the recorded ``angles`` at each x, y.
 
     Two elbow directions reach the same point, and their average reaches neither. A pose with a
     negative elbow is therefore mirrored in the line from the base to its tip.
     """
-    angles = poses.selectExpr("pose_id", "x", "y", "radians(angles[0]) AS a", "radians(angles[1]) AS b")
+    angles = poses.selectExpr("x", "y", "radians(angles[0]) AS a", "radians(angles[1]) AS b")
     angles = angles.withColumn("a", F.expr("if(sin(b) < 0, 2 * atan2(y, x) - a, a)"))
-    rows = angles.selectExpr("pose_id", "x", "y", "sin(a) AS sin1", "cos(a) AS cos1", "abs(sin(b)) AS sin2", "cos(b) AS cos2")
-    return _train(rows, _code_errors, seed, arm)
+    rows = angles.selectExpr("x", "y", "sin(a) AS sin1", "cos(a) AS cos1", "abs(sin(b)) AS sin2", "cos(b) AS cos2")
+    return _train(rows, _code_errors, arm)
 
 
-def train_on_reach(poses: DataFrame, seed: int, arm: FlatArm = TWO_JOINT_ARM) -> Network:
+def train_on_reach(poses: DataFrame, arm: FlatArm = TWO_JOINT_ARM) -> Network:
     """Self-supervised training: bring the tip close to each x, y. Recorded angles are never read."""
-    return _train(poses.select("pose_id", "x", "y"), partial(_tip_errors, arm=arm), seed, arm)
+    return _train(poses.select("x", "y"), partial(_tip_errors, arm=arm), arm)
 
 
 def _code_errors(outputs: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -102,75 +91,61 @@ def _tip_errors(outputs: np.ndarray, rows: np.ndarray, arm: FlatArm) -> tuple[np
     wanted = np.clip(rows[:, :2] / arm.reach, -2, 2) @ [1, 1j]
     bent = upper + lower * elbow
     miss = shoulder * bent - wanted
-    slopes = np.column_stack([1j * bent, bent, 1j * lower * shoulder, lower * shoulder])
     residuals = np.column_stack([miss.real, miss.imag, (abs(shoulder) ** 2 - 1) / 4, (abs(elbow) ** 2 - 1) / 4])
-    return residuals, np.stack([slopes.real, slopes.imag, outputs * [0.5, 0.5, 0, 0], outputs * [0, 0, 0.5, 0.5]], axis=1)
+    of_miss = np.column_stack([1j * bent, bent, 1j * lower * shoulder, lower * shoulder])
+    slopes = [of_miss.real, of_miss.imag, outputs * [0.5, 0.5, 0, 0], outputs * [0, 0, 0.5, 0.5]]
+    return residuals, np.stack(slopes, axis=1)
 
 
-def _train(rows: DataFrame, objective: Objective, seed: int, arm: FlatArm) -> Network:
-    # Wild positions are clipped, so that they cannot take over the scaling.
-    limit = 2 * arm.reach
-    x, y = (f"least(greatest({axis}, -{limit}), {limit})" for axis in "xy")
-    inputs = (x, y, f"hypot({x}, {y})")
-    means = ", ".join(f"coalesce(avg({value}), 0)" for value in inputs)
-    deviations = ", ".join(f"greatest(stddev_pop({value}), 1)" for value in inputs)
-    with cached(rows):
-        count, mean, deviation = rows.selectExpr("count(*)", f"array({means})", f"array({deviations})").first()
-        network = _untrained(limit, mean, deviation, seed)
-        if not count:
-            return network
-        sample = as_matrix(rows.orderBy(uniform(seed, "pose_id")).limit(SAMPLE_SIZE).drop("pose_id").toArrow())
-
-        def over_all_rows(at: Network) -> np.ndarray:
-            return reduce_matrix(rows.drop("pose_id"), partial(_sums, at, objective))
-
-        network = _descend(network, lambda at: _sums(at, objective, sample), SAMPLE_STEPS, SETTLED / 100)
-        return _descend(network, over_all_rows, MAX_PASSES, SETTLED)
-
-
-def _untrained(limit: float, mean: list[float], deviation: list[float], seed: int) -> Network:
-    """Random hidden units, and outputs that hold the elbow at a right angle with the shoulder undecided."""
-    output = np.zeros((INPUTS + HIDDEN_UNITS, len(CODES)))
-    output[0, CODES.index("sin2")] = 1.0
-    hidden = np.random.default_rng(seed % 2**64).normal(scale=0.4, size=(INPUTS, HIDDEN_UNITS))
-    return Network(limit, np.array(mean), np.array(deviation), hidden, output)
-
-
-def _sums(network: Network, objective: Objective, rows: np.ndarray) -> np.ndarray:
-    """The curvature of the loss over some rows, bordered by its gradient, with the loss in the corner."""
-    features = network.features(rows[:, :2])
-    residuals, slopes = objective(features @ network.output, rows)
-    losses = np.sqrt((residuals**2).sum(axis=1) + _SMOOTHING**2)
-    scale = losses[:, None, None] ** -0.5
-    at_output = slopes * scale
-    at_hidden = (at_output @ network.output[INPUTS:].T) * (1 - features[:, None, INPUTS:] ** 2)
-    parts = [
-        features[:, None, :INPUTS, None] * at_hidden[:, :, None, :],
-        features[:, None, :, None] * at_output[:, :, None, :],
-        residuals[:, :, None] * scale,
-    ]
-    jacobian = np.hstack([part.reshape(residuals.size, -1) for part in parts])
-    sums = jacobian.T @ jacobian
-    sums[-1, -1] = losses.sum()
-    return sums
-
-
-def _descend(network: Network, sums_at: Callable[[Network], np.ndarray], steps: int, settled: float) -> Network:
+def _train(rows: DataFrame, objective: Objective, arm: FlatArm) -> Network:
     """Take steps that lower the loss, damping them less after a success and more after a failure."""
-
-    def loss(at: Network, sums: np.ndarray) -> float:
-        return sums[-1, -1] + WEIGHT_DECAY / 2 * at.weights @ at.weights
-
-    sums, damping = sums_at(network), 0.1
-    for _ in range(steps):
-        curvature, gradient = sums[:-1, :-1], sums[:-1, -1] + WEIGHT_DECAY * network.weights
-        brake = (WEIGHT_DECAY + damping * curvature.diagonal().mean()) * np.eye(len(gradient))
-        trial = network.with_weights(network.weights - np.linalg.solve(curvature + brake, gradient))
-        trial_sums = sums_at(trial)
-        gain = 1 - loss(trial, trial_sums) / loss(network, sums)
-        if gain > 0:
-            network, sums = trial, trial_sums
-        if abs(gain) < settled:
-            break
-        damping *= 0.3 if gain > 0 else 4.0
+    with cached(rows):
+        network, damping = _untrained(rows, arm), 1e-3
+        sums = _loss_sums(rows, network, objective)
+        for _ in range(MAX_PASSES if sums is not None else 0):
+            gradient, loss = sums[:-1, -1], sums[-1, -1]
+            if -gradient @ _step(sums, 1e-4) / 2 < SETTLED * loss:
+                break
+            trial = replace(network, weights=network.weights + _step(sums, damping).reshape(network.weights.shape))
+            trial_sums = _loss_sums(rows, trial, objective)
+            if trial_sums[-1, -1] < loss:
+                network, sums, damping = trial, trial_sums, damping / 5
+            else:
+                damping *= 8
     return network
+
+
+def _untrained(rows: DataFrame, arm: FlatArm) -> Network:
+    """The training statistics, and weights that hold the elbow at a right angle with the shoulder undecided."""
+    limit = 2 * arm.reach
+    distances = rows.selectExpr(f"least(hypot(x, y), {limit}) AS distance")
+    mean, deviation = distances.selectExpr("coalesce(avg(distance), 0)", "greatest(stddev_pop(distance), 1)").first()
+    weights = np.zeros((3 * (2 + len(UNIT_CENTRES)), len(CODES)))
+    weights[0, CODES.index("sin2")] = 1.0
+    return Network(limit, mean, deviation, weights)
+
+
+def _loss_sums(rows: DataFrame, network: Network, objective: Objective) -> np.ndarray | None:
+    """One pass for the curvature of the loss, bordered by its gradient, with the loss itself in the corner."""
+
+    def of_poses(poses: np.ndarray) -> np.ndarray:
+        features = network.features(poses[:, :2])
+        residuals, slopes = objective(features @ network.weights, poses)
+        losses = np.sqrt((residuals**2).sum(axis=1) + _SMOOTHING**2)
+        by_weight = (features[:, None, :, None] * slopes[:, :, None, :]).reshape(*residuals.shape, -1)
+        jacobian = (np.dstack([by_weight, residuals]) * losses[:, None, None] ** -0.5).reshape(residuals.size, -1)
+        sums = jacobian.T @ jacobian
+        sums[-1, -1] = losses.sum()
+        return sums
+
+    def of_batch(batch: np.ndarray) -> np.ndarray:
+        return sum(map(of_poses, np.array_split(batch, len(batch) // _POSES_AT_ONCE + 1)))
+
+    sums, weights = reduce_matrix(rows, of_batch), network.weights.reshape(-1, 1)
+    decay = np.block([[np.eye(len(weights)), weights], [weights.T, weights.T @ weights / 2]])
+    return None if sums is None else sums + WEIGHT_DECAY * decay
+
+
+def _step(sums: np.ndarray, damping: float) -> np.ndarray:
+    curvature, gradient = sums[:-1, :-1], sums[:-1, -1]
+    return -np.linalg.solve(curvature + damping * curvature.diagonal().mean() * np.eye(len(gradient)), gradient)

@@ -17,7 +17,8 @@ BOUND_FACTOR = 2.0
 def mutual_pairs(poses: DataFrame, by: Sequence[str]) -> DataFrame:
     """Within each group of tracked poses, the pairs id_a < id_b that name each other, with their distance."""
     tracked = with_position(poses)
-    return NeighbourSearch(tracked, "pose_id", POSITION, by).mutual_pairs(tracked)
+    search = NeighbourSearch(tracked, "pose_id", POSITION, by)
+    return search.mutual_pairs(search.place(tracked))
 
 
 def distance_statistics(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -44,15 +45,20 @@ def pair_repeatedly(
     At first any distance will do. After that a group's pairs may be at most ``bound_factor`` times
     as long as the mean of those it has just made; a group that made none is finished.
     """
-    unpaired = with_position(poses).select("pose_id", *by, *POSITION)
-    search = NeighbourSearch(unpaired, "pose_id", POSITION, by)
-    latest = pairs = materialise(search.mutual_pairs(unpaired).withColumn("round_no", F.lit(1)), "pairs")
+    tracked = with_position(poses)
+    search = NeighbourSearch(tracked, "pose_id", POSITION, by)
+    # Copies of a position pair off two at a time from the lowest id, so later ones never get a turn.
+    placed = materialise(search.place(tracked, copies=2 * max_rounds), "placed-poses")
+
+    def paired(candidates: DataFrame, round_no: int) -> DataFrame:
+        return materialise(search.mutual_pairs(candidates).withColumn("round_no", F.lit(round_no)), "pairs")
+
+    latest = pairs = paired(placed, 1)
     for round_no in range(2, max_rounds + 1):
-        bounds = precomputed(latest.groupBy(*by).agg((bound_factor * F.avg("distance")).alias("bound")), "bounds")
+        bounds = precomputed(latest.groupBy(*by).agg((bound_factor * F.avg("distance")).alias("reach")), "bounds")
         if bounds.isEmpty():
             break
-        taken = pairs.selectExpr("explode(array(id_a, id_b)) AS pose_id")
-        candidates = look_up(unpaired.join(taken, "pose_id", "left_anti"), bounds, by)
-        latest = materialise(search.mutual_pairs(candidates, "bound").withColumn("round_no", F.lit(round_no)), "pairs")
+        unpaired = placed.join(pairs.selectExpr("explode(array(id_a, id_b)) AS pose_id"), "pose_id", "left_anti")
+        latest = paired(look_up(unpaired.drop("reach"), bounds, by), round_no)
         pairs = pairs.union(latest)
     return pairs.selectExpr("id_a AS pose_a", "id_b AS pose_b", *by, "round_no", "distance")

@@ -13,11 +13,11 @@ MERGE_WIDTH = 64
 
 
 def group_starts(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
-    """The positions at which a new group begins, in a batch sorted by keys that are never null."""
+    """The positions at which a new group begins, in a batch sorted by integer or timestamp keys."""
     begins = np.arange(batch.num_rows) == 0
     for key in keys:
-        values = batch[key].to_numpy()
-        begins[1:] |= values[1:] != values[:-1]
+        for values in map(np.asarray, (batch[key].cast(pa.int64()).fill_null(0), batch[key].is_null())):
+            begins[1:] |= values[1:] != values[:-1]
     return np.flatnonzero(begins)
 
 
@@ -34,6 +34,12 @@ def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iter
         yield pa.concat_batches(held)
 
 
+def with_values(batch: pa.RecordBatch, **columns: Sequence | pa.Array) -> pa.RecordBatch:
+    """The batch with new values in some of its columns."""
+    arrays = [pa.array(columns[field.name], field.type) if field.name in columns else batch[field.name] for field in batch.schema]
+    return pa.record_batch(arrays, batch.schema)
+
+
 def as_matrix(batch: pa.RecordBatch | pa.Table) -> np.ndarray:
     """Numeric columns without nulls as a matrix with one row per record."""
     return np.column_stack([column.to_numpy() for column in batch.columns])

@@ -1,20 +1,31 @@
 """Recognising hand movements from polls of a four-channel gesture sensor.
 
-A gesture is a run of reads with odd ``gstatus``, ended by the next read. Spark reduces every
-read to two small numbers and cuts the runs. Only the tally of one gesture is inherently
-sequential; its steps stream through a task in order and are never gathered.
+A gesture is a run of reads with odd ``gstatus``, ended by the next read. Every read is reduced
+to a step of two small numbers, and the steps of a gesture are tallied in order. Even a gesture
+that never ends is shared among tasks, one time slice of it at a time.
 """
 
-from collections.abc import Iterable, Iterator
-from typing import NamedTuple
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagrip.operators.batches import group_starts
+from tagrip.operators.batches import group_starts, whole_groups, with_values
+from tagrip.operators.devices.gesture_tally import (
+    DRIFTING_STEPS,
+    SWIPE,
+    Outcome,
+    Tally,
+    advance,
+    outcomes,
+    plain_sums,
+    take_outcome,
+)
+from tagrip.operators.expand import spread
 from tagrip.operators.timeline import look_back
+from tagrip.sources.scratch import materialise
 
 CHANNELS = ("up_level", "down_level", "left_level", "right_level")
 
@@ -22,25 +33,8 @@ CHANNELS = ("up_level", "down_level", "left_level", "right_level")
 MIN_FRAMES, MAX_FRAMES = 5, 32
 DARK_LEVEL = 10
 
-# In percentage points of channel balance: a total that makes a swipe, and a step that is no longer small.
-SWIPE = 50
-SMALL_STEP = 20
-
-# How many motionless and how many drifting steps it takes to see a hovering hand.
-STILL_STEPS = 10
-DRIFTING_STEPS = 2
-
-TALLY_TYPE = "struct<vertical: bigint, sideways: bigint, still: bigint, drifting: bigint, hover: string>"
-
-
-class Tally(NamedTuple):
-    """Everything that the steps so far have to say about a gesture."""
-
-    vertical: int = 0
-    sideways: int = 0
-    still: int = 0
-    drifting: int = 0
-    hover: str | None = None
+TALLY_TYPE = """struct<vertical: bigint, sideways: bigint, still: bigint, drifting: bigint, hover: string,
+    drifting_at_hover: bigint>"""
 
 
 def frames(reads: DataFrame) -> DataFrame:
@@ -97,40 +91,15 @@ def steps(reads: DataFrame, *keep: str) -> DataFrame:
 
 def tallies(read_steps: DataFrame) -> DataFrame:
     """One row per gesture with its ``tally``: the read that ended it, or its last if still ``active``."""
-    idle_at = F.expr("if(active, NULL, read_at)")
-    gesture = ["device_id", "began_after", "is_first"]
-    ordered = (
-        look_back(read_steps, ["device_id"], "read_at", idle_at=idle_at)
-        .selectExpr("*", "if(active, read_at = last_at, previous_at IS DISTINCT FROM idle_at) AS is_final")
-        .where("is_final OR vertical IS NOT NULL OR tally IS NOT NULL")
-        .selectExpr(*read_steps.columns, "is_final", "coalesce(idle_at, first_at) AS began_after", "idle_at IS NULL AS is_first")
-        .withColumn("is_first", F.col("is_first").cast("int"))
-        .repartition(*gesture)
-        .sortWithinPartitions(*gesture, "read_at")
-    )
-
-    def count_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tally = Tally()
-        for batch in filter(len, batches):
-            starts = group_starts(batch, gesture)
-            stops = np.append(starts[1:], batch.num_rows)
-            used = np.flatnonzero(batch["vertical"].is_valid())
-            moves = list(zip(*(batch[axis].take(used).to_numpy().tolist() for axis in ("vertical", "sideways"))))
-            ends, counted = batch.take(stops - 1), []
-            spans = zip(np.searchsorted(used, starts).tolist(), np.searchsorted(used, stops).tolist())
-            for (low, high), saved, final in zip(spans, batch["tally"].take(starts).to_pylist(), ends["is_final"].to_pylist()):
-                counted.append(_advance(Tally(**saved) if saved else tally, moves[low:high]))
-                tally = Tally() if final else counted[-1]
-            place = batch.schema.get_field_index("tally")
-            yield ends.set_column(place, "tally", pa.array(counted, batch["tally"].type)).filter(ends["is_final"])
-
-    return ordered.mapInArrow(count_up, ordered.schema).select("device_id", "read_at", "active", "tally")
+    found, is_whole = materialise(pieces(read_steps), "gesture-pieces"), F.expr("is_first AND is_final")
+    chained, columns = _chained(_with_outcomes(found.where(~is_whole))), ["device_id", "read_at", "active", "tally"]
+    return found.where(is_whole).select(columns).union(chained.select(columns))
 
 
 def motions(gestures: DataFrame) -> DataFrame:
     """Name the ended gestures: a hover wins, else the longer axis of a swipe, sideways on a tie."""
     motion = f"""
-        CASE WHEN hover IS NOT NULL THEN hover
+        CASE WHEN drifting_at_hover >= {DRIFTING_STEPS} THEN hover
              WHEN greatest(abs(vertical), abs(sideways)) < {SWIPE} THEN 'none'
              WHEN abs(vertical) > abs(sideways) THEN if(vertical < 0, 'up', 'down')
              ELSE if(sideways < 0, 'left', 'right') END"""
@@ -143,19 +112,74 @@ def open_gestures(gestures: DataFrame) -> DataFrame:
     return gestures.where("active").selectExpr("*", "bigint(NULL) AS vertical", "bigint(NULL) AS sideways")
 
 
-def _advance(tally: Tally, moves: Iterable[tuple[int, int]]) -> Tally:
-    """Add steps to a tally. Once the hand has been still for long, a small step cancels a swipe."""
-    vertical, sideways, still, drifting, hover = tally
-    for up_down, left_right in moves:
-        vertical, sideways = vertical + up_down, sideways + left_right
-        if max(abs(up_down), abs(left_right)) >= SMALL_STEP:
-            continue
-        moving_axes = (up_down != 0) + (left_right != 0)
-        still += moving_axes == 0
-        if max(abs(vertical), abs(sideways)) < SWIPE:
-            drifting += moving_axes > 0
-            if still >= STILL_STEPS and drifting >= DRIFTING_STEPS:
-                hover = ("near", hover, "far")[moving_axes]
-        elif still >= STILL_STEPS:
-            vertical = sideways = 0
-    return Tally(vertical, sideways, still, drifting, hover)
+def pieces(read_steps: DataFrame) -> DataFrame:
+    """One row per gesture and time slice. A gesture is named by ``idle_at``, the idle read before it.
+
+    Its first piece has its true tally. A later one has only its plain sums, and keeps its ``moves``.
+    """
+    ordered = (
+        look_back(read_steps, ["device_id"], "read_at", idle_at=F.expr("if(active, NULL, read_at)"))
+        .withColumns(
+            {
+                "is_first": F.expr("previous_at <=> idle_at"),
+                "is_final": F.expr("NOT active OR read_at = last_at"),
+                "moves": F.expr("binary(NULL)"),
+            }
+        )
+        .where("active OR NOT is_first")
+        .drop("previous_at", "first_at", "last_at")
+        .repartition("device_id", "slice_no")
+        .sortWithinPartitions("device_id", "slice_no", "read_at")
+    )
+    piece = ["device_id", "slice_no", "idle_at"]
+
+    def reduce_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_groups(batches, piece):
+            edges = np.append(group_starts(batch, piece), batch.num_rows)
+            used = np.flatnonzero(batch["vertical"].is_valid())
+            moves = np.column_stack([batch[axis].take(used) for axis in ("vertical", "sideways")]).astype(np.int16)
+            heads, counted, packed = batch.take(edges[:-1]), [], []
+            for own, is_first, saved in zip(
+                np.split(moves, np.searchsorted(used, edges[1:-1])), heads["is_first"].tolist(), heads["tally"].tolist()
+            ):
+                counted.append(advance(Tally(**saved or {}), own.tolist()) if is_first else plain_sums(own.tolist()))
+                packed.append(None if is_first else own.tobytes())
+            yield with_values(batch.take(edges[1:] - 1), is_first=heads["is_first"], tally=counted, moves=packed)
+
+    return ordered.mapInArrow(reduce_pieces, ordered.schema).drop("vertical", "sideways", "slice_no")
+
+
+def _with_outcomes(parts: DataFrame) -> DataFrame:
+    """Replace each piece's moves by the list of its possible ``outcomes``."""
+    earlier = "OVER (PARTITION BY device_id, idle_at ORDER BY read_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    sums = ", ".join(f"sum(tally.{name}) {earlier}" for name in ("vertical", "sideways", "still"))
+    key = ["device_id", "read_at"]
+    located = spread(parts, *key).join(parts.selectExpr(*key, f"array({sums}) AS earlier"), key)
+    located = located.selectExpr("*", f"CAST(NULL AS array<struct<at: array<bigint>, added: {TALLY_TYPE}>>) AS outcomes")
+
+    def ways(piece: dict) -> list[Outcome]:
+        if piece["is_first"]:
+            return [Outcome(None, Tally(**piece["tally"]))]
+        return list(outcomes(np.frombuffer(piece["moves"], np.int16).reshape(-1, 2).tolist(), Tally(*piece["earlier"])))
+
+    def list_outcomes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield with_values(batch, outcomes=[ways(piece) for piece in batch.to_pylist()])
+
+    return located.mapInArrow(list_outcomes, located.schema).drop("moves", "earlier")
+
+
+def _chained(parts: DataFrame) -> DataFrame:
+    """The final piece of each gesture, with the tally that the outcomes of all its pieces lead to."""
+
+    def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tally = Tally()
+        for batch in batches:
+            counted = []
+            for is_first, ways in zip(batch["is_first"].tolist(), batch["outcomes"]):
+                possible = (Outcome(way["at"].as_py(), Tally(**way["added"].as_py())) for way in ways)
+                counted.append(tally := take_outcome(Tally() if is_first else tally, possible))
+            yield with_values(batch, tally=counted).filter(batch["is_final"])
+
+    ordered = parts.repartition("device_id", "idle_at").sortWithinPartitions("device_id", "read_at")
+    return ordered.mapInArrow(chain, parts.schema)

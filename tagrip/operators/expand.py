@@ -1,4 +1,4 @@
-"""Turning one row into very many without making one task do it."""
+"""Sharing out work that is much larger than the rows it starts from."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,16 +6,16 @@ from pyspark.sql import functions as F
 ROWS_PER_BLOCK = 100_000
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by the keys over all shuffle partitions, which Spark would merge if it went by bytes."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def repeat_numbered(rows: DataFrame, times: str, number: str, block: int = ROWS_PER_BLOCK) -> DataFrame:
     """Repeat each row as often as its column ``times`` says, numbering the copies from 0.
 
     Rows are first expanded to blocks, and the blocks are spread over the cluster.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        rows.where(f"{times} > 0")
-        .withColumn("_block", F.expr(f"explode(sequence(0L, {times} - 1, {block:d}L))"))
-        .repartition(partitions, "_block", times)
-        .withColumn(number, F.expr(f"explode(sequence(_block, least(_block + {block:d}, {times}) - 1))"))
-        .drop("_block")
-    )
+    blocks = rows.where(f"{times} > 0").withColumn("_block", F.expr(f"explode(sequence(0L, {times} - 1, {block:d}L))"))
+    numbers = F.expr(f"explode(sequence(_block, least(_block + {block:d}, {times}) - 1))")
+    return spread(blocks, "_block", times).withColumn(number, numbers).drop("_block")

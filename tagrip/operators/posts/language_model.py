@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagrip.operators.expand import spread
 from tagrip.operators.posts.replies import MAX_TAGS, MIN_TAGS, TAG_CHARACTERS, with_parsed_tags
 from tagrip.operators.posts.vocabulary import SMALL_VOCABULARY, small_vocabulary, with_related_entries
 
@@ -158,9 +159,9 @@ def _ask(
             yield pa.record_batch({key: batch[key], "body": bodies, "error": errors})
 
     # A call takes far longer than its row's size suggests, so the tasks are not sized by bytes.
-    tasks = calls_at_once or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = rows.repartition(calls_at_once, key) if calls_at_once else spread(rows, key)
     schema = rows.select(key, F.expr("string(NULL) AS body"), F.expr("string(NULL) AS error")).schema
-    return rows.repartition(tasks, key).mapInArrow(call_all, schema)
+    return rows.mapInArrow(call_all, schema)
 
 
 def _storable(text: str) -> str:

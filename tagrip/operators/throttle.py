@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagrip.functions.clock import MICROSECOND, micros, slot_number, time_literal
-from tagrip.operators.batches import group_starts, whole_groups
+from tagrip.operators.batches import group_starts, whole_groups, with_values
 from tagrip.operators.timeline import SLICE_WIDTH
 
 # Instants are microseconds since the year 1. These three lie outside the calendar.
@@ -91,8 +91,7 @@ def _walk(spans: DataFrame, group: Sequence[str], end: str, gap_us: int) -> Data
                 cursors, stops = cursors[going], stops[going]
                 before[cursors] = ended[going]
                 ended, cursors = ends[cursors], following[cursors]
-            place = batch.schema.get_field_index("_before")
-            yield batch.set_column(place, "_before", pa.array(before, mask=before == _NEVER))
+            yield with_values(batch, _before=pa.array(before, mask=before == _NEVER))
 
     return spans.sortWithinPartitions(*group, "_start").mapInArrow(take, spans.schema.toNullable())
 

@@ -25,26 +25,27 @@ def look_back(events: DataFrame, keys: Sequence[str], time: str, ties: str | Non
     """Return the distinct events, each with what its key's earlier events left behind.
 
     Every keyword adds a column: the last value of its expression that is not null among the
-    events strictly before the row. Also added are ``previous_at``, the time of the event before,
-    and ``first_at`` and ``last_at``, the ends of the key's whole history. Keys and times must
-    not be null, and events with the same key and time must be copies, unless they differ in
-    the column ``ties``, which then orders them.
+    events strictly before the row. Also added are ``previous_at``, the time of the event before;
+    ``first_at`` and ``last_at``, the ends of the key's whole history; and ``slice_no``.
+
+    Keys and times must not be null. Events with the same key and time must be copies, unless they
+    differ in the column ``ties``, which then orders them.
 
     The events are read twice. If they come from costly work, pass them through ``shared`` first.
     """
     carried = {"previous_at": F.col(time), **latest}
     key_list = ", ".join(keys)
-    derived = {"_slice": slot_number(F.col(time), SLICE_WIDTH), **carried}
+    derived = {"slice_no": slot_number(F.col(time), SLICE_WIDTH), **carried}
 
-    summaries = events.withColumns(derived).groupBy(*keys, "_slice").agg(
+    summaries = events.withColumns(derived).groupBy(*keys, "slice_no").agg(
         F.expr(f"min({time}) AS first_at"),
         F.expr(f"max({time}) AS last_at"),
         *(F.expr(f"max_by({name}, if({name} IS NULL, NULL, {time})) AS {name}") for name in carried),
     )
-    across_slices = f"PARTITION BY {key_list} ORDER BY _slice"
+    across_slices = f"PARTITION BY {key_list} ORDER BY slice_no"
     handovers = summaries.selectExpr(
         *keys,
-        "_slice",
+        "slice_no",
         f"min(first_at) OVER ({across_slices} {_ALL}) AS first_at",
         f"max(last_at) OVER ({across_slices} {_ALL}) AS last_at",
         *(f"last({name}, true) OVER ({across_slices} {_EARLIER}) AS {name}" for name in carried),
@@ -52,10 +53,10 @@ def look_back(events: DataFrame, keys: Sequence[str], time: str, ties: str | Non
 
     # A handover has no time, so it sorts ahead of its slice's events and stands in for the past.
     order = f"{time} NULLS FIRST" + (f", {ties}" if ties else "")
-    within_slice = f"PARTITION BY {key_list}, _slice ORDER BY {order} {_EARLIER}"
+    within_slice = f"PARTITION BY {key_list}, slice_no ORDER BY {order} {_EARLIER}"
     added = (f"last({name}, true) OVER ({within_slice}) AS {name}" for name in (*carried, "first_at", "last_at"))
     both = events.distinct().withColumns(derived).unionByName(handovers, allowMissingColumns=True)
-    return both.selectExpr(*events.columns, *added).where(f"{time} IS NOT NULL")
+    return both.selectExpr(*events.columns, *added, "slice_no").where(f"{time} IS NOT NULL")
 
 
 def shared(events: DataFrame) -> DataFrame:

@@ -83,19 +83,19 @@ def arm_dataset_build(spark: SparkSession, data_dir: str, seed: int = SEED) -> D
     return arm_dataset.build_dataset(read_table(spark, data_dir, POSES), scratch_folder(spark, "arm-dataset"), seed)
 
 
-def arm_model_train(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+def arm_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test predictions of a network that learned the two-joint arm's angles from recorded poses."""
-    return arm_models.train_supervised(read_table(spark, data_dir, POSES), scratch_folder(spark, "arm-model"), seed)
+    return arm_models.train_supervised(read_table(spark, data_dir, POSES), scratch_folder(spark, "arm-model"))
 
 
-def arm_self_supervised_train(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+def arm_self_supervised_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test predictions of a network that learned to reach positions without seeing any angles."""
-    return arm_models.train_self_supervised(read_table(spark, data_dir, POSES), scratch_folder(spark, "arm-model"), seed)
+    return arm_models.train_self_supervised(read_table(spark, data_dir, POSES), scratch_folder(spark, "arm-model"))
 
 
-def arm_training_comparison(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+def arm_training_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Supervised against self-supervised training, each with and without refinement."""
-    return arm_models.compare_training(read_table(spark, data_dir, POSES), scratch_folder(spark, "arm-models"), seed)
+    return arm_models.compare_training(read_table(spark, data_dir, POSES), scratch_folder(spark, "arm-models"))
 
 
 def arm_linear_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

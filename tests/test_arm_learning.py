@@ -167,7 +167,7 @@ def test_an_undetermined_baseline_still_fits_its_training_poses(spark, tmp_path)
 @pytest.mark.parametrize(("data", "allowed_miss"), [("sf0.001", 60), ("sf0.01", 20), ("awkward", 20)])
 def test_networks_reach_held_out_positions(spark, tables, tmp_path, train, data, allowed_miss):
     poses = read_table(spark, tables(data), "arm_poses")
-    result = by_pose(train(poses, str(tmp_path), arms.SEED)).join(by_pose(poses))
+    result = by_pose(train(poses, str(tmp_path))).join(by_pose(poses))
     assert result["is_test"].all() and set(complete_poses(tables(data), 2).query("is_test").index) <= set(result.index)
     angles, wanted = result[["angle1", "angle2"]].to_numpy(), result["x"] + 1j * result["y"]
     assert ((angles > -180) & (angles <= 180)).all()
@@ -180,13 +180,13 @@ def test_networks_reach_held_out_positions(spark, tables, tmp_path, train, data,
 def test_hidden_angles_have_no_influence(spark, tables, tmp_path, train, hidden):
     poses = read_table(spark, tables("sf0.001"), "arm_poses")
     altered = poses.withColumn("angles", F.expr(f"if({hidden}, transform(angles, angle -> angle / 3), angles)"))
-    assert_same_rows(train(altered, f"{tmp_path}/altered", 1), train(poses, f"{tmp_path}/original", 1).collect())
+    assert_same_rows(train(altered, f"{tmp_path}/altered"), train(poses, f"{tmp_path}/original").collect())
 
 
 def test_supervised_training_copes_with_both_elbow_directions(spark, tables, tmp_path):
     poses = pose_operators.with_angles(read_table(spark, tables("sf0.01"), "arm_poses"), 2)
     mirrored = poses.withColumns({"pose_id": -F.col("pose_id"), "y": -F.col("y"), "angles": F.transform("angles", lambda a: -a)})
-    assert arm_models.train_supervised(poses.union(mirrored), str(tmp_path), 1).agg(F.avg("miss")).first()[0] < 20
+    assert arm_models.train_supervised(poses.union(mirrored), str(tmp_path)).agg(F.avg("miss")).first()[0] < 20
 
 
 def test_refining_helps_both_ways_of_training(spark, tables):

@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagrip.operators.devices import gestures, gripper
+from tagrip.operators.devices.gesture_tally import Tally, advance, outcomes, take_outcome
 from tagrip.operators.throttle import throttle
 from tagrip.operators.timeline import look_back
-from tests.awkward_tables import TICK
-from tests.helpers import assert_same_rows
+from tagrip.plans import devices, devices_sql
+from tests.awkward_tables import TICK, write_rows
+from tests.helpers import assert_matches_sql, assert_same_rows
 
 START = datetime(2024, 11, 1, 23, 59, 59)
 EVENTS = "device bigint, at timestamp_ntz, value int"
@@ -48,7 +50,7 @@ def test_looking_back_matches_a_loop(spark, events):
             expected.append((device, time, value, previous, known, history[0][1], history[-1][1]))
             previous, known = time, known if value is None else value
     with_copies = spark.createDataFrame(events[::-1] + events[::7], EVENTS)
-    assert_same_rows(look_back(with_copies, ["device"], "at", known=F.col("value")), expected)
+    assert_same_rows(look_back(with_copies, ["device"], "at", known=F.col("value")).drop("slice_no"), expected)
 
 
 def test_a_command_at_the_deadline_forestalls_waiting(spark):
@@ -87,3 +89,26 @@ def test_each_kind_of_gesture(spark):
     never_ended = (1, time + TICK, 1, reads[0][3])
     rows = spark.createDataFrame([*reads, never_ended], "device_id bigint, read_at timestamp_ntz, gstatus int, fifo binary")
     assert_same_rows(gestures.decode_gestures(rows), expected)
+
+
+def test_a_piece_has_an_outcome_for_every_start():
+    draw = random.Random(8)
+    for _ in range(1500):
+        sizes = draw.choice([[0, 1, -1], [0, 0, 7, -7, 19], [0, 3, -19, 20, -20, 60], [1]])
+        moves = [draw.choices(sizes, k=2) for _ in range(draw.choice([0, 3, 40, 150]))]
+        start = Tally(*draw.choices(range(-70, 71), k=2), draw.choice([0, 9, 10, 10, 99]), draw.randrange(3))
+        known = Tally(*start[:3]) if start.still < 10 else Tally(-1234, 5678, start.still)
+        possible = list(outcomes(moves, known))
+        assert take_outcome(start, possible) == advance(start, moves) and len(possible) < 200
+
+
+def test_gestures_that_span_many_slices(spark, tmp_path):
+    draw, rows = random.Random(9), []
+    for device in range(60):
+        sizes, pause = draw.choice([[0, 1], [0, 0, 9, -9], [0, 0, 0, 5, 25, -30]]), draw.choice([2, 9, 40])
+        for number in range(200):
+            (up, left), time = draw.choices(sizes, k=2), START + timedelta(seconds=pause * number)
+            fifo = bytes([100] * 16 + [100 + up, 100 - up, 100 + left, 100 - left])
+            rows.append((device, time, time, int(draw.random() > 0.015), 5, draw.choice([fifo] * 9 + [None])))
+    write_rows(tmp_path / "gesture_reads.parquet", "gesture_reads", rows)
+    assert_matches_sql(devices.gesture_decode(spark, str(tmp_path)), devices_sql.GESTURES, tmp_path)

@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tagrip.operators.arms.neighbours import NeighbourSearch
 from tagrip.plans import arms
@@ -48,11 +49,12 @@ def test_nearest_matches_brute_force(spark, points, count, cell_size):
 
 
 def test_mutual_pairs_of_a_subset_within_a_bound(spark, points):
-    subset = points.iloc[::2].assign(bound=1.0)
+    subset = points.iloc[::2]
     nearest = {one: (other, kind, distance) for kind, one, _, other, distance in brute_force(subset, 1)}
     expected = [(one, *pair) for one, pair in nearest.items() if nearest[pair[0]][0] == one < pair[0] and pair[2] <= 1]
     search = NeighbourSearch(spark.createDataFrame(points), "id", AXES, ["kind"], cell_size=150)
-    assert_same_rows(search.mutual_pairs(spark.createDataFrame(subset), "bound"), expected)
+    placed = search.place(spark.createDataFrame(subset))
+    assert_same_rows(search.mutual_pairs(placed.withColumn("reach", F.lit(1.0))), expected)
 
 
 def test_slack_bounds_every_answer(spark, points):

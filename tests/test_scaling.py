@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagrip.operators.batches import reduce_matrix
+from tagrip.operators.devices import gestures
 from tagrip.operators.expand import repeat_numbered
 from tagrip.operators.joins import look_up
 from tagrip.plans import arms, devices, devices_sql, labelling, labelling_sql, trends, trends_sql
+from tagrip.sources.tables import read_table
 from tests.helpers import assert_matches_sql, settings
 
 # No broadcasts, and partitions that count as skewed at a few kilobytes.
@@ -32,6 +34,10 @@ def explained(capsys):
     return explain
 
 
+def gesture_pieces(spark, data_dir):
+    return gestures.pieces(gestures.steps(read_table(spark, data_dir, "gesture_reads")))
+
+
 def test_the_ranking_reads_three_columns_of_ten_days(spark, tables, explained):
     plan = explained(trends.trending_tags(spark, tables("awkward")))
     assert "GreaterThanOrEqual(posted_at,2024-11-05T13:00), LessThan(posted_at,2024-11-15T13:00)" in plan
@@ -46,11 +52,21 @@ def test_row_by_row_queries_neither_shuffle_nor_leave_the_jvm(spark, tables, exp
 
 @pytest.mark.parametrize(
     "query",
-    [devices.gripper_control_replay, devices.proximity_alerts_configured, devices.gesture_decode, devices.mode_mask_replay],
+    [devices.gripper_control_replay, devices.proximity_alerts_configured, devices.mode_mask_replay, gesture_pieces],
 )
 def test_no_window_runs_over_the_events_of_a_whole_device(spark, tables, explained, query):
     windows = re.findall(r"windowspecdefinition\((.*?)specifiedwindowframe", explained(query(spark, tables("awkward"))))
-    assert windows and all("_slice" in window for window in windows)
+    assert windows and all("slice_no" in window for window in windows)
+
+
+def test_an_endless_gesture_shrinks_to_one_row_per_minute(spark):
+    reads = spark.range(6000).selectExpr(
+        "1L AS device_id",
+        "TIMESTAMP_NTZ '2024-11-01' + id * INTERVAL 30 MILLISECONDS AS read_at",
+        "1 AS gstatus",
+        "binary(repeat('d', 20)) AS fifo",
+    )
+    assert [row.tally.still for row in gestures.pieces(gestures.steps(reads)).collect()] == [2000] * 3
 
 
 def test_a_hot_key_is_split_between_tasks(spark, explained):
