@@ -44,7 +44,9 @@ def _describe(parser: argparse.ArgumentParser, function: Callable) -> None:
             parser.add_argument(parameter.name, choices=choices)
         elif isinstance(default := parameter.default, (str, int, float)):
             flag = f"--{parameter.name.replace('_', '-')}"
-            parser.add_argument(flag, type=type(default), default=default, choices=choices, help=f"default: {default!r}")
+            parser.add_argument(
+                flag, type=type(default), default=default, choices=choices, help=f"default: {default!r}"
+            )
     parser.add_argument("--master", help="the Spark master, if not the configured one")
     parser.add_argument("--output", help="a new folder to write the result to, as Parquet")
     parser.add_argument("--show", type=int, default=20, help="how many rows to print when there is no --output")

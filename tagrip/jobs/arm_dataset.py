@@ -17,7 +17,9 @@ CLUSTERS = 8
 COMPONENTS = 3
 
 
-def build_dataset(poses: DataFrame, folder: str, seed: int, joints: int = JOINTS, clusters: int = CLUSTERS) -> DataFrame:
+def build_dataset(
+    poses: DataFrame, folder: str, seed: int, joints: int = JOINTS, clusters: int = CLUSTERS
+) -> DataFrame:
     """Write ``vectors``, ``pairs`` and ``pair_statistics`` into a new folder, the same for the same seed.
 
     Returns one row per complete pose: cluster_no, partner_id and distance if it has one, and codes.

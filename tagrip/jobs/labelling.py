@@ -62,7 +62,7 @@ def run_labelling(
             write_csv(batch.select(*stored.columns), f"{folder}/batch_csv")
 
         def relabelled(rows: DataFrame) -> DataFrame:
-            return update(rows, batch, ["post_id"], "attempts", ["tags"]).withColumnRenamed("updated", "taken")
+            return update(rows, batch, ["post_id"], "post_id", ["tags"]).withColumnRenamed("updated", "taken")
 
         written = posts.patch(
             lambda rows: relabelled(rows).where(F.col("taken") | is_recent_repost(time_literal(now))),
@@ -82,7 +82,9 @@ def clean_reposts(posts: StoredTable, now: Moment) -> Outcome:
     The outcome's changes have post_id, handle, tags and removed for every matched repost.
     """
     clock = time_literal(now)
-    written = posts.patch(lambda rows: rows.where(is_recent_repost(clock)), lambda rows: strip_reposted_handles(rows, clock))
+    written = posts.patch(
+        lambda rows: rows.where(is_recent_repost(clock)), lambda rows: strip_reposted_handles(rows, clock)
+    )
     changes = written.where("handle IS NOT NULL").select("post_id", "handle", "tags", "removed")
     counts = _count(changes)
     log.info("repost cleanup finished: %s", counts)

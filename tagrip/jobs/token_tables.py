@@ -14,7 +14,9 @@ QUOTE = ("price", "market_cap", "holders")
 RETIRED = ("legacy_rank",)
 
 OVERWRITE_QUOTE = Upsert(["token_id"], overwrite=[*QUOTE, "loaded_at"], reject_null_keys=True)
-KEEP_KNOWN_CATEGORY = Upsert(["token_id"], overwrite=["holders"], overwrite_unless_null=["category"], reject_null_keys=True)
+KEEP_KNOWN_CATEGORY = Upsert(
+    ["token_id"], overwrite=["holders"], overwrite_unless_null=["category"], reject_null_keys=True
+)
 
 
 def feed_batch(feed: DataFrame, load_time: Moment) -> Batch:
@@ -29,14 +31,17 @@ def tokens(spark: SparkSession, store: str, initial: str, rule: Upsert = OVERWRI
 
 def snapshots(spark: SparkSession, store: str, initial: str) -> Target:
     """The history of quotes, one per token and time."""
-    first = spark.read.parquet(initial).selectExpr("token_id", "loaded_at AS snapshot_at", "bigint(NULL) AS feed_id", *QUOTE)
+    first = spark.read.parquet(initial).selectExpr(
+        "token_id", "loaded_at AS snapshot_at", "bigint(NULL) AS feed_id", *QUOTE
+    )
     table = StoredTable(spark, f"{store}/snapshots").create_from(first)
     return Target(table, IgnoreConflicts(["token_id", "snapshot_at"]), renames={"observed_at": "snapshot_at"})
 
 
 def listings(spark: SparkSession, store: str) -> Target:
     """Where and against what each token trades, and when that was last seen."""
-    columns = "feed_id bigint, venue string, token_id bigint, quote_asset string, ticker string, observed_at timestamp_ntz"
+    columns = """feed_id bigint, venue string, token_id bigint, quote_asset string, ticker string,
+        observed_at timestamp_ntz"""
     table = StoredTable(spark, f"{store}/listings").create(columns)
     return Target(table, Upsert(["venue", "token_id", "quote_asset"], overwrite=["observed_at"]))
 

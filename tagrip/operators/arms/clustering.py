@@ -32,7 +32,9 @@ def fit_centres(rows: DataFrame, id_column: str, axes: Sequence[Column | str], c
         if not len(sample):
             return np.zeros((0, len(axes)))
         random = np.random.default_rng(seed % 2**64)
-        _, centres = min((_one_start(sample, weights, clusters, random) for _ in range(STARTS)), key=lambda start: start[0])
+        _, centres = min(
+            (_one_start(sample, weights, clusters, random) for _ in range(STARTS)), key=lambda start: start[0]
+        )
         return _settle(points.select(*names), centres, clusters)
 
 
@@ -65,14 +67,14 @@ def _settle(points: DataFrame, centres: np.ndarray, clusters: int) -> np.ndarray
 
 
 def _weighted_sample(points: DataFrame, names: list[str], seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """A priority sample that favours points far from the mean, weighted to stand for all rows."""
-    spread, *means = points.selectExpr(" + ".join(f"var_pop({n})" for n in names), *(f"avg({n})" for n in names)).first()
+    """About SAMPLE_SIZE points, favouring those far from the mean, and how many rows each stands for."""
+    variance = " + ".join(f"var_pop({name})" for name in names)
+    count, spread, *means = points.selectExpr("count(*)", variance, *(f"avg({name})" for name in names)).first()
     offset = " + ".join(f"pow({name} - {mean or 0.0}D, 2)" for name, mean in zip(names, means))
-    weighted = points.withColumn("importance", F.expr(f"1 + ({offset}) / {spread or 1.0}D"))
-    ranked = weighted.withColumn("priority", F.col("importance") / (1 - uniform(seed, "id")))
-    drawn = as_matrix(ranked.orderBy(F.desc("priority"), "id").limit(SAMPLE_SIZE + 1).drop("id").toArrow())
-    threshold = drawn[SAMPLE_SIZE, -1] if len(drawn) > SAMPLE_SIZE else 0.0
-    return drawn[:SAMPLE_SIZE, :-2], np.maximum(1.0, threshold / drawn[:SAMPLE_SIZE, -2])
+    chance = F.expr(f"least(1, (1 + ({offset}) / {spread or 1.0}D) * {SAMPLE_SIZE / 2 / max(count, 1)}D)")
+    drawn = points.withColumn("chance", chance).where(uniform(seed, "id") < F.col("chance"))
+    sample = as_matrix(drawn.limit(2 * SAMPLE_SIZE).toArrow().sort_by("id").drop_columns("id"))
+    return sample[:, :-1], 1 / sample[:, -1]
 
 
 def _one_start(

@@ -29,7 +29,9 @@ class LinearMap:
     def columns(self, vector: str, names: Sequence[str]) -> dict[str, Column]:
         """The outputs for an array column, as plain arithmetic under the given names."""
         return {
-            name: F.expr(" + ".join([f"{intercept}D", *(f"{w}D * {quoted(vector)}[{i}]" for i, w in enumerate(weights))]))
+            name: F.expr(
+                " + ".join([f"{intercept}D", *(f"{w}D * {quoted(vector)}[{i}]" for i, w in enumerate(weights))])
+            )
             for name, intercept, weights in zip(names, self.intercepts, self.weights.T, strict=True)
         }
 

@@ -2,8 +2,7 @@
 
 1. Copies of a position are cut down to the few with the lowest ids, the only ones that can be
    anybody's neighbour. The others get those few as their own neighbours.
-2. Space is cut into cells of about equal numbers of points, with borders taken from a sample as
-   in Spark's range partitioning. The sample decides only how work is shared, never a result.
+2. Space is cut into cells that hold about equal numbers of points.
 3. In its own cell every point finds a radius that surely holds its neighbours, and visits each
    other cell that this radius reaches.
 4. Every cell answers for its own points and its visitors, and the best answers win.
@@ -11,56 +10,16 @@
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tagrip.functions.numbers import uniform
-from tagrip.operators.arms.kd_forest import KdForest, spans
+from tagrip.operators.arms.cell_search import CellSearch
+from tagrip.operators.arms.cells import LARGEST_CELL, coordinates, lay_out_cells
 from tagrip.operators.joins import look_up
 from tagrip.operators.ranking import top_per_group
 
-SMALLEST_CELL = 2_000
-LARGEST_CELL = 200_000
-SAMPLE_PER_CELL = 32
-LARGEST_SAMPLE = 4_000_000
-LEAF_SIZE = 16
-QUERIES_AT_ONCE = 8_192
-
-
-@dataclass(frozen=True)
-class Cells:
-    """Each large group is cut up by a tree, whose leaves are cells; small groups share ``buckets``."""
-
-    large_groups: np.ndarray
-    forest: KdForest | None
-    buckets: int
-
-    def __len__(self) -> int:
-        return self.buckets + (int((self.forest.left < 0).sum()) if self.forest else 0)
-
-    def home(self, group_keys: np.ndarray, points: np.ndarray) -> np.ndarray:
-        """The cell of each point."""
-        cells = group_keys % self.buckets
-        if len(rows := np.flatnonzero(np.isin(group_keys, self.large_groups))):
-            cells[rows] = self._number(self.forest.leaf_of(points[:, rows], self._root(group_keys[rows])))
-        return cells
-
-    def reached(self, group_key: int, points: np.ndarray, radius: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Chunks of (point, cell) pairs for the cells of a large group that lie within ``radius``."""
-        if group_key in self.large_groups:
-            for point, leaf in self.forest.leaves_within(points, np.full(len(radius), self._root(group_key)), radius):
-                yield point, self._number(leaf)
-
-    def _root(self, group_keys: np.ndarray | int) -> np.ndarray:
-        return np.searchsorted(self.large_groups, group_keys)
-
-    def _number(self, leaves: np.ndarray) -> np.ndarray:
-        return self.buckets + np.searchsorted(np.flatnonzero(self.forest.left < 0), leaves)
-
 
 class NeighbourSearch:
     """Searches among points with a unique bigint ``id_column`` and finite ``axes``, within groups ``by``.
@@ -77,7 +36,7 @@ class NeighbourSearch:
         cell_size: int = LARGEST_CELL,
     ):
         self.id_column, self.axes, self.by = id_column, list(axes), list(by)
-        self._cells = _lay_out_cells(points, self.axes, self.by, cell_size)
+        self._cells = lay_out_cells(points, self.axes, self.by, cell_size)
 
     def nearest(self, points: DataFrame, count: int, slack: float = 1.0) -> DataFrame:
         """Each point's ``count`` nearest others as neighbour_no, neighbour_id and distance; ties by id.
@@ -102,7 +61,7 @@ class NeighbourSearch:
 
         def locate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for rows in batches:
-                yield rows.assign(_cell=cells.home(rows["_group"].to_numpy(), _coordinates(rows, axes)))
+                yield rows.assign(_cell=cells.home(rows["_group"].to_numpy(), coordinates(rows, axes)))
 
         added = {"reach": F.lit(math.inf), "_group": F.xxhash64(*self.by), "_cell": F.lit(0)}
         leading = self._leading_copies(points, copies).drop("pos").withColumns(added)
@@ -127,126 +86,40 @@ class NeighbourSearch:
         return top_per_group(points.select(self.id_column, *position), position, [self.id_column], count)
 
     def _search(self, placed: DataFrame, count: int, slack: float) -> DataFrame:
-        identity, axes, by, cells = self.id_column, self.axes, self.by, self._cells
-
-        def send_visitors(rows: pd.DataFrame) -> pd.DataFrame:
-            group_key, own_cell = rows["_group"].iat[0], rows["_cell"].iat[0]
-            if own_cell < cells.buckets:
-                return rows
-            cell = _CellSearch(rows, identity, axes, by, count)
-            rows = cell.rows.assign(reach=cell.sure_radius())
-            reached = cells.reached(group_key, cell.points, rows["reach"].to_numpy() / slack)
-            visits = (rows.iloc[point[to != own_cell]].assign(_cell=to[to != own_cell], _home=False) for point, to in reached)
-            return pd.concat([rows, *visits])
-
-        def answer(rows: pd.DataFrame) -> pd.DataFrame:
-            if not rows["_home"].any():
-                return pd.DataFrame()
-            cell = _CellSearch(rows, identity, axes, by, count)
-            query, neighbour, distance = cell.nearest(slack)
-            ids = cell.rows[identity].to_numpy()
-            return cell.rows[[identity, *by]].iloc[query].assign(neighbour_id=ids[neighbour], distance=distance)
-
-        def per_cell(rows: DataFrame) -> GroupedData:
-            return rows.repartitionById(len(cells), "_cell").groupBy("_cell")
-
-        at_home = placed.withColumn("_home", F.lit(True))
-        answers = placed.selectExpr(identity, *by, f"{identity} AS neighbour_id", "reach AS distance").schema
-        found = per_cell(per_cell(at_home).applyInPandas(send_visitors, at_home.schema)).applyInPandas(answer, answers)
+        identity, at_home = self.id_column, placed.withColumn("_home", F.lit(True))
+        answers = placed.selectExpr(identity, *self.by, f"{identity} AS neighbour_id", "reach AS distance").schema
+        asked = self._by_cell(at_home).applyInPandas(
+            lambda rows: self._send_visitors(rows, count, slack), at_home.schema
+        )
+        found = self._by_cell(asked).applyInPandas(lambda rows: self._answer(rows, count, slack), answers)
         best = top_per_group(found, [identity], ["distance", "neighbour_id"], count)
-        return best.selectExpr(identity, *by, "pos AS neighbour_no", "neighbour_id", "distance")
-
-
-def _lay_out_cells(points: DataFrame, axes: list[str], by: list[str], cell_size: int) -> Cells:
-    """Cells of up to about ``cell_size`` distinct positions, or fewer if that keeps more cores busy."""
-    cores, total = points.sparkSession.sparkContext.defaultParallelism, max(points.count(), 1)
-    share = min(1.0, SAMPLE_PER_CELL * max(1 / cell_size, 2 * cores / total), LARGEST_SAMPLE / total)
-
-    # Copies of a position are drawn together, so a crowded position counts once.
-    drawn = points.where(uniform(0, *by, *axes) < share).select(F.xxhash64(*by).alias("_group"), *axes)
-    sample = drawn.distinct().limit(2 * LARGEST_SAMPLE).toArrow().to_pandas()
-    per_cell = max(math.ceil(min(share * cell_size, max(len(sample) / cores, share * SMALLEST_CELL))), 4)
-
-    is_large = sample.groupby("_group")["_group"].transform("size") > per_cell // 2
-    buckets, sample = int((~is_large).sum()) // per_cell + 1, sample[is_large]
-    large, roots = np.unique(sample["_group"].to_numpy(), return_inverse=True)
-    forest = KdForest(_coordinates(sample, axes), roots, per_cell) if len(large) else None
-    if forest:
-        forest.fill_space()
-    return Cells(large, forest, buckets)
-
-
-class _CellSearch:
-    """The search within one cell. Rows are sorted by id, so a lower position is a lower id."""
-
-    def __init__(self, rows: pd.DataFrame, identity: str, axes: list[str], by: list[str], count: int):
-        hosted = rows.groupby(by)["_home"].transform("any")
-        self.rows, self.count = rows[hosted].sort_values(identity, ignore_index=True), count
-        self.points = _coordinates(self.rows, axes)
-        self.roots = self.rows.groupby(by).ngroup().to_numpy()
-        self.radius = self.rows["reach"].to_numpy(copy=True)
-        hosts = np.flatnonzero(self.rows["_home"])
-        self.forest = KdForest(self.points[:, hosts], self.roots[hosts], LEAF_SIZE)
-        self.hosts = hosts[self.forest.order]
-        self.leaves = self.forest.leaf_of(self.points, self.roots)
-
-    def sure_radius(self) -> np.ndarray:
-        """For each row, a distance within which all of its nearest neighbours lie."""
-        for block in self._blocks():
-            self._first_guess(block)
-        return self.radius
-
-    def nearest(self, slack: float) -> list[np.ndarray]:
-        """Positions of rows and of their nearest hosts, with the distances."""
-        answers = []
-        for block in self._blocks():
-            found = [self._first_guess(block)]
-            reach = self.radius[block] / slack
-            for query, leaf in self.forest.leaves_within(self.points[:, block], self.roots[block], reach):
-                found.append(self._in_leaves(block[query], leaf))
-                if sum(len(part[0]) for part in found) > 8 * self.count * QUERIES_AT_ONCE:
-                    found = [self._keep_best(found)]
-                    reach[:] = self.radius[block] / slack
-            answers.append(self._keep_best(found))
-        return [np.concatenate(field) for field in zip(*answers)]
-
-    def _blocks(self) -> list[np.ndarray]:
-        side_by_side = np.argsort(self.forest.start[self.leaves], kind="stable")
-        return np.array_split(side_by_side, math.ceil(len(side_by_side) / QUERIES_AT_ONCE))
-
-    def _first_guess(self, block: np.ndarray) -> list[np.ndarray]:
-        """Lower each row's radius by the hosts in and after its own leaf, and return those within it."""
-        tree, root, width = self.forest, self.roots[block], LEAF_SIZE + self.count
-        start = np.maximum(np.minimum(tree.start[self.leaves[block]], tree.stop[root] - width), tree.start[root])
-        places, stop = start[:, None] + np.arange(width), tree.stop[root, None]
-        query, host = np.repeat(block[:, None], width, axis=1), self.hosts[np.minimum(places, stop - 1)]
-        distance = np.where((places < stop) & (query != host), self._distance(query, host), np.nan)
-        self.radius[block] = np.fmin(self.radius[block], np.sort(distance, axis=1)[:, self.count - 1])
-        return self._within_radius(query, host, distance)
-
-    def _in_leaves(self, queries: np.ndarray, leaves: np.ndarray) -> list[np.ndarray]:
-        owner, places = spans(self.forest.start[leaves], self.forest.stop[leaves])
-        query, host = queries[owner], self.hosts[places]
-        return self._within_radius(query, host, self._distance(query, host))
-
-    def _distance(self, query: np.ndarray, host: np.ndarray) -> np.ndarray:
-        return np.sqrt(sum((values.take(query) - values.take(host)) ** 2 for values in self.points))
-
-    def _within_radius(self, query: np.ndarray, host: np.ndarray, distance: np.ndarray) -> list[np.ndarray]:
-        close = (distance <= self.radius[query]) & (query != host)
-        return [query[close], host[close], distance[close]]
-
-    def _keep_best(self, found: list[list[np.ndarray]]) -> list[np.ndarray]:
-        """Keep the best ``count`` hosts of each row, and lower its radius to the last of a full list."""
-        query, host, distance = (np.concatenate(field) for field in zip(*found))
-        order = np.lexsort((host, distance, query))
-        order = order[(np.diff(query[order], prepend=-1) != 0) | (np.diff(host[order], prepend=-1) != 0)]
-        place = np.arange(len(order)) - np.searchsorted(query[order], query[order])
-        last = order[place == self.count - 1]
-        self.radius[query[last]] = distance[last]
-        kept = order[place < self.count]
-        return [query[kept], host[kept], distance[kept]]
-
-
-def _coordinates(rows: pd.DataFrame, axes: Sequence[str]) -> np.ndarray:
-    return np.array([rows[axis].to_numpy(float) for axis in axes])
+        return best.selectExpr(identity, *self.by, "pos AS neighbour_no", "neighbour_id", "distance")
+
+    def _by_cell(self, rows: DataFrame) -> GroupedData:
+        return rows.repartitionById(len(self._cells), "_cell").groupBy("_cell")
+
+    def _send_visitors(self, rows: pd.DataFrame, count: int, slack: float) -> pd.DataFrame:
+        """A cell's points with their radius, and a visiting copy for every other cell that it reaches."""
+        own_cell = rows["_cell"].iat[0]
+        if own_cell < self._cells.buckets:
+            return rows
+        rows = rows.sort_values(self.id_column)
+        search = self._cell_search(rows, count)
+        rows["reach"] = radius = search.sure_radius()
+        parts = [rows]
+        for point, cell in self._cells.reached(rows["_group"].to_numpy(), search.points, radius / slack):
+            parts.append(rows.iloc[point[cell != own_cell]].assign(_cell=cell[cell != own_cell], _home=False))
+        return pd.concat(parts)
+
+    def _answer(self, rows: pd.DataFrame, count: int, slack: float) -> pd.DataFrame:
+        """The nearest of a cell's own points to each of them and to each visitor."""
+        rows = rows[rows.groupby(self.by)["_home"].transform("any")].sort_values(self.id_column)
+        if rows.empty:
+            return pd.DataFrame()
+        found = self._cell_search(rows, count).nearest(slack)
+        asking = rows[[self.id_column, *self.by]].iloc[found.query]
+        return asking.assign(neighbour_id=rows[self.id_column].to_numpy()[found.host], distance=found.distance)
+
+    def _cell_search(self, rows: pd.DataFrame, count: int) -> CellSearch:
+        points, groups = coordinates(rows, self.axes), rows.groupby(self.by).ngroup().to_numpy()
+        return CellSearch(points, groups, rows["_home"].to_numpy(), rows["reach"].to_numpy(), count)

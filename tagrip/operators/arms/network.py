@@ -5,6 +5,7 @@ loss, gradient and curvature over all training poses, so the step is the same ho
 divided, and a handful of passes do the work of many epochs of gradient descent.
 """
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import partial
@@ -18,6 +19,8 @@ from tagrip.functions.angles import TWO_JOINT_ARM, FlatArm
 from tagrip.operators.batches import reduce_matrix
 from tagrip.sources.scratch import cached
 
+log = logging.getLogger(__name__)
+
 CODES = ("sin1", "cos1", "sin2", "cos2")
 
 # Where the hidden units are centred, in standard deviations of the tip's distance from the base.
@@ -31,7 +34,7 @@ SETTLED = 0.02
 
 # A pose's loss is the length of its residual, rounded off below this so that it can be differentiated.
 _SMOOTHING = 0.02
-_POSES_AT_ONCE = 256
+_POSES_AT_ONCE = 512
 
 # From outputs (pose, code) and training rows: residuals, and their derivatives (pose, residual, code).
 Objective = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -72,12 +75,12 @@ def train_on_angles(poses: DataFrame, arm: FlatArm = TWO_JOINT_ARM) -> Network:
     angles = poses.selectExpr("x", "y", "radians(angles[0]) AS a", "radians(angles[1]) AS b")
     angles = angles.withColumn("a", F.expr("if(sin(b) < 0, 2 * atan2(y, x) - a, a)"))
     rows = angles.selectExpr("x", "y", "sin(a) AS sin1", "cos(a) AS cos1", "abs(sin(b)) AS sin2", "cos(b) AS cos2")
-    return _train(rows, _code_errors, arm)
+    return _train(rows, _code_errors, arm, damping=1e-3)
 
 
 def train_on_reach(poses: DataFrame, arm: FlatArm = TWO_JOINT_ARM) -> Network:
     """Self-supervised training: bring the tip close to each x, y. Recorded angles are never read."""
-    return _train(poses.select("x", "y"), partial(_tip_errors, arm=arm), arm)
+    return _train(poses.select("x", "y"), partial(_tip_errors, arm=arm), arm, damping=1.0)
 
 
 def _code_errors(outputs: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -97,10 +100,10 @@ def _tip_errors(outputs: np.ndarray, rows: np.ndarray, arm: FlatArm) -> tuple[np
     return residuals, np.stack(slopes, axis=1)
 
 
-def _train(rows: DataFrame, objective: Objective, arm: FlatArm) -> Network:
+def _train(rows: DataFrame, objective: Objective, arm: FlatArm, damping: float) -> Network:
     """Take steps that lower the loss, damping them less after a success and more after a failure."""
     with cached(rows):
-        network, damping = _untrained(rows, arm), 1e-3
+        network = _untrained(rows, arm)
         sums = _loss_sums(rows, network, objective)
         for _ in range(MAX_PASSES if sums is not None else 0):
             gradient, loss = sums[:-1, -1], sums[-1, -1]
@@ -108,6 +111,7 @@ def _train(rows: DataFrame, objective: Objective, arm: FlatArm) -> Network:
                 break
             trial = replace(network, weights=network.weights + _step(sums, damping).reshape(network.weights.shape))
             trial_sums = _loss_sums(rows, trial, objective)
+            log.info("a step takes the loss from %.6g to %.6g", loss, trial_sums[-1, -1])
             if trial_sums[-1, -1] < loss:
                 network, sums, damping = trial, trial_sums, damping / 5
             else:
@@ -132,11 +136,12 @@ def _loss_sums(rows: DataFrame, network: Network, objective: Objective) -> np.nd
         features = network.features(poses[:, :2])
         residuals, slopes = objective(features @ network.weights, poses)
         losses = np.sqrt((residuals**2).sum(axis=1) + _SMOOTHING**2)
-        by_weight = (features[:, None, :, None] * slopes[:, :, None, :]).reshape(*residuals.shape, -1)
-        jacobian = (np.dstack([by_weight, residuals]) * losses[:, None, None] ** -0.5).reshape(residuals.size, -1)
-        sums = jacobian.T @ jacobian
-        sums[-1, -1] = losses.sum()
-        return sums
+        # Outputs are linear in the weights, so both derivatives are those by output, times the features.
+        weighted = slopes.mT / losses[:, None, None]
+        gradient = (features.T @ (weighted @ residuals[:, :, None])[:, :, 0]).reshape(-1, 1)
+        by_output = (weighted @ slopes).reshape(len(poses), -1, 1) * features[:, None, :]
+        curvature = np.tensordot(features, by_output, (0, 0)).reshape(len(gradient), len(CODES), -1).mT
+        return np.block([[curvature.reshape(len(gradient), -1), gradient], [gradient.T, losses.sum()]])
 
     def of_batch(batch: np.ndarray) -> np.ndarray:
         return sum(map(of_poses, np.array_split(batch, len(batch) // _POSES_AT_ONCE + 1)))

@@ -81,7 +81,11 @@ def normalise_positions(poses: DataFrame) -> DataFrame:
     A coordinate that never varies gives 0. An arm without training poses gives no rows.
     """
     tracked = with_position(poses)
-    figures = (F.expr(f"{figure}({axis}) AS {figure}_{axis}") for axis in POSITION for figure in ("avg", "stddev_pop", "min", "max"))
+    figures = (
+        F.expr(f"{figure}({axis}) AS {figure}_{axis}")
+        for axis in POSITION
+        for figure in ("avg", "stddev_pop", "min", "max")
+    )
     training = precomputed(tracked.where("NOT is_test").groupBy("joints").agg(*figures), "training-statistics")
 
     def per_axis(formula: str) -> str:

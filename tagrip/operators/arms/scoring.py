@@ -75,7 +75,9 @@ def path_errors(predictions: DataFrame) -> DataFrame:
             F.expr("count(*) AS n"),
             F.expr("avg(error) AS mae"),
             F.expr("stddev_pop(error) AS error_std"),
-            F.expr(f"if({varied}, 1 - try_divide(avg(miss * miss), var_pop(target_x) + var_pop(target_y)), NULL) AS r2"),
+            F.expr(
+                f"if({varied}, 1 - try_divide(avg(miss * miss), var_pop(target_x) + var_pop(target_y)), NULL) AS r2"
+            ),
         )
     )
 
@@ -94,13 +96,17 @@ def distance_losses(predictions: DataFrame) -> DataFrame:
     )
 
 
-def refined(predictions: DataFrame, steps: Sequence[float] = REFINEMENT_STEPS, arm: FlatArm = TWO_JOINT_ARM) -> DataFrame:
+def refined(
+    predictions: DataFrame, steps: Sequence[float] = REFINEMENT_STEPS, arm: FlatArm = TWO_JOINT_ARM
+) -> DataFrame:
     """Improve the complete predictions by trying every move of each step size in turn; no shuffle.
 
     A move must end within the elbow's limits. Staying put wins ties, then the lower angles. The
     result is like that of ``decoded``, with ``miss_before`` and ``error_before`` added.
     """
-    rows = decoded(predictions.where(is_complete()), arm).selectExpr("*", "miss AS miss_before", f"{_AXIS_ERROR} AS error_before")
+    rows = decoded(predictions.where(is_complete()), arm).selectExpr(
+        "*", "miss AS miss_before", f"{_AXIS_ERROR} AS error_before"
+    )
     for step in steps:
         rows = _best_move(rows, float(step), arm)
     return with_reach(rows, arm)

@@ -36,8 +36,9 @@ def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iter
 
 def with_values(batch: pa.RecordBatch, **columns: Sequence | pa.Array) -> pa.RecordBatch:
     """The batch with new values in some of its columns."""
-    arrays = [pa.array(columns[field.name], field.type) if field.name in columns else batch[field.name] for field in batch.schema]
-    return pa.record_batch(arrays, batch.schema)
+    for name, values in columns.items():
+        batch = batch.set_column(batch.schema.get_field_index(name), name, pa.array(values, batch[name].type))
+    return batch
 
 
 def as_matrix(batch: pa.RecordBatch | pa.Table) -> np.ndarray:

@@ -57,7 +57,7 @@ def decode_gestures(reads: DataFrame) -> DataFrame:
     return motions(tallies(steps(reads)))
 
 
-def steps(reads: DataFrame, *keep: str) -> DataFrame:
+def steps(reads: DataFrame) -> DataFrame:
     """Per read, how far the up-down and left-right balances moved between its first and last bright frame.
 
     Both are null for a read that is not used. ``tally`` is null; see open_gestures.
@@ -80,7 +80,6 @@ def steps(reads: DataFrame, *keep: str) -> DataFrame:
         .selectExpr(
             "device_id",
             "read_at",
-            *keep,
             "(gstatus & 1) = 1 AS active",
             f"{balance('last_bright', 1)} - {balance('first_bright', 1)} AS vertical",
             f"{balance('last_bright', 3)} - {balance('first_bright', 3)} AS sideways",
@@ -155,7 +154,9 @@ def _with_outcomes(parts: DataFrame) -> DataFrame:
     sums = ", ".join(f"sum(tally.{name}) {earlier}" for name in ("vertical", "sideways", "still"))
     key = ["device_id", "read_at"]
     located = spread(parts, *key).join(parts.selectExpr(*key, f"array({sums}) AS earlier"), key)
-    located = located.selectExpr("*", f"CAST(NULL AS array<struct<at: array<bigint>, added: {TALLY_TYPE}>>) AS outcomes")
+    located = located.selectExpr(
+        "*", f"CAST(NULL AS array<struct<at: array<bigint>, added: {TALLY_TYPE}>>) AS outcomes"
+    )
 
     def ways(piece: dict) -> list[Outcome]:
         if piece["is_first"]:

@@ -40,5 +40,7 @@ def timed_signal_changes(samples: DataFrame, dark: int = DARK, bright: int = BRI
 
 def _levels(samples: DataFrame, dark: int, bright: int) -> DataFrame:
     level = decided_level(dark, bright)
-    traced = look_back(samples.select("device_id", "sampled_at", "clear_light"), ["device_id"], "sampled_at", was_high=level)
+    traced = look_back(
+        samples.select("device_id", "sampled_at", "clear_light"), ["device_id"], "sampled_at", was_high=level
+    )
     return traced.fillna({"was_high": False}).withColumn("signal_high", F.coalesce(level, "was_high"))

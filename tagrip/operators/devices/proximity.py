@@ -22,12 +22,13 @@ SESSION_CLOSES = 30
 
 def alerts(samples: DataFrame, low: int = LOW_THRESHOLD, high: int = HIGH_THRESHOLD) -> DataFrame:
     """One row per run of two or more readings out of range; the second one raises the alert."""
-    flagged = _readings(samples).selectExpr("*", f"proximity NOT BETWEEN {low:d} AND {high:d} AS outside")
-    return _persistent_runs(
-        flagged,
-        "min(sampled_at) FILTER (WHERE previous_at IS DISTINCT FROM calm_at) AS raised_at",
-        "max(proximity) AS peak",
-    ).select("device_id", "started_at", "raised_at", "last_at", "sample_count", "peak")
+    runs = _runs_outside(samples, low, high)
+    return runs.select("device_id", "started_at", "raised_at", "last_at", "sample_count", "peak")
+
+
+def raised_alerts(samples: DataFrame, low: int = LOW_THRESHOLD, high: int = HIGH_THRESHOLD) -> DataFrame:
+    """Each alert as it is known when raised: its first two times and the second reading."""
+    return _runs_outside(samples, low, high).select("device_id", "started_at", "raised_at", "proximity")
 
 
 def configured_alerts(samples: DataFrame, calls: DataFrame) -> DataFrame:
@@ -42,16 +43,13 @@ def configured_alerts(samples: DataFrame, calls: DataFrame) -> DataFrame:
     )
     events = _readings(samples).unionByName(writes, allowMissingColumns=True)
     events = events.withColumn("is_reading", F.isnotnull("proximity"))
-    flagged = (
-        look_back(events, ["device_id"], "sampled_at", "is_reading", earlier_low=F.col("low"), earlier_high=F.col("high"))
-        .where("is_reading")
-        .selectExpr(
-            "device_id",
-            "sampled_at",
-            f"coalesce(low, earlier_low, {LOW_THRESHOLD}) AS low_threshold",
-            f"coalesce(high, earlier_high, {HIGH_THRESHOLD}) AS high_threshold",
-            "proximity < low_threshold OR proximity > high_threshold AS outside",
-        )
+    traced = look_back(events, ["device_id"], "sampled_at", "is_reading", set_low=F.col("low"), set_high=F.col("high"))
+    flagged = traced.where("is_reading").selectExpr(
+        "device_id",
+        "sampled_at",
+        f"coalesce(set_low, {LOW_THRESHOLD}) AS low_threshold",
+        f"coalesce(set_high, {HIGH_THRESHOLD}) AS high_threshold",
+        "proximity < low_threshold OR proximity > high_threshold AS outside",
     )
     return _persistent_runs(
         shared(flagged),
@@ -60,17 +58,6 @@ def configured_alerts(samples: DataFrame, calls: DataFrame) -> DataFrame:
     )
 
 
-def raised_alerts(samples: DataFrame, low: int = LOW_THRESHOLD, high: int = HIGH_THRESHOLD) -> DataFrame:
-    """Each alert as it is known when raised: its first two times and the second reading."""
-    flagged = _readings(samples).selectExpr("*", f"proximity NOT BETWEEN {low:d} AND {high:d} AS outside")
-    after_first = "FILTER (WHERE previous_at IS DISTINCT FROM calm_at)"
-    return _persistent_runs(
-        flagged,
-        f"min(sampled_at) {after_first} AS raised_at",
-        f"min_by(proximity, sampled_at) {after_first} AS proximity",
-    ).select("device_id", "started_at", "raised_at", "proximity")
-
-
 def sessions(samples: DataFrame, opens: int = SESSION_OPENS, closes: int = SESSION_CLOSES) -> DataFrame:
     """Sessions from a reading above ``opens`` up to, but without, the next reading below ``closes``."""
     if closes > opens:
@@ -100,6 +87,16 @@ def _readings(samples: DataFrame) -> DataFrame:
     return samples.selectExpr("device_id", "sampled_at", "coalesce(proximity, 0) AS proximity")
 
 
+def _runs_outside(samples: DataFrame, low: int, high: int) -> DataFrame:
+    after_first = "FILTER (WHERE previous_at IS DISTINCT FROM calm_at)"
+    return _persistent_runs(
+        _readings(samples).selectExpr("*", f"proximity NOT BETWEEN {low:d} AND {high:d} AS outside"),
+        f"min(sampled_at) {after_first} AS raised_at",
+        f"min_by(proximity, sampled_at) {after_first} AS proximity",
+        "max(proximity) AS peak",
+    )
+
+
 def _persistent_runs(flagged: DataFrame, *figures: str) -> DataFrame:
     """The runs of at least two readings that are ``outside``, with further SQL aggregates over each."""
     return (

@@ -50,7 +50,8 @@ def setting_changes(calls: DataFrame) -> DataFrame:
     writes = calls.where(f"kind = 'write' AND {_IS_BYTE}").where(F.col("target").isin(registers))
     writes = writes.select("device_id", "target", "called_at", "val")
     layout = ", ".join(
-        f"('{name}', {register}, {lowest_bit}, {2**bits - 1})" for name, (register, lowest_bit, bits) in SETTINGS.items()
+        f"('{name}', {register}, {lowest_bit}, {2**bits - 1})"
+        for name, (register, lowest_bit, bits) in SETTINGS.items()
     )
     return (
         look_back(writes, ["device_id", "target"], "called_at", earlier_val=F.col("val"))

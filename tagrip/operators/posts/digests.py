@@ -54,8 +54,8 @@ def extractive_summaries(posts: DataFrame) -> DataFrame:
     terms = words(ascii_lower(F.col("content")))
 
     # Every document also holds the empty term, whose holders are thus the number of documents.
-    holders = documents.select(F.explode(F.array_append(F.array_distinct(terms), "")).alias("term")).groupBy("term").count()
-    holders = materialise(holders, "term-holders")
+    held = documents.select(F.explode(F.array_append(F.array_distinct(terms), "")).alias("term"))
+    holders = materialise(held.groupBy("term").count(), "term-holders")
     document_count = holders.where("term = ''").select("count").scalar()
     rarities = holders.select("term", F.ln(document_count / F.col("count")).alias("rarity"))
     occurrences = documents.select("text_id", F.explode(terms).alias("term"))

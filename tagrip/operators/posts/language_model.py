@@ -70,7 +70,10 @@ class ChatEndpoint:
         turns = [{"role": "system", "content": request.instructions}, {"role": "user", "content": request.text}]
         payload = {"model": self.model_name, "messages": turns, "temperature": request.temperature}
         if request.schema:
-            payload["response_format"] = {"type": "json_schema", "json_schema": {"name": "reply", "schema": request.schema}}
+            payload["response_format"] = {
+                "type": "json_schema",
+                "json_schema": {"name": "reply", "schema": request.schema},
+            }
         call = urllib.request.Request(self.url, json.dumps(payload).encode(), {"Content-Type": "application/json"})
         if self.api_key:
             call.add_unredirected_header("Authorization", f"Bearer {self.api_key}")
@@ -117,11 +120,15 @@ def tag_with_model(
     if entries is None:
         texts, shared_lists = with_related_entries(texts, vocabulary), None
     else:
-        lists = {kind: sorted({entry.tag for entry in entries if entry.kind == kind}) for kind in ("existing", "banned")}
+        lists = {
+            kind: sorted({entry.tag for entry in entries if entry.kind == kind}) for kind in ("existing", "banned")
+        }
         shared_lists = json.dumps(lists, ensure_ascii=False)
 
     def request_for(post: dict[str, Any]) -> Request:
-        own_lists = shared_lists or json.dumps({kind: post[kind] for kind in ("existing", "banned")}, ensure_ascii=False)
+        own_lists = shared_lists or json.dumps(
+            {kind: post[kind] for kind in ("existing", "banned")}, ensure_ascii=False
+        )
         return Request(TAGGING_INSTRUCTIONS + own_lists, post["content"] or "", TAGGING_TEMPERATURE, REPLY_SCHEMA)
 
     replies = with_parsed_tags(_ask(texts, "post_id", request_for, model, calls_at_once))

@@ -68,7 +68,8 @@ def _checked(replies: DataFrame) -> DataFrame:
     prefixed = F.regexp_replace("body", _JSON_STRING, '"s$1"')
     pair = F.from_json(F.concat(F.lit("["), prefixed, F.lit(',"end"]')), "array<string>", _STRICT)
     sorted_out = _evaluated_once(replies, "_plain", _body_matches(_PLAIN_REPLY).eqNullSafe(True))
-    return _evaluated_once(sorted_out, "_pair", F.when(~F.col("_plain") & _body_matches(_JSON_OUTLINE), pair)).selectExpr(
+    worth_parsing = ~F.col("_plain") & _body_matches(_JSON_OUTLINE)
+    return _evaluated_once(sorted_out, "_pair", F.when(worth_parsing, pair)).selectExpr(
         "*",
         "get(_pair, 0) AS _value",
         "_plain OR get(_pair, 1) <=> 'end' AS is_json",

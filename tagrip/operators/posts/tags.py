@@ -80,4 +80,6 @@ def approximate_tag_users(posts: DataFrame) -> DataFrame:
 
 def latest_per_text(tag_mentions: DataFrame) -> DataFrame:
     """The latest mention of each tag and content; ties go to the lower author, and nulls lose."""
-    return first_per_group(tag_mentions, ["tag", "content"], [F.desc_nulls_last("posted_at"), F.asc_nulls_last("author")])
+    return first_per_group(
+        tag_mentions, ["tag", "content"], [F.desc_nulls_last("posted_at"), F.asc_nulls_last("author")]
+    )

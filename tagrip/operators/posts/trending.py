@@ -124,7 +124,9 @@ def rising_tags_by_day(
         .agg(F.expr(f"array({', '.join(per_tag)}) AS totals"))
         .selectExpr("block", "tag", "posexplode(totals) AS (n, total)")
         .where(f"total.weight IS NOT NULL AND total.users <= {max_authors:d}")
-        .selectExpr(f"block * {width} + n AS n", "tag", f"total.weight - {AUTHOR_PENALTY} * total.users AS score", "total.users")
+        .selectExpr(
+            f"block * {width} + n AS n", "tag", f"total.weight - {AUTHOR_PENALTY} * total.users AS score", "total.users"
+        )
     )
     base_time = (time_literal(first) + F.lit(DAY) * F.col("n")).alias("base_time")
     return top_per_group(scores, ["n"], _best_first(), count).select(base_time, "pos", "tag", "score", "users")

@@ -72,18 +72,18 @@ def with_canonical_tag(tags: DataFrame, vocabulary: DataFrame) -> DataFrame:
     def variants(text: str) -> str:
         return f"array_distinct(transform(sequence(0, length({text})), n -> left({text}, n) || substr({text}, n + 2)))"
 
-    spellings = tags.where(F.length("tag") <= longest).selectExpr(
-        "tag", f"explode(if(tag RLIKE '^[$#@]', array(tag), {variants('tag')})) AS variant"
-    )
-    nearest = (
-        spellings.join(allowed.selectExpr("entry", f"explode({variants('entry')}) AS variant"), "variant")
+    marked = "tag RLIKE '^[$#@]'"
+    as_written = F.expr(marked) | (F.length("tag") > longest)
+    spellings = F.when(as_written, F.array("tag")).otherwise(F.expr(variants("tag")))
+    entries = allowed.selectExpr("entry", f"explode({variants('entry')}) AS variant")
+    return (
+        tags.withColumn("spellings", spellings)
+        .selectExpr(*tags.columns, "explode(spellings) AS variant")
+        .join(entries, "variant", "left")
         .withColumn("edits", F.levenshtein("tag", "entry"))
-        .where("edits <= if(tag RLIKE '^[$#@]', 0, 1)")
-        .groupBy("tag")
-        .agg(F.expr("min(struct(edits, entry)) AS nearest"))
-    )
-    return tags.join(nearest, "tag", "left").selectExpr(
-        *tags.columns, "coalesce(nearest.entry, tag) AS canonical", "nearest.edits"
+        .groupBy(*tags.columns)
+        .agg(F.expr(f"min(struct(edits, entry)) FILTER (WHERE edits <= if({marked}, 0, 1)) AS nearest"))
+        .selectExpr(*tags.columns, "coalesce(nearest.entry, tag) AS canonical", "nearest.edits")
     )
 
 
@@ -129,7 +129,9 @@ def _names_in(text: Column, entries: list[Row]) -> Column:
     # Keys hold word characters only, so they can be written as SQL; Spark tests them as a hash set.
     is_key = F.expr(f"word -> word IN ({', '.join(map(repr, by_key))})")
     keys = F.array_distinct(F.array_append(F.call_function("filter", words(text), is_key), ""))
-    return F.flatten(F.transform(keys, lambda key: F.filter(index[key], lambda name: (name == key) | stands_alone(name, text))))
+    return F.flatten(
+        F.transform(keys, lambda key: F.filter(index[key], lambda name: (name == key) | stands_alone(name, text)))
+    )
 
 
 def _constant(value: object, data_type: str) -> Column:

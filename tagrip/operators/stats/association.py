@@ -36,7 +36,10 @@ def correlations(table: DataFrame, columns: Sequence[str], notable: float = NOTA
             F.expr("try_divide(regr_sxy(a, b), sqrt(regr_sxx(a, b) * regr_syy(a, b))) AS r"),
         )
         .selectExpr(
-            f"int(cell DIV {width}) AS a", f"cell % {width} AS b", "n", f"if(abs(r) > 1 - {_ROUNDING} OR a = b, sign(r), r) AS r"
+            f"int(cell DIV {width}) AS a",
+            f"cell % {width} AS b",
+            "n",
+            f"if(abs(r) > 1 - {_ROUNDING} OR a = b, sign(r), r) AS r",
         )
     )
     names = F.lit(list(columns))
@@ -111,4 +114,6 @@ def _margins(counts: DataFrame, outcome: str) -> tuple[DataFrame, DataFrame]:
     per_outcome = counts.groupBy("factor", quoted(outcome)).agg(F.expr("sum(n) AS outcome_n"))
     per_factor = per_outcome.groupBy("factor").agg(F.expr("sum(outcome_n) AS factor_n"), F.expr("count(*) AS outcomes"))
     shares = look_up(per_outcome, per_factor, ["factor"])
-    return per_category, shares.selectExpr("factor", quoted(outcome), "outcome_n / factor_n AS outcome_share", "outcomes")
+    return per_category, shares.selectExpr(
+        "factor", quoted(outcome), "outcome_n / factor_n AS outcome_share", "outcomes"
+    )

@@ -16,6 +16,7 @@ from tagrip.functions.names import quoted
 from tagrip.operators.expand import repeat_numbered
 from tagrip.operators.joins import look_up
 from tagrip.operators.stats.profile import nan_as_null, stacked
+from tagrip.session import shuffle_partitions
 from tagrip.sources.scratch import materialise, precomputed
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -68,7 +69,9 @@ def five_numbers(frequencies: Frequencies) -> DataFrame:
     parts = (
         frequencies.rows.groupBy(*series, "part")
         .agg(F.expr("sum(frequency) AS size"))
-        .selectExpr("*", f"sum(size) OVER ({in_series} ORDER BY part) - size AS start", f"sum(size) OVER ({in_series}) AS n")
+        .selectExpr(
+            "*", f"sum(size) OVER ({in_series} ORDER BY part) - size AS start", f"sum(size) OVER ({in_series}) AS n"
+        )
         .where(holds_a_position("start", "size"))
     )
     return (
@@ -103,7 +106,9 @@ def approximate_quartiles(table: DataFrame, columns: Sequence[str], rank_error:
         f"struct(count({name}) AS n, percentile_approx(double({name}), array({shares}), {accuracy}) AS q)"
         for name in map(quoted, columns)
     )
-    per_column = nan_as_null(table).selectExpr(f"array({figures}) AS figures").selectExpr("posexplode(figures)")
+    # One task merges all the sketches, so their number must not grow with the number of input splits.
+    bounded = nan_as_null(table).coalesce(shuffle_partitions(table.sparkSession))
+    per_column = bounded.selectExpr(f"array({figures}) AS figures").selectExpr("posexplode(figures)")
     return per_column.select(
         F.get(F.lit(list(columns)), "pos").alias("column_name"),
         "col.n",
@@ -171,7 +176,7 @@ def density_curves(counted: DataFrame, points: int = CURVE_POINTS) -> DataFrame:
     centre = "(value - min_value) / step"
     nearby = f"sequence(int(greatest({centre} - {reach}, 0)), int(least({centre} + {reach} + 1, {points - 1:d})))"
     return (
-        look_up(counted, grids, ["column_name"])
+        _with_column_figures(counted, grids)
         .withColumn("point_no", F.expr(f"explode({nearby})"))
         .selectExpr("*", "min_value + point_no * step AS x")
         .groupBy("column_name", "point_no")
@@ -208,7 +213,12 @@ def _moments(counted: DataFrame) -> DataFrame:
         F.expr("least(greatest(sum(value * frequency) / sum(frequency), min(value)), max(value)) AS mean"),
     )
     return (
-        look_up(counted, totals, ["column_name"])
+        _with_column_figures(counted, totals)
         .groupBy(*totals.columns)
         .agg(F.expr("sqrt(try_divide(sum(frequency * pow(value - mean, 2)), n - 1)) AS std"))
     )
+
+
+def _with_column_figures(counted: DataFrame, figures: DataFrame) -> DataFrame:
+    """There is one row of figures per column, so the table's schema bounds what is broadcast."""
+    return counted.join(F.broadcast(figures), "column_name")

@@ -12,7 +12,9 @@ from tagrip.operators.ranking import top
 
 def numeric_columns(table: DataFrame, exclude: Collection[str] = ()) -> list[str]:
     """The names of the numeric columns; excluding an absent column is no error."""
-    return [field.name for field in table.schema if _type_class(field.dataType) == "number" and field.name not in exclude]
+    return [
+        field.name for field in table.schema if _type_class(field.dataType) == "number" and field.name not in exclude
+    ]
 
 
 def text_columns(table: DataFrame) -> list[str]:

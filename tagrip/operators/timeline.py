@@ -21,7 +21,9 @@ _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
-def look_back(events: DataFrame, keys: Sequence[str], time: str, ties: str | None = None, **latest: Column) -> DataFrame:
+def look_back(
+    events: DataFrame, keys: Sequence[str], time: str, ties: str | None = None, **latest: Column
+) -> DataFrame:
     """Return the distinct events, each with what its key's earlier events left behind.
 
     Every keyword adds a column: the last value of its expression that is not null among the

@@ -208,13 +208,13 @@ WHERE kind = 'read' AND target IN (148, 150, 152, 154) AND val BETWEEN 0 AND 255
 
 SETTING_CHANGES = f"""
 SELECT device_id, setting, called_at AS changed_at,
-       lag(val // unit % size) OVER (PARTITION BY device_id, setting ORDER BY called_at) AS old_value,
-       val // unit % size AS new_value
+       lag((val >> lowest_bit) % (1 << bits)) OVER (PARTITION BY device_id, setting ORDER BY called_at) AS old_value,
+       (val >> lowest_bit) % (1 << bits) AS new_value
 FROM {_CALLS} JOIN (VALUES
-    (143, 'led_drive', 64, 4), (143, 'proximity_gain', 4, 4), (143, 'light_gain', 1, 4), (144, 'led_boost', 16, 4),
-    (159, 'gain_compensation', 32, 2), (159, 'photo_mask', 1, 16),
-    (163, 'gesture_gain', 32, 4), (163, 'gesture_led_drive', 8, 4), (163, 'gesture_wait', 1, 8)
-) AS settings(target, setting, unit, size) USING (target)
+    (143, 'led_drive', 6, 2), (143, 'proximity_gain', 2, 2), (143, 'light_gain', 0, 2), (144, 'led_boost', 4, 2),
+    (159, 'gain_compensation', 5, 1), (159, 'photo_mask', 0, 4),
+    (163, 'gesture_gain', 5, 2), (163, 'gesture_led_drive', 3, 2), (163, 'gesture_wait', 0, 3)
+) AS settings(target, setting, lowest_bit, bits) USING (target)
 WHERE kind = 'write' AND val BETWEEN 0 AND 255
 QUALIFY new_value IS DISTINCT FROM old_value"""
 

@@ -58,7 +58,9 @@ def merge_update_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts after each has been given the tags of its last well-formed reply."""
     replies = with_parsed_tags(read_table(spark, data_dir, "label_responses")).where("status = 'ok'")
     target = Target(working_copy(spark, data_dir, "posts"), UpdateOnly(["post_id"], ["tags"]))
-    return load(Batch(replies, "response_id"), target).select("post_id", "content", "posted_at", "author", "tags", "updated")
+    return load(Batch(replies, "response_id"), target).select(
+        "post_id", "content", "posted_at", "author", "tags", "updated"
+    )
 
 
 def merge_update_natural_key(spark: SparkSession, data_dir: str) -> DataFrame:

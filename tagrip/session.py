@@ -24,6 +24,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session is set up to share wide work among."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_together[T](spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:
     """Run independent Spark actions at once and return their results by name.
 

@@ -16,7 +16,13 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 # Unless it is told otherwise, the parser takes NUL as the character that escapes the escape.
-READ_OPTIONS = {**DIALECT, "charToEscapeQuoteEscaping": '"', "multiLine": True, "mode": "FAILFAST", "enforceSchema": False}
+READ_OPTIONS = {
+    **DIALECT,
+    "charToEscapeQuoteEscaping": '"',
+    "multiLine": True,
+    "mode": "FAILFAST",
+    "enforceSchema": False,
+}
 WRITTEN_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 # Quoted line breaks make a file unsplittable, so the size of a file is the size of a reading task.
@@ -46,7 +52,9 @@ def read_csv(spark: SparkSession, folder: str, declared: StructType | str | None
         header = spark.read.csv(folder, inferSchema=True, **READ_OPTIONS).schema
     wanted = {found.name: known.get(_folded(found.name), found) for found in header}
 
-    in_files = [StructField(name, StringType() if _is_list(field) else field.dataType) for name, field in wanted.items()]
+    in_files = [
+        StructField(name, StringType() if _is_list(field) else field.dataType) for name, field in wanted.items()
+    ]
     rows = spark.read.csv(folder, schema=StructType(in_files), **READ_OPTIONS)
     return rows.select(*(_typed(name, field) for name, field in wanted.items()))
 

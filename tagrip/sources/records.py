@@ -10,4 +10,6 @@ from pyspark.sql import functions as F
 def as_rows(spark: SparkSession, records: Sequence[Mapping[str, object]], schema: str) -> DataFrame:
     """A few records as a DataFrame of one partition; unlike createDataFrame, it needs no Python task."""
     text = F.lit(json.dumps(list(records), default=str))
-    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(text, f"array<struct<{schema}>>", {"mode": "FAILFAST"})))
+    return spark.range(1, numPartitions=1).select(
+        F.inline(F.from_json(text, f"array<struct<{schema}>>", {"mode": "FAILFAST"}))
+    )

@@ -1,10 +1,10 @@
 """Following device logs live, in the order things happened rather than the order they arrived.
 
 Rows are held back until no earlier one can still come. They then go through the same operators
-as a whole table does, together with the one or two older rows per device that stand for its past.
+as a whole table does, together with the few older rows per device that stand for its past.
 """
 
-from collections.abc import Callable
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -23,16 +23,18 @@ from tagrip.streaming.standing_job import MAX_DELAY, StandingJob
 class Detector:
     """How one kind of event is found in a device log.
 
-    ``narrow`` keeps what is needed of each row, and ``find`` works on those rows. Of its findings,
-    ``report`` makes events, with ``known_at``, the time of the row that settles each. From the rows
-    and the findings, ``remember`` picks the few rows per device that later findings depend on.
+    ``recast`` turns the log's ``columns`` into the rows that ``find`` works on. Of its findings,
+    ``report`` makes events, with ``known_at``, the time of the row that settles each. ``remember``
+    picks the few rows per device that later findings depend on, from the rows or from the findings.
     """
 
     time: str
-    narrow: Transform
+    columns: tuple[str, ...]
     find: Transform
     report: Transform
-    remember: Callable[[DataFrame, DataFrame], DataFrame]
+    remember: Transform
+    remembers_findings: bool = False
+    recast: Transform = lambda rows: rows.drop("received_at")
 
 
 class DeviceFollower(StandingJob):
@@ -63,29 +65,27 @@ class DeviceFollower(StandingJob):
         return self.events.read().unionByName(remaining) if self.events.exists() else remaining
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        narrowed = self.detector.narrow(stream)
-        self.held.create(narrowed.drop("received_at").schema)
-        return narrowed
+        log = stream.select("device_id", self.detector.time, "received_at", *self.detector.columns)
+        self.held.create(self.detector.recast(log).schema)
+        return log
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        if self.lacks(self.held, batch_id):
-            with cached(batch):
-                self._advance(batch, batch_id)
-
-    def _advance(self, batch: DataFrame, batch_id: int) -> None:
+        if not self.lacks(self.held, batch_id):
+            return
         time, settled = F.col(self.detector.time), self.settled_before()
         horizon = F.col("received_at") - F.lit(self.max_delay)
         late = (time < horizon) | (time < time_literal(settled))
         late_rows, reached = batch.agg(F.count_if(late), F.max(horizon)).first()
         frontier = max(settled, reached or settled)
 
-        rows = self.held.read().unionByName(batch.where(~late).drop("received_at"))
+        rows = self.held.read().unionByName(self.detector.recast(batch.where(~late)))
         ready = rows.where(time < time_literal(frontier))
-        with cached(self.detector.find(ready)) as findings:
+        findings, reused = self.detector.find(ready), self.detector.remembers_findings
+        with cached(findings) if reused else nullcontext():
             events = self._new_events(findings)
             if self.lacks(self.events.create(events.schema), batch_id):
                 self.events.append(events, **self.receipt(self.events, batch_id))
-            kept = self.detector.remember(ready, findings).to(rows.schema.toNullable())
+            kept = self.detector.remember(findings if reused else ready).to(rows.schema.toNullable())
             self.held.rewrite(
                 lambda _: kept.unionByName(rows.where(time >= time_literal(frontier))),
                 settled_before=frontier.isoformat(),
@@ -98,15 +98,11 @@ class DeviceFollower(StandingJob):
         return events.where(F.col("known_at") >= time_literal(self.settled_before())).drop("known_at")
 
 
-def _samples(*columns: str) -> Transform:
-    return lambda samples: samples.select("device_id", "sampled_at", "received_at", *columns)
-
-
 def _latest(samples: DataFrame) -> DataFrame:
     return first_per_group(samples, ["device_id"], [F.desc("sampled_at")])
 
 
-def _state_memory(samples: DataFrame, _: DataFrame) -> DataFrame:
+def _state_memory(samples: DataFrame) -> DataFrame:
     """A device's first and last samples, and its last one with an input."""
     sample = "struct(sampled_at, in_a, in_b)"
     picks = f"array(min({sample}), max({sample}), max({sample}) FILTER (WHERE in_a OR in_b))"
@@ -116,31 +112,32 @@ def _state_memory(samples: DataFrame, _: DataFrame) -> DataFrame:
 
 THROTTLED_SAMPLES = Detector(
     time="sampled_at",
-    narrow=_samples("clear_light"),
+    columns=("clear_light",),
     find=gripper.throttled_samples,
     report=lambda accepted: accepted.drop("gap_us").selectExpr("*", "sampled_at AS known_at"),
-    remember=lambda _, accepted: _latest(accepted),
+    remember=_latest,
+    remembers_findings=True,
 )
 
 SIGNAL_CHANGES = Detector(
     time="sampled_at",
-    narrow=_samples("clear_light"),
+    columns=("clear_light",),
     find=light.signal_changes,
     report=lambda changes: changes.selectExpr("*", "changed_at AS known_at"),
-    remember=lambda samples, _: _latest(samples.where(light.decided_level().isNotNull())),
+    remember=lambda samples: _latest(samples.where(light.decided_level().isNotNull())),
 )
 
 PROXIMITY_ALERTS = Detector(
     time="sampled_at",
-    narrow=_samples("proximity"),
+    columns=("proximity",),
     find=proximity.raised_alerts,
     report=lambda alerts: alerts.selectExpr("*", "raised_at AS known_at"),
-    remember=lambda samples, _: top_per_group(samples.distinct(), ["device_id"], [F.desc("sampled_at")], 2),
+    remember=lambda samples: top_per_group(samples.distinct(), ["device_id"], [F.desc("sampled_at")], 2),
 )
 
 GRIPPER_STATES = Detector(
     time="sampled_at",
-    narrow=_samples("in_a", "in_b"),
+    columns=("in_a", "in_b"),
     find=gripper.state_changes,
     report=lambda changes: changes,
     remember=_state_memory,
@@ -148,8 +145,10 @@ GRIPPER_STATES = Detector(
 
 GESTURES = Detector(
     time="read_at",
-    narrow=lambda reads: gestures.steps(reads, "received_at"),
+    columns=("gstatus", "fifo"),
+    recast=gestures.steps,
     find=gestures.tallies,
     report=lambda tallies: gestures.motions(tallies).selectExpr("*", "ended_at AS known_at"),
-    remember=lambda _, tallies: gestures.open_gestures(tallies),
+    remember=gestures.open_gestures,
+    remembers_findings=True,
 )

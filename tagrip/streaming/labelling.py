@@ -72,7 +72,8 @@ class ReplyMonitor(StandingJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.replies = self.own_table(
-            "replies", "response_id bigint, post_id bigint, received_at timestamp_ntz, failed boolean, run_start timestamp_ntz"
+            "replies",
+            "response_id bigint, post_id bigint, received_at timestamp_ntz, failed boolean, run_start timestamp_ntz",
         )
         self.runs = self.own_table(
             "runs",

@@ -67,7 +67,9 @@ class TrendRefresher(HourlyTotals):
     def __init__(self, spark: SparkSession, folder: str, base_time: Moment | None = None):
         super().__init__(spark, folder, max_delay=None)
         self.base_time = base_time
-        self.ranking = self.own_table("ranking", "pos int, tag string, score double, users bigint, base_time timestamp_ntz")
+        self.ranking = self.own_table(
+            "ranking", "pos int, tag string, score double, users bigint, base_time timestamp_ntz"
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return super().prepare(stream).withColumn("tags", F.filter("tags", has_marker))
@@ -76,5 +78,7 @@ class TrendRefresher(HourlyTotals):
         super().handle(batch, batch_id)
         if self.lacks(self.ranking, batch_id):
             base_time = self.base_time or utc_now().replace(minute=0, second=0, microsecond=0)
-            ranking = rising_tags_from_hours(self.totals.read(), base_time).withColumn("base_time", time_literal(base_time))
+            ranking = rising_tags_from_hours(self.totals.read(), base_time).withColumn(
+                "base_time", time_literal(base_time)
+            )
             self.ranking.rewrite(lambda _: ranking, **self.receipt(self.ranking, batch_id))

@@ -59,7 +59,9 @@ class FeedUpserter(StandingJob):
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         """Values as initially stored have a null origin, which sorts before every order."""
-        fixed = [name for name in rows.columns if name not in (*self.keys, *self._origins, *self._overwrite, *self._known)]
+        fixed = [
+            name for name in rows.columns if name not in (*self.keys, *self._origins, *self._overwrite, *self._known)
+        ]
         picks = [
             F.min(F.struct(self._first, *fixed)),
             F.max(F.struct(self._last, *self._overwrite)),

@@ -51,9 +51,31 @@ WINDOW_EDGES = [
 ]
 TEXT_PIECES = [
     *"$Ab $1x #tag ##two a#b @Ann @ann_ $coin moon Moon moonlight swap c++ .net :-) İmoon \u212aey é 🚀 \uff5e".split(),
-    *["moon swap", "moon  swap", " ", "\n", "\r\n", "\r", "\t", ",", '"', '""', "'", "\\", '\\"', "\x00", "\ufeff", "%s"],
+    *[
+        "moon swap",
+        "moon  swap",
+        " ",
+        "\n",
+        "\r\n",
+        "\r",
+        "\t",
+        ",",
+        '"',
+        '""',
+        "'",
+        "\\",
+        '\\"',
+        "\x00",
+        "\ufeff",
+        "%s",
+    ],
+]
+TAGS = [
+    *"$ab #tag @ann @Ann @bob moon mon moons noon m🚀on omon x@y \uff5e 🚀 None a\\b a\"b it's".split(),
+    "",
+    " moon",
+    None,
 ]
-TAGS = [*"$ab #tag @ann @Ann @bob moon mon moons noon m🚀on omon x@y \uff5e 🚀 None a\\b a\"b it's".split(), "", " moon", None]
 AUTHORS = ["ann", "Ann", "bob", "", "🚀", "\uff5e", None]
 REPLY_BODIES = [
     None,
@@ -128,10 +150,12 @@ def awkward_rows(seed: int = 1) -> dict[str, list[tuple]]:
     }
     repeatable = {
         "archive_posts": [(*post[1:4], _tags(draw)) for post in [*draw.choices(posts, k=200), *_posts(draw)]],
-        "label_responses": [(key, draw.randrange(1000), _moment(draw), draw.choice(REPLY_BODIES)) for key in range(1500)],
+        "label_responses": [
+            (key, draw.randrange(1000), _moment(draw), draw.choice(REPLY_BODIES)) for key in range(1500)
+        ],
         "tag_vocabulary": [
-            *((tag, "existing") for tag in ["moon", "Noon", "mood", "moon swap", "swap", "c++", ".net", ":-)", "key", ""]),
-            *((tag, "existing") for tag in ["$ab", "$ac", "é", "it's"]),
+            *((tag, "existing") for tag in ["moon", "Noon", "mood", "moon swap", "swap", "key", ""]),
+            *((tag, "existing") for tag in ["c++", ".net", ":-)", "$ab", "$ac", "é", "it's"]),
             *((tag, "banned") for tag in ["swap", "$COIN"]),
         ],
         "token_feed": list(_feed(draw)),
@@ -159,7 +183,9 @@ def _posts(draw: random.Random) -> Iterator[tuple]:
     for key in range(900):
         text = draw.choice(prefixes) + draw.choice(["", " "]).join(draw.choices(TEXT_PIECES, k=draw.randrange(6)))
         posted = _moment(draw)
-        delay = draw.choice([-TICK, 0 * TICK, TEN_MINUTES, TEN_MINUTES + TICK, timedelta(days=1), timedelta(days=1) + TICK])
+        delay = draw.choice(
+            [-TICK, 0 * TICK, TEN_MINUTES, TEN_MINUTES + TICK, timedelta(days=1), timedelta(days=1) + TICK]
+        )
         content, posted_at = draw.choice([text] * 18 + [None, many_tags]), draw.choice([posted] * 19 + [None])
         yield key, content, posted_at, draw.choice(AUTHORS), _tags(draw), key, None, posted + delay
 
@@ -179,7 +205,8 @@ def _staff(draw: random.Random) -> Iterator[tuple]:
     schema = arrow_schema("employee_survey")
     for number in range(200):
         texts = ["a", "A", "", " a ", 'b, "c"\r\nd', "#e\\", None]
-        row = {field.name: draw.choice(texts if field.type == pa.string() else [-1, 0, 1, 2, 3, 4, 5, 6, None]) for field in schema}
+        codes = [-1, 0, 1, 2, 3, 4, 5, 6, None]
+        row = {field.name: draw.choice(texts if field.type == pa.string() else codes) for field in schema}
         age = draw.randrange(18, 60)
         row |= {
             "employee_number": draw.choice([None, 1, 10**12 + number]),
@@ -216,16 +243,25 @@ def _samples(draw: random.Random) -> Iterator[tuple]:
     for device, time, received in _clock(draw, 500):
         inputs = draw.choices([True, False, None], [1, 4, 1], k=2) if device != 4 else [None, False]
         lights = [None, 34, 35, 150, 151] if device != 3 else [100] * 50 + [0, 200]
-        yield device, time, received, *inputs, draw.choice(lights), 1, 2, 3, draw.choice([None, -1, 29, 30, 40, 41, 50, 51, 255])
+        yield device, time, received, *inputs, draw.choice(lights), 1, 2, 3, draw.choice(
+            [None, -1, 29, 30, 40, 41, 50, 51, 255]
+        )
 
 
 def _calls(draw: random.Random) -> Iterator[tuple]:
-    targets = {"read": range(148, 156), "write": [137, 139, 143, 144, 149, 159, 163], "mode": range(-1, 9), "servo": [3]}
+    targets = {
+        "read": range(148, 156),
+        "write": [137, 139, 143, 144, 149, 159, 163],
+        "mode": range(-1, 9),
+        "servo": [3],
+    }
     values = [None, -3, 0, 1, 30, 45, 180, 181, 255, 256, 499, 500, 599, 18_500, 18_501, LARGEST_INT, -LARGEST_INT - 1]
     target = 0
     for device, time, _ in _clock(draw, 200):
         kind = draw.choice([*targets, "read", "read"])
-        target = target + 1 if kind == "read" and target in (148, 150, 152, 154) else draw.choice([*targets[kind], LARGEST_INT])
+        target = target + 1 if kind == "read" and target in (148, 150, 152, 154) else draw.choice(
+            [*targets[kind], LARGEST_INT]
+        )
         yield device, time, kind, target, draw.choice([draw.choice(values), draw.randrange(256)])
 
 
@@ -234,7 +270,9 @@ def _reads(draw: random.Random) -> Iterator[tuple]:
         up, left = draw.choice([(0, 0), draw.choices([0, 1, -5, 19, -19, 20, -20, 30, 49, 50, -50], k=2)])
         dark, steady = bytes([10, 200, 0, 13]), bytes([100] * 4)
         frames = [dark, steady, *draw.choices([dark, steady], k=draw.choice([0, 1, 1, 1, 28, 29]))]
-        block = b"".join([*frames, bytes([100 + up, 100 - up, 100 + left, 100 - left]), dark, b"\xff" * draw.randrange(4)])
+        block = b"".join(
+            [*frames, bytes([100 + up, 100 - up, 100 + left, 100 - left]), dark, b"\xff" * draw.randrange(4)]
+        )
         fifo = draw.choice([block] * 12 + [None, b"", b"abc", dark * 6, draw.randbytes(24)])
         yield device, time, received, draw.choice([1] * 30 + [3, -1, 0, -2]), 0, fifo
 
@@ -258,7 +296,11 @@ def _poses(draw: random.Random) -> Iterator[tuple]:
 def _predictions(draw: random.Random) -> Iterator[tuple]:
     for key in range(600):
         path = draw.randrange(60)
-        target = [0.1, 0.1] if path < 5 else [draw.choice([draw.uniform(-800, 800)] * 30 + [0.0] * 9 + NOT_FINITE) for _ in "xy"]
-        codes = [draw.choice([draw.uniform(-2, 2)] * 60 + [0.0, -0.0, -1.0, -1e-300] * 5 + NOT_FINITE) for _ in range(4)]
+        target = [0.1, 0.1] if path < 5 else [
+            draw.choice([draw.uniform(-800, 800)] * 30 + [0.0] * 9 + NOT_FINITE) for _ in "xy"
+        ]
+        codes = [
+            draw.choice([draw.uniform(-2, 2)] * 60 + [0.0, -0.0, -1.0, -1e-300] * 5 + NOT_FINITE) for _ in range(4)
+        ]
         yield key, "level" if path < 5 else draw.choice(["dense", "Dense"]), path, key % 7, *target, *codes
     yield 600, "broken", 0, 0, 1.0, 1.0, None, 1.0, 1.0, 1.0

@@ -48,7 +48,9 @@ def assert_same_rows(result: DataFrame | Iterable[tuple], expected: Iterable[tup
 def complete_poses(data_dir: str, joints: int, tracked: bool = True) -> pd.DataFrame:
     """One arm's poses with all their angles and, if ``tracked``, their position, by rising pose_id."""
     poses = pd.read_parquet(f"{data_dir}/arm_poses.parquet").query(f"joints == {joints}").set_index("pose_id")
-    whole = poses["angles"].map(lambda angles: angles is not None and len(angles) == joints and np.isfinite(angles).all())
+    whole = poses["angles"].map(
+        lambda angles: angles is not None and len(angles) == joints and np.isfinite(angles).all()
+    )
     located = np.isfinite(poses[["x", "y", "z"]]).all(axis=1)
     return poses[whole & located if tracked else whole].sort_index()
 

@@ -49,7 +49,8 @@ def best_cost_of_many_starts(points):
 @pytest.mark.parametrize("data", DATA)
 def test_generated_vectors_are_uniform_on_the_grid(spark, tables, data):
     for joints, vectors in arms.pose_generate(spark, tables(data)).toPandas().groupby("joints"):
-        recorded, drawn = np.stack(complete_poses(tables(data), joints, tracked=False)["angles"]), np.stack(vectors["angles"])
+        recorded = np.stack(complete_poses(tables(data), joints, tracked=False)["angles"])
+        drawn = np.stack(vectors["angles"])
         assert sorted(vectors["vector_no"]) == list(range(1, len(recorded) + 1))
         assert (drawn % 0.5 == 0).all()
         assert np.abs(np.corrcoef(drawn.T) - np.eye(joints)).max() < 5 / np.sqrt(len(drawn))
@@ -74,7 +75,9 @@ def test_perturbed_poses_follow_from_their_draws(spark, tables, data):
     assert np.allclose(np.hstack(result["angles"].tolist()), expected)
 
 
-@pytest.mark.parametrize("job", [pose_operators.generate_vectors, pose_operators.perturb, arm_dataset.cluster_configurations])
+@pytest.mark.parametrize(
+    "job", [pose_operators.generate_vectors, pose_operators.perturb, arm_dataset.cluster_configurations]
+)
 def test_the_seed_alone_decides(spark, tables, job):
     poses = read_table(spark, tables("awkward"), "arm_poses")
     expected = job(poses, 1).collect()
@@ -121,7 +124,9 @@ def test_the_data_set_is_clustered_paired_and_exported(spark, tables, tmp_path,
     paired = result.dropna()
     assert_same_rows(zip(paired.index, paired["partner_id"].astype(int), paired["distance"]), pairs)
 
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/pairs").drop("cluster_no"), [pair for pair in pairs if pair[0] < pair[1]])
+    assert_same_rows(
+        spark.read.parquet(f"{tmp_path}/pairs").drop("cluster_no"), [pair for pair in pairs if pair[0] < pair[1]]
+    )
     figures = paired["distance"].agg(["mean", "min", "max"])
     assert_same_rows(spark.read.parquet(f"{tmp_path}/pair_statistics"), [(len(pairs) // 2, *figures)])
     summary = arms.pose_cluster_summary(spark, tables(data)).drop("mean_distance", "radius")
@@ -142,8 +147,12 @@ def test_components_match_the_covariance_eigenvectors(spark, tables, tmp_path, d
 
 @pytest.mark.parametrize(("poses", "rows"), [(3, 0), (4, 4)])
 def test_components_need_four_poses(spark, tmp_path, poses, rows):
-    equal = spark.createDataFrame([(key, 0, 7, [1.0] * 7, 0.0, 0.0, 0.0, False) for key in range(poses)], SCHEMAS["arm_poses"])
-    assert_same_rows(arm_dataset.project_configurations(equal, str(tmp_path)), [(key, 0.0, 0.0, 0.0) for key in range(rows)])
+    equal = spark.createDataFrame(
+        [(key, 0, 7, [1.0] * 7, 0.0, 0.0, 0.0, False) for key in range(poses)], SCHEMAS["arm_poses"]
+    )
+    assert_same_rows(
+        arm_dataset.project_configurations(equal, str(tmp_path)), [(key, 0.0, 0.0, 0.0) for key in range(rows)]
+    )
 
 
 @pytest.mark.parametrize("data", DATA)
@@ -154,7 +163,9 @@ def test_the_baseline_is_the_least_squares_fit(spark, tables, tmp_path, data):
     errors = predicted - poses[XYZ][test].to_numpy()
     result = arm_models.train_linear_baseline(read_table(spark, tables(data), "arm_poses"), str(tmp_path))
     assert np.allclose(by_pose(result), np.column_stack([predicted, np.linalg.norm(errors, axis=1)]))
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/metrics").select("axis", "mae"), zip(XYZ, np.abs(errors).mean(axis=0)))
+    assert_same_rows(
+        spark.read.parquet(f"{tmp_path}/metrics").select("axis", "mae"), zip(XYZ, np.abs(errors).mean(axis=0))
+    )
 
 
 def test_an_undetermined_baseline_still_fits_its_training_poses(spark, tmp_path):
@@ -173,10 +184,14 @@ def test_networks_reach_held_out_positions(spark, tables, tmp_path, train, data,
     assert ((angles > -180) & (angles <= 180)).all()
     assert np.allclose(result["miss"], abs(np.exp(1j * np.radians(angles.cumsum(axis=1))) @ [400, 300] - wanted))
     assert result["miss"][abs(wanted).between(100, 700)].mean() < allowed_miss
-    assert pytest.approx(result["miss"].mean()) in [row.mean_miss for row in spark.read.parquet(f"{tmp_path}/metrics").collect()]
+    assert pytest.approx(result["miss"].mean()) in [
+        row.mean_miss for row in spark.read.parquet(f"{tmp_path}/metrics").collect()
+    ]
 
 
-@pytest.mark.parametrize(("train", "hidden"), [(arm_models.train_supervised, "is_test"), (arm_models.train_self_supervised, "true")])
+@pytest.mark.parametrize(
+    ("train", "hidden"), [(arm_models.train_supervised, "is_test"), (arm_models.train_self_supervised, "true")]
+)
 def test_hidden_angles_have_no_influence(spark, tables, tmp_path, train, hidden):
     poses = read_table(spark, tables("sf0.001"), "arm_poses")
     altered = poses.withColumn("angles", F.expr(f"if({hidden}, transform(angles, angle -> angle / 3), angles)"))
@@ -185,7 +200,9 @@ def test_hidden_angles_have_no_influence(spark, tables, tmp_path, train, hidden)
 
 def test_supervised_training_copes_with_both_elbow_directions(spark, tables, tmp_path):
     poses = pose_operators.with_angles(read_table(spark, tables("sf0.01"), "arm_poses"), 2)
-    mirrored = poses.withColumns({"pose_id": -F.col("pose_id"), "y": -F.col("y"), "angles": F.transform("angles", lambda a: -a)})
+    mirrored = poses.withColumns(
+        {"pose_id": -F.col("pose_id"), "y": -F.col("y"), "angles": F.transform("angles", lambda a: -a)}
+    )
     assert arm_models.train_supervised(poses.union(mirrored), str(tmp_path)).agg(F.avg("miss")).first()[0] < 20
 
 

@@ -48,7 +48,7 @@ def test_tasks_run_where_the_package_is_not_installed(tables, tmp_path):
 import sys
 sys.path.insert(0, {str(Path(tagrip.__file__).parents[1])!r})
 from tagrip.cli import main
-for query in ("arm_dataset_build", "arm_self_supervised_train", "gesture_decode", "sample_throttle", "label_with_model"):
+for query in "arm_dataset_build arm_self_supervised_train gesture_decode sample_throttle label_with_model".split():
     main([query, {tables("sf0.001")!r}, "--master", "local[2]"])
 """
     subprocess.run([sys.executable, "-c", script], cwd=tmp_path, check=True, timeout=900)

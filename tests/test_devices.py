@@ -36,10 +36,14 @@ def test_throttling_matches_a_loop(spark, events, gap):
     expected, last = [], {}
     for device, time, value in events:
         accepted = value is not None and time - last.get(device, datetime.min) >= gap
-        expected.append((device, time, value, accepted, (time - last[device]) // TICK if accepted and device in last else None))
+        expected.append(
+            (device, time, value, accepted, (time - last[device]) // TICK if accepted and device in last else None)
+        )
         if accepted:
             last[device] = time
-    assert_same_rows(throttle(spark.createDataFrame(events, EVENTS), "device", "at", gap, F.isnotnull("value")), expected)
+    assert_same_rows(
+        throttle(spark.createDataFrame(events, EVENTS), "device", "at", gap, F.isnotnull("value")), expected
+    )
 
 
 def test_looking_back_matches_a_loop(spark, events):
@@ -54,10 +58,18 @@ def test_looking_back_matches_a_loop(spark, events):
 
 
 def test_a_command_at_the_deadline_forestalls_waiting(spark):
-    inputs = {0: (None, None), 200: (True, False), 400: (False, False), 900: (True, True), 1101: (False, True), 1300: (None, None)}
+    inputs = {
+        0: (None, None),
+        200: (True, False),
+        400: (False, False),
+        900: (True, True),
+        1101: (False, True),
+        1300: (None, None),
+    }
     rows = [(1, START + timedelta(milliseconds=ms), *pair) for ms, pair in inputs.items()]
     samples = spark.createDataFrame(rows, "device_id bigint, sampled_at timestamp_ntz, in_a boolean, in_b boolean")
-    changes = [((row.changed_at - START) // timedelta(milliseconds=1), row.state) for row in gripper.state_changes(samples).collect()]
+    found = gripper.state_changes(samples).collect()
+    changes = [((row.changed_at - START) // timedelta(milliseconds=1), row.state) for row in found]
     assert sorted(changes) == [(0, 0), (200, 1), (400, 2), (900, 0), (1100, 2), (1101, 0)]
     assert_same_rows(gripper.state_durations(samples), [(1, 0, 3, 599_000), (1, 1, 1, 200_000), (1, 2, 2, 501_000)])
 
@@ -87,7 +99,9 @@ def test_each_kind_of_gesture(spark):
         reads.append((1, time, 0, None))
         expected.append((1, time, motion))
     never_ended = (1, time + TICK, 1, reads[0][3])
-    rows = spark.createDataFrame([*reads, never_ended], "device_id bigint, read_at timestamp_ntz, gstatus int, fifo binary")
+    rows = spark.createDataFrame(
+        [*reads, never_ended], "device_id bigint, read_at timestamp_ntz, gstatus int, fifo binary"
+    )
     assert_same_rows(gestures.decode_gestures(rows), expected)
 
 

@@ -36,7 +36,9 @@ def test_chi_square_tail_matches_its_finite_sum(spark):
         terms = (math.exp(power * math.log(x) - x - math.lgamma(power + 1)) for power in powers)
         return sum(terms) + dof % 2 * math.erfc(math.sqrt(x))
 
-    cases = [(dof * ratio, dof) for dof in (1, 2, 3, 10, 69, 5000) for ratio in (1e-9, 0.3, 0.97, 1.0, 1.05, 3.84, 40.0, 1e9)]
+    cases = [
+        (dof * ratio, dof) for dof in (1, 2, 3, 10, 69, 5000) for ratio in (1e-9, 0.3, 0.97, 1.0, 1.05, 3.84, 40.0, 1e9)
+    ]
     rows = spark.createDataFrame(cases, "statistic double, dof int")
     for statistic, dof, p_value in rows.withColumn("p", chi_square_tail("statistic", "dof")).collect():
         assert p_value == pytest.approx(tail(statistic, dof), abs=1e-9)
@@ -44,18 +46,33 @@ def test_chi_square_tail_matches_its_finite_sum(spark):
 
 def test_decoding_undoes_encoding(spark):
     rows = spark.createDataFrame([([float(angle)],) for angle in range(-533, 540, 23)], "angles array<double>")
-    codes = rows.withColumn("codes", encode_angles("angles", 1)).selectExpr("angles[0]", "codes[0] AS s", "codes[1] AS c")
+    codes = rows.withColumn("codes", encode_angles("angles", 1)).selectExpr(
+        "angles[0]", "codes[0] AS s", "codes[1] AS c"
+    )
     for angle, _, _, decoded in codes.withColumn("decoded", decode_angle("s", "c")).collect():
         assert decoded == pytest.approx(180 - (180 - angle) % 360)
 
 
 def test_marked_tags_need_a_boundary_and_cashtags_a_letter(spark):
-    text = F.lit("$Moon $5 #1 me@mail ##Twice é@Ann. K#K #a#b $moon")
-    assert spark.range(1).select(marked_tags(ascii_lower(text))).first()[0] == ["$moon", "#1", "#twice", "@ann", "#k", "#a"]
+    text = F.lit("$Moon $5 #1 me@mail ##Twice é@Ann. \u212a#K #a#b $moon")
+    assert spark.range(1).select(marked_tags(ascii_lower(text))).first()[0] == [
+        "$moon",
+        "#1",
+        "#twice",
+        "@ann",
+        "#k",
+        "#a",
+    ]
 
 
 def test_tag_lists_are_read_in_either_quoting(spark):
     tags = ["a", None, "None", "it's", 'say "None"', "back\\slash", None]
     texts = [repr(tags), '["a", null]', "[]", "not a list", None]
     rows = spark.createDataFrame([(text,) for text in texts], "text string")
-    assert [row[0] for row in rows.select(parse_tag_list(F.col("text"))).collect()] == [tags, ["a", None], [], None, None]
+    assert [row[0] for row in rows.select(parse_tag_list(F.col("text"))).collect()] == [
+        tags,
+        ["a", None],
+        [],
+        None,
+        None,
+    ]

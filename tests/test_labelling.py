@@ -33,7 +33,9 @@ def posts(spark, tables):
 
 @pytest.fixture
 def vocabulary(spark):
-    return spark.createDataFrame([("moon", "existing"), ("sun", "existing"), ("$coin", "banned")], "tag string, kind string")
+    return spark.createDataFrame(
+        [("moon", "existing"), ("sun", "existing"), ("$coin", "banned")], "tag string, kind string"
+    )
 
 
 def test_runs_work_off_the_backlog_and_leave_records(spark, posts, vocabulary, tmp_path):
@@ -95,7 +97,9 @@ def test_summaries_are_trimmed_and_empty_after_a_failure(spark):
         return f"\n {request.text.split()[-1]} \n"
 
     digests = spark.createDataFrame([("#up", "all is well\n"), ("#down", "x\n")], "tag string, digest string")
-    assert_same_rows(summarise_with_model(digests, model), [("#up", "well", None), ("#down", "", "TimeoutError: no answer")])
+    assert_same_rows(
+        summarise_with_model(digests, model), [("#up", "well", None), ("#down", "", "TimeoutError: no answer")]
+    )
 
 
 def test_the_offline_model_answers_for_every_post_and_top_tag(spark, tables):

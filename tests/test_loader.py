@@ -46,8 +46,15 @@ def one_by_one(stored, batch, name):
 
 def test_every_rule_ends_as_if_applied_row_by_row(spark, tmp_path):
     draw = random.Random(5)
-    stored = [(0, "a", 1, 1, 1), (1, "a", None, None, None), (None, "a", 2, 2, 2), (None, "a", 2, 2, 2), (99, "b", 3, 3, 3)]
-    rows = [(draw.choice([None, *range(8)]), draw.choice(["a", "A", None]), *draw.choices([None, 4, 5], k=3)) for _ in range(90)]
+    stored = [
+        (0, "a", 1, 1, 1),
+        (1, "a", None, None, None),
+        (None, "a", 2, 2, 2),
+        (None, "a", 2, 2, 2),
+        (99, "b", 3, 3, 3),
+    ]
+    keys = [(draw.choice([None, *range(8)]), draw.choice(["a", "A", None])) for _ in range(90)]
+    rows = [(*key, *draw.choices([None, 4, 5], k=3)) for key in keys]
     numbered = draw.sample([(*row, place) for place, row in enumerate(rows)], len(rows))
     targets = {
         name: Target(StoredTable(spark, str(tmp_path / name)).create_from(spark.createDataFrame(stored, COLUMNS)), rule)
@@ -64,14 +71,22 @@ def test_loading_in_parts_and_again_gives_the_same_tables(spark, tables, tmp_pat
     feed = read_table(spark, data, "token_feed")
     for part in ("feed_id < 60", "feed_id >= 60", "feed_id >= 60"):
         token_tables.load_feed(feed.where(part), store, table_path(data, "tokens"), LOAD_TIME)
-    expected = {"tokens": loading_sql.TOKENS_AFTER_OVERWRITE, "snapshots": loading_sql.SNAPSHOTS, "listings": loading_sql.LISTINGS}
+    expected = {
+        "tokens": loading_sql.TOKENS_AFTER_OVERWRITE,
+        "snapshots": loading_sql.SNAPSHOTS,
+        "listings": loading_sql.LISTINGS,
+    }
     for name, sql in expected.items():
         assert_matches_sql(StoredTable(spark, f"{store}/{name}").read(), sql, data)
 
 
 def test_conforming_drops_adds_reorders_and_cleans(spark):
-    target = StructType.fromDDL("id bigint, tags array<string>, price double, rank int, note string, loaded_at timestamp_ntz")
-    batch = spark.createDataFrame([(float("nan"), 1, "['a']", 5, 6)], "price double, ID int, tags string, rank int, extra int")
+    target = StructType.fromDDL(
+        "id bigint, tags array<string>, price double, rank int, note string, loaded_at timestamp_ntz"
+    )
+    batch = spark.createDataFrame(
+        [(float("nan"), 1, "['a']", 5, 6)], "price double, ID int, tags string, rank int, extra int"
+    )
     shaped = conform(batch, target, load_time=LOAD_TIME, retired=["rank"], pad=["rank", "note"])
     assert shaped.schema.toNullable() == target
     assert shaped.collect() == [(1, ["a"], None, None, None, datetime(2024, 11, 16))]

@@ -25,7 +25,7 @@ def strictly_parsed(body):
 @pytest.fixture(scope="module")
 def replies(spark):
     draw, bodies = random.Random(3), []
-    pieces = [*'{}[]",:\\ \n\t\f\x00\x7f-+.e01su/﻿\xa0é', "", "", "null", "true", '"end"', '"tags":', "/**/"]
+    pieces = [*'{}[]",:\\ \n\t\f\x00\x7f-+.e01su/\ufeff\xa0é', "", "", "null", "true", '"end"', '"tags":', "/**/"]
     originals = [body for body in REPLY_BODIES if body and "ud83d" not in body]
     for body in draw.choices(originals, k=6000):
         for _ in range(draw.randrange(3)):
@@ -53,7 +53,9 @@ def test_violations(replies):
         if isinstance(value, dict):
             items = value["tags"] if isinstance(value.get("tags"), list) else None
             broken = {
-                "bad_item": any(not (isinstance(tag, str) and re.fullmatch("[a-z0-9 @#$_]+", tag)) for tag in items or []),
+                "bad_item": any(
+                    not (isinstance(tag, str) and re.fullmatch("[a-z0-9 @#$_]+", tag)) for tag in items or []
+                ),
                 "extra_key": set(value) - {"tags"},
                 "missing_tags": "tags" not in value,
                 "not_list": "tags" in value and items is None,
@@ -70,6 +72,11 @@ def test_failure_flag(replies):
 
 
 def test_huge_bodies_do_not_fail_the_job(spark):
-    bodies = ["[" * 100_000 + "]", json.dumps({"tags": ["a"] * 50_000}), json.dumps({"tags": ["\n" * 100_000]}), '"' * 99_999]
+    bodies = [
+        "[" * 100_000 + "]",
+        json.dumps({"tags": ["a"] * 50_000}),
+        json.dumps({"tags": ["\n" * 100_000]}),
+        '"' * 99_999,
+    ]
     parsed = with_parsed_tags(spark.createDataFrame([(body,) for body in bodies], "body string"))
     assert [row.status for row in parsed.collect()] == ["invalid_json", "ok", "ok", "invalid_json"]

@@ -45,7 +45,9 @@ def test_the_ranking_reads_three_columns_of_ten_days(spark, tables, explained):
     assert "TakeOrderedAndProject" in plan and plan.count(") Exchange") == 2
 
 
-@pytest.mark.parametrize("query", [labelling.rules_tagger, arms.refine_predictions, arms.pose_normalise, arms.pose_perturb])
+@pytest.mark.parametrize(
+    "query", [labelling.rules_tagger, arms.refine_predictions, arms.pose_normalise, arms.pose_perturb]
+)
 def test_row_by_row_queries_neither_shuffle_nor_leave_the_jvm(spark, tables, explained, query):
     assert not re.search(r"\) Exchange|Python|Pandas|Arrow", explained(query(spark, tables("awkward"))))
 
@@ -59,6 +61,16 @@ def test_no_window_runs_over_the_events_of_a_whole_device(spark, tables, explain
     assert windows and all("slice_no" in window for window in windows)
 
 
+@pytest.mark.parametrize(
+    "query", [devices.gripper_control_replay, devices.light_level_changes, devices.proximity_alerts_configured]
+)
+def test_chained_steps_do_not_multiply_the_scans(spark, tables, explained, query):
+    result = query(spark, tables("awkward"))
+    result.collect()
+    final_plan = explained(result, "simple").partition("== Initial Plan ==")[0]
+    assert len(re.findall("FileScan.*sampled_at", final_plan)) == 2
+
+
 def test_an_endless_gesture_shrinks_to_one_row_per_minute(spark):
     reads = spark.range(6000).selectExpr(
         "1L AS device_id",
@@ -94,7 +106,9 @@ def test_results_hold_under_the_plans_of_huge_inputs(spark, tables, query, sql):
 
 
 def test_refinement_stays_short_enough_for_the_jit(spark, tables, explained):
-    sizes = re.findall(r"maxMethodCodeSize:(\d+)", explained(arms.refine_predictions(spark, tables("awkward")), "codegen"))
+    sizes = re.findall(
+        r"maxMethodCodeSize:(\d+)", explained(arms.refine_predictions(spark, tables("awkward")), "codegen")
+    )
     assert max(map(int, sizes)) < 8000
 
 

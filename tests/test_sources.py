@@ -51,7 +51,9 @@ def test_of_two_writers_the_slower_one_fails(spark, table):
 
 def test_a_patch_rewrites_only_the_files_it_touches(table):
     before = table.read()
-    written = table.patch(lambda rows: rows.where("id = 4"), lambda rows: rows.selectExpr("if(id = 4, 40, id) AS id", "1 AS flag"))
+    written = table.patch(
+        lambda rows: rows.where("id = 4"), lambda rows: rows.selectExpr("if(id = 4, 40, id) AS id", "1 AS flag")
+    )
     assert_same_rows(written, [(3, 1), (40, 1), (5, 1)])
     assert_same_rows(table.read(), [(value,) for value in (0, 1, 2, 3, 40, 5, 6, 7, 8)])
     assert len(set(before.inputFiles()) & set(table.read().inputFiles())) == 2
@@ -97,7 +99,7 @@ def test_the_lease_of_a_dead_process_lapses(spark, tmp_path):
 
 
 def test_csv_keeps_every_mix_of_special_characters(spark, tmp_path):
-    characters = ["", *'a "\',\n\r\t\\#\x00﻿🚀']
+    characters = ["", *'a "\',\n\r\t\\#\x00\ufeff🚀']
     texts = {a + b + c for a in characters for b in characters for c in characters}
     rows = spark.createDataFrame([(text, [text, None], text) for text in texts], "a string, b array<string>, c string")
     write_csv(rows, str(tmp_path / "csv"))
@@ -106,7 +108,7 @@ def test_csv_keeps_every_mix_of_special_characters(spark, tmp_path):
 
 
 def test_csv_columns_are_found_by_their_header(spark, tmp_path):
-    (tmp_path / "staff.csv").write_bytes("﻿Over18,DailyRate,MonthlyIncome\r\n1,2.5,300\r\n,,\r\n".encode())
+    (tmp_path / "staff.csv").write_bytes("\ufeffOver18,DailyRate,MonthlyIncome\r\n1,2.5,300\r\n,,\r\n".encode())
     rows = read_csv(spark, str(tmp_path), "monthly_income bigint, over18 string, age int")
     assert rows.dtypes == [("over18", "string"), ("DailyRate", "double"), ("monthly_income", "bigint")]
     assert_same_rows(rows, [("1", 2.5, 300), (None, None, None)])

@@ -24,11 +24,15 @@ def samples():
 
 @pytest.fixture
 def table(spark, samples):
-    return spark.createDataFrame([*np.column_stack(list(samples.values())).tolist(), [float("nan"), None, None]], list(samples))
+    return spark.createDataFrame(
+        [*np.column_stack(list(samples.values())).tolist(), [float("nan"), None, None]], list(samples)
+    )
 
 
 def test_quartiles_are_exact_across_many_ranges(spark, table, samples):
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "23"}):
+    with settings(
+        spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "23"}
+    ):
         frequencies = Frequencies.of(table, list(samples))
     assert frequencies.rows.select("part").distinct().count() == 23
     expected = [

@@ -47,7 +47,9 @@ CASES = {
     "labels": Case(
         "posts",
         None,
-        lambda spark, folder, data: LabelService(spark, folder, retrying_labeller(read_table(spark, data, "label_responses"))),
+        lambda spark, folder, data: LabelService(
+            spark, folder, retrying_labeller(read_table(spark, data, "label_responses"))
+        ),
         lambda job: job.posts.read().select("post_id", "tags", "attempts"),
         labelling_sql.LABELLED_ON_ARRIVAL,
     ),
@@ -163,7 +165,9 @@ def test_the_service_runs_on_a_timer_replaces_resent_posts_and_retries_failures(
     noon = datetime(2024, 11, 5, 12)
     replies = spark.createDataFrame([(1, 1, "made-up prose")], "response_id bigint, post_id bigint, body string")
     service = LabelService(spark, f"{tmp_path}/job", retrying_labeller(replies))
-    deliver(tmp_path, "posts", 0, [(1, "#one", noon, "ann", None, 0, 0, noon), (2, "", noon, "ann", ["old"], 0, 0, noon)])
+    deliver(
+        tmp_path, "posts", 0, [(1, "#one", noon, "ann", None, 0, 0, noon), (2, "", noon, "ann", ["old"], 0, 0, noon)]
+    )
     query = service.start(stream_table(spark, str(tmp_path), "posts"), every=timedelta(milliseconds=200))
     try:
         query.processAllAvailable()

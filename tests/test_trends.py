@@ -23,7 +23,9 @@ def test_the_ten_day_score_by_hand(spark):
 @pytest.mark.parametrize(("first", "last"), [("2024-10-15", "2024-12-10"), ("2024-11-15", "2024-11-15")])
 def test_a_backfill_of_any_length(spark, tables, first, last):
     data, midnights = tables("awkward"), (f"{first} 00:00:00", f"{last} 00:00:00")
-    assert_matches_sql(trends.trending_backfill(spark, data, *midnights), trends_sql.ten_day_rankings("posts", *midnights), data)
+    assert_matches_sql(
+        trends.trending_backfill(spark, data, *midnights), trends_sql.ten_day_rankings("posts", *midnights), data
+    )
 
 
 def test_times_off_the_grid_are_refused(spark):
