@@ -13,8 +13,8 @@ from tagrip.sources.scratch import precomputed
 
 NOTABLE_CORRELATION = 0.3
 
-# Rounding can leave a perfect correlation this far short of 1.
-_ROUNDING = 1e-14
+# Over billions of rows, rounding can leave a perfect correlation this far short of 1.
+_ROUNDING = 1e-12
 
 
 def correlations(table: DataFrame, columns: Sequence[str], notable: float = NOTABLE_CORRELATION) -> DataFrame:
@@ -23,29 +23,30 @@ def correlations(table: DataFrame, columns: Sequence[str], notable: float = NOTA
     r is null where a column is constant on those rows. ``r_label`` is r to two decimals, and
     ``r_masked`` keeps it only where it is notable in size and not 1.
     """
-    width = len(columns)
-    values = ", ".join(f"nanvl(double({quoted(name)}), NULL)" for name in columns)
+    width, names = len(columns), F.lit(list(columns))
+    numbers = ", ".join(f"nanvl(double({quoted(name)}), NULL)" for name in columns)
     triangle = ", ".join(str(a * width + b) for a in range(width) for b in range(a, width))
+    first, second = f"int(cell DIV {width})", f"cell % {width}"
+    is_perfect = f"{first} = {second} OR abs(r) > 1 - {_ROUNDING}"
+
+    # Merging leaves a trace of variance even in a constant column, so its extremes have to decide.
+    both = "FILTER (WHERE a IS NOT NULL AND b IS NOT NULL)"
     half = (
-        table.selectExpr(f"array({values}) AS numbers")
+        table.selectExpr(f"array({numbers}) AS numbers")
         .selectExpr("numbers", f"explode(array({triangle})) AS cell")
-        .selectExpr("cell", f"numbers[int(cell DIV {width})] AS a", f"numbers[cell % {width}] AS b")
+        .selectExpr("cell", f"numbers[{first}] AS a", f"numbers[{second}] AS b")
         .groupBy("cell")
         .agg(
             F.expr("regr_count(a, b) AS n"),
+            F.expr(f"min(a) {both} < max(a) {both} AND min(b) {both} < max(b) {both} AS varies"),
             F.expr("try_divide(regr_sxy(a, b), sqrt(regr_sxx(a, b) * regr_syy(a, b))) AS r"),
         )
-        .selectExpr(
-            f"int(cell DIV {width}) AS a",
-            f"cell % {width} AS b",
-            "n",
-            f"if(abs(r) > 1 - {_ROUNDING} OR a = b, sign(r), r) AS r",
-        )
+        .withColumn("r", F.expr(f"CASE WHEN varies THEN if({is_perfect}, sign(r), r) END"))
     )
-    names = F.lit(list(columns))
-    return half.selectExpr("n", "r", "explode(array_distinct(array(array(a, b), array(b, a)))) AS pair").select(
-        F.get(names, F.expr("pair[0]")).alias("column_a"),
-        F.get(names, F.expr("pair[1]")).alias("column_b"),
+    mirrored = f"inline(array_distinct(array(({first}, {second}), ({second}, {first})))) AS (a, b)"
+    return half.selectExpr("n", "r", mirrored).select(
+        F.get(names, "a").alias("column_a"),
+        F.get(names, "b").alias("column_b"),
         "n",
         "r",
         F.expr("round(r, 2) AS r_label"),

@@ -48,6 +48,13 @@ def test_a_histogram_of_fractions_matches_numpy(table, samples):
     assert_same_rows(distributions.histograms(Frequencies.of(table, ["smooth.one"])), expected)
 
 
+def test_constant_and_perfectly_related_columns_survive_merging(spark):
+    rows = spark.range(2_000_003, numPartitions=7).selectExpr("0.7D AS constant", "hash(id) / 3 AS x", "1e9 + 7 * x AS y")
+    found = association.correlations(rows, rows.columns).select("column_a", "column_b", "r", "r_masked").collect()
+    assert len(found) == 9
+    assert all((r, masked) == (None if "constant" in (a, b) else 1.0, None) for a, b, r, masked in found)
+
+
 def test_nan_is_missing(table, samples):
     assert [row.null_count for row in profile.column_overview(table).collect()] == [1, 1, 1]
     assert [row.n for row in distributions.approximate_quartiles(table, list(samples)).collect()] == [3001] * 3
