@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagrip.session import shuffle_partitions
+from tagrip.session import task_count
 
 ROWS_PER_BLOCK = 100_000
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition by the keys over all shuffle partitions, which Spark would merge if it went by bytes."""
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    """Partition by the keys into the full number of tasks, which Spark would merge if it went by bytes."""
+    return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
 def repeat_numbered(rows: DataFrame, times: str, number: str, block: int = ROWS_PER_BLOCK) -> DataFrame:

@@ -16,7 +16,7 @@ from tagrip.functions.names import quoted
 from tagrip.operators.expand import repeat_numbered
 from tagrip.operators.joins import look_up
 from tagrip.operators.stats.profile import nan_as_null, stacked
-from tagrip.session import shuffle_partitions
+from tagrip.session import task_count
 from tagrip.sources.scratch import materialise, precomputed
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -107,7 +107,7 @@ def approximate_quartiles(table: DataFrame, columns: Sequence[str], rank_error:
         for name in map(quoted, columns)
     )
     # One task merges all the sketches, so their number must not grow with the number of input splits.
-    bounded = nan_as_null(table).coalesce(shuffle_partitions(table.sparkSession))
+    bounded = nan_as_null(table).coalesce(task_count(table.sparkSession))
     per_column = bounded.selectExpr(f"array({figures}) AS figures").selectExpr("posexplode(figures)")
     return per_column.select(
         F.get(F.lit(list(columns)), "pos").alias("column_name"),

@@ -78,19 +78,25 @@ def _walk(spans: DataFrame, group: Sequence[str], end: str, gap_us: int) -> Data
     """
 
     def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in whole_groups(batches, group):
+        last_taken: dict[str, int] = {}
+        for batch in filter(len, batches):
             starts, ends = batch["_start"].to_numpy(), batch[end].to_numpy()
             firsts, stops = _group_bounds(batch, group)
             following = _first_from(starts, ends + gap_us, np.arange(len(starts)), stops)
 
             firsts = np.unique(firsts)
             ended, stops = batch["_before"].fill_null(_FAR_AHEAD).to_numpy()[firsts], stops[firsts]
-            cursors = _first_from(starts, ended + gap_us, firsts, stops)
-            before = np.full(len(starts), _NEVER)
+            if all(last_taken.get(name) == batch[name][0].as_py() for name in group):
+                ended[0] = last_taken[end]
+
+            # One cursor per group hops from each taken span to the next.
+            cursors, before = _first_from(starts, ended + gap_us, firsts, stops), np.full(len(starts), _NEVER)
             while (going := cursors < stops).any():
                 cursors, stops = cursors[going], stops[going]
                 before[cursors] = ended[going]
                 ended, cursors = ends[cursors], following[cursors]
+            if len(taken := np.flatnonzero(before != _NEVER)):
+                last_taken = {name: batch[name][taken[-1]].as_py() for name in (*group, end)}
             yield with_values(batch, _before=pa.array(before, mask=before == _NEVER))
 
     return spans.sortWithinPartitions(*group, "_start").mapInArrow(take, spans.schema.toNullable())

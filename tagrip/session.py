@@ -24,8 +24,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.getOrCreate()
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that the session is set up to share wide work among."""
+def is_local(spark: SparkSession) -> bool:
+    """True when all tasks run on the machine that runs the application."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks should share wide work. A cluster may still grow, so its present cores are no guide."""
+    if is_local(spark):
+        return spark.sparkContext.defaultParallelism
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 

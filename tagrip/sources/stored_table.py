@@ -17,6 +17,9 @@ Transform = Callable[[DataFrame], DataFrame]
 
 ROWS_PER_FILE = 2_000_000
 
+# After this many appends in a row their folders are gathered into one, so the list of paths stays short.
+LOOSE_APPENDS = 100
+
 
 @dataclass(frozen=True)
 class Version:
@@ -26,6 +29,7 @@ class Version:
     schema: StructType
     paths: list[str]
     notes: dict[str, Any]
+    loose_appends: int = 0
 
 
 class StoredTable:
@@ -78,7 +82,7 @@ class StoredTable:
         if not number:
             raise FileNotFoundError(f"no stored table at {self.path}")
         record = self._versions.read(number)
-        return Version(number, StructType.fromJson(record["schema"]), record["paths"], record["notes"])
+        return Version(**record | {"schema": StructType.fromJson(record["schema"])})
 
     def read(self) -> DataFrame:
         """The current rows. The DataFrame keeps showing them whatever is committed later."""
@@ -86,14 +90,13 @@ class StoredTable:
         return self._scan(current.schema, current.paths)
 
     def append(self, rows: DataFrame, **notes: Any) -> DataFrame:
-        """Add rows without reading or rewriting the stored ones."""
-        base = self.version()
-        return self._commit(base, base.paths, rows, notes)
+        """Add rows without reading the stored ones."""
+        return self._append(self.version(), rows, notes)
 
     def extend(self, additions: Transform, **notes: Any) -> DataFrame:
         """Add the rows that ``additions`` works out from the stored ones."""
         base = self.version()
-        return self._commit(base, base.paths, additions(self._scan(base.schema, base.paths)), notes)
+        return self._append(base, additions(self._scan(base.schema, base.paths)), notes)
 
     def rewrite(self, change: Transform, **notes: Any) -> DataFrame:
         """Replace all rows by what ``change`` makes of them."""
@@ -112,8 +115,10 @@ class StoredTable:
         if len(files) > 1:
             located = affected(stored.withColumn("_file", F.col("_metadata.file_path")))
             touched = {_plain_path(row[0]) for row in located.select("_file").distinct().collect()}
-        kept = [file for file in files if file not in touched]
-        return self._commit(base, kept, change(self._scan(base.schema, sorted(touched))), notes)
+        changed = change(self._scan(base.schema, sorted(touched)))
+        if not touched:
+            return self._append(base, changed, notes)
+        return self._commit(base, [file for file in files if file not in touched], changed, notes)
 
     def _scan(self, schema: StructType, paths: list[str]) -> DataFrame:
         if not paths:
@@ -125,17 +130,25 @@ class StoredTable:
         rows.write.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(folder)
         return folder
 
-    def _commit(self, base: Version, kept: list[str], rows: DataFrame, notes: dict[str, Any]) -> DataFrame:
+    def _append(self, base: Version, rows: DataFrame, notes: dict[str, Any]) -> DataFrame:
+        loose = base.loose_appends
+        if loose < LOOSE_APPENDS:
+            return self._commit(base, base.paths, rows, notes, loose + 1)
+        gathered = self._write(self._scan(base.schema, base.paths[-loose:]))
+        return self._commit(base, [*base.paths[:-loose], gathered], rows, notes, 1)
+
+    def _commit(
+        self, base: Version, kept: list[str], rows: DataFrame, notes: dict[str, Any], loose_appends: int = 0
+    ) -> DataFrame:
         if missing := [name for name in base.schema.names if name not in rows.columns]:
             raise ValueError(f"rows for {self.path} lack the columns {missing}")
         schema = StructType([*base.schema, *(field for field in rows.schema if field.name not in base.schema.names)])
         written = self._write(rows.to(schema))
-        self._record(Version(base.number + 1, base.schema, [*kept, written], base.notes | notes))
+        self._record(Version(base.number + 1, base.schema, [*kept, written], base.notes | notes, loose_appends))
         return self._scan(schema, [written])
 
     def _record(self, version: Version) -> None:
-        schema = version.schema.toNullable().jsonValue()
-        self._versions.add(version.number, {"schema": schema, "paths": version.paths, "notes": version.notes})
+        self._versions.add(version.number, vars(version) | {"schema": version.schema.toNullable().jsonValue()})
 
 
 def _files_of(rows: DataFrame) -> list[str]:

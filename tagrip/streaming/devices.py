@@ -4,7 +4,6 @@ Rows are held back until no earlier one can still come. They then go through the
 as a whole table does, together with the few older rows per device that stand for its past.
 """
 
-from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from tagrip.functions.clock import time_literal
 from tagrip.operators.devices import gestures, gripper, light, proximity
 from tagrip.operators.ranking import first_per_group, top_per_group
-from tagrip.sources.scratch import cached
+from tagrip.sources.scratch import materialise
 from tagrip.sources.stored_table import StoredTable, Transform
 from tagrip.streaming.standing_job import MAX_DELAY, StandingJob
 
@@ -80,18 +79,20 @@ class DeviceFollower(StandingJob):
 
         rows = self.held.read().unionByName(self.detector.recast(batch.where(~late)))
         ready = rows.where(time < time_literal(frontier))
-        findings, reused = self.detector.find(ready), self.detector.remembers_findings
-        with cached(findings) if reused else nullcontext():
-            events = self._new_events(findings)
-            if self.lacks(self.events.create(events.schema), batch_id):
-                self.events.append(events, **self.receipt(self.events, batch_id))
-            kept = self.detector.remember(findings if reused else ready).to(rows.schema.toNullable())
-            self.held.rewrite(
-                lambda _: kept.unionByName(rows.where(time >= time_literal(frontier))),
-                settled_before=frontier.isoformat(),
-                late_rows=self.late_rows() + late_rows,
-                **self.receipt(self.held, batch_id),
-            )
+        past, findings = ready, self.detector.find(ready)
+        if self.detector.remembers_findings:
+            past = findings = materialise(findings, "findings")
+
+        events = self._new_events(findings)
+        if self.lacks(self.events.create(events.schema), batch_id):
+            self.events.append(events, **self.receipt(self.events, batch_id))
+        remembered = self.detector.remember(past).to(rows.schema.toNullable())
+        self.held.rewrite(
+            lambda _: remembered.unionByName(rows.where(time >= time_literal(frontier))),
+            settled_before=frontier.isoformat(),
+            late_rows=self.late_rows() + late_rows,
+            **self.receipt(self.held, batch_id),
+        )
 
     def _new_events(self, findings: DataFrame) -> DataFrame:
         events = self.detector.report(findings)

@@ -60,6 +60,13 @@ def test_a_patch_rewrites_only_the_files_it_touches(table):
     assert ids(before) == list(range(9))
 
 
+def test_many_appends_are_gathered(spark, table, monkeypatch):
+    monkeypatch.setattr("tagrip.sources.stored_table.LOOSE_APPENDS", 3)
+    for value in range(9, 16):
+        assert ids(table.append(spark.range(value, value + 1))) == [value]
+    assert (ids(table.read()), len(table.version().paths)) == (list(range(16)), 4)
+
+
 def test_adopting_keeps_partition_columns_and_happens_once(spark, tmp_path):
     source = str(tmp_path / "source")
     spark.range(4).selectExpr("id", "int(id % 2) AS half").write.partitionBy("half").parquet(source)

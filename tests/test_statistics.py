@@ -49,7 +49,9 @@ def test_a_histogram_of_fractions_matches_numpy(table, samples):
 
 
 def test_constant_and_perfectly_related_columns_survive_merging(spark):
-    rows = spark.range(2_000_003, numPartitions=7).selectExpr("0.7D AS constant", "hash(id) / 3 AS x", "1e9 + 7 * x AS y")
+    rows = spark.range(2_000_003, numPartitions=7).selectExpr(
+        "0.7D AS constant", "hash(id) / 3 AS x", "1e9 + 7 * x AS y"
+    )
     found = association.correlations(rows, rows.columns).select("column_a", "column_b", "r", "r_masked").collect()
     assert len(found) == 9
     assert all((r, masked) == (None if "constant" in (a, b) else 1.0, None) for a, b, r, masked in found)
