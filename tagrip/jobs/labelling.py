@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tagrip.functions.clock import Moment, parse_time, time_literal
 from tagrip.operators.conform import conform
 from tagrip.operators.merge import update
-from tagrip.operators.posts.labellers import BATCH_SIZE, Labeller, backlog, with_labels
+from tagrip.operators.posts.labellers import BATCH_SIZE, Labeller, backlog, label_all
 from tagrip.operators.posts.reposts import is_recent_repost, strip_reposted_handles
 from tagrip.sources.csv_files import write_csv
 from tagrip.sources.lease import lease
@@ -95,7 +95,7 @@ def _label_batch(stored: DataFrame, labeller: Labeller, size: int | None, path:
     """Label and write the batch before anything uses it, so that no post is sent to a model twice."""
 
     def labelled(waiting: DataFrame) -> DataFrame:
-        return write_and_read(with_labels(conform(waiting, stored.schema, pad=stored.columns), labeller), path)
+        return write_and_read(label_all(conform(waiting, stored.schema, pad=stored.columns), labeller), path)
 
     if size is None:
         return labelled(stored.where("tags IS NULL"))

@@ -90,9 +90,11 @@ def steps(reads: DataFrame) -> DataFrame:
 
 def tallies(read_steps: DataFrame) -> DataFrame:
     """One row per gesture with its ``tally``: the read that ended it, or its last if still ``active``."""
-    found, is_whole = materialise(pieces(read_steps), "gesture-pieces"), F.expr("is_first AND is_final")
-    chained, columns = _chained(_with_outcomes(found.where(~is_whole))), ["device_id", "read_at", "active", "tally"]
-    return found.where(is_whole).select(columns).union(chained.select(columns))
+    found = materialise(pieces(read_steps), "gesture-pieces")
+    in_one_piece = F.expr("is_first AND is_final")
+    chained = _chained(_with_outcomes(found.where(~in_one_piece)))
+    columns = ["device_id", "read_at", "active", "tally"]
+    return found.where(in_one_piece).select(columns).union(chained.select(columns))
 
 
 def motions(gestures: DataFrame) -> DataFrame:
@@ -117,7 +119,7 @@ def pieces(read_steps: DataFrame) -> DataFrame:
     Its first piece has its true tally. A later one has only its plain sums, and keeps its ``moves``.
     """
     ordered = (
-        look_back(read_steps, ["device_id"], "read_at", idle_at=F.expr("if(active, NULL, read_at)"))
+        look_back(read_steps, ["device_id"], "read_at", {"idle_at": F.expr("if(active, NULL, read_at)")})
         .withColumns(
             {
                 "is_first": F.expr("previous_at <=> idle_at"),
@@ -130,22 +132,28 @@ def pieces(read_steps: DataFrame) -> DataFrame:
         .repartition("device_id", "slice_no")
         .sortWithinPartitions("device_id", "slice_no", "read_at")
     )
-    piece = ["device_id", "slice_no", "idle_at"]
-
-    def reduce_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in whole_groups(batches, piece):
-            edges = np.append(group_starts(batch, piece), batch.num_rows)
-            used = np.flatnonzero(batch["vertical"].is_valid())
-            moves = np.column_stack([batch[axis].take(used) for axis in ("vertical", "sideways")]).astype(np.int16)
-            heads, counted, packed = batch.take(edges[:-1]), [], []
-            for own, is_first, saved in zip(
-                np.split(moves, np.searchsorted(used, edges[1:-1])), heads["is_first"].tolist(), heads["tally"].tolist()
-            ):
-                counted.append(advance(Tally(**saved or {}), own.tolist()) if is_first else plain_sums(own.tolist()))
-                packed.append(None if is_first else own.tobytes())
-            yield with_values(batch.take(edges[1:] - 1), is_first=heads["is_first"], tally=counted, moves=packed)
-
-    return ordered.mapInArrow(reduce_pieces, ordered.schema).drop("vertical", "sideways", "slice_no")
+    return ordered.mapInArrow(_reduce_pieces, ordered.schema).drop("vertical", "sideways", "slice_no")
+
+
+def _reduce_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep the last row of each piece, filled in from all of its steps."""
+    piece_key = ["device_id", "slice_no", "idle_at"]
+    for batch in whole_groups(batches, piece_key):
+        edges = np.append(group_starts(batch, piece_key), batch.num_rows)
+        heads, tails = batch.take(edges[:-1]), batch.take(edges[1:] - 1)
+        used = np.flatnonzero(batch["vertical"].is_valid())
+        all_moves = np.column_stack([batch[axis].take(used) for axis in ("vertical", "sideways")]).astype(np.int16)
+        per_piece = np.split(all_moves, np.searchsorted(used, edges[1:-1]))
+
+        counted, packed = [], []
+        for moves, is_first, resumed in zip(per_piece, heads["is_first"].tolist(), heads["tally"].tolist()):
+            if is_first:
+                counted.append(advance(Tally(**resumed) if resumed else Tally(), moves.tolist()))
+                packed.append(None)
+            else:
+                counted.append(plain_sums(moves.tolist()))
+                packed.append(moves.tobytes())
+        yield with_values(tails, is_first=heads["is_first"], tally=counted, moves=packed)
 
 
 def _with_outcomes(parts: DataFrame) -> DataFrame:

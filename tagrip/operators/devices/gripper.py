@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tagrip.functions.clock import micros
 from tagrip.operators.devices.light import decided_level
 from tagrip.operators.throttle import throttle
-from tagrip.operators.timeline import look_back, shared
+from tagrip.operators.timeline import look_back, thin_copies
 
 MEASURING, CLOSING, WAITING = 0, 1, 2
 
@@ -27,7 +27,7 @@ _COMMANDED = f"CASE WHEN in_b THEN {MEASURING} WHEN in_a THEN {CLOSING} END"
 
 def throttled_samples(samples: DataFrame, period: timedelta = MEASURING_PERIOD) -> DataFrame:
     """The samples left when each must follow the last accepted one by ``period``, with ``gap_us``."""
-    readings = samples.select("device_id", "sampled_at", "clear_light").distinct()
+    readings = thin_copies(samples.select("device_id", "sampled_at", "clear_light"), ["device_id"], "sampled_at")
     return throttle(readings, "device_id", "sampled_at", period).where("accepted").drop("accepted")
 
 
@@ -95,8 +95,8 @@ def control_replay(
     measuring = F.expr(f"state = {MEASURING}")
     level = F.when(F.col("accepted"), decided_level()).when(~measuring, False)
     measured = throttle(commanded, "device_id", "sampled_at", period, eligible=measuring).withColumn("level", level)
-    levels = shared(measured.drop("clear_light", "gap_us"))
-    return look_back(levels, ["device_id"], "sampled_at", was_high=F.col("level")).selectExpr(
+    levels = measured.drop("clear_light", "gap_us")
+    return look_back(levels, ["device_id"], "sampled_at", {"was_high": F.col("level")}, costly=True).selectExpr(
         "device_id",
         "sampled_at",
         "state",
@@ -108,13 +108,9 @@ def control_replay(
 
 def _commands(samples: DataFrame, timeout: timedelta, *keep: str) -> DataFrame:
     """Add the state that a sample sets (``command``), the one set before it, and when that times out."""
-    traced = look_back(
-        samples.selectExpr("device_id", "sampled_at", *keep, f"{_COMMANDED} AS command"),
-        ["device_id"],
-        "sampled_at",
-        last_command=F.col("command"),
-        commanded_at=F.expr("if(command IS NULL, NULL, sampled_at)"),
-    )
+    commands = samples.selectExpr("device_id", "sampled_at", *keep, f"{_COMMANDED} AS command")
+    latest = {"last_command": F.col("command"), "commanded_at": F.expr("if(command IS NULL, NULL, sampled_at)")}
+    traced = look_back(commands, ["device_id"], "sampled_at", latest)
     return traced.withColumns(
         {
             "command": F.expr(f"coalesce(command, if(previous_at IS NULL, {MEASURING}, NULL))"),

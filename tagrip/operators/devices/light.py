@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagrip.functions.clock import micros
-from tagrip.operators.timeline import look_back, shared
+from tagrip.operators.timeline import look_back
 
 # Clear-light counts below which the signal falls, and above which it rises.
 DARK = 35
@@ -33,14 +33,13 @@ def timed_signal_changes(samples: DataFrame, dark: int = DARK, bright: int = BRI
     switches = _levels(samples, dark, bright).where("signal_high != was_high")
     switches = switches.selectExpr("device_id", "sampled_at AS changed_at", "signal_high", "first_at AS began_at")
     held = micros(F.expr("changed_at - coalesce(previous_at, began_at)"))
-    return look_back(shared(switches), ["device_id"], "changed_at").select(
+    return look_back(switches, ["device_id"], "changed_at", costly=True).select(
         "device_id", "changed_at", "signal_high", held.alias("held_us")
     )
 
 
 def _levels(samples: DataFrame, dark: int, bright: int) -> DataFrame:
     level = decided_level(dark, bright)
-    traced = look_back(
-        samples.select("device_id", "sampled_at", "clear_light"), ["device_id"], "sampled_at", was_high=level
-    )
+    readings = samples.select("device_id", "sampled_at", "clear_light")
+    traced = look_back(readings, ["device_id"], "sampled_at", {"was_high": level})
     return traced.fillna({"was_high": False}).withColumn("signal_high", F.coalesce(level, "was_high"))

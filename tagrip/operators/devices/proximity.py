@@ -7,7 +7,7 @@ ordinary aggregate, so a run of any length is shared among tasks.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagrip.operators.timeline import look_back, shared
+from tagrip.operators.timeline import look_back
 
 # The sensor's default alert range, and the registers that set it.
 LOW_THRESHOLD = 0
@@ -43,7 +43,8 @@ def configured_alerts(samples: DataFrame, calls: DataFrame) -> DataFrame:
     )
     events = _readings(samples).unionByName(writes, allowMissingColumns=True)
     events = events.withColumn("is_reading", F.isnotnull("proximity"))
-    traced = look_back(events, ["device_id"], "sampled_at", "is_reading", set_low=F.col("low"), set_high=F.col("high"))
+    latest = {"set_low": F.col("low"), "set_high": F.col("high")}
+    traced = look_back(events, ["device_id"], "sampled_at", latest, ties=["is_reading"])
     flagged = traced.where("is_reading").selectExpr(
         "device_id",
         "sampled_at",
@@ -52,9 +53,10 @@ def configured_alerts(samples: DataFrame, calls: DataFrame) -> DataFrame:
         "proximity < low_threshold OR proximity > high_threshold AS outside",
     )
     return _persistent_runs(
-        shared(flagged),
+        flagged,
         "min_by(low_threshold, sampled_at) AS low_threshold",
         "min_by(high_threshold, sampled_at) AS high_threshold",
+        costly=True,
     )
 
 
@@ -63,15 +65,13 @@ def sessions(samples: DataFrame, opens: int = SESSION_OPENS, closes: int = SESSI
     if closes > opens:
         raise ValueError("a session cannot close above the level at which it opens")
     opening, closing = f"proximity > {opens:d}", f"proximity < {closes:d}"
-    traced = look_back(
-        _readings(samples),
-        ["device_id"],
-        "sampled_at",
-        was_open=F.expr(f"CASE WHEN {opening} THEN true WHEN {closing} THEN false END"),
-        closed_at=F.expr(f"if({closing}, sampled_at, NULL)"),
-    )
+    latest = {
+        "was_open": F.expr(f"CASE WHEN {opening} THEN true WHEN {closing} THEN false END"),
+        "closed_at": F.expr(f"if({closing}, sampled_at, NULL)"),
+    }
     return (
-        traced.where(f"was_open OR {opening}")
+        look_back(_readings(samples), ["device_id"], "sampled_at", latest)
+        .where(f"was_open OR {opening}")
         .groupBy("device_id", "closed_at")
         .agg(
             F.expr("min(sampled_at) AS started_at"),
@@ -97,10 +97,11 @@ def _runs_outside(samples: DataFrame, low: int, high: int) -> DataFrame:
     )
 
 
-def _persistent_runs(flagged: DataFrame, *figures: str) -> DataFrame:
+def _persistent_runs(flagged: DataFrame, *figures: str, costly: bool = False) -> DataFrame:
     """The runs of at least two readings that are ``outside``, with further SQL aggregates over each."""
+    latest = {"calm_at": F.expr("if(outside, NULL, sampled_at)")}
     return (
-        look_back(flagged, ["device_id"], "sampled_at", calm_at=F.expr("if(outside, NULL, sampled_at)"))
+        look_back(flagged, ["device_id"], "sampled_at", latest, costly=costly)
         .where("outside")
         .groupBy("device_id", "calm_at")
         .agg(

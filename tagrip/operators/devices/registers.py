@@ -37,7 +37,7 @@ def light_words(calls: DataFrame) -> DataFrame:
     reads = calls.selectExpr("device_id", "called_at", "target", f"if(kind = 'read' AND {_IS_BYTE}, val, -1) AS byte")
     channel = " ".join(f"WHEN {register} THEN '{name}'" for register, name in LIGHT_REGISTERS.items())
     return (
-        look_back(reads, ["device_id"], "called_at", low_target=F.col("target"), low_byte=F.col("byte"))
+        look_back(reads, ["device_id"], "called_at", {"low_target": F.col("target"), "low_byte": F.col("byte")})
         .withColumn("channel", F.expr(f"CASE low_target {channel} END"))
         .where("channel IS NOT NULL AND target = low_target + 1L AND low_byte >= 0 AND byte >= 0")
         .selectExpr("device_id", "previous_at AS read_at", "channel", "low_byte + 256 * byte AS light")
@@ -54,7 +54,7 @@ def setting_changes(calls: DataFrame) -> DataFrame:
         for name, (register, lowest_bit, bits) in SETTINGS.items()
     )
     return (
-        look_back(writes, ["device_id", "target"], "called_at", earlier_val=F.col("val"))
+        look_back(writes, ["device_id", "target"], "called_at", {"earlier_val": F.col("val")})
         .selectExpr("*", f"inline(array({layout})) AS (setting, register, lowest_bit, mask)")
         .where("register = target")
         .selectExpr(
@@ -72,7 +72,7 @@ def enable_masks(calls: DataFrame) -> DataFrame:
     """The enable mask after each mode call. Each bit is whatever the last call about it said."""
     modes = calls.where("kind = 'mode'").select("device_id", "called_at", "target", "val")
     said = {bit: f"if(target IN ({bit}, {ALL_FEATURES}), val & 1, NULL)" for bit in range(ALL_FEATURES)}
-    traced = look_back(modes, ["device_id"], "called_at", **{f"bit{bit}": F.expr(flag) for bit, flag in said.items()})
+    traced = look_back(modes, ["device_id"], "called_at", {f"bit{bit}": F.expr(flag) for bit, flag in said.items()})
     mask = " | ".join(f"shiftleft(coalesce({flag}, bit{bit}, 0), {bit})" for bit, flag in said.items())
     return traced.selectExpr("device_id", "called_at", f"{mask} AS enable_mask", "called_at = last_at AS is_current")
 

@@ -26,15 +26,20 @@ def backlog(posts: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
     return top(waiting, [F.desc_nulls_first("posted_at"), F.col("post_id")], size)
 
 
-def with_labels(posts: DataFrame, labeller: Labeller) -> DataFrame:
-    """Fill in the tags of unlabelled posts, adding ``attempts`` and, where they stay null, ``error``."""
-    waiting = posts.where("tags IS NULL")
-    tried = waiting.drop("tags").join(labeller(waiting), "post_id", "left").selectExpr(
+def label_all(posts: DataFrame, labeller: Labeller) -> DataFrame:
+    """Give every post the labeller's tags, adding ``attempts`` and, where there are none, ``error``."""
+    tried = posts.drop("tags").join(labeller(posts), "post_id", "left")
+    return tried.selectExpr(
         *posts.columns,
         "coalesce(attempts, 0) AS attempts",
         "if(tags IS NULL, coalesce(error, 'no_reply'), NULL) AS error",
     )
-    return tried.union(posts.where("tags IS NOT NULL").selectExpr("*", "0 AS attempts", "NULL AS error"))
+
+
+def label_missing(posts: DataFrame, labeller: Labeller) -> DataFrame:
+    """Like label_all, but posts that have tags keep them, with no attempts and without being shuffled."""
+    kept = posts.where("tags IS NOT NULL").selectExpr("*", "0 AS attempts", "NULL AS error")
+    return label_all(posts.where("tags IS NULL"), labeller).union(kept)
 
 
 def model_labeller(vocabulary: DataFrame, model: Model, calls_at_once: int | None = None) -> Labeller:

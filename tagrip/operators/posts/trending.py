@@ -22,6 +22,7 @@ from tagrip.functions.clock import (
     time_literal,
     within_look_back,
 )
+from tagrip.functions.numbers import rounded
 from tagrip.functions.text import has_marker
 from tagrip.operators.posts.tags import mentions
 from tagrip.operators.ranking import top, top_per_group
@@ -99,37 +100,12 @@ def rising_tags_by_day(
     first, last = parse_time(first_midnight), parse_time(last_midnight)
     if first > last or any(moment.time() != moment.min.time() for moment in (first, last)):
         raise ValueError(f"expected a range of midnights, got {first} to {last}")
-    # Each midnight is a pair of columns in the two aggregates. Copying a mention to its ten midnights
-    # as rows would shuffle ten times as much. Only between blocks of midnights is it copied.
-    midnights = (last - first).days + 1
-    width = min(midnights, MIDNIGHTS_PER_BLOCK)
-    since_first = (hours(F.col("posted_at") - time_literal(first)) / 24).alias("day")
-    served = (f"floor(least(greatest(day + {days}, 0), {midnights - 1}) / {width})" for days in (1, TEN_DAYS.days))
-    dated = (
-        mentions(posts.where(within_look_back("posted_at", last, last - first + TEN_DAYS)), "author", since_first)
-        .where(has_marker(F.col("tag")))
-        .withColumn("block", F.expr(f"explode(sequence({', '.join(served)}))"))
-        .withColumn("day", F.expr(f"day - block * {width}"))
-    )
-
-    per_author, per_tag = [], []
-    for n in range(width):
-        weight = f"if(day < {n} AND day >= {n - TEN_DAYS.days}, {FRESH_WEIGHT} - ({n} - day), NULL)"
-        per_author.append(f"sum({weight}) / {_repeat_divisor(f'count({weight})')}")
-        per_tag.append(f"struct(sum(weights[{n}]) AS weight, count(if(author IS NULL, NULL, weights[{n}])) AS users)")
-    scores = (
-        dated.groupBy("block", "tag", "author")
-        .agg(F.expr(f"array({', '.join(per_author)}) AS weights"))
-        .groupBy("block", "tag")
-        .agg(F.expr(f"array({', '.join(per_tag)}) AS totals"))
-        .selectExpr("block", "tag", "posexplode(totals) AS (n, total)")
-        .where(f"total.weight IS NOT NULL AND total.users <= {max_authors:d}")
-        .selectExpr(
-            f"block * {width} + n AS n", "tag", f"total.weight - {AUTHOR_PENALTY} * total.users AS score", "total.users"
-        )
-    )
-    base_time = (time_literal(first) + F.lit(DAY) * F.col("n")).alias("base_time")
-    return top_per_group(scores, ["n"], _best_first(), count).select(base_time, "pos", "tag", "score", "users")
+    in_range = posts.where(within_look_back("posted_at", last, last - first + TEN_DAYS))
+    day = hours(F.col("posted_at") - time_literal(first)) / 24
+    scores = _midnight_scores(mentions(in_range, "author", day.alias("day")), (last - first).days + 1)
+    ranked = top_per_group(scores.where(f"users <= {max_authors:d}"), ["midnight"], _best_first(), count)
+    base_time = time_literal(first) + F.lit(DAY) * F.col("midnight")
+    return ranked.select(base_time.alias("base_time"), "pos", "tag", "score", "users")
 
 
 def niche_tags(
@@ -169,10 +145,48 @@ def _ten_day_scores(aged: DataFrame, max_authors: int, by: Sequence[str] = ()) -
     )
 
 
+def _midnight_scores(dated: DataFrame, midnights: int) -> DataFrame:
+    """The ten-day scores at midnights 0, 1, ... from mentions with a fractional ``day`` on that scale.
+
+    Copying a mention to its ten midnights as rows would shuffle ten times as much. Instead each
+    midnight is a column of the aggregates, and only a mention that serves two blocks of them is copied.
+    """
+    width, days = min(midnights, MIDNIGHTS_PER_BLOCK), TEN_DAYS.days
+
+    def block_after(days_later: int) -> str:
+        return f"floor(least(greatest(day + {days_later}, 0), {midnights - 1}) / {width})"
+
+    def author_weight(place: int) -> str:
+        weight = f"if(day < {place} AND day >= {place - days}, {FRESH_WEIGHT} - ({place} - day), NULL)"
+        return f"sum({weight}) / " + _repeat_divisor(f"count({weight})")
+
+    def tag_totals(place: int) -> str:
+        weight = f"weights[{place}]"
+        return f"struct(sum({weight}) AS weight, count(if(author IS NULL, NULL, {weight})) AS users)"
+
+    return (
+        dated.where(has_marker(F.col("tag")))
+        .withColumn("block", F.expr(f"explode(sequence({block_after(1)}, {block_after(days)}))"))
+        .withColumn("day", F.expr(f"day - block * {width}"))
+        .groupBy("block", "tag", "author")
+        .agg(F.expr(f"array({', '.join(map(author_weight, range(width)))}) AS weights"))
+        .groupBy("block", "tag")
+        .agg(F.expr(f"array({', '.join(map(tag_totals, range(width)))}) AS totals"))
+        .selectExpr("block", "tag", "posexplode(totals) AS (place, total)")
+        .where("total.weight IS NOT NULL")
+        .selectExpr(
+            f"block * {width} + place AS midnight",
+            "tag",
+            f"total.weight - {AUTHOR_PENALTY} * total.users AS score",
+            "total.users",
+        )
+    )
+
+
 def _repeat_divisor(mention_count: str) -> str:
     return f"pow({REPEAT_DIVISOR}D, least({mention_count}, {REPEATS_REWARDED}))"
 
 
 def _best_first() -> list[Column]:
     """Scores compare rounded, so the order of floating-point additions cannot decide a tie."""
-    return [F.round("score", 6).desc(), F.col("tag")]
+    return [rounded(F.col("score"), 6).desc(), F.col("tag")]

@@ -27,7 +27,7 @@ def throttle(events: DataFrame, key: str, time: str, gap: timedelta, eligible: C
 
     Exactly ``gap`` is enough. Events that are rejected or not ``eligible`` do not restart the
     wait. ``gap_us`` is null for rejected events and for a key's first. ``key`` is an integer
-    column; neither it nor the time may be null, and no two events may be equal in both.
+    column; neither it nor the time may be null. Of an event's copies, at most one is accepted.
     """
     if gap <= timedelta(0):
         raise ValueError("the gap must be positive")

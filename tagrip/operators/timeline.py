@@ -7,7 +7,7 @@ over the events never reaches beyond one slice. Neither step grows with the numb
 without bound: a key has at most one distinct event per microsecond, and one summary per slice.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -17,50 +17,80 @@ from tagrip.functions.clock import slot_number
 
 SLICE_WIDTH = timedelta(minutes=1)
 
+# Copies are removed ahead of the shuffle in the fullest slices that have more rows than this.
+CROWDED_SLICE = 20_000
+MOST_CROWDED_SLICES = 10_000
+
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
 def look_back(
-    events: DataFrame, keys: Sequence[str], time: str, ties: str | None = None, **latest: Column
+    events: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    latest: Mapping[str, Column] | None = None,
+    ties: Sequence[str] = (),
+    costly: bool = False,
 ) -> DataFrame:
     """Return the distinct events, each with what its key's earlier events left behind.
 
-    Every keyword adds a column: the last value of its expression that is not null among the
-    events strictly before the row. Also added are ``previous_at``, the time of the event before;
+    Every entry of ``latest`` adds a column: the last value of its expression that is not null among
+    the events strictly before the row. Also added are ``previous_at``, the time of the event before;
     ``first_at`` and ``last_at``, the ends of the key's whole history; and ``slice_no``.
 
     Keys and times must not be null. Events with the same key and time must be copies, unless they
-    differ in the column ``ties``, which then orders them.
+    differ in the columns ``ties``, which then order them.
 
-    The events are read twice. If they come from costly work, pass them through ``shared`` first.
+    The events are read several times and shuffled once. If they are ``costly`` to compute, they are
+    computed once instead, at the price of a second shuffle that all readings start from.
     """
-    carried = {"previous_at": F.col(time), **latest}
-    key_list = ", ".join(keys)
+    carried = {"previous_at": F.col(time), **(latest or {})}
     derived = {"slice_no": slot_number(F.col(time), SLICE_WIDTH), **carried}
+    if costly:
+        events = thinned = events.distinct()
+    else:
+        thinned = thin_copies(events, keys, time)
+    handovers = _handovers(events.withColumns(derived), keys, time, list(carried))
+
+    # A handover has no time, so it sorts ahead of its slice's events and stands in for the past.
+    in_slice = f"PARTITION BY {', '.join(keys)}, slice_no ORDER BY {', '.join([time, *ties])}"
+    added = (f"last({name}, true) OVER ({in_slice} {_EARLIER}) AS {name}" for name in (*carried, "first_at", "last_at"))
+    is_copy = " AND ".join(f"{name} <=> lag({name}) OVER ({in_slice})" for name in (time, *ties))
+    return (
+        thinned.withColumns(derived)
+        .unionByName(handovers, allowMissingColumns=True)
+        .selectExpr(*events.columns, *added, "slice_no", f"{is_copy} AS _is_copy")
+        .where(f"{time} IS NOT NULL AND NOT _is_copy")
+        .drop("_is_copy")
+    )
 
-    summaries = events.withColumns(derived).groupBy(*keys, "slice_no").agg(
+
+def thin_copies(events: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """Remove copies where there may be enough of them to swamp a task, and leave the rest unshuffled.
+
+    Every distinct event is kept. A slice that is left alone is either small or holds less than
+    one MOST_CROWDED_SLICES-th of the rows; the same number bounds what is broadcast.
+    """
+    sliced, slice_key = events.withColumn("slice_no", slot_number(F.col(time), SLICE_WIDTH)), [*keys, "slice_no"]
+    sizes = sliced.groupBy(slice_key).count().where(f"count > {CROWDED_SLICE}")
+    crowded = F.broadcast(sizes.orderBy(F.desc("count"), *slice_key).limit(MOST_CROWDED_SLICES).drop("count"))
+    ordinary, thinned = sliced.join(crowded, slice_key, "left_anti"), sliced.join(crowded, slice_key, "left_semi")
+    return ordinary.union(thinned.distinct()).select(events.columns)
+
+
+def _handovers(sliced: DataFrame, keys: Sequence[str], time: str, carried: list[str]) -> DataFrame:
+    """One row per key and slice, with the carried values as they stood when the slice began."""
+    summaries = sliced.groupBy(*keys, "slice_no").agg(
         F.expr(f"min({time}) AS first_at"),
         F.expr(f"max({time}) AS last_at"),
         *(F.expr(f"max_by({name}, if({name} IS NULL, NULL, {time})) AS {name}") for name in carried),
     )
-    across_slices = f"PARTITION BY {key_list} ORDER BY slice_no"
-    handovers = summaries.selectExpr(
+    in_key = f"PARTITION BY {', '.join(keys)} ORDER BY slice_no"
+    return summaries.selectExpr(
         *keys,
         "slice_no",
-        f"min(first_at) OVER ({across_slices} {_ALL}) AS first_at",
-        f"max(last_at) OVER ({across_slices} {_ALL}) AS last_at",
-        *(f"last({name}, true) OVER ({across_slices} {_EARLIER}) AS {name}" for name in carried),
+        f"min(first_at) OVER ({in_key} {_ALL}) AS first_at",
+        f"max(last_at) OVER ({in_key} {_ALL}) AS last_at",
+        *(f"last({name}, true) OVER ({in_key} {_EARLIER}) AS {name}" for name in carried),
     )
-
-    # A handover has no time, so it sorts ahead of its slice's events and stands in for the past.
-    order = f"{time} NULLS FIRST" + (f", {ties}" if ties else "")
-    within_slice = f"PARTITION BY {key_list}, slice_no ORDER BY {order} {_EARLIER}"
-    added = (f"last({name}, true) OVER ({within_slice}) AS {name}" for name in (*carried, "first_at", "last_at"))
-    both = events.distinct().withColumns(derived).unionByName(handovers, allowMissingColumns=True)
-    return both.selectExpr(*events.columns, *added, "slice_no").where(f"{time} IS NOT NULL")
-
-
-def shared(events: DataFrame) -> DataFrame:
-    """Put a shuffle after costly work, so that both readings of look_back start from its output."""
-    return events.distinct()

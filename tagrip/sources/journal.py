@@ -20,10 +20,10 @@ class Journal:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._folder = folder
         self._hadoop = spark._jvm.org.apache.hadoop.fs
         self._path_of = self._hadoop.Path
         self._files = self._path_of(folder).getFileSystem(spark._jsc.hadoopConfiguration())
+        self.folder = self._files.makeQualified(self._path_of(folder)).toString()
 
     def latest(self) -> int:
         """The number of the last record, 0 if there is none; found without listing the folder."""
@@ -44,7 +44,7 @@ class Journal:
 
     def add(self, number: int, record: dict[str, Any]) -> None:
         """Write record ``number``, or raise AlreadyWritten."""
-        draft = self._path_of(f"{self._folder}/draft-{uuid.uuid4().hex}")
+        draft = self._path_of(f"{self.folder}/draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
             stream.write(bytearray(json.dumps(record).encode()))
@@ -56,7 +56,7 @@ class Journal:
             context.rename(draft, self._path(number), keep_existing)
         except Py4JJavaError as error:
             if self._exists(number):
-                raise AlreadyWritten(f"record {number} of {self._folder} was written by someone else") from error
+                raise AlreadyWritten(f"record {number} of {self.folder} was written by someone else") from error
             raise
 
     def stamp(self, number: int, seconds: float) -> None:
@@ -70,4 +70,4 @@ class Journal:
         return self._files.exists(self._path(number))
 
     def _path(self, number: int):
-        return self._path_of(f"{self._folder}/{number:010d}.json")
+        return self._path_of(f"{self.folder}/{number:010d}.json")

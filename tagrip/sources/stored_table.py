@@ -47,6 +47,7 @@ class StoredTable:
         self.spark = spark
         self.path = path
         self._versions = Journal(spark, f"{path}/versions")
+        self._data_folder = self._versions.folder.removesuffix("versions") + "data"
 
     def exists(self) -> bool:
         return self._versions.latest() > 0
@@ -106,7 +107,8 @@ class StoredTable:
     def patch(self, affected: Transform, change: Transform, **notes: Any) -> DataFrame:
         """Like rewrite, but only for the files that hold a row which the filter ``affected`` keeps.
 
-        The amount written then follows the size of the change, not the size of the table.
+        The amount written then follows the size of the change, not the size of the table. A table
+        of one file is rewritten without looking.
         """
         base = self.version()
         stored = self._scan(base.schema, base.paths)
@@ -126,7 +128,7 @@ class StoredTable:
         return self.spark.read.schema(schema).parquet(*(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths))
 
     def _write(self, rows: DataFrame) -> str:
-        folder = f"{self.path}/data/{uuid.uuid4().hex}"
+        folder = f"{self._data_folder}/{uuid.uuid4().hex}"
         rows.write.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(folder)
         return folder
 

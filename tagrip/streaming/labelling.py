@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tagrip.functions.clock import micros, slot_start
 from tagrip.operators.joins import matching
-from tagrip.operators.posts.labellers import Labeller, with_labels
+from tagrip.operators.posts.labellers import Labeller, label_missing
 from tagrip.operators.posts.replies import with_failure_flag
 from tagrip.operators.posts.reposts import strip_reposted_handles
 from tagrip.sources.records import as_rows
@@ -58,7 +58,7 @@ class LabelService(StandingJob):
         self.posts.patch(lambda stored: stored.where("tags IS NULL"), relabel)
 
     def _labelled(self, posts: DataFrame) -> DataFrame:
-        return strip_reposted_handles(with_labels(posts, self.labeller), F.col("ingested_at")).drop("handle", "removed")
+        return strip_reposted_handles(label_missing(posts, self.labeller), F.col("ingested_at")).drop("handle", "removed")
 
 
 class ReplyMonitor(StandingJob):

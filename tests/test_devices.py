@@ -46,7 +46,10 @@ def test_throttling_matches_a_loop(spark, events, gap):
     )
 
 
-def test_looking_back_matches_a_loop(spark, events):
+@pytest.mark.parametrize(("costly", "crowded"), [(False, 10**6), (False, 1500), (True, 10**6)])
+def test_looking_back_matches_a_loop(spark, events, monkeypatch, costly, crowded):
+    monkeypatch.setattr("tagrip.operators.timeline.CROWDED_SLICE", crowded)
+    monkeypatch.setattr("tagrip.operators.timeline.MOST_CROWDED_SLICES", 2)
     expected = []
     for _, group in itertools.groupby(events, lambda event: event[0]):
         history, previous, known = list(group), None, None
@@ -54,7 +57,9 @@ def test_looking_back_matches_a_loop(spark, events):
             expected.append((device, time, value, previous, known, history[0][1], history[-1][1]))
             previous, known = time, known if value is None else value
     with_copies = spark.createDataFrame(events[::-1] + events[::7], EVENTS)
-    assert_same_rows(look_back(with_copies, ["device"], "at", known=F.col("value")).drop("slice_no"), expected)
+    assert_same_rows(
+        look_back(with_copies, ["device"], "at", {"known": F.col("value")}, costly=costly).drop("slice_no"), expected
+    )
 
 
 def test_a_command_at_the_deadline_forestalls_waiting(spark):

@@ -10,6 +10,7 @@ from tagrip.operators.batches import reduce_matrix
 from tagrip.operators.devices import gestures
 from tagrip.operators.expand import repeat_numbered
 from tagrip.operators.joins import look_up
+from tagrip.operators.timeline import thin_copies
 from tagrip.plans import arms, devices, devices_sql, labelling, labelling_sql, trends, trends_sql
 from tagrip.sources.tables import read_table
 from tests.helpers import assert_matches_sql, settings
@@ -71,6 +72,11 @@ def test_chained_steps_do_not_multiply_the_scans(spark, tables, explained, query
     assert len(re.findall("FileScan.*sampled_at", final_plan)) == 2
 
 
+def test_a_mass_of_copies_is_removed_before_it_meets_in_one_task(spark):
+    events = spark.range(90_000).selectExpr("if(id % 3 = 0, 0, id) AS device", "TIMESTAMP_NTZ '2024-11-01' AS at")
+    assert thin_copies(events, ["device"], "at").count() == 60_001
+
+
 def test_an_endless_gesture_shrinks_to_one_row_per_minute(spark):
     reads = spark.range(6000).selectExpr(
         "1L AS device_id",

@@ -1,5 +1,6 @@
 """Stored tables, leases, CSV files, saved models and scratch space."""
 
+import os
 import time
 from datetime import timedelta
 from types import SimpleNamespace
@@ -76,6 +77,11 @@ def test_adopting_keeps_partition_columns_and_happens_once(spark, tmp_path):
     assert spark.read.parquet(source).count() == 4
 
 
+def test_a_relative_path_is_recorded_in_full(spark, tmp_path):
+    table = StoredTable(spark, os.path.relpath(tmp_path)).create_from(spark.range(1))
+    assert table.version().paths[0].startswith(f"file:{tmp_path}/data/")
+
+
 def test_a_journal_finds_its_last_record(spark, tmp_path):
     journal = Journal(spark, str(tmp_path))
     for number in range(1, 12):
