@@ -13,7 +13,7 @@ from tagrip.operators.posts.language_model import ChatEndpoint
 from tagrip.plans import trends
 from tagrip.plans.arms import SEED
 from tagrip.sources.stored_table import StoredTable
-from tagrip.sources.tables import read_table, stream_table, table_path
+from tagrip.sources.tables import FILES_PER_BATCH, read_table, stream_table, table_path
 from tagrip.streaming import devices
 from tagrip.streaming.labelling import LabelService, ReplyMonitor
 from tagrip.streaming.standing_job import StandingJob
@@ -87,7 +87,7 @@ def follow(
     data_dir: str,
     folder: str,
     every_minutes: float = 5.0,
-    files_per_batch: int = 0,
+    files_per_batch: int = FILES_PER_BATCH,
     labeller: LabellerName = "replies",
 ) -> None:
     """Run or resume a standing job in a folder; with 0 minutes it catches up and ends."""
@@ -138,4 +138,7 @@ def _labeller(spark: SparkSession, data_dir: str, name: LabellerName) -> Labelle
 
 
 def _configured_model() -> ChatEndpoint:
-    return ChatEndpoint(os.environ["TAGRIP_MODEL_URL"], os.environ["TAGRIP_MODEL_NAME"], os.getenv("TAGRIP_MODEL_KEY"))
+    url, name = os.getenv("TAGRIP_MODEL_URL"), os.getenv("TAGRIP_MODEL_NAME")
+    if not (url and name):
+        raise RuntimeError("set TAGRIP_MODEL_URL and TAGRIP_MODEL_NAME to use a language model")
+    return ChatEndpoint(url, name, os.getenv("TAGRIP_MODEL_KEY"))

@@ -70,6 +70,8 @@ def _weighted_sample(points: DataFrame, names: list[str], seed: int) -> tuple[np
     """About SAMPLE_SIZE points, favouring those far from the mean, and how many rows each stands for."""
     variance = " + ".join(f"var_pop({name})" for name in names)
     count, spread, *means = points.selectExpr("count(*)", variance, *(f"avg({name})" for name in names)).first()
+    if not np.isfinite(spread or 0.0):
+        raise ValueError("the points are too far apart for their squared distances to be represented")
     offset = " + ".join(f"pow({name} - {mean or 0.0}D, 2)" for name, mean in zip(names, means))
     chance = F.expr(f"least(1, (1 + ({offset}) / {spread or 1.0}D) * {SAMPLE_SIZE / 2 / max(count, 1)}D)")
     drawn = points.withColumn("chance", chance).where(uniform(seed, "id") < F.col("chance"))

@@ -19,6 +19,7 @@ from tagrip.operators.arms.cell_search import CellSearch
 from tagrip.operators.arms.cells import LARGEST_CELL, coordinates, lay_out_cells
 from tagrip.operators.joins import look_up
 from tagrip.operators.ranking import top_per_group
+from tagrip.session import task_count
 
 
 class NeighbourSearch:
@@ -96,7 +97,9 @@ class NeighbourSearch:
         return best.selectExpr(identity, *self.by, "pos AS neighbour_no", "neighbour_id", "distance")
 
     def _by_cell(self, rows: DataFrame) -> GroupedData:
-        return rows.repartitionById(len(self._cells), "_cell").groupBy("_cell")
+        """Cells are dealt out in turn, to a few tasks per core so that uneven cells even out."""
+        tasks = min(len(self._cells), 4 * task_count(rows.sparkSession))
+        return rows.repartitionById(tasks, "_cell").groupBy("_cell")
 
     def _send_visitors(self, rows: pd.DataFrame, count: int, slack: float) -> pd.DataFrame:
         """A cell's points with their radius, and a visiting copy for every other cell that it reaches."""

@@ -69,12 +69,14 @@ class Network:
 def train_on_angles(poses: DataFrame, arm: FlatArm = TWO_JOINT_ARM) -> Network:
     """Supervised training: match the sines and cosines of the recorded ``angles`` at each x, y.
 
-    Two elbow directions reach the same point, and their average reaches neither. A pose with a
-    negative elbow is therefore mirrored in the line from the base to its tip.
+    Two elbow directions reach the same point, and their average reaches neither. A pose whose elbow
+    bends the less common way is therefore mirrored in the line from the base to its tip.
     """
     angles = poses.selectExpr("x", "y", "radians(angles[0]) AS a", "radians(angles[1]) AS b")
-    angles = angles.withColumn("a", F.expr("if(sin(b) < 0, 2 * atan2(y, x) - a, a)"))
-    rows = angles.selectExpr("x", "y", "sin(a) AS sin1", "cos(a) AS cos1", "abs(sin(b)) AS sin2", "cos(b) AS cos2")
+    usual_side = angles.selectExpr("if(sum(sign(sin(b))) < 0, -1, 1)").first()[0]
+    mirrored = f"{usual_side} * sin(b) < 0"
+    angles = angles.selectExpr("x", "y", f"if({mirrored}, 2 * atan2(y, x) - a, a) AS a", f"if({mirrored}, -b, b) AS b")
+    rows = angles.selectExpr("x", "y", "sin(a) AS sin1", "cos(a) AS cos1", "sin(b) AS sin2", "cos(b) AS cos2")
     return _train(rows, _code_errors, arm, damping=1e-3)
 
 

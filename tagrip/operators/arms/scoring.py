@@ -11,8 +11,8 @@ from tagrip.functions.numbers import finite
 
 REFINEMENT_STEPS = (8.0, 4.0, 2.0, 1.0, 0.5)
 
-# Misses that differ by less than this many millimetres are a tie, not a matter for rounding errors.
-_SAME_MISS = 1e-10
+# Misses that differ by less than this share of the lengths involved are a tie, not a matter for rounding errors.
+_SAME_MISS = 1e-13
 
 _OUTPUTS = ("target_x", "target_y", "sin1", "cos1", "sin2", "cos2")
 _MISS = "hypot(reached_x - target_x, reached_y - target_y)"
@@ -152,12 +152,12 @@ def _best_move(rows: DataFrame, step: float, arm: FlatArm) -> DataFrame:
         return F.expr(f"angle{joint} + array({', '.join(f'{move[joint - 1]}D' for move in moves)})[_choice]")
 
     # The lambda also ends the generated method here; all steps in one would be too long for the JIT.
-    first_best = f"int(array_position(transform(_misses, miss -> miss <= _least + {_SAME_MISS}), true)) - 1"
+    first_best = "int(array_position(transform(_misses, miss -> miss <= _good_enough), true)) - 1"
     return (
         rows.withColumns({name: F.expr(value) for name, value in seen.items()})
         .selectExpr("*", f"array({', '.join(miss(*move) for move in moves)}) AS _misses")
-        .selectExpr("*", "array_min(_misses) AS _least")
-        .selectExpr("*", f"if(isnan(_least), 0, {first_best}) AS _choice")
+        .selectExpr("*", f"array_min(_misses) * {1 + _SAME_MISS}D + {arm.reach * _SAME_MISS} AS _good_enough")
+        .selectExpr("*", f"if(isnan(_good_enough), 0, {first_best}) AS _choice")
         .withColumns({"angle1": moved(1), "angle2": moved(2)})
         .select(*rows.columns)
     )

@@ -68,12 +68,12 @@ def retrying_labeller(replies: DataFrame) -> Labeller:
     """Replay a post's recorded replies by rising response_id until one is usable."""
 
     def label(posts: DataFrame) -> DataFrame:
-        outcomes = with_parsed_tags(_replies_to(posts, replies)).groupBy("post_id").agg(
-            F.expr("min(struct(response_id, tags)) FILTER (WHERE tags IS NOT NULL) AS usable"),
-            F.expr("max_by(status, response_id) AS last_status"),
-        )
+        tries = _replies_to(posts, replies).distinct()
+        first_usable = F.expr("min(struct(response_id, tags)) FILTER (WHERE tags IS NOT NULL) AS usable")
+        last_status = F.expr("max_by(status, response_id) AS last_status")
+        outcomes = with_parsed_tags(tries).groupBy("post_id").agg(first_usable, last_status)
         counted = (
-            look_up(replies.select("post_id", "response_id").distinct(), outcomes, ["post_id"])
+            look_up(tries, outcomes, ["post_id"])
             .where("usable IS NULL OR response_id <= usable.response_id")
             .selectExpr("post_id", "usable.tags", "if(usable IS NULL, last_status, NULL) AS error")
         )

@@ -113,4 +113,4 @@ def gesture_decode_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def _followed(spark: SparkSession, data_dir: str, table: str, detector: live.Detector) -> DataFrame:
     """A finished table's files need not be in order of arrival, so all of them form one batch."""
     follower = live.DeviceFollower(spark, scratch_folder(spark, "device-follower"), detector)
-    return follower.catch_up(stream_table(spark, data_dir, table)).final_events()
+    return follower.catch_up(stream_table(spark, data_dir, table, files_per_batch=None)).final_events()

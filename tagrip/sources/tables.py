@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tagrip.sources.scratch import scratch_folder
 from tagrip.sources.stored_table import StoredTable
 
+FILES_PER_BATCH = 10_000
+
 # Declared schemas spare a job per read and are what a file stream needs. Tables that are not
 # listed (tokens, employee_survey) are read as stored, because their jobs go by the stored columns.
 SCHEMAS = {
@@ -39,8 +41,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read a table's files, oldest first, and any that arrive later, as a stream; the table must exist."""
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = FILES_PER_BATCH
+) -> DataFrame:
+    """Read a table's files, oldest first, and any that arrive later, as a stream; the table must exist.
+
+    Without a number of files per batch, a batch takes all that are waiting.
+    """
     reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -58,7 +58,8 @@ class LabelService(StandingJob):
         self.posts.patch(lambda stored: stored.where("tags IS NULL"), relabel)
 
     def _labelled(self, posts: DataFrame) -> DataFrame:
-        return strip_reposted_handles(label_missing(posts, self.labeller), F.col("ingested_at")).drop("handle", "removed")
+        labelled = label_missing(posts, self.labeller)
+        return strip_reposted_handles(labelled, F.col("ingested_at")).drop("handle", "removed")
 
 
 class ReplyMonitor(StandingJob):

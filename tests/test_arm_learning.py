@@ -203,7 +203,10 @@ def test_supervised_training_copes_with_both_elbow_directions(spark, tables, tmp
     mirrored = poses.withColumns(
         {"pose_id": -F.col("pose_id"), "y": -F.col("y"), "angles": F.transform("angles", lambda a: -a)}
     )
-    assert arm_models.train_supervised(poses.union(mirrored), str(tmp_path)).agg(F.avg("miss")).first()[0] < 20
+    mostly_mirrored = mirrored.union(poses.where("x > 0"))
+    result = arm_models.train_supervised(mostly_mirrored, str(tmp_path))
+    mean_miss, mean_elbow = result.agg(F.avg("miss"), F.avg("angle2")).first()
+    assert mean_miss < 20 and mean_elbow < -45
 
 
 def test_refining_helps_both_ways_of_training(spark, tables):

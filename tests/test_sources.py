@@ -151,6 +151,13 @@ def test_scratch_space_is_the_configured_folder_and_required_on_a_cluster(spark)
         scratch_folder(cluster, "x")
 
 
+def test_a_local_session_without_the_setting_gets_its_own_scratch_space():
+    chosen = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    first, second = (scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "x") for _ in range(2))
+    assert first != second and os.path.dirname(first) == os.path.dirname(second) == chosen[1]
+
+
 @pytest.mark.parametrize(("few", "written"), [(10, False), (9, True)])
 def test_a_summary_is_written_only_when_it_is_large(spark, few, written):
     summary = precomputed(spark.range(10), "summary", few)
