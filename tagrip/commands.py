@@ -1,5 +1,6 @@
 """The jobs as a scheduler runs them: from paths and plain values to results that stay."""
 
+import json
 import os
 from datetime import timedelta
 from typing import Literal
@@ -13,7 +14,7 @@ from tagrip.operators.posts.language_model import ChatEndpoint
 from tagrip.plans import trends
 from tagrip.plans.arms import SEED
 from tagrip.sources.stored_table import StoredTable
-from tagrip.sources.tables import FILES_PER_BATCH, read_table, stream_table, table_path
+from tagrip.sources.tables import FILES_PER_BATCH, read_table, run_sql, stream_table, table_path
 from tagrip.streaming import devices
 from tagrip.streaming.labelling import LabelService, ReplyMonitor
 from tagrip.streaming.standing_job import StandingJob
@@ -96,6 +97,11 @@ def follow(
     job.start(arriving, timedelta(minutes=every_minutes) or None).awaitTermination()
 
 
+def sql(spark: SparkSession, data_dir: str, statement: str, tables: str = "posts", parameters: str = "{}") -> DataFrame:
+    """Run SQL over the comma-separated tables, binding its :name markers from a JSON object."""
+    return run_sql(spark, data_dir, statement, tables.split(","), **json.loads(parameters))
+
+
 def show_table(spark: SparkSession, path: str) -> DataFrame:
     """Read the current version of a stored table."""
     return StoredTable(spark, path).read()

@@ -38,6 +38,12 @@ def test_jobs_leave_tables_that_can_be_read_again(spark, tables, tmp_path):
     assert_matches_sql(shown("hours/totals"), trends_sql.TAG_HOURLY_TOTALS, data)
 
 
+def test_sql_is_run_with_its_parameters(spark, tables, capsys):
+    statement = "SELECT count(*) AS n FROM posts WHERE post_id < :id"
+    main(["sql", tables("awkward"), statement, "--parameters", '{"id": 123}'])
+    assert "|123|" in capsys.readouterr().out
+
+
 def test_help_describes_every_command():
     text = build_parser().format_help()
     assert all(name in text for name in ("follow", "report_attrition", "gesture_decode", "nearest_poses"))
