@@ -59,9 +59,13 @@ def _outcomes(instants: DataFrame, group: Sequence[str], gap_us: int) -> DataFra
             batch, starts = batch.select([*group, "_start"]).filter(starts != _NEVER), starts[starts != _NEVER]
             firsts, stops = _group_bounds(batch, group)
             following = _first_from(starts, starts + gap_us, np.arange(len(starts)), stops)
+
+            # Every row points to the next accepted after it; doubling the pointers finds where each walk ends.
             last = np.where(following < stops, following, np.arange(len(starts)))
             while not np.array_equal(last, further := last[last]):
                 last = further
+
+            # A walk can begin within one gap of the slice's first event, or at the first event after that.
             entries = np.flatnonzero(np.arange(len(starts)) <= following[firsts])
             entries = entries[np.diff(last[entries], append=-1) != 0]
             yield batch.take(entries).append_column("_end", pa.array(starts[last[entries]]))

@@ -11,7 +11,7 @@ from tagrip.operators.joins import matching
 from tagrip.operators.posts.trending import hourly_totals, rising_tags_from_hours
 from tagrip.streaming.standing_job import MAX_DELAY, StandingJob
 
-_KEY = ["tag", "author", "hour_start"]
+_KEY = ["hour_start", "tag", "author"]
 
 
 class HourlyTotals(StandingJob):
@@ -43,16 +43,9 @@ class HourlyTotals(StandingJob):
         on_time = batch.where("NOT late")
         late_rows = self.late_rows() + (0 if self.max_delay is None else batch.where("late").count())
         hours = on_time.select(slot_start(F.col("posted_at"), HOUR).alias("hour_start"))
-
-        # Files are written in order of hours, so that finished hours settle in files of their own.
-        def add_batch(stored: DataFrame) -> DataFrame:
-            both = stored.unionByName(hourly_totals(on_time))
-            summed = both.groupBy(*_KEY).agg(F.expr("sum(mentions) AS mentions"), F.expr("sum(offset_us) AS offset_us"))
-            return summed.sortWithinPartitions("hour_start")
-
         self.totals.patch(
             lambda stored: matching(stored, hours, "hour_start"),
-            add_batch,
+            lambda stored: _added_up(stored, hourly_totals(on_time)),
             late_rows=late_rows,
             **self.receipt(self.totals, batch_id),
         )
@@ -78,7 +71,14 @@ class TrendRefresher(HourlyTotals):
         super().handle(batch, batch_id)
         if self.lacks(self.ranking, batch_id):
             base_time = self.base_time or utc_now().replace(minute=0, second=0, microsecond=0)
-            ranking = rising_tags_from_hours(self.totals.read(), base_time).withColumn(
-                "base_time", time_literal(base_time)
-            )
+            ranking = rising_tags_from_hours(self.totals.read(), base_time)
+            ranking = ranking.withColumn("base_time", time_literal(base_time))
             self.ranking.rewrite(lambda _: ranking, **self.receipt(self.ranking, batch_id))
+
+
+def _added_up(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The sum of both totals, laid out by hour so that finished hours settle in files of their own."""
+    if stored.inputFiles():
+        both = stored.unionByName(arrived).repartitionByRange(*_KEY)
+        arrived = both.groupBy(*_KEY).agg(F.expr("sum(mentions) AS mentions"), F.expr("sum(offset_us) AS offset_us"))
+    return arrived.sortWithinPartitions("hour_start")

@@ -73,7 +73,9 @@ def _spark_type(name: str) -> str:
 
 
 def _row_order(row: tuple) -> tuple:
-    return [repr(value) for value in row if not _inexact(value)], [_coarse(value) for value in row if _inexact(value)]
+    """Exact values first, so that rounding errors seldom decide the order."""
+    exact = ["" if _inexact(value) else repr(value) for value in row]
+    return exact, [_coarse(value) for value in row if _inexact(value)]
 
 
 def _inexact(value: object) -> bool:

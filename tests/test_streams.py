@@ -18,7 +18,7 @@ from tagrip.streaming.labelling import LabelService, ReplyMonitor
 from tagrip.streaming.trends import HourlyTotals, TrendRefresher
 from tagrip.streaming.upserts import token_upserter
 from tests.awkward_tables import TEN_MINUTES, arrow_schema, awkward_rows, write_rows
-from tests.helpers import assert_matches_sql, assert_same_rows, duck
+from tests.helpers import assert_matches_sql, assert_same_rows, duck, settings
 
 BATCHES = 5
 
@@ -152,6 +152,18 @@ def test_a_device_carries_on_wherever_a_batch_cuts_its_history(spark, tmp_path,
     assert job.held.read().count() <= 3 * len(history) + 1
 
 
+def test_finished_hours_are_not_rewritten(spark, tmp_path):
+    job, files = HourlyTotals(spark, f"{tmp_path}/job"), []
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        for number in range(3):
+            times = {key: datetime(2024, 11, 5) + key * TEN_MINUTES for key in range(100 * number, 100 * number + 100)}
+            posts = [(key, "", time, "ann", [f"#{key % 5}"], 0, 0, time) for key, time in times.items()]
+            deliver(tmp_path, "posts", number, posts)
+            files.append(set(job.catch_up(stream_table(spark, str(tmp_path), "posts")).totals.read().inputFiles()))
+    assert len(files[1] - files[2]) == 1 and len(files[1]) == 8
+    assert job.totals.read().selectExpr("sum(mentions)").first()[0] == 300
+
+
 def test_a_row_behind_the_settled_time_is_counted_as_late(spark, tmp_path):
     noon, hour = datetime(2024, 11, 5, 12), timedelta(hours=1)
     for number, times in enumerate([[noon, noon + hour], [noon - hour]]):
