@@ -160,7 +160,7 @@ def test_finished_hours_are_not_rewritten(spark, tmp_path):
             posts = [(key, "", time, "ann", [f"#{key % 5}"], 0, 0, time) for key, time in times.items()]
             deliver(tmp_path, "posts", number, posts)
             files.append(set(job.catch_up(stream_table(spark, str(tmp_path), "posts")).totals.read().inputFiles()))
-    assert len(files[1] - files[2]) == 1 and len(files[1]) == 8
+    assert len(files[1] - files[0]) == 8 and len(files[1] - files[2]) == 1
     assert job.totals.read().selectExpr("sum(mentions)").first()[0] == 300
 
 
