@@ -5,11 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagrip.session import task_count
+
 
 def top(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows in the given order, led by their place ``pos`` from 1."""
     place = F.row_number().over(Window.orderBy(*order))
-    return rows.orderBy(*order).limit(count).select(place.alias("pos"), "*")
+    # One task merges the winners of all others, whose number must not grow with the input splits.
+    bounded = rows.coalesce(task_count(rows.sparkSession))
+    return bounded.orderBy(*order).limit(count).select(place.alias("pos"), "*")
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
