@@ -7,10 +7,14 @@ from tagrip.llm import kneser_ney
 from tagrip.llm.decontamination import find_overlaps
 from tagrip.llm.documents import having_ids
 from tagrip.llm.mixing import mix_sources, repeating_weights, tokens_taken
+from tagrip.llm.near_duplicates import find_near_duplicates
 from tagrip.llm.quality import KEPT_SHARE, rate_quality
 from tagrip.llm.secret_scan import KNOWN_SHAPES, find_secrets
+from tagrip.llm.shingles import Similarity
 from tagrip.llm.token_counts import count_tokens
 from tagrip.llm.token_files import read_token_files, write_token_files
+from tagrip.llm.toxicity import THRESHOLD, fit_toxicity
+from tagrip.llm.vector_search import NEIGHBOURS, build_index, search
 from tagrip.llm.warc import as_captures, read_archives, resolve_revisits, write_archives
 from tagrip.sources.scratch import materialise, scratch_folder
 from tagrip.sources.tables import read_table
@@ -71,6 +75,12 @@ def source_mix(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     return tokens_taken(mix).select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS, every: int = 100) -> DataFrame:
+    """The nearest others found among all embeddings, for each whose id is a multiple of ``every``."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return search(build_index(vectors, k=k), vectors.where(F.col("vec_id") % every == 0), k).drop("partition")
+
+
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place, length and checksum of each document's token ids, as read back from entropy-coded files."""
     folder = scratch_folder(spark, "tokens")
@@ -78,6 +88,11 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str, shingle_words: int = 3, percent: int = 85) -> DataFrame:
+    """Each document's group of near duplicates, and whether it is the one of the group to keep."""
+    return find_near_duplicates(read_table(spark, data_dir, "documents"), Similarity(shingle_words, percent))
+
+
 def token_counts(spark: SparkSession, data_dir: str, limit: int = 2048) -> DataFrame:
     """Bytes and tokens of each document, and whether it exceeds a context length."""
     return count_tokens(read_table(spark, data_dir, "documents")).select(
@@ -86,3 +101,12 @@ def token_counts(spark: SparkSession, data_dir: str, limit: int = 2048) -> DataF
         "n_tokens",
         (F.col("n_tokens") > limit).alias("over_limit"),
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity. A fifth are held out: the model never sees their labels."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = fit_toxicity(docs, labels.where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), model.score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
