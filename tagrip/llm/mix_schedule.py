@@ -9,6 +9,7 @@ import numpy as np
 from tagrip.llm.hashing import scrambled
 
 _FEISTEL_STEPS = 6
+_STRETCH_SHARDS = 64
 _COUNTS, _ORDER, _PERMUTATION = range(3)
 
 
@@ -67,19 +68,24 @@ class Schedule:
     def source_counts(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
         """How many slots each source fills in earlier shards, and how many in this one.
 
-        The quotas are dealt to the two halves of all shards by a multinomial draw, and so on down to
-        the single shard. Shards vary as independent draws would, but the totals are exact.
+        The quotas are divided in proportion among stretches of a few dozen shards. Within a stretch,
+        each shard draws multinomial counts from what the shards before it have left. So shards vary
+        as independent draws would, but the totals are exact.
         """
         first, end = 0, self.shards
-        earlier, counts = np.zeros_like(self.sizes), self.quotas
-        while end - first > 1:
+        earlier, left = np.zeros_like(self.sizes), self.quotas
+        while end - first > _STRETCH_SHARDS:
             middle = (first + end) // 2
-            random = np.random.default_rng([self.seed, _COUNTS, first, end])
-            lower_half = _draw_within(random, (middle - first) * self.shard_blocks, counts)
+            lower_half = _in_proportion((middle - first) * self.shard_blocks, left)
             if shard < middle:
-                end, counts = middle, lower_half
+                end, left = middle, lower_half
             else:
-                first, earlier, counts = middle, earlier + lower_half, counts - lower_half
+                first, earlier, left = middle, earlier + lower_half, left - lower_half
+        counts = np.zeros_like(left)
+        for number in range(first, shard + 1):
+            earlier, left = earlier + counts, left - counts
+            random = np.random.default_rng([self.seed, _COUNTS, number])
+            counts = _draw_within(random, min(self.shard_blocks, left.sum()), left)
         return earlier, counts
 
     def slots(self, shard: int) -> dict[str, np.ndarray]:
@@ -103,6 +109,11 @@ class Schedule:
         return np.column_stack([np.full(len(numbers), stream), epochs, blocks, lengths])
 
 
+def _in_proportion(slots: int, available: np.ndarray) -> np.ndarray:
+    reached = np.cumsum(available).astype(object) * slots // int(available.sum())
+    return np.diff(reached.astype(np.int64), prepend=0)
+
+
 def _draw_within(random: np.random.Generator, slots: int, available: np.ndarray) -> np.ndarray:
     """Multinomial counts in proportion to what is available; draws beyond that are made again."""
     drawn = np.zeros_like(available)
