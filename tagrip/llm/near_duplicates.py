@@ -68,10 +68,11 @@ def _components(texts: DataFrame, leaders: DataFrame, similarity: Similarity, sm
 
     small = members.where(F.col("sharers") <= small_bucket).groupBy("key").agg(F.collect_list("doc_id").alias("items"))
     entries = materialise(prefix_entries(sets.where("crowded"), similarity.percent), "prefix-entries")
-    pairs = _pairs_of_items(small).select("one", "other").union(pairs_with_centres(entries))
+    pairs = _pairs_of_items(small).select("one", "other").union(pairs_with_centres(entries, similarity.percent))
     components = connected_components(_confirmed(pairs, sets, similarity.percent))
 
-    bridges = _confirmed(pairs_across_components(entries, components), sets.where("crowded"), similarity.percent)
+    pairs = pairs_across_components(entries, components, similarity.percent)
+    bridges = _confirmed(pairs, sets.where("crowded"), similarity.percent)
     return components if bridges.isEmpty() else connected_components(components.union(bridges))
 
 

@@ -4,6 +4,9 @@ With all sets in one order, rarest shingles first, two sets can overlap by no mo
 left from their first common shingle on. So each of a set's leading shingles has a *reach*: the size
 of the largest partner that could still pass the threshold if they first met there. Shared boilerplate
 sorts last and never brings two documents together, and near copies all meet a central one.
+
+Two sets also differ in at least as many shingles as their parity bitmaps differ in bits (Sandes et al.
+2020), which rules out most chance meetings before a pair is ever written down.
 """
 
 from collections.abc import Iterator
@@ -19,27 +22,28 @@ from tagrip.operators.joins import look_up
 
 # Frequencies are counted in so many slots. Collisions worsen the order, but cannot lose a pair.
 FREQUENCY_SLOTS = 1 << 22
+BITMAP_WORDS = 4
 _SHINGLES_AT_ONCE = 1 << 19
+_PARTNER = "doc_id, size, reach, bitmap"
 
 
 def prefix_entries(sets: DataFrame, percent: int) -> DataFrame:
-    """For sets (doc_id, shingles): the doc_id, size, shingle and reach of each place where a partner can meet one."""
+    """For sets (doc_id, shingles): each shingle where a partner can meet one, with its reach, size and bitmap."""
     sets = sets.select("doc_id", "shingles")
     slots = sets.mapInArrow(_count_slots, "slot long, count long").groupBy("slot").agg(F.sum("count").alias("count"))
     shared = slots.where("count > 1").toArrow()
     entries = partial(_entries, shared["slot"].to_numpy(), shared["count"].to_numpy(), percent)
-    return sets.mapInArrow(entries, "doc_id long, size long, shingle long, reach long")
+    return sets.mapInArrow(entries, "doc_id long, size long, shingle long, reach long, bitmap array<long>")
 
 
-def pairs_with_centres(entries: DataFrame) -> DataFrame:
+def pairs_with_centres(entries: DataFrame, percent: int) -> DataFrame:
     """Each document with the one that reaches furthest beyond its own size, for each of its entries."""
-    centre = F.max(F.struct(F.expr("reach - size AS slack"), F.expr("-doc_id AS first"), "doc_id", "size", "reach"))
-    met = look_up(entries, entries.groupBy("shingle").agg(centre.alias("centre")), ["shingle"])
-    feasible = met.where("doc_id != centre.doc_id AND size <= centre.reach AND centre.size <= reach")
-    return feasible.selectExpr("doc_id AS one", "centre.doc_id AS other")
+    centres = entries.groupBy("shingle").agg(F.expr(f"min(struct(size - reach, {_PARTNER})) AS partner"))
+    met = look_up(entries, centres, ["shingle"]).where("doc_id != partner.doc_id")
+    return _possible_links(met, percent)
 
 
-def pairs_across_components(entries: DataFrame, components: DataFrame) -> DataFrame:
+def pairs_across_components(entries: DataFrame, components: DataFrame, percent: int) -> DataFrame:
     """Every pair that could be a link between two different components.
 
     The smaller set of such a pair reaches at least its own size. Those entries are summed up per
@@ -47,15 +51,20 @@ def pairs_across_components(entries: DataFrame, components: DataFrame) -> DataFr
     """
     placed = look_up(entries, components.withColumnRenamed("node", "doc_id"), ["doc_id"], "left")
     placed = placed.withColumn("component", F.coalesce("component", "doc_id"))
-    smaller = placed.where("reach >= size").selectExpr(
-        "shingle", "component AS theirs", "doc_id AS other", "size AS their_size", "reach AS their_reach"
-    )
-    groups = smaller.groupBy("shingle", "theirs").agg(
-        F.min("their_size").alias("their_size"), F.max("their_reach").alias("their_reach")
-    )
-    feasible = "component != theirs AND their_size <= least(size, reach) AND size <= their_reach"
-    visits = look_up(placed, groups, ["shingle"]).where(feasible).drop("their_size", "their_reach")
-    return look_up(visits, smaller, ["shingle", "theirs"]).where(feasible).selectExpr("doc_id AS one", "other")
+    smaller = placed.where("reach >= size").withColumnRenamed("component", "theirs")
+    groups = smaller.groupBy("shingle", "theirs").agg(F.min("size").alias("smallest"), F.max("reach").alias("furthest"))
+    visits = look_up(placed, groups, ["shingle"])
+    visits = visits.where("component != theirs AND smallest <= least(size, reach) AND size <= furthest")
+    partners = smaller.selectExpr("shingle", "theirs", f"struct({_PARTNER}) AS partner")
+    met = look_up(visits, partners, ["shingle", "theirs"])
+    return _possible_links(met.where("(partner.size, partner.doc_id) < (size, doc_id)"), percent)
+
+
+def _possible_links(met: DataFrame, percent: int) -> DataFrame:
+    differing = " + ".join(f"bit_count(bitmap[{word}] ^ partner.bitmap[{word}])" for word in range(BITMAP_WORDS))
+    in_reach = met.where("size <= partner.reach AND partner.size <= reach")
+    alike = in_reach.where(f"{100 + percent} * ({differing}) <= {100 - percent} * (size + partner.size)")
+    return alike.selectExpr("doc_id AS one", "partner.doc_id AS other")
 
 
 def _set_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, Ragged]]:
@@ -84,4 +93,13 @@ def _entries(
         wanted = (100 * left >= percent * size) & (frequency[order] > 0)
         reach = left * (100 + percent) // percent - size
         entries = {"doc_id": doc_ids[owners], "size": size, "shingle": sets.values[order], "reach": reach}
-        yield pa.record_batch({name: column[wanted] for name, column in entries.items()})
+        bitmaps = {"bitmap": _parity_bitmaps(sets).take(owners[wanted])}
+        yield pa.record_batch({name: column[wanted] for name, column in entries.items()} | bitmaps)
+
+
+def _parity_bitmaps(sets: Ragged) -> pa.ListArray:
+    """Each shingle flips one bit of its set's bitmap."""
+    words, bits = np.divmod(sets.values % (64 * BITMAP_WORDS), 64)
+    bitmaps = np.zeros(len(sets) * BITMAP_WORDS, np.int64)
+    np.bitwise_xor.at(bitmaps, sets.owners() * BITMAP_WORDS + words, 1 << bits)
+    return Ragged.from_lengths(bitmaps, [BITMAP_WORDS] * len(sets)).to_arrow()
