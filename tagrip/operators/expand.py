@@ -1,6 +1,6 @@
 """Sharing out work that is much larger than the rows it starts from."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagrip.session import task_count
@@ -13,6 +13,11 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
+def split_group(rows: DataFrame) -> Column:
+    """Deals the input splits to a bounded number of groups, each of which can merge its splits' results."""
+    return F.spark_partition_id() % task_count(rows.sparkSession)
+
+
 def repeat_numbered(rows: DataFrame, times: str, number: str, block: int = ROWS_PER_BLOCK) -> DataFrame:
     """Repeat each row as often as its column ``times`` says, numbering the copies from 0.
 

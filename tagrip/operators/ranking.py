@@ -5,15 +5,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagrip.session import task_count
+from tagrip.operators.expand import split_group
 
 
 def top(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
-    """The first ``count`` rows in the given order, led by their place ``pos`` from 1."""
+    """The first ``count`` rows in the given order, led by their place ``pos`` from 1.
+
+    One task merges the winners of all partitions, which suits rows that come out of a shuffle.
+    """
     place = F.row_number().over(Window.orderBy(*order))
-    # One task merges the winners of all others, whose number must not grow with the input splits.
-    bounded = rows.coalesce(task_count(rows.sparkSession))
-    return bounded.orderBy(*order).limit(count).select(place.alias("pos"), "*")
+    return rows.orderBy(*order).limit(count).select(place.alias("pos"), "*")
+
+
+def top_of_scan(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
+    """Like top, for any number of input splits: each finds its own winners, and these are merged in two levels."""
+    winners = top_per_group(rows.withColumn("_splits", split_group(rows)), ["_splits"], order, count)
+    return top(winners.drop("_splits", "pos"), order, count)
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:

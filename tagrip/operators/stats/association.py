@@ -2,13 +2,16 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagrip.functions.names import quoted
 from tagrip.functions.numbers import chi_square_tail
+from tagrip.operators.batches import reduce_matrix
 from tagrip.operators.joins import look_up
 from tagrip.operators.stats.profile import stacked
+from tagrip.sources.records import as_rows
 from tagrip.sources.scratch import precomputed
 
 NOTABLE_CORRELATION = 0.3
@@ -23,34 +26,21 @@ def correlations(table: DataFrame, columns: Sequence[str], notable: float = NOTA
     r is null where a column is constant on those rows. ``r_label`` is r to two decimals, and
     ``r_masked`` keeps it only where it is notable in size and not 1.
     """
-    width, names = len(columns), F.lit(list(columns))
-    numbers = ", ".join(f"nanvl(double({quoted(name)}), NULL)" for name in columns)
-    triangle = ", ".join(str(a * width + b) for a in range(width) for b in range(a, width))
-    first, second = f"int(cell DIV {width})", f"cell % {width}"
-    is_perfect = f"{first} = {second} OR abs(r) > 1 - {_ROUNDING}"
-
-    # Merging leaves a trace of variance even in a constant column, so its extremes have to decide.
-    both = "FILTER (WHERE a IS NOT NULL AND b IS NOT NULL)"
-    half = (
-        table.selectExpr(f"array({numbers}) AS numbers")
-        .selectExpr("numbers", f"explode(array({triangle})) AS cell")
-        .selectExpr("cell", f"numbers[{first}] AS a", f"numbers[{second}] AS b")
-        .groupBy("cell")
-        .agg(
-            F.expr("regr_count(a, b) AS n"),
-            F.expr(f"min(a) {both} < max(a) {both} AND min(b) {both} < max(b) {both} AS varies"),
-            F.expr("try_divide(regr_sxy(a, b), sqrt(regr_sxx(a, b) * regr_syy(a, b))) AS r"),
-        )
-        .withColumn("r", F.expr(f"CASE WHEN varies THEN if({is_perfect}, sign(r), r) END"))
-    )
-    mirrored = f"inline(array_distinct(array(({first}, {second}), ({second}, {first})))) AS (a, b)"
-    return half.selectExpr("n", "r", mirrored).select(
-        F.get(names, "a").alias("column_a"),
-        F.get(names, "b").alias("column_b"),
-        "n",
-        "r",
-        F.expr("round(r, 2) AS r_label"),
-        F.expr(f"if(abs(r) >= {float(notable)}D AND r != 1, r, NULL) AS r_masked"),
+    numbers = (f"coalesce(double({quoted(name)}), double('nan')) AS c{place}" for place, name in enumerate(columns))
+    moments, cells = reduce_matrix(table.selectExpr(*numbers), _pairwise_moments, _merged_moments), []
+    if moments is not None:
+        counts, _, squares, products, lows, highs = moments
+        with np.errstate(all="ignore"):
+            r = products / np.sqrt(squares * squares.T)
+        r = np.where(np.eye(len(r), dtype=bool) | (abs(r) > 1 - _ROUNDING), np.sign(r), r)
+        # Rounding leaves a trace of variance even in a constant column, so its extremes have to decide.
+        varies = (lows < highs) & (lows < highs).T
+        cells = [
+            {"column_a": columns[a], "column_b": columns[b], "n": int(n), "r": r[a, b] if varies[a, b] else None}
+            for (a, b), n in np.ndenumerate(counts)
+        ]
+    return as_rows(table.sparkSession, cells, "column_a string, column_b string, n bigint, r double").selectExpr(
+        "*", "round(r, 2) AS r_label", f"if(abs(r) >= {float(notable)}D AND r != 1, r, NULL) AS r_masked"
     )
 
 
@@ -109,6 +99,34 @@ def chi_square_tests(counts: DataFrame, factors: Sequence[str], outcome: str) ->
     )
 
 
+def _pairwise_moments(block: np.ndarray) -> np.ndarray:
+    """Six matrices whose entry (a, b) describes column a over the rows that have both a and b.
+
+    They are the count, the mean, the summed squares and products about the means, and the extremes.
+    """
+    values = np.ascontiguousarray(block.T)
+    present, filled = (~np.isnan(values)).astype(float), np.where(np.isnan(values), 0, values)
+    counts = present @ present.T
+    means = filled @ present.T / np.maximum(counts, 1)
+    squares, products, lows, highs = np.empty((4, *counts.shape))
+    for b, has_b in enumerate(present > 0):
+        offsets = (filled - means[:, b, None]) * (present * has_b)
+        squares[:, b] = np.einsum("an,an->a", offsets, offsets)
+        products[:, b] = np.einsum("an,an->a", offsets, filled[b] - means[b, :, None])
+        lows[:, b] = np.fmin.reduce(values, axis=1, initial=np.inf, where=has_b)
+        highs[:, b] = np.fmax.reduce(values, axis=1, initial=-np.inf, where=has_b)
+    return np.array([counts, means, squares, products, lows, highs])
+
+
+def _merged_moments(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The moments of two sets of rows together (Chan, Golub and LeVeque 1979)."""
+    counts, shift = first[0] + second[0], second[1] - first[1]
+    share = second[0] / np.maximum(counts, 1)
+    squares, products = first[2:4] + second[2:4] + first[0] * share * shift * np.array([shift, shift.T])
+    lows, highs = np.minimum(first[4], second[4]), np.maximum(first[5], second[5])
+    return np.array([counts, first[1] + share * shift, squares, products, lows, highs])
+
+
 def _margins(counts: DataFrame, outcome: str) -> tuple[DataFrame, DataFrame]:
     """Each category's total, and each outcome's share of its factor's rows."""
     per_category = counts.groupBy("factor", "category").agg(F.expr("sum(n) AS category_n"))

@@ -13,10 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagrip.functions.names import quoted
-from tagrip.operators.expand import repeat_numbered
+from tagrip.operators.expand import repeat_numbered, split_group
 from tagrip.operators.joins import look_up
 from tagrip.operators.stats.profile import nan_as_null, stacked
-from tagrip.session import task_count
 from tagrip.sources.scratch import materialise, precomputed
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -98,22 +97,27 @@ def numeric_profile(frequencies: Frequencies, columns: Sequence[str]) -> DataFra
 
 
 def approximate_quartiles(table: DataFrame, columns: Sequence[str], rank_error: float = 0.001) -> DataFrame:
-    """Quartiles from one pass and a sketch of fixed size, off by at most ``rank_error`` of the rows."""
-    shares = ", ".join(map(str, QUARTILES.values()))
-    # Merging the tasks' sketches can double their error, so each is built twice as fine.
-    accuracy = round(2 / rank_error)
+    """Quartiles from one pass and sketches of fixed size, off by at most ``rank_error`` of the rows.
+
+    Groups of input splits merge their sketches, and each hands on evenly spaced quantiles that
+    stand for its rows. Half of the error is left to the sketches, and half to that spacing.
+    """
+    points, accuracy = round(2 / rank_error), round(4 / rank_error)
+    shares = f"from_json('{[(point + 0.5) / points for point in range(points)]}', 'array<double>')"
     figures = ", ".join(
-        f"struct(count({name}) AS n, percentile_approx(double({name}), array({shares}), {accuracy}) AS q)"
+        f"struct(count({name}) AS n, percentile_approx(double({name}), {shares}, {accuracy}) AS points)"
         for name in map(quoted, columns)
     )
-    # One task merges all the sketches, so their number must not grow with the number of input splits.
-    bounded = nan_as_null(table).coalesce(task_count(table.sparkSession))
-    per_column = bounded.selectExpr(f"array({figures}) AS figures").selectExpr("posexplode(figures)")
-    return per_column.select(
-        F.get(F.lit(list(columns)), "pos").alias("column_name"),
-        "col.n",
-        *(F.expr(f"col.q[{place}] AS {name}") for place, name in enumerate(QUARTILES)),
+    groups = nan_as_null(table).withColumn("_splits", split_group(table)).groupBy("_splits")
+    weighted = groups.agg(F.expr(f"array({figures}) AS figures")).selectExpr("posexplode(figures)")
+    per_column = (
+        weighted.selectExpr("pos", "col.n", "explode(col.points) AS value")
+        .groupBy("pos")
+        .agg(F.expr(f"sum(n) DIV {points} AS n"), F.percentile("value", [*QUARTILES.values()], F.col("n")).alias("q"))
     )
+    names = table.sparkSession.range(1).select(F.posexplode(F.lit(list(columns))).alias("pos", "column_name"))
+    quartiles = (f"q[{place}] AS {name}" for place, name in enumerate(QUARTILES))
+    return names.join(per_column, "pos", "left").selectExpr("column_name", "coalesce(n, 0) AS n", *quartiles)
 
 
 def histograms(frequencies: Frequencies) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, NumericType, StringType
 
 from tagrip.functions.names import quoted
-from tagrip.operators.ranking import top
+from tagrip.operators.ranking import top_of_scan
 
 
 def numeric_columns(table: DataFrame, exclude: Collection[str] = ()) -> list[str]:
@@ -40,7 +40,7 @@ def stacked(table: DataFrame, columns: Sequence[str], value_type: str, keep: Seq
 def preview(table: DataFrame, columns: Sequence[str], order_by: Sequence[str], count: int = 5) -> DataFrame:
     """The given columns of the first rows by ``order_by``; the shown columns break ties."""
     needed = [quoted(name) for name in dict.fromkeys([*order_by, *columns])]
-    first = top(table.select(*needed), [F.asc_nulls_last(name) for name in needed], count)
+    first = top_of_scan(table.select(*needed), [F.asc_nulls_last(name) for name in needed], count)
     return first.select("pos", *map(quoted, columns))
 
 
