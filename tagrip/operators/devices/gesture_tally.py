@@ -59,11 +59,6 @@ def advance(tally: Tally, moves: Iterable[Move]) -> Tally:
     return Tally(vertical, sideways, still, drifting, hover, drifting_at_hover)
 
 
-def plain_sums(moves: Sequence[Move]) -> Tally:
-    """The totals and the motionless steps, as they would be if nothing were cancelled."""
-    return Tally(sum(move[0] for move in moves), sum(move[1] for move in moves), sum(not any(move) for move in moves))
-
-
 def outcomes(moves: Sequence[Move], earlier: Tally) -> Iterator[Outcome]:
     """The ways a piece can go, given the plain sums of the ``earlier`` pieces; fewer than 4 * SWIPE."""
 

@@ -7,20 +7,20 @@ that never ends is shared among tasks, one time slice of it at a time.
 
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagrip.operators.batches import group_starts, whole_groups, with_values
+from tagrip.operators.batches import with_values
 from tagrip.operators.devices.gesture_tally import (
     DRIFTING_STEPS,
+    HOVER_SIGNS,
+    SMALL_STEP,
+    STILL_STEPS,
     SWIPE,
     Outcome,
     Tally,
-    advance,
     outcomes,
-    plain_sums,
     take_outcome,
 )
 from tagrip.operators.expand import spread
@@ -116,44 +116,51 @@ def open_gestures(gestures: DataFrame) -> DataFrame:
 def pieces(read_steps: DataFrame) -> DataFrame:
     """One row per gesture and time slice. A gesture is named by ``idle_at``, the idle read before it.
 
-    Its first piece has its true tally. A later one has only its plain sums, and keeps its ``moves``.
+    Its first piece has its true tally, so a gesture within one slice never leaves the JVM. A later
+    piece has only its plain sums, as if nothing were cancelled, and keeps its ``moves``.
     """
-    ordered = (
-        look_back(read_steps, ["device_id"], "read_at", {"idle_at": F.expr("if(active, NULL, read_at)")})
-        .withColumns(
-            {
-                "is_first": F.expr("previous_at <=> idle_at"),
-                "is_final": F.expr("NOT active OR read_at = last_at"),
-                "moves": F.expr("binary(NULL)"),
-            }
-        )
+    traced = look_back(read_steps, ["device_id"], "read_at", {"idle_at": F.expr("if(active, NULL, read_at)")})
+    sums = ", ".join(f"coalesce(sum({axis}), 0)" for axis in ("vertical", "sideways"))
+    return (
+        traced.withColumn("is_first", F.expr("previous_at <=> idle_at"))
         .where("active OR NOT is_first")
-        .drop("previous_at", "first_at", "last_at")
-        .repartition("device_id", "slice_no")
-        .sortWithinPartitions("device_id", "slice_no", "read_at")
+        .groupBy("device_id", "slice_no", "idle_at")
+        .agg(
+            F.expr("max(read_at) AS read_at"),
+            F.expr("every(active) AS active"),
+            F.expr("any(is_first) AS is_first"),
+            F.expr("any(NOT active OR read_at = last_at) AS is_final"),
+            F.expr(f"coalesce(first(tally, true), CAST((0, 0, 0, 0, NULL, 0) AS {TALLY_TYPE})) AS resumed"),
+            F.expr(f"CAST(({sums}, count_if(vertical = 0 AND sideways = 0), 0, NULL, 0) AS {TALLY_TYPE}) AS sums"),
+            F.expr("sort_array(collect_list(if(vertical IS NULL, NULL, (read_at, vertical, sideways)))) AS moves"),
+        )
+        .withColumn("tally", F.expr(f"if(is_first, aggregate(moves, resumed, {_advance()}), sums)"))
+        .withColumn("moves", F.expr("if(is_first, NULL, transform(moves, one -> array(one.vertical, one.sideways)))"))
+        .drop("slice_no", "resumed", "sums")
     )
-    return ordered.mapInArrow(_reduce_pieces, ordered.schema).drop("vertical", "sideways", "slice_no")
-
-
-def _reduce_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep the last row of each piece, filled in from all of its steps."""
-    piece_key = ["device_id", "slice_no", "idle_at"]
-    for batch in whole_groups(batches, piece_key):
-        edges = np.append(group_starts(batch, piece_key), batch.num_rows)
-        heads, tails = batch.take(edges[:-1]), batch.take(edges[1:] - 1)
-        used = np.flatnonzero(batch["vertical"].is_valid())
-        all_moves = np.column_stack([batch[axis].take(used) for axis in ("vertical", "sideways")]).astype(np.int16)
-        per_piece = np.split(all_moves, np.searchsorted(used, edges[1:-1]))
-
-        counted, packed = [], []
-        for moves, is_first, resumed in zip(per_piece, heads["is_first"].tolist(), heads["tally"].tolist()):
-            if is_first:
-                counted.append(advance(Tally(**resumed) if resumed else Tally(), moves.tolist()))
-                packed.append(None)
-            else:
-                counted.append(plain_sums(moves.tolist()))
-                packed.append(moves.tobytes())
-        yield with_values(tails, is_first=heads["is_first"], tally=counted, moves=packed)
+
+
+def _advance() -> str:
+    """One step of gesture_tally.advance as an SQL function of a tally and a move."""
+    vertical, sideways = "(so_far.vertical + move.vertical)", "(so_far.sideways + move.sideways)"
+    moving_axes = "(int(move.vertical != 0) + int(move.sideways != 0))"
+    is_small = f"greatest(abs(move.vertical), abs(move.sideways)) < {SMALL_STEP}"
+    is_swipe = f"greatest(abs({vertical}), abs({sideways})) >= {SWIPE}"
+    still = f"so_far.still + int({moving_axes} = 0)"
+    drifting = f"so_far.drifting + int({moving_axes} > 0)"
+    as_before = "so_far.hover, so_far.drifting_at_hover"
+    sign = f"if({moving_axes} = 0, '{HOVER_SIGNS[0]}', '{HOVER_SIGNS[2]}')"
+    cases = {
+        f"NOT {is_small}": f"{vertical}, {sideways}, so_far.still, so_far.drifting, {as_before}",
+        f"{is_swipe} AND {still} >= {STILL_STEPS}": f"0, 0, {still}, so_far.drifting, {as_before}",
+        is_swipe: f"{vertical}, {sideways}, {still}, so_far.drifting, {as_before}",
+        f"{still} >= {STILL_STEPS} AND {moving_axes} != 1": (
+            f"{vertical}, {sideways}, {still}, {drifting}, {sign}, {drifting}"
+        ),
+        "true": f"{vertical}, {sideways}, {still}, {drifting}, {as_before}",
+    }
+    branches = " ".join(f"WHEN {condition} THEN CAST(({tally}) AS {TALLY_TYPE})" for condition, tally in cases.items())
+    return f"(so_far, move) -> CASE {branches} END"
 
 
 def _with_outcomes(parts: DataFrame) -> DataFrame:
@@ -169,7 +176,7 @@ def _with_outcomes(parts: DataFrame) -> DataFrame:
     def ways(piece: dict) -> list[Outcome]:
         if piece["is_first"]:
             return [Outcome(None, Tally(**piece["tally"]))]
-        return list(outcomes(np.frombuffer(piece["moves"], np.int16).reshape(-1, 2).tolist(), Tally(*piece["earlier"])))
+        return list(outcomes(piece["moves"], Tally(*piece["earlier"])))
 
     def list_outcomes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -89,13 +89,14 @@ def control_replay(
         "device_id",
         "sampled_at",
         "clear_light",
+        "slice_no",
         f"coalesce(command, if(sampled_at >= deadline, {WAITING}, last_command)) AS state",
         f"if(coalesce(command, last_command) = {CLOSING}, {CLOSED_PULSE}, {OPEN_PULSE}) AS pulse_us",
     )
     measuring = F.expr(f"state = {MEASURING}")
     level = F.when(F.col("accepted"), decided_level()).when(~measuring, False)
     measured = throttle(commanded, "device_id", "sampled_at", period, eligible=measuring).withColumn("level", level)
-    levels = measured.drop("clear_light", "gap_us")
+    levels = measured.drop("clear_light", "gap_us", "slice_no")
     return look_back(levels, ["device_id"], "sampled_at", {"was_high": F.col("level")}, costly=True).selectExpr(
         "device_id",
         "sampled_at",

@@ -28,6 +28,9 @@ def throttle(events: DataFrame, key: str, time: str, gap: timedelta, eligible: C
     Exactly ``gap`` is enough. Events that are rejected or not ``eligible`` do not restart the
     wait. ``gap_us`` is null for rejected events and for a key's first. ``key`` is an integer
     column; neither it nor the time may be null. Of an event's copies, at most one is accepted.
+
+    Events that come from look_back with their ``slice_no`` stay where they are, unless the gap needs
+    wider slices.
     """
     if gap <= timedelta(0):
         raise ValueError("the gap must be positive")
@@ -36,8 +39,10 @@ def throttle(events: DataFrame, key: str, time: str, gap: timedelta, eligible: C
 
     instant = micros(F.col(time) - time_literal(datetime.min))
     start = instant if eligible is None else F.when(eligible, instant).otherwise(_NEVER)
-    sliced = events.withColumns({"_slice": slot_number(F.col(time), max(SLICE_WIDTH, 100 * gap)), "_start": start})
-    sliced = sliced.repartition(*per_slice)
+    width = max(SLICE_WIDTH, 100 * gap)
+    is_sliced = "slice_no" in events.columns and width == SLICE_WIDTH
+    slice_no = F.col("slice_no") if is_sliced else slot_number(F.col(time), width)
+    sliced = events.withColumns({"_slice": slice_no, "_start": start}).repartition(*per_slice)
 
     outcomes = _outcomes(sliced, per_slice, gap_us).withColumn("_before", F.lit(_LONG_AGO))
     chained = _walk(outcomes.repartition(key), [key], "_end", gap_us)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagrip.functions.clock import slot_number
+from tagrip.operators.merge import has_whole_key
 
 SLICE_WIDTH = timedelta(minutes=1)
 
@@ -42,24 +43,33 @@ def look_back(
     Keys and times must not be null. Events with the same key and time must be copies, unless they
     differ in the columns ``ties``, which then order them.
 
-    The events are read several times and shuffled once. If they are ``costly`` to compute, they are
-    computed once instead, at the price of a second shuffle that all readings start from.
+    The events are shuffled once, and read several times. If they are ``costly`` to compute, all
+    readings start from that shuffle instead; they should then hold no masses of copies.
     """
     carried = {"previous_at": F.col(time), **(latest or {})}
-    derived = {"slice_no": slot_number(F.col(time), SLICE_WIDTH), **carried}
+    slice_key, slice_no = [*keys, "slice_no"], slot_number(F.col(time), SLICE_WIDTH)
+    in_slice = f"PARTITION BY {', '.join(slice_key)} ORDER BY {', '.join([time, *ties])}"
+
+    def earlier(name: str) -> str:
+        return f"last({name}, true) OVER ({in_slice} {_EARLIER})"
+
     if costly:
-        events = thinned = events.distinct()
-    else:
-        thinned = thin_copies(events, keys, time)
-    handovers = _handovers(events.withColumns(derived), keys, time, list(carried))
+        # Spark shares a shuffle only among readings that need the same rows and columns of it.
+        sliced = events.withColumn("slice_no", slice_no).where(has_whole_key(slice_key))
+        sliced = sliced.repartition(*slice_key).distinct().withColumns(carried)
+        past = _handovers(sliced, keys, time, list(carried)).withColumnsRenamed({name: f"_{name}" for name in carried})
+        added = (f"coalesce({earlier(name)}, _{name}) AS {name}" for name in carried)
+        joined = sliced.join(past.hint("shuffle_hash"), slice_key, "left")
+        return joined.selectExpr(*events.columns, *added, "first_at", "last_at", "slice_no")
 
     # A handover has no time, so it sorts ahead of its slice's events and stands in for the past.
-    in_slice = f"PARTITION BY {', '.join(keys)}, slice_no ORDER BY {', '.join([time, *ties])}"
-    added = (f"last({name}, true) OVER ({in_slice} {_EARLIER}) AS {name}" for name in (*carried, "first_at", "last_at"))
+    derived = {"slice_no": slice_no, **carried}
+    added = (f"{earlier(name)} AS {name}" for name in (*carried, "first_at", "last_at"))
     is_copy = " AND ".join(f"{name} <=> lag({name}) OVER ({in_slice})" for name in (time, *ties))
     return (
-        thinned.withColumns(derived)
-        .unionByName(handovers, allowMissingColumns=True)
+        thin_copies(events, keys, time)
+        .withColumns(derived)
+        .unionByName(_handovers(events.withColumns(derived), keys, time, list(carried)), allowMissingColumns=True)
         .selectExpr(*events.columns, *added, "slice_no", f"{is_copy} AS _is_copy")
         .where(f"{time} IS NOT NULL AND NOT _is_copy")
         .drop("_is_copy")

@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagrip.operators.batches import reduce_matrix
-from tagrip.operators.devices import gestures
+from tagrip.operators.devices import gestures, gripper
 from tagrip.operators.expand import repeat_numbered
 from tagrip.operators.joins import look_up
+from tagrip.operators.ranking import top_of_scan
 from tagrip.operators.timeline import thin_copies
-from tagrip.plans import arms, devices, devices_sql, labelling, labelling_sql, trends, trends_sql
+from tagrip.plans import arms, devices, devices_sql, labelling, labelling_sql, staff, trends, trends_sql
 from tagrip.sources.tables import read_table
 from tests.helpers import assert_matches_sql, settings
 
@@ -35,6 +36,21 @@ def explained(capsys):
     return explain
 
 
+def shuffled_rows(result):
+    """How many rows each shuffle of a finished query wrote."""
+    written, pending = {}, [result._jdf.queryExecution().executedPlan().executedPlan()]
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "Exchange":
+            written[node.id()] = node.metrics().apply("shuffleRecordsWritten").value()
+        if node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+        if node.nodeName() == "ReusedExchange":
+            pending.append(node.child())
+        pending += [node.children().apply(place) for place in range(node.children().size())]
+    return written.values()
+
+
 def gesture_pieces(spark, data_dir):
     return gestures.pieces(gestures.steps(read_table(spark, data_dir, "gesture_reads")))
 
@@ -72,6 +88,36 @@ def test_chained_steps_do_not_multiply_the_scans(spark, tables, explained, query
     assert len(re.findall("FileScan.*sampled_at", final_plan)) == 2
 
 
+@pytest.mark.parametrize("crowded", [10**6, 50])
+def test_the_control_replay_shuffles_its_samples_twice(spark, monkeypatch, crowded):
+    monkeypatch.setattr("tagrip.operators.timeline.CROWDED_SLICE", crowded)
+    samples = spark.range(30_000).selectExpr(
+        "if(id < 300, -1, id % 20) AS device_id",
+        "TIMESTAMP_NTZ '2024-11-01' + id * INTERVAL 61 MILLISECONDS AS sampled_at",
+        "id % 7 = 0 AS in_a",
+        "id % 3 = 0 AS in_b",
+        "int(id % 200) AS clear_light",
+    )
+    replayed = gripper.control_replay(samples)
+    assert len(replayed.collect()) == 30_000
+    assert sum(rows > 10_000 for rows in shuffled_rows(replayed)) == 2
+
+
+def test_gestures_within_a_slice_stay_in_the_jvm(spark, tables, explained):
+    assert not re.search("Python|Pandas|Arrow", explained(gesture_pieces(spark, tables("awkward"))))
+
+
+@pytest.mark.parametrize("query", [labelling.label_backlog, staff.survey_preview, staff.survey_quartiles_approx])
+def test_every_input_split_is_scanned_and_reduced_by_its_own_task(spark, tables, explained, query):
+    plan = explained(query(spark, tables("awkward")), "simple")
+    assert "Coalesce " not in plan and re.search("Partial|partial_percentile_approx", plan)
+
+
+def test_the_top_of_many_splits(spark):
+    rows = spark.range(5000, numPartitions=40).selectExpr("id * 37 % 5000 AS value")
+    assert top_of_scan(rows, [F.desc("value")], 30).collect() == [(place, 5000 - place) for place in range(1, 31)]
+
+
 def test_a_mass_of_copies_is_removed_before_it_meets_in_one_task(spark):
     events = spark.range(90_000).selectExpr("if(id % 3 = 0, 0, id) AS device", "TIMESTAMP_NTZ '2024-11-01' AS at")
     assert thin_copies(events, ["device"], "at").count() == 60_001
