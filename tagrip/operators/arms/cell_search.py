@@ -41,16 +41,10 @@ class CellSearch:
         self.hosts = hosts[self.forest.order]
         self.leaves = self.forest.leaf_of(points, groups)
 
-    def sure_radius(self) -> np.ndarray:
-        """For each point, a quickly found distance beyond which it has no neighbours."""
-        for block in self._blocks():
-            self._first_guess(block)
-        return self.radius
-
-    def nearest(self, slack: float) -> Matches:
-        """The nearest hosts. Leaves that could only improve on them by the factor ``slack`` are skipped."""
+    def nearest(self, asking: np.ndarray, slack: float) -> Matches:
+        """The nearest hosts of some points. Leaves that could only do better by the factor ``slack`` are skipped."""
         answers = []
-        for block in self._blocks():
+        for block in self._blocks(asking):
             found = [self._first_guess(block)]
             reach = self.radius[block] / slack
             for query, leaf in self.forest.leaves_within(self.points[:, block], self.groups[block], reach):
@@ -62,8 +56,8 @@ class CellSearch:
             answers.append(self._keep_best(found))
         return Matches.joined(answers)
 
-    def _blocks(self) -> list[np.ndarray]:
-        side_by_side = np.argsort(self.forest.start[self.leaves], kind="stable")
+    def _blocks(self, asking: np.ndarray) -> list[np.ndarray]:
+        side_by_side = asking[np.argsort(self.forest.start[self.leaves[asking]], kind="stable")]
         return np.array_split(side_by_side, math.ceil(len(side_by_side) / QUERIES_AT_ONCE))
 
     def _first_guess(self, block: np.ndarray) -> Matches:

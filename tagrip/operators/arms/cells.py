@@ -1,81 +1,80 @@
-"""Cutting space into cells that hold about equal numbers of points.
+"""Cutting the space of each group into cells that hold a bounded number of distinct positions.
 
-The borders come from a sample of bounded size, as in Spark's range partitioning. The sample
-decides only how work is shared, never a result.
+A group starts as one cell. Every cell that is too large is cut into slabs along its widest axis, at
+quantiles of all its positions, until none is. Each level of cuts is a table with a row per cell cut,
+and points find their way by joining with these tables, so no place ever holds the whole layout.
 """
 
-import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagrip.functions.numbers import uniform
-from tagrip.operators.arms.kd_forest import KdForest
+from tagrip.operators.joins import look_up
+from tagrip.sources.scratch import materialise
 
-SMALLEST_CELL = 2_000
-LARGEST_CELL = 200_000
-SAMPLE_PER_CELL = 32
-LARGEST_SAMPLE = 4_000_000
+LARGEST_CELL = 100_000
+
+# A cut needs a lower quantile before it, which keeps masses of equal values from leaving a slab nearly empty.
+_QUANTILES = [1 / 16, *(eighths / 8 for eighths in range(1, 8))]
+_QUANTILE_ACCURACY = 200
 
 
 @dataclass(frozen=True)
 class Cells:
-    """Each large group is cut up by a tree, whose leaves are cells; small groups share ``buckets``.
-
-    Groups are known by a hash of their key. Points are given as one row per axis.
-    """
+    """Each of the ``levels`` has the ``_cell`` that it cuts, the number of the ``_axis``, and the ``_cuts``."""
 
-    large_groups: np.ndarray
-    forest: KdForest | None
-    buckets: int
+    axes: Sequence[str]
+    by: Sequence[str]
+    levels: tuple[DataFrame, ...] = ()
 
-    def __len__(self) -> int:
-        return self.buckets + (int((self.forest.left < 0).sum()) if self.forest else 0)
+    def home(self, points: DataFrame) -> DataFrame:
+        """The points with their ``_cell``."""
+        return self._descend(points, self._slab(F.lit(0.0)))
 
-    def home(self, groups: np.ndarray, points: np.ndarray) -> np.ndarray:
-        """The cell of each point."""
-        cells = groups % self.buckets
-        if len(rows := np.flatnonzero(np.isin(groups, self.large_groups))):
-            cells[rows] = self._number(self.forest.leaf_of(points[:, rows], self._root(groups[rows])))
-        return cells
+    def within(self, points: DataFrame, radius: Column) -> DataFrame:
+        """Each point once for every ``_cell`` that could hold another within the radius, its own included."""
+        margin = radius * (1 + 1e-12) + 1e-150
+        return self._descend(points, F.explode_outer(F.sequence(self._slab(-margin), self._slab(margin))))
 
-    def reached(self, groups: np.ndarray, points: np.ndarray, radius: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Chunks of (point, cell) pairs for the cells within ``radius`` of points in large groups."""
-        for point, leaf in self.forest.leaves_within(points, self._root(groups), radius):
-            yield point, self._number(leaf)
+    def _slab(self, shift: Column) -> Column:
+        value = F.array(*self.axes)[F.col("_axis")] + shift
+        return F.array_size(F.filter("_cuts", lambda cut: cut <= value))
 
-    def _root(self, groups: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self.large_groups, groups)
-
-    def _number(self, leaves: np.ndarray) -> np.ndarray:
-        return self.buckets + np.searchsorted(np.flatnonzero(self.forest.left < 0), leaves)
+    def _descend(self, points: DataFrame, slab: Column) -> DataFrame:
+        points = points.withColumn("_cell", F.xxhash64(*self.by, *map(F.isnull, self.by)))
+        for level in self.levels:
+            sorted_in = look_up(points, level, ["_cell"], "left").withColumn("_slab", slab)
+            cell = F.expr("if(_slab IS NULL, _cell, xxhash64(_cell, _slab))")
+            points = sorted_in.withColumn("_cell", cell).select(points.columns)
+        return points
 
 
 def lay_out_cells(points: DataFrame, axes: Sequence[str], by: Sequence[str], cell_size: int) -> Cells:
-    """Cells of up to about ``cell_size`` distinct positions, or fewer if that keeps more cores busy."""
-    cores, total = points.sparkSession.sparkContext.defaultParallelism, max(points.count(), 1)
-    share = min(1.0, SAMPLE_PER_CELL * max(1 / cell_size, 2 * cores / total), LARGEST_SAMPLE / total)
-
-    # Copies of a position are drawn together, so a crowded position counts once.
-    drawn = points.where(uniform(0, *by, *axes) < share).select(F.xxhash64(*by).alias("_group"), *axes)
-    sample = drawn.distinct().limit(2 * LARGEST_SAMPLE).toArrow().to_pandas()
-    positions_per_cell = min(cell_size, max(len(sample) / share / cores, SMALLEST_CELL))
-    drawn_per_cell = max(math.ceil(share * positions_per_cell), 4)
-
-    is_large = sample.groupby("_group")["_group"].transform("size") > drawn_per_cell // 2
-    buckets = int((~is_large).sum()) // drawn_per_cell + 1
-    large_groups, roots = np.unique(sample["_group"][is_large].to_numpy(), return_inverse=True)
-    if not len(large_groups):
-        return Cells(large_groups, None, buckets)
-    forest = KdForest(coordinates(sample[is_large], axes), roots, drawn_per_cell)
-    forest.fill_space()
-    return Cells(large_groups, forest, buckets)
-
-
-def coordinates(rows: pd.DataFrame, axes: Sequence[str]) -> np.ndarray:
-    """The points of a frame as one row per axis."""
-    return np.array([rows[axis].to_numpy(float) for axis in axes])
+    """Cells of at most ``cell_size`` distinct positions each."""
+    cells = Cells(axes, by)
+    if points.groupBy(*by).count().where(F.col("count") > cell_size).isEmpty():
+        return cells
+    positions = materialise(points.select(*by, *axes).distinct(), "positions")
+    while True:
+        per_cell = cells.home(positions).groupBy("_cell")
+        choices = F.array(*(_cuts_along(axis, number) for number, axis in enumerate(axes)))
+        too_large = per_cell.agg(F.array_max(choices).alias("widest"), F.count("*").alias("size"))
+        level = too_large.where(F.col("size") > cell_size).select("_cell", "widest._axis", "widest._cuts")
+        if (level := materialise(level, "cell-cuts")).isEmpty():
+            return cells
+        cells = replace(cells, levels=(*cells.levels, level))
+
+
+def _cuts_along(axis: str, number: int) -> Column:
+    """An aggregate for one axis: how widely a cell's positions spread on it, and where to cut them."""
+    quantiles, low, high = F.percentile_approx(axis, _QUANTILES, _QUANTILE_ACCURACY), F.min(axis), F.max(axis)
+    cuts, middle = F.array_remove(F.array_distinct(quantiles), quantiles[0]), low / 2 + high / 2
+    halves = F.array(F.when(middle > low, middle).otherwise(high))
+    return F.struct(
+        (F.array_max(quantiles) - quantiles[0]).alias("spread"),
+        (high - low).alias("extent"),
+        F.lit(number).alias("_axis"),
+        F.when(F.size(cuts) > 0, cuts).otherwise(halves).alias("_cuts"),
+    )

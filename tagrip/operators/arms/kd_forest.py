@@ -1,4 +1,4 @@
-"""k-d trees in NumPy, used to cut space into cells and to search one cell inside a task."""
+"""k-d trees in NumPy, used to search a cell inside a task."""
 
 from collections.abc import Iterator
 
@@ -50,14 +50,6 @@ class KdForest:
             np.concatenate(field, axis=-1) for field in zip(*levels)
         )
 
-    def fill_space(self) -> None:
-        """Widen every box to the node's whole region, so it also holds points the tree has not seen."""
-        self.low[:], self.high[:] = -np.inf, np.inf
-        for node in np.flatnonzero(self.left >= 0):
-            left, axis = self.left[node], self.axis[node]
-            self.low[:, left : left + 2], self.high[:, left : left + 2] = self.low[:, [node]], self.high[:, [node]]
-            self.high[axis, left] = self.low[axis, left + 1] = self.cut[node]
-
     def leaf_of(self, queries: np.ndarray, roots: np.ndarray) -> np.ndarray:
         """The leaf into whose region each query falls."""
         nodes = roots.copy()

@@ -2,24 +2,30 @@
 
 1. Copies of a position are cut down to the few with the lowest ids, the only ones that can be
    anybody's neighbour. The others get those few as their own neighbours.
-2. Space is cut into cells that hold about equal numbers of points.
-3. In its own cell every point finds a radius that surely holds its neighbours, and visits each
-   other cell that this radius reaches.
-4. Every cell answers for its own points and its visitors, and the best answers win.
+2. Space is cut into cells of a bounded number of positions.
+3. Every point finds its neighbours in its own cell.
+4. Those whose last neighbour is farther away than a border visit the cells beyond it, in blocks
+   of bounded size. The best answers win.
 """
 
 import math
 from collections.abc import Iterator, Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame, GroupedData
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagrip.operators.arms.cell_search import CellSearch
-from tagrip.operators.arms.cells import LARGEST_CELL, coordinates, lay_out_cells
+from tagrip.operators.arms.cells import LARGEST_CELL, lay_out_cells
+from tagrip.operators.batches import group_starts, whole_groups, with_values
+from tagrip.operators.expand import spread
 from tagrip.operators.joins import look_up
 from tagrip.operators.ranking import top_per_group
-from tagrip.session import task_count
+from tagrip.sources.scratch import materialise
+
+# What a task holds at once: the points of one cell, and one block of its visitors.
+FRAME = ["_cell", "_block"]
 
 
 class NeighbourSearch:
@@ -36,7 +42,7 @@ class NeighbourSearch:
         by: Sequence[str],
         cell_size: int = LARGEST_CELL,
     ):
-        self.id_column, self.axes, self.by = id_column, list(axes), list(by)
+        self.id_column, self.axes, self.by, self.cell_size = id_column, list(axes), list(by), cell_size
         self._cells = lay_out_cells(points, self.axes, self.by, cell_size)
 
     def nearest(self, points: DataFrame, count: int, slack: float = 1.0) -> DataFrame:
@@ -58,15 +64,7 @@ class NeighbourSearch:
 
     def place(self, points: DataFrame, copies: int = 2) -> DataFrame:
         """The lowest ``copies`` ids of each position with their cell, and a ``reach`` without limit."""
-        axes, cells = self.axes, self._cells
-
-        def locate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for rows in batches:
-                yield rows.assign(_cell=cells.home(rows["_group"].to_numpy(), coordinates(rows, axes)))
-
-        added = {"reach": F.lit(math.inf), "_group": F.xxhash64(*self.by), "_cell": F.lit(0)}
-        leading = self._leading_copies(points, copies).drop("pos").withColumns(added)
-        return leading.mapInPandas(locate, leading.schema)
+        return self._cells.home(self._leading_copies(points, copies).drop("pos").withColumn("reach", F.lit(math.inf)))
 
     def mutual_pairs(self, placed: DataFrame) -> DataFrame:
         """Placed points that are each other's nearest, as id_a < id_b with their group and distance.
@@ -87,42 +85,46 @@ class NeighbourSearch:
         return top_per_group(points.select(self.id_column, *position), position, [self.id_column], count)
 
     def _search(self, placed: DataFrame, count: int, slack: float) -> DataFrame:
-        identity, at_home = self.id_column, placed.withColumn("_home", F.lit(True))
-        answers = placed.selectExpr(identity, *self.by, f"{identity} AS neighbour_id", "reach AS distance").schema
-        asked = self._by_cell(at_home).applyInPandas(
-            lambda rows: self._send_visitors(rows, count, slack), at_home.schema
-        )
-        found = self._by_cell(asked).applyInPandas(lambda rows: self._answer(rows, count, slack), answers)
-        best = top_per_group(found, [identity], ["distance", "neighbour_id"], count)
-        return best.selectExpr(identity, *self.by, "pos AS neighbour_no", "neighbour_id", "distance")
-
-    def _by_cell(self, rows: DataFrame) -> GroupedData:
-        """Cells are dealt out in turn, to a few tasks per core so that uneven cells even out."""
-        tasks = min(len(self._cells), 4 * task_count(rows.sparkSession))
-        return rows.repartitionById(tasks, "_cell").groupBy("_cell")
-
-    def _send_visitors(self, rows: pd.DataFrame, count: int, slack: float) -> pd.DataFrame:
-        """A cell's points with their radius, and a visiting copy for every other cell that it reaches."""
-        own_cell = rows["_cell"].iat[0]
-        if own_cell < self._cells.buckets:
-            return rows
-        rows = rows.sort_values(self.id_column)
-        search = self._cell_search(rows, count)
-        rows["reach"] = radius = search.sure_radius()
-        parts = [rows]
-        for point, cell in self._cells.reached(rows["_group"].to_numpy(), search.points, radius / slack):
-            parts.append(rows.iloc[point[cell != own_cell]].assign(_cell=cell[cell != own_cell], _home=False))
-        return pd.concat(parts)
-
-    def _answer(self, rows: pd.DataFrame, count: int, slack: float) -> pd.DataFrame:
-        """The nearest of a cell's own points to each of them and to each visitor."""
-        rows = rows[rows.groupby(self.by)["_home"].transform("any")].sort_values(self.id_column)
-        if rows.empty:
-            return pd.DataFrame()
-        found = self._cell_search(rows, count).nearest(slack)
-        asking = rows[[self.id_column, *self.by]].iloc[found.query]
-        return asking.assign(neighbour_id=rows[self.id_column].to_numpy()[found.host], distance=found.distance)
-
-    def _cell_search(self, rows: pd.DataFrame, count: int) -> CellSearch:
-        points, groups = coordinates(rows, self.axes), rows.groupby(self.by).ngroup().to_numpy()
-        return CellSearch(points, groups, rows["_home"].to_numpy(), rows["reach"].to_numpy(), count)
+        identity = self.id_column
+        at_home = self._answered(self._in_role(placed, hosting=True, asking=True), count, slack)
+        listed = [identity, *self.by, "posexplode(_found) AS (pos, found)"]
+        if self._cells.levels:
+            at_home = materialise(at_home, "home-neighbours")
+            answers = at_home.unionByName(self._answered(self._visits(at_home.drop("_found"), slack), count, slack))
+            best = top_per_group(answers.selectExpr(*listed), [identity], ["found"], count)
+        else:
+            best = at_home.selectExpr(*listed).withColumn("pos", F.col("pos") + 1)
+        return best.selectExpr(identity, *self.by, "pos AS neighbour_no", "found.neighbour_id", "found.distance")
+
+    def _visits(self, points: DataFrame, slack: float) -> DataFrame:
+        """Each cell's visitors in blocks about as large as a cell, each with a copy of the cell's own points."""
+        reached = self._cells.within(points.withColumnRenamed("_cell", "_home"), F.col("reach") / slack)
+        visitors = materialise(reached.where("_cell != _home").drop("_home"), "visitors")
+        blocks = visitors.groupBy("_cell").agg(F.ceil(F.count("*") / self.cell_size).alias("_blocks"))
+        guests = look_up(self._in_role(visitors, hosting=False, asking=True), blocks, ["_cell"])
+        hosts = look_up(self._in_role(points, hosting=True, asking=False), blocks, ["_cell"])
+        guests = guests.withColumn("_block", F.pmod(F.xxhash64(self.id_column), "_blocks"))
+        return guests.union(hosts.withColumn("_block", F.expr("explode(sequence(0, _blocks - 1))"))).drop("_blocks")
+
+    @staticmethod
+    def _in_role(points: DataFrame, hosting: bool, asking: bool) -> DataFrame:
+        return points.withColumns({"_hosts": F.lit(hosting), "_asks": F.lit(asking), "_block": F.lit(0).cast("long")})
+
+    def _answered(self, points: DataFrame, count: int, slack: float) -> DataFrame:
+        """The asking points with the nearest hosts ``_found`` in their frame, and their reach lowered accordingly."""
+        identity, axes = self.id_column, self.axes
+
+        def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in whole_groups(batches, FRAME):
+                frames = np.searchsorted(group_starts(batch, FRAME), np.arange(len(batch)), "right") - 1
+                ids, hosts, asks, reach = (np.asarray(batch[name]) for name in (identity, "_hosts", "_asks", "reach"))
+                search = CellSearch(np.array([batch[axis] for axis in axes], float), frames, hosts, reach, count)
+                found = search.nearest(np.flatnonzero(asks), slack)
+                found = found.at(np.argsort(found.query, kind="stable"))
+                pairs = pa.StructArray.from_arrays([found.distance, ids[found.host]], ["distance", "neighbour_id"])
+                lists = pa.ListArray.from_arrays(np.searchsorted(found.query, np.arange(len(batch) + 1)), pairs)
+                yield with_values(batch, reach=search.radius).append_column("_found", lists).filter(asks)
+
+        answered = points.withColumn("_found", F.lit(None).cast("array<struct<distance: double, neighbour_id: long>>"))
+        ordered = spread(points, *FRAME).sortWithinPartitions(*FRAME, identity)
+        return ordered.mapInArrow(answer, answered.schema.toNullable())

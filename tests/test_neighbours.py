@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tagrip.operators.arms.neighbours import NeighbourSearch
+from tagrip.operators.arms.neighbours import FRAME, NeighbourSearch
 from tagrip.plans import arms
 from tests.helpers import assert_same_rows, complete_poses
 
@@ -57,6 +57,23 @@ def test_mutual_pairs_of_a_subset_within_a_bound(spark, points):
     assert_same_rows(search.mutual_pairs(placed.withColumn("reach", F.lit(1.0))), expected)
 
 
+def test_no_task_holds_more_than_a_cell_and_a_block_of_its_visitors(spark, points, monkeypatch):
+    frames, answered = [], NeighbourSearch._answered
+
+    def measuring(search, rows, *arguments):
+        frames.append(rows.groupBy(FRAME).agg(F.count_if("_hosts"), F.count_if("_asks")).toPandas().to_numpy())
+        return answered(search, rows, *arguments)
+
+    # No cell has sixty points, so everyone visits every cell.
+    monkeypatch.setattr(NeighbourSearch, "_answered", measuring)
+    even = points.query("kind == 'even'")
+    rows = spark.createDataFrame(even)
+    found = NeighbourSearch(rows, "id", AXES, ["kind"], cell_size=50).nearest(rows, 60)
+    assert_same_rows(found, [row[1:] for row in brute_force(even, 60)])
+    _, last_block, most_hosts, most_visitors = np.vstack(frames).max(axis=0)
+    assert last_block > 10 and most_hosts <= 50 and most_visitors <= 80
+
+
 def test_slack_bounds_every_answer(spark, points):
     rows = spark.createDataFrame(points)
     found = NeighbourSearch(rows, "id", AXES, ["kind"], cell_size=150).nearest(rows, 1, slack=2.0).collect()
