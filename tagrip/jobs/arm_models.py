@@ -14,6 +14,7 @@ from tagrip.operators.arms.linear import LinearMap, fit_least_squares
 from tagrip.operators.arms.network import Network, train_on_angles, train_on_reach
 from tagrip.operators.arms.poses import POSITION, encoded, with_angles, with_position
 from tagrip.operators.arms.scoring import decoded, refined, regression_metrics, tip_metrics
+from tagrip.operators.arms.spatial import LIMITS, LINKS, SpatialModel, train_spatial_model
 from tagrip.sources.model_files import load_model, save_model
 from tagrip.sources.scratch import write_and_read
 
@@ -59,6 +60,28 @@ def predict_angles(poses: DataFrame, model_folder: str) -> DataFrame:
     return decoded(outputs.selectExpr("pose_id", "is_test", "x AS target_x", "y AS target_y", "codes.*"))
 
 
+def train_spatial(
+    poses: DataFrame, folder: str, links: tuple[float, ...] = LINKS, limits: tuple[float, ...] = LIMITS
+) -> DataFrame:
+    """Learn a many-jointed arm's angles from tip positions alone, and refine them within the joint limits.
+
+    Returns pose_id, the ``predicted`` and ``refined`` angles, miss_before and miss_after.
+    """
+    spark, used = poses.sparkSession, with_position(poses).where(F.col("joints") == len(links))
+    save_model(spark, train_spatial_model(used.where("NOT is_test"), links, limits), f"{folder}/model")
+    steered = load_model(spark, SpatialModel, f"{folder}/model").steered().alias("steered")
+    misses = (f"hypot(hypot({tip}[0] - x, {tip}[1] - y), {tip}[2] - z) AS miss_{tip}" for tip in ("before", "after"))
+    predictions = used.where("is_test").select("pose_id", *POSITION, steered).select("pose_id", *POSITION, "steered.*")
+    predictions = write_and_read(predictions.selectExpr("*", *misses), f"{folder}/predictions")
+
+    both = "stack(2, 'before', before, miss_before, 'after', after, miss_after) AS (stage, tip, miss)"
+    stages = predictions.selectExpr(*POSITION, both)
+    axes = {axis: (axis, f"tip[{place}]") for place, axis in enumerate(POSITION)}
+    mean_misses = stages.groupBy("stage").agg(F.expr("avg(miss) AS mean_miss"))
+    regression_metrics(stages, axes, len(axes), ["stage"]).join(mean_misses, "stage").write.parquet(f"{folder}/metrics")
+    return predictions.drop(*POSITION, "before", "after")
+
+
 def train_linear_baseline(poses: DataFrame, folder: str, joints: int = 7) -> DataFrame:
     """Fit the tip position as a linear function of the codes: pose_id, predicted_x, _y, _z, miss.
 

@@ -1,8 +1,8 @@
 """k-means clustering that depends on its seed alone, not on how the rows are divided.
 
-One start of k-means can end far from the best clustering, and every start costs many passes.
-So the starts are tried on a small weighted sample (a lightweight coreset; Bachem, Lucic and
-Krause, 2018), and only the best is then iterated over all rows until it has settled.
+One start of k-means can end far from the best clustering, and every start costs many passes. So
+k-means|| (Bahmani et al. 2012) first draws candidates from all rows and weighs each by the rows that
+are nearest to it. Several starts are made from those; all rows decide which is best, and then settle it.
 """
 
 from collections.abc import Sequence
@@ -13,10 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagrip.functions.numbers import uniform
-from tagrip.operators.batches import as_matrix, reduce_matrix
+from tagrip.operators.arms.training import NotSettled
+from tagrip.operators.batches import reduce_matrix
 from tagrip.sources.scratch import cached
 
-SAMPLE_SIZE = 4_096
+DRAWS = 3
+DRAWN_PER_CLUSTER = 8
 STARTS = 8
 MAX_PASSES = 100
 
@@ -28,14 +30,21 @@ def fit_centres(rows: DataFrame, id_column: str, axes: Sequence[Column | str], c
     """One centre per row of the result; fewer than ``clusters`` only if distinct points are fewer."""
     names = [f"v{place}" for place in range(len(axes))]
     with cached(rows.select(id_column, *axes).toDF("id", *names)) as points:
-        sample, weights = _weighted_sample(points, names, seed)
-        if not len(sample):
-            return np.zeros((0, len(axes)))
+        candidates, coordinates = np.zeros((0, len(axes))), points.select(*names)
+        for draw in range(DRAWS):
+            lots = points.select(*names, uniform(seed, F.lit(draw), "id").alias("lot"))
+            candidates = np.unique(np.vstack([candidates, _drawn(lots, candidates, clusters)]), axis=0)
+        if not len(candidates):
+            return candidates
+        weights, costs = _totals_over_rows(coordinates, [candidates])[0].T[:2]
+        if not np.isfinite(costs.sum() + np.ptp(candidates, axis=0) @ np.ptp(candidates, axis=0)):
+            raise ValueError("the points are too far apart for their squared distances to be represented")
         random = np.random.default_rng(seed % 2**64)
-        _, centres = min(
-            (_one_start(sample, weights, clusters, random) for _ in range(STARTS)), key=lambda start: start[0]
-        )
-        return _settle(points.select(*names), centres, clusters)
+        starts = [_one_start(candidates, weights, clusters, random) for _ in range(STARTS)]
+        moves = map(_move_to_means, starts, _totals_over_rows(coordinates, starts))
+        # Costs compare coarsely, so that the order of additions cannot choose between equal starts.
+        means, _, _ = min(moves, key=lambda move: np.float32(move[1] - move[2]))
+        return _settle(coordinates, means, clusters)
 
 
 def nearest_centre(axes: Sequence[Column | str], centres: np.ndarray) -> Column:
@@ -52,7 +61,7 @@ def nearest_centre(axes: Sequence[Column | str], centres: np.ndarray) -> Column:
 def _settle(points: DataFrame, centres: np.ndarray, clusters: int) -> np.ndarray:
     """Lloyd's iteration over all rows. A missing or empty cluster restarts at the worst-served point."""
     for _ in range(MAX_PASSES):
-        totals = reduce_matrix(points, lambda block, at=centres: _cluster_totals(block, np.ones(len(block)), at))
+        (totals,) = _totals_over_rows(points, [centres])
         used = totals[:, 0] > 0
         means, cost, gain = _move_to_means(centres[used], totals[used])
         if len(means) < clusters and cost > 0:
@@ -63,36 +72,49 @@ def _settle(points: DataFrame, centres: np.ndarray, clusters: int) -> np.ndarray
             return centres[used]
         else:
             centres = means
-    return centres
-
-
-def _weighted_sample(points: DataFrame, names: list[str], seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """About SAMPLE_SIZE points, favouring those far from the mean, and how many rows each stands for."""
-    variance = " + ".join(f"var_pop({name})" for name in names)
-    count, spread, *means = points.selectExpr("count(*)", variance, *(f"avg({name})" for name in names)).first()
-    if not np.isfinite(spread or 0.0):
-        raise ValueError("the points are too far apart for their squared distances to be represented")
-    offset = " + ".join(f"pow({name} - {mean or 0.0}D, 2)" for name, mean in zip(names, means))
-    chance = F.expr(f"least(1, (1 + ({offset}) / {spread or 1.0}D) * {SAMPLE_SIZE / 2 / max(count, 1)}D)")
-    drawn = points.withColumn("chance", chance).where(uniform(seed, "id") < F.col("chance"))
-    sample = as_matrix(drawn.limit(2 * SAMPLE_SIZE).toArrow().sort_by("id").drop_columns("id"))
-    return sample[:, :-1], 1 / sample[:, -1]
-
-
-def _one_start(
-    sample: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """The cost and centres that greedy k-means++ seeding and Lloyd's iteration reach on the sample."""
+    raise NotSettled(f"the centres were still moving after {MAX_PASSES} passes")
+
+
+def _drawn(lots: DataFrame, candidates: np.ndarray, clusters: int) -> np.ndarray:
+    """One pass that draws further candidates, in proportion to their squared distance from the nearest so far.
+
+    Each row runs an exponential race whose speed is its weight, and the first few to finish win.
+    """
+
+    def winners(*entries: np.ndarray) -> np.ndarray:
+        field = np.vstack(entries)
+        return field[np.argsort(field[:, -1])[: DRAWN_PER_CLUSTER * clusters]]
+
+    def race(block: np.ndarray) -> np.ndarray:
+        speeds = _assign(block[:, :-1], candidates)[1] if len(candidates) else np.ones(len(block))
+        block, speeds = block[speeds > 0], speeds[speeds > 0]
+        return winners(np.column_stack([block[:, :-1], -np.log1p(-block[:, -1]) / speeds]))
+
+    won = reduce_matrix(lots, race, winners)
+    return candidates if won is None else won[:, :-1]
+
+
+def _totals_over_rows(points: DataFrame, choices: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """One pass for the cluster totals under each of several choices of centres."""
+    totals = reduce_matrix(
+        points, lambda block: np.vstack([_cluster_totals(block, np.ones(len(block)), centres) for centres in choices])
+    )
+    return np.split(totals, np.cumsum([len(centres) for centres in choices[:-1]], dtype=int))
+
+
+def _one_start(sample: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator) -> np.ndarray:
+    """The centres that greedy k-means++ seeding and Lloyd's iteration reach on weighted points."""
     centres = sample[[random.choice(len(sample), p=weights / weights.sum())]]
     while len(centres) < clusters and (costs := weights * _assign(sample, centres)[1]).any():
         trials = sample[random.choice(len(sample), size=4, p=costs / costs.sum())]
         best = min(trials, key=lambda trial: np.minimum(costs, weights * ((sample - trial) ** 2).sum(axis=1)).sum())
         centres = np.vstack([centres, best])
-    for _ in range(MAX_PASSES):
-        centres, cost, gain = _move_to_means(centres, _cluster_totals(sample, weights, centres))
-        if gain <= SETTLED / 10 * cost:
-            break
-    return cost, centres
+    previous_cost = np.inf
+    while True:
+        centres, cost, _ = _move_to_means(centres, _cluster_totals(sample, weights, centres))
+        if not cost < previous_cost * (1 - SETTLED / 10):
+            return centres
+        previous_cost = cost
 
 
 def _assign(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,12 +1,5 @@
-"""A small radial-basis network from a tip position to the sine and cosine of both joint angles.
+"""A small radial-basis network from a tip position to the sine and cosine of both joint angles."""
 
-It is trained by damped Gauss-Newton steps (Levenberg-Marquardt). For each step Spark sums the
-loss, gradient and curvature over all training poses, so the step is the same however they are
-divided, and a handful of passes do the work of many epochs of gradient descent.
-"""
-
-import logging
-from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -16,29 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagrip.functions.angles import TWO_JOINT_ARM, FlatArm
-from tagrip.operators.batches import reduce_matrix
+from tagrip.operators.arms.training import Objective, fit_weights
 from tagrip.sources.scratch import cached
 
-log = logging.getLogger(__name__)
-
 CODES = ("sin1", "cos1", "sin2", "cos2")
 
 # Where the hidden units are centred, in standard deviations of the tip's distance from the base.
 UNIT_CENTRES = np.linspace(-2.0, 2.0, 7)
 
-WEIGHT_DECAY = 0.03
-MAX_PASSES = 30
-
-# Training stops once even a barely damped step promises to lower the loss by less than this share.
-SETTLED = 0.02
-
-# A pose's loss is the length of its residual, rounded off below this so that it can be differentiated.
-_SMOOTHING = 0.02
-_POSES_AT_ONCE = 512
-
-# From outputs (pose, code) and training rows: residuals, and their derivatives (pose, residual, code).
-Objective = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
-
 
 @dataclass(frozen=True)
 class Network:
@@ -60,7 +38,7 @@ class Network:
 
     def features(self, positions: np.ndarray) -> np.ndarray:
         """A one, the scaled distance and the hidden units: alone, and times the bearing's sine and cosine."""
-        x, y = positions[:, :1], positions[:, 1:]
+        x, y = positions[:, :1], positions[:, 1:2]
         distance, bearing = (np.minimum(np.hypot(x, y), self.limit) - self.mean) / self.deviation, np.arctan2(y, x)
         units = np.hstack([np.ones_like(distance), distance, np.exp(-((distance - UNIT_CENTRES) ** 2))])
         return np.hstack([units, units * np.sin(bearing), units * np.cos(bearing)])
@@ -103,22 +81,9 @@ def _tip_errors(outputs: np.ndarray, rows: np.ndarray, arm: FlatArm) -> tuple[np
 
 
 def _train(rows: DataFrame, objective: Objective, arm: FlatArm, damping: float) -> Network:
-    """Take steps that lower the loss, damping them less after a success and more after a failure."""
     with cached(rows):
         network = _untrained(rows, arm)
-        sums = _loss_sums(rows, network, objective)
-        for _ in range(MAX_PASSES if sums is not None else 0):
-            gradient, loss = sums[:-1, -1], sums[-1, -1]
-            if -gradient @ _step(sums, 1e-4) / 2 < SETTLED * loss:
-                break
-            trial = replace(network, weights=network.weights + _step(sums, damping).reshape(network.weights.shape))
-            trial_sums = _loss_sums(rows, trial, objective)
-            log.info("a step takes the loss from %.6g to %.6g", loss, trial_sums[-1, -1])
-            if trial_sums[-1, -1] < loss:
-                network, sums, damping = trial, trial_sums, damping / 5
-            else:
-                damping *= 8
-    return network
+        return replace(network, weights=fit_weights(rows, network.features, objective, network.weights, damping))
 
 
 def _untrained(rows: DataFrame, arm: FlatArm) -> Network:
@@ -129,30 +94,3 @@ def _untrained(rows: DataFrame, arm: FlatArm) -> Network:
     weights = np.zeros((3 * (2 + len(UNIT_CENTRES)), len(CODES)))
     weights[0, CODES.index("sin2")] = 1.0
     return Network(limit, mean, deviation, weights)
-
-
-def _loss_sums(rows: DataFrame, network: Network, objective: Objective) -> np.ndarray | None:
-    """One pass for the curvature of the loss, bordered by its gradient, with the loss itself in the corner."""
-
-    def of_poses(poses: np.ndarray) -> np.ndarray:
-        features = network.features(poses[:, :2])
-        residuals, slopes = objective(features @ network.weights, poses)
-        losses = np.sqrt((residuals**2).sum(axis=1) + _SMOOTHING**2)
-        # Outputs are linear in the weights, so both derivatives are those by output, times the features.
-        weighted = slopes.mT / losses[:, None, None]
-        gradient = (features.T @ (weighted @ residuals[:, :, None])[:, :, 0]).reshape(-1, 1)
-        by_output = (weighted @ slopes).reshape(len(poses), -1, 1) * features[:, None, :]
-        curvature = np.tensordot(features, by_output, (0, 0)).reshape(len(gradient), len(CODES), -1).mT
-        return np.block([[curvature.reshape(len(gradient), -1), gradient], [gradient.T, losses.sum()]])
-
-    def of_batch(batch: np.ndarray) -> np.ndarray:
-        return sum(map(of_poses, np.array_split(batch, len(batch) // _POSES_AT_ONCE + 1)))
-
-    sums, weights = reduce_matrix(rows, of_batch), network.weights.reshape(-1, 1)
-    decay = np.block([[np.eye(len(weights)), weights], [weights.T, weights.T @ weights / 2]])
-    return None if sums is None else sums + WEIGHT_DECAY * decay
-
-
-def _step(sums: np.ndarray, damping: float) -> np.ndarray:
-    curvature, gradient = sums[:-1, :-1], sums[:-1, -1]
-    return -np.linalg.solve(curvature + damping * curvature.diagonal().mean() * np.eye(len(gradient)), gradient)

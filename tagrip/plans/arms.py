@@ -98,6 +98,11 @@ def arm_training_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return arm_models.compare_training(read_table(spark, data_dir, POSES), scratch_folder(spark, "arm-models"))
 
 
+def seven_joint_inverse_kinematics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven-joint arm's learned and then refined angles for each test position, with their misses."""
+    return arm_models.train_spatial(read_table(spark, data_dir, POSES), scratch_folder(spark, "spatial-model"))
+
+
 def arm_linear_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test predictions of a linear fit of the seven-joint arm's tip position."""
     return arm_models.train_linear_baseline(read_table(spark, data_dir, POSES), scratch_folder(spark, "arm-baseline"))

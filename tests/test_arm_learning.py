@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from tagrip.jobs import arm_dataset, arm_models
 from tagrip.operators.arms import poses as pose_operators
 from tagrip.operators.arms.clustering import fit_centres
+from tagrip.operators.arms.spatial import LIMITS, LINKS, SpatialModel
+from tagrip.operators.arms.training import NotSettled
 from tagrip.plans import arms
+from tagrip.sources.model_files import load_model
 from tagrip.sources.tables import SCHEMAS, read_table
 from tests.helpers import assert_same_rows, complete_poses
 
@@ -129,8 +132,9 @@ def test_the_data_set_is_clustered_paired_and_exported(spark, tables, tmp_path,
     )
     figures = paired["distance"].agg(["mean", "min", "max"])
     assert_same_rows(spark.read.parquet(f"{tmp_path}/pair_statistics"), [(len(pairs) // 2, *figures)])
-    summary = arms.pose_cluster_summary(spark, tables(data)).drop("mean_distance", "radius")
-    assert_same_rows(summary, [(number, int((clusters == number).sum()), *means[number]) for number in range(8)])
+    away = pd.Series(np.linalg.norm(positions - means[clusters], axis=1)).groupby(clusters)
+    expected = [(number, len(its), *means[number], its.mean(), its.max()) for number, its in away]
+    assert_same_rows(arms.pose_cluster_summary(spark, tables(data)), expected)
 
 
 @pytest.mark.parametrize("data", DATA)
@@ -209,6 +213,50 @@ def test_supervised_training_copes_with_both_elbow_directions(spark, tables, tmp
     assert mean_miss < 20 and mean_elbow < -45
 
 
+def tip_of(angles, links):
+    x = y = z = 0.0
+    for joint, link in reversed(list(enumerate(links))):
+        z, cos, sin = z + link, np.cos(np.radians(angles[joint])), np.sin(np.radians(angles[joint]))
+        x, y, z = (x * cos + z * sin, y, z * cos - x * sin) if joint % 2 else (x * cos - y * sin, x * sin + y * cos, z)
+    return np.array([x, y, z]).T
+
+
+@pytest.mark.parametrize(
+    ("data", "links", "limits"),
+    [("sf0.01", LINKS, LIMITS), ("awkward", LINKS, LIMITS), ("sf0.001", (170.0,) * 7, (180.0, 120.0) * 3 + (0.0,))],
+)
+def test_the_seven_joint_arm_reaches_held_out_positions(spark, tables, tmp_path, data, links, limits):
+    poses = read_table(spark, tables(data), "arm_poses")
+    result = by_pose(arm_models.train_spatial(poses, str(tmp_path), links, limits))
+    wanted = by_pose(poses).query("joints == 7 and is_test")[XYZ].pipe(lambda xyz: xyz[np.isfinite(xyz).all(axis=1)])
+    assert result.index.equals(wanted.index) and (result["miss_after"] <= result["miss_before"]).all()
+    for column, stage in (("predicted", "before"), ("refined", "after")):
+        angles = np.stack(result[column])
+        errors = tip_of(angles.T, links) - wanted
+        assert (abs(angles) <= limits).all() and np.allclose(result[f"miss_{stage}"], np.linalg.norm(errors, axis=1))
+        metrics = spark.read.parquet(f"{tmp_path}/metrics").where(F.col("stage") == stage)
+        expected = [(axis, errors[axis].abs().mean(), result[f"miss_{stage}"].mean()) for axis in XYZ]
+        assert_same_rows(metrics.select("axis", "mae", "mean_miss"), expected)
+    assert data == "awkward" or (result["miss_before"].median() < 50 and result["miss_after"].median() < 1)
+
+
+def test_the_seven_joint_model_sees_neither_angles_nor_test_poses(spark, tables, tmp_path):
+    poses = read_table(spark, tables("sf0.001"), "arm_poses")
+    moved = poses.drop("angles").withColumn("x", F.expr("if(is_test, x * 1e200, x)"))
+    for name, rows in (("original", poses), ("moved", moved)):
+        assert arm_models.train_spatial(rows, f"{tmp_path}/{name}").where("NOT miss_after <= miss_before").isEmpty()
+    first, second = (load_model(spark, SpatialModel, f"{tmp_path}/{name}/model") for name in ("original", "moved"))
+    assert np.array_equal(first.weights, second.weights)
+
+
+def test_a_fit_that_has_not_settled_is_an_error(spark, tables, monkeypatch):
+    monkeypatch.setattr("tagrip.operators.arms.training.MAX_PASSES", 1)
+    monkeypatch.setattr("tagrip.operators.arms.clustering.MAX_PASSES", 0)
+    for query in (arms.arm_self_supervised_train, arms.pose_kmeans):
+        with pytest.raises(NotSettled):
+            query(spark, tables("sf0.001"))
+
+
 def test_refining_helps_both_ways_of_training(spark, tables):
     first, second = arms.arm_training_comparison(spark, tables("sf0.01")).collect()
     assert {first.method, second.method} == {"supervised", "self_supervised"} and first.n == second.n
@@ -227,6 +275,7 @@ def test_refining_helps_both_ways_of_training(spark, tables):
         arms.arm_model_train,
         arms.arm_self_supervised_train,
         arms.arm_linear_baseline,
+        arms.seven_joint_inverse_kinematics,
     ],
 )
 def test_no_poses_give_no_rows(spark, tables, query):
