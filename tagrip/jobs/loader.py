@@ -4,17 +4,17 @@ from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagrip.functions.clock import Moment
+from tagrip.functions.clock import Moment, parse_time
 from tagrip.functions.names import quoted
 from tagrip.operators.conform import conform
 from tagrip.operators.joins import look_up
 from tagrip.operators.merge import has_whole_key, unseen_rows, update, upsert
 from tagrip.session import run_together
 from tagrip.sources.records import as_rows
-from tagrip.sources.stored_table import StoredTable
+from tagrip.sources.stored_table import StoredTable, Transform
 
 LOAD_REPORT = """table_name string, rows_before bigint, inserted bigint, updated bigint, ignored bigint,
     rejected bigint, rows_after bigint"""
@@ -75,8 +75,8 @@ class Batch:
 def load(batch: Batch, target: Target, **notes: object) -> DataFrame:
     """Write a batch to one table, all or nothing, and return the rows that were written.
 
-    Those are the added rows under Append and IgnoreConflicts, and otherwise the whole table;
-    UpdateOnly flags them as ``updated`` or not.
+    Those are the added rows and, under Upsert and UpdateOnly, all rows of the files that hold one
+    of the batch's keys. UpdateOnly flags them as ``updated`` or not. Other files stay as they are.
     """
     table, order, schema = target.table, batch.order, target.table.version().schema
 
@@ -91,41 +91,61 @@ def load(batch: Batch, target: Target, **notes: object) -> DataFrame:
             return table.extend(lambda stored: unseen_rows(stored, shaped(), keys, order), **notes)
         case Upsert(keys, always, unless_null, reject_null_keys):
             rows = shaped().where(has_whole_key(keys)) if reject_null_keys else shaped()
-            return table.rewrite(lambda stored: upsert(stored, rows, keys, order, always, unless_null), **notes)
+            return table.patch(
+                _with_keys_of(rows, keys), lambda old: upsert(old, rows, keys, order, always, unless_null), **notes
+            )
         case UpdateOnly(keys, columns):
             rows = shaped(pad=set(schema.names) - {*keys, *columns, order})
-            return table.rewrite(lambda stored: update(stored, rows, keys, order, columns), **notes)
+            return table.patch(_with_keys_of(rows, keys), lambda old: update(old, rows, keys, order, columns), **notes)
     raise TypeError(f"unknown conflict rule {target.rule!r}")
 
 
 def load_all(batch: Batch, targets: Mapping[str, Target]) -> DataFrame:
     """Load several tables side by side, and report per table what became of the batch's distinct rows.
 
-    Each table notes a fingerprint of its last batch and does not take the same batch again. So
-    after a failure the whole load can be repeated, even where rows without a key were inserted.
+    Each table notes its last load: the batch's fingerprint, its load time and the rule. It does not
+    take the same load again. So after a failure the whole load can be repeated with the same load
+    time, even where rows without a key were inserted.
     """
-    spark = batch.rows.sparkSession
-    hashes = batch.rows.select(quoted(batch.order), F.xxhash64("*").alias("_hash")).distinct()
-    distinct_rows, checksum = hashes.selectExpr("count(*)", "bit_xor(_hash)").first()
-    loads = {name: partial(_load_once, batch, target, distinct_rows, checksum) for name, target in targets.items()}
+    spark, order = batch.rows.sparkSession, quoted(batch.order)
+    rejections = [_is_rejected(target).alias(f"_rejected{place}") for place, target in enumerate(targets.values())]
+    hashes = batch.rows.select(order, F.xxhash64("*").alias("_hash"), *rejections).distinct()
+    figures = hashes.select(F.count("*"), F.bit_xor("_hash"), *map(F.count_if, hashes.columns[2:])).first()
+    distinct_rows, checksum, *rejected = figures
+    loads = {
+        name: partial(_load_once, batch, target, distinct_rows, checksum, rejects)
+        for (name, target), rejects in zip(targets.items(), rejected, strict=True)
+    }
     reports = [{"table_name": name, **counts} for name, counts in run_together(spark, loads).items()]
     return as_rows(spark, reports, LOAD_REPORT)
 
 
-def _load_once(batch: Batch, target: Target, distinct_rows: int, checksum: int | None) -> dict[str, int]:
-    table, fingerprint = target.table, f"{distinct_rows}:{checksum}"
-    if table.version().notes.get("last_load") != fingerprint:
-        load(batch, target, last_load=fingerprint, rows_before=table.read().count())
+def _with_keys_of(rows: DataFrame, keys: Sequence[str]) -> Transform:
+    return lambda stored: look_up(stored, rows.select(*map(quoted, keys)).distinct(), keys, "left_semi")
+
+
+def _is_rejected(target: Target) -> Column:
+    """True for the batch rows that the target refuses, in terms of the batch's own column names."""
+    if not (isinstance(target.rule, Upsert) and target.rule.reject_null_keys):
+        return F.lit(False)
+    batch_names = {renamed: name for name, renamed in target.renames.items()}
+    return ~has_whole_key([batch_names.get(key, key) for key in target.rule.keys])
+
+
+def _load_once(batch: Batch, target: Target, distinct_rows: int, checksum: int | None, rejected: int) -> dict[str, int]:
+    load_time = batch.load_time and parse_time(batch.load_time)
+    table, identity = target.table, f"{distinct_rows}:{checksum} at {load_time} by {target.rule} {dict(target.renames)}"
+    if table.version().notes.get("last_load") != identity:
+        load(batch, target, last_load=identity, rows_before=table.read().count())
     before, after = table.version().notes["rows_before"], table.read().count()
 
     rows, order = batch.rows.withColumnsRenamed(dict(target.renames)), quoted(batch.order)
     not_inserted = distinct_rows - (after - before)
-    updated = ignored = rejected = 0
+    updated = ignored = 0
     match target.rule:
         case IgnoreConflicts():
             ignored = not_inserted
-        case Upsert(keys, reject_null_keys=rejects):
-            rejected = rows.where(~has_whole_key(keys)).select(order).distinct().count() if rejects else 0
+        case Upsert():
             updated = not_inserted - rejected
         case UpdateOnly(keys):
             stored_keys = table.read().select(*map(quoted, keys)).distinct()

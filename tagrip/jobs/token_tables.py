@@ -47,7 +47,7 @@ def listings(spark: SparkSession, store: str) -> Target:
 
 
 def load_feed(feed: DataFrame, store: str, initial: str, load_time: Moment) -> DataFrame:
-    """Load the feed into all three tables and report on each. A failed load can simply be run again."""
+    """Load the feed into all three tables and report on each. Repeat a failed load with the same load time."""
     spark = feed.sparkSession
     targets = {
         "tokens": tokens(spark, store, initial),

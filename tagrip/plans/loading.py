@@ -1,6 +1,7 @@
 """Queries that load a batch into a stored table and show the result."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tagrip.functions.clock import Moment
 from tagrip.jobs import token_tables
@@ -58,16 +59,15 @@ def merge_update_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts after each has been given the tags of its last well-formed reply."""
     replies = with_parsed_tags(read_table(spark, data_dir, "label_responses")).where("status = 'ok'")
     target = Target(working_copy(spark, data_dir, "posts"), UpdateOnly(["post_id"], ["tags"]))
-    return load(Batch(replies, "response_id"), target).select(
-        "post_id", "content", "posted_at", "author", "tags", "updated"
-    )
+    updated = _after_update(Batch(replies, "response_id"), target)
+    return updated.select("post_id", "content", "posted_at", "author", "tags", "updated")
 
 
 def merge_update_natural_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive after taking over the tags of live posts with the same content, time and author."""
     labelled = read_table(spark, data_dir, "posts").where("tags IS NOT NULL")
     rule = UpdateOnly(["posted_at", "author", "content"], ["tags"])
-    return load(Batch(labelled, "post_id"), Target(working_copy(spark, data_dir, "archive_posts"), rule))
+    return _after_update(Batch(labelled, "post_id"), Target(working_copy(spark, data_dir, "archive_posts"), rule))
 
 
 def token_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,3 +80,7 @@ def token_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def _after_feed(target: Target, data_dir: str, load_time: Moment) -> DataFrame:
     load(token_tables.feed_batch(read_table(target.table.spark, data_dir, "token_feed"), load_time), target)
     return target.table.read()
+
+
+def _after_update(batch: Batch, target: Target) -> DataFrame:
+    return load(batch, target).unionByName(target.table.untouched().withColumn("updated", F.lit(False)))

@@ -90,6 +90,11 @@ class StoredTable:
         current = self.version()
         return self._scan(current.schema, current.paths)
 
+    def untouched(self) -> DataFrame:
+        """The current rows that the last write left where they were."""
+        current = self.version()
+        return self._scan(current.schema, current.paths[:-1])
+
     def append(self, rows: DataFrame, **notes: Any) -> DataFrame:
         """Add rows without reading the stored ones."""
         return self._append(self.version(), rows, notes)

@@ -80,6 +80,27 @@ def test_loading_in_parts_and_again_gives_the_same_tables(spark, tables, tmp_pat
         assert_matches_sql(StoredTable(spark, f"{store}/{name}").read(), sql, data)
 
 
+def test_the_same_feed_at_a_later_time_is_a_new_load(spark, tmp_path):
+    target = Target(
+        StoredTable(spark, str(tmp_path)).create("id long, loaded_at timestamp_ntz"), Upsert(["id"], ["loaded_at"])
+    )
+    feed = spark.range(3).selectExpr("id", "id AS place")
+    reports = [load_all(Batch(feed, "place", datetime(2024, 11, day)), {"t": target}).first() for day in (16, 16, 17)]
+    assert [(report.inserted, report.updated) for report in reports] == [(3, 0), (3, 0), (0, 3)]
+    assert_same_rows(target.table.read(), [(key, datetime(2024, 11, 17)) for key in range(3)])
+    assert target.table.version().number == 3
+
+
+@pytest.mark.parametrize("rule", [Upsert(["id"], ["value"]), UpdateOnly(["id"], ["value"])])
+def test_a_batch_of_one_key_keeps_the_other_files(spark, tmp_path, rule):
+    four_files = spark.range(40, numPartitions=4).selectExpr("id", "0 AS value")
+    table = StoredTable(spark, str(tmp_path)).create_from(four_files)
+    before = set(table.read().inputFiles())
+    load(Batch(spark.range(25, 26).selectExpr("id", "1 AS value", "0 AS place"), "place"), Target(table, rule))
+    assert len(before & set(table.read().inputFiles())) == 3 and table.untouched().count() == 30
+    assert_same_rows(table.read(), [(key, int(key == 25)) for key in range(40)])
+
+
 def test_conforming_drops_adds_reorders_and_cleans(spark):
     target = StructType.fromDDL(
         "id bigint, tags array<string>, price double, rank int, note string, loaded_at timestamp_ntz"
