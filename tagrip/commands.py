@@ -1,31 +1,32 @@
 """The jobs as a scheduler runs them: from paths and plain values to results that stay."""
 
 import json
-import os
 from datetime import timedelta
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagrip.functions.clock import utc_now
+from tagrip.functions.clock import ticks, utc_now
 from tagrip.jobs import arm_dataset, arm_models, attrition, labelling, token_tables
 from tagrip.operators.posts.labellers import BATCH_SIZE, Labeller, model_labeller, retrying_labeller, rules_labeller
-from tagrip.operators.posts.language_model import ChatEndpoint
+from tagrip.operators.posts.language_model import TaggingPrompt
+from tagrip.operators.posts.model_calls import ChatEndpoint, configured_model
+from tagrip.operators.posts.trending import rising_tags
 from tagrip.plans import trends
 from tagrip.plans.arms import SEED
 from tagrip.sources.stored_table import StoredTable
 from tagrip.sources.tables import FILES_PER_BATCH, read_table, run_sql, stream_table, table_path
 from tagrip.streaming import devices
+from tagrip.streaming.label_trends import LabelTrendService
 from tagrip.streaming.labelling import LabelService, ReplyMonitor
 from tagrip.streaming.standing_job import StandingJob
 from tagrip.streaming.trends import HourlyTotals, TrendRefresher
 from tagrip.streaming.upserts import token_upserter
 
 LabellerName = Literal["replies", "rules", "model"]
-ModelKind = Literal["supervised", "self-supervised", "linear"]
-StreamName = Literal[
-    "labels", "replies", "hourly-totals", "trends", "tokens", "throttle", "light", "proximity", "states", "gestures"
-]
+ModelKind = Literal["supervised", "self-supervised", "linear", "seven-joint"]
+DeviceStream = Literal["throttle", "light", "proximity", "states", "gestures"]
+StreamName = Literal["labels", "replies", "hourly-totals", "trends", "tokens", DeviceStream]
 
 
 def label(
@@ -41,6 +42,26 @@ def label(
     return labelling.run_labelling(posts, chosen, now or utc_now(), f"{store}/labelling", batch_size or None).changes
 
 
+def label_within_rules(spark: SparkSession, data_dir: str, store: str, labeller: LabellerName = "replies") -> DataFrame:
+    """Label the whole backlog in the store, keeping only what the banned list and the spellings allow."""
+    posts, chosen = _stored_posts(spark, data_dir, store), _labeller(spark, data_dir, labeller)
+    return labelling.label_within_rules(posts, chosen, read_table(spark, data_dir, "tag_vocabulary"))
+
+
+def rank(spark: SparkSession, store: str, base_time: str = "") -> DataFrame:
+    """The ten-day top 20 of the posts in a store, or in the folder of a standing labeller."""
+    return rising_tags(StoredTable(spark, f"{store}/posts").read(), base_time or utc_now())
+
+
+def label_and_rank(
+    spark: SparkSession, data_dir: str, folder: str, every_minutes: float = 5.0, labeller: LabellerName = "replies"
+) -> DataFrame:
+    """Keep labelling arriving posts and publishing their top 20; with 0 minutes, do so once."""
+    service = LabelTrendService(spark, folder, lambda _: _labeller(spark, data_dir, labeller))
+    run_times = ticks(timedelta(minutes=every_minutes)) if every_minutes else [utc_now()]
+    return service.serve(stream_table(spark, data_dir, "posts"), run_times).rankings.read()
+
+
 def clean_reposts(spark: SparkSession, data_dir: str, store: str, now: str = "") -> DataFrame:
     """Take quoted handles out of the tags of the last day's reposts in the store."""
     return labelling.clean_reposts(_stored_posts(spark, data_dir, store), now or utc_now()).changes
@@ -48,7 +69,7 @@ def clean_reposts(spark: SparkSession, data_dir: str, store: str, now: str = "")
 
 def summarise(spark: SparkSession, data_dir: str, base_time: str = trends.DIGEST_TIME) -> DataFrame:
     """Have the configured language model summarise the three-day top 20."""
-    return trends.tag_model_summaries(spark, data_dir, base_time, _configured_model())
+    return trends.tag_model_summaries(spark, data_dir, base_time, _required_model())
 
 
 def load_feed(spark: SparkSession, data_dir: str, store: str, load_time: str = "") -> DataFrame:
@@ -78,6 +99,7 @@ def train(spark: SparkSession, data_dir: str, folder: str, kind: ModelKind = "su
         "supervised": arm_models.train_supervised,
         "self-supervised": arm_models.train_self_supervised,
         "linear": arm_models.train_linear_baseline,
+        "seven-joint": arm_models.train_spatial,
     }
     return jobs[kind](read_table(spark, data_dir, "arm_poses"), folder)
 
@@ -97,9 +119,17 @@ def follow(
     job.start(arriving, timedelta(minutes=every_minutes) or None).awaitTermination()
 
 
+def replay(
+    spark: SparkSession, stream: DeviceStream, data_dir: str, folder: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Run or resume a device job over a finished log whose files are in any order, and give all its events."""
+    table, follower = _device_follower(spark, stream, folder)
+    return follower.replay(read_table(spark, data_dir, table), files_per_batch).final_events()
+
+
 def sql(spark: SparkSession, data_dir: str, statement: str, tables: str = "posts", parameters: str = "{}") -> DataFrame:
-    """Run SQL over the comma-separated tables, binding its :name markers from a JSON object."""
-    return run_sql(spark, data_dir, statement, tables.split(","), **json.loads(parameters))
+    """Run SQL over the comma-separated tables, binding :name markers from a JSON object, or ? from a list."""
+    return run_sql(spark, data_dir, statement, tables.split(","), json.loads(parameters))
 
 
 def show_table(spark: SparkSession, path: str) -> DataFrame:
@@ -112,7 +142,7 @@ def _standing_job(
 ) -> tuple[str, StandingJob]:
     match stream:
         case "labels":
-            return "posts", LabelService(spark, folder, _labeller(spark, data_dir, labeller))
+            return "posts", LabelService(spark, folder, lambda posts: _labeller(spark, data_dir, labeller)(posts))
         case "replies":
             return "label_responses", ReplyMonitor(spark, folder)
         case "hourly-totals":
@@ -121,8 +151,12 @@ def _standing_job(
             return "posts", TrendRefresher(spark, folder)
         case "tokens":
             return "token_feed", token_upserter(spark, folder, table_path(data_dir, "tokens"))
-        case "gestures":
-            return "gesture_reads", devices.DeviceFollower(spark, folder, devices.GESTURES)
+    return _device_follower(spark, stream, folder)
+
+
+def _device_follower(spark: SparkSession, stream: DeviceStream, folder: str) -> tuple[str, devices.DeviceFollower]:
+    if stream == "gestures":
+        return "gesture_reads", devices.DeviceFollower(spark, folder, devices.GESTURES)
     detectors = {
         "throttle": devices.THROTTLED_SAMPLES,
         "light": devices.SIGNAL_CHANGES,
@@ -140,11 +174,12 @@ def _labeller(spark: SparkSession, data_dir: str, name: LabellerName) -> Labelle
     if name == "replies":
         return retrying_labeller(read_table(spark, data_dir, "label_responses"))
     vocabulary = read_table(spark, data_dir, "tag_vocabulary")
-    return rules_labeller(vocabulary) if name == "rules" else model_labeller(vocabulary, _configured_model())
+    if name == "rules":
+        return rules_labeller(vocabulary)
+    return model_labeller(TaggingPrompt(vocabulary), _required_model())
 
 
-def _configured_model() -> ChatEndpoint:
-    url, name = os.getenv("TAGRIP_MODEL_URL"), os.getenv("TAGRIP_MODEL_NAME")
-    if not (url and name):
+def _required_model() -> ChatEndpoint:
+    if not (model := configured_model()):
         raise RuntimeError("set TAGRIP_MODEL_URL and TAGRIP_MODEL_NAME to use a language model")
-    return ChatEndpoint(url, name, os.getenv("TAGRIP_MODEL_KEY"))
+    return model

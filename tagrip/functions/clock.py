@@ -1,6 +1,8 @@
 """Arithmetic on zoneless timestamps that gives the same answer in every session time zone."""
 
+from collections.abc import Iterator
 from datetime import UTC, datetime, timedelta
+from time import sleep
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +20,13 @@ def utc_now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 
 
+def ticks(interval: timedelta) -> Iterator[datetime]:
+    """The current time, again and again, waiting until the interval has passed since the last."""
+    while True:
+        yield (now := utc_now())
+        sleep(max(0.0, (now + interval - utc_now()).total_seconds()))
+
+
 def parse_time(moment: Moment) -> datetime:
     """Read 'YYYY-MM-DD HH:MM:SS' text; anything else but a zoneless datetime is a ValueError."""
     if isinstance(moment, str):

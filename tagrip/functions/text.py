@@ -48,6 +48,11 @@ def reposted_handle(content: Column) -> Column:
     return F.when(is_repost(content), F.lower(F.regexp_extract(content, REPOST_PREFIX, 1)))
 
 
+def or_none(text: Column | str) -> Column:
+    """The text, with null written out as 'None' for a reader."""
+    return F.coalesce(text, F.lit("None"))
+
+
 def strip_blanks(text: Column) -> Column:
     """Remove leading and trailing spaces, tabs and line breaks."""
     return F.btrim(text, F.lit(" \t\r\n"))

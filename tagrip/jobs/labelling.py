@@ -7,17 +7,17 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tagrip.functions.clock import Moment, parse_time, time_literal
 from tagrip.operators.conform import conform
 from tagrip.operators.merge import update
 from tagrip.operators.posts.labellers import BATCH_SIZE, Labeller, backlog, label_all
 from tagrip.operators.posts.reposts import is_recent_repost, strip_reposted_handles
+from tagrip.operators.posts.vocabulary import enforce_rules
 from tagrip.sources.csv_files import write_csv
 from tagrip.sources.lease import lease
 from tagrip.sources.records import as_rows
-from tagrip.sources.scratch import cached, write_and_read
+from tagrip.sources.scratch import cached, materialise, scratch_folder, write_and_read
 from tagrip.sources.stored_table import StoredTable
 
 log = logging.getLogger(__name__)
@@ -46,9 +46,10 @@ def run_labelling(
 ) -> Outcome:
     """Label the newest ``batch_size`` waiting posts, or all of them, and clean the last day's reposts.
 
-    Both changes are committed as one. A post whose labelling fails stays in the backlog. The
-    batch is kept in a new folder of ``output_dir``, and the table ``runs`` there gains a
-    completion record. While another run is at work on the table, AlreadyRunning is raised.
+    Both changes are committed as one, and only files in which tags change are rewritten. A post
+    whose labelling fails stays in the backlog. The batch is kept in a new folder of ``output_dir``,
+    and the table ``runs`` there gains a completion record. While another run is at work on the
+    table, AlreadyRunning is raised.
 
     The outcome's changes have post_id, tags, taken, handle and removed.
     """
@@ -61,15 +62,15 @@ def run_labelling(
         if csv_copy:
             write_csv(batch.select(*stored.columns), f"{folder}/batch_csv")
 
-        def relabelled(rows: DataFrame) -> DataFrame:
-            return update(rows, batch, ["post_id"], "post_id", ["tags"]).withColumnRenamed("updated", "taken")
-
-        written = posts.patch(
-            lambda rows: relabelled(rows).where(F.col("taken") | is_recent_repost(time_literal(now))),
-            lambda rows: strip_reposted_handles(relabelled(rows), time_literal(now)),
-        )
-        changes = written.where("taken OR handle IS NOT NULL").select("post_id", "tags", "taken", "handle", "removed")
-        counts = _count(changes, "count_if(taken) AS taken", "count_if(taken AND tags IS NOT NULL) AS labelled")
+        # The batch lacks nothing that the cleanup needs, so the outcome is known before anything is stored.
+        clock = time_literal(now)
+        reposts = stored.where(is_recent_repost(clock)).join(batch.select("post_id"), "post_id", "left_anti")
+        both = batch.selectExpr(*stored.columns, "true AS taken").union(reposts.selectExpr("*", "false AS taken"))
+        changes = strip_reposted_handles(both, clock).select("post_id", "tags", "taken", "handle", "removed")
+        figures = "count_if(taken) AS taken", "count_if(taken AND tags IS NOT NULL) AS labelled"
+        changes, counts = _counted(changes, f"{folder}/changes", *figures)
+        if counts["labelled"] or counts["reposts_cleaned"]:
+            _store_tags(posts, changes.where("taken AND tags IS NOT NULL OR removed > 0"))
         record = {"clock_time": now, "folder": folder, **counts, "elapsed_seconds": time.monotonic() - started}
         StoredTable(spark, f"{output_dir}/runs").create(RUN_RECORD).append(as_rows(spark, [record], RUN_RECORD))
     log.info("labelling run finished: %s", record)
@@ -82,15 +83,36 @@ def clean_reposts(posts: StoredTable, now: Moment) -> Outcome:
     The outcome's changes have post_id, handle, tags and removed for every matched repost.
     """
     clock = time_literal(now)
-    written = posts.patch(
-        lambda rows: rows.where(is_recent_repost(clock)), lambda rows: strip_reposted_handles(rows, clock)
-    )
-    changes = written.where("handle IS NOT NULL").select("post_id", "handle", "tags", "removed")
-    counts = _count(changes)
+    reposts = strip_reposted_handles(posts.read().where(is_recent_repost(clock)), clock)
+    folder = scratch_folder(posts.spark, "reposts")
+    changes, counts = _counted(reposts.select("post_id", "handle", "tags", "removed"), folder)
+    if counts["reposts_cleaned"]:
+        _store_tags(posts, changes.where("removed > 0"))
     log.info("repost cleanup finished: %s", counts)
     return Outcome(changes, counts)
 
 
+def label_within_rules(posts: StoredTable, labeller: Labeller, vocabulary: DataFrame) -> DataFrame:
+    """Label the whole backlog and store only what the tag rules allow; labelled posts stay as they are.
+
+    Returns post_id, tags and rejected for each post taken. Where the labeller failed both are
+    null, and the post stays in the backlog.
+    """
+    waiting = posts.read().where("tags IS NULL").select("post_id", "content", "tags")
+    judged = enforce_rules(materialise(label_all(waiting, labeller), "raw-labels"), vocabulary)
+    judged = materialise(judged, "judged-labels")
+    _store_tags(posts, judged.where("tags IS NOT NULL"))
+    return judged
+
+
+def _store_tags(posts: StoredTable, changed: DataFrame) -> None:
+    """Commit new tags by post_id, rewriting only the files that hold one of the posts."""
+    posts.patch(
+        lambda rows: rows.join(changed.select("post_id"), "post_id", "left_semi"),
+        lambda rows: update(rows, changed, ["post_id"], "post_id", ["tags"]).drop("updated"),
+    )
+
+
 def _label_batch(stored: DataFrame, labeller: Labeller, size: int | None, path: str) -> DataFrame:
     """Label and write the batch before anything uses it, so that no post is sent to a model twice."""
 
@@ -103,5 +125,6 @@ def _label_batch(stored: DataFrame, labeller: Labeller, size: int | None, path:
         return labelled(newest)
 
 
-def _count(changes: DataFrame, *figures: str) -> dict[str, int]:
-    return changes.selectExpr(*figures, *_REPOST_COUNTS).first().asDict()
+def _counted(changes: DataFrame, path: str, *figures: str) -> tuple[DataFrame, dict[str, int]]:
+    written = write_and_read(changes, path)
+    return written, written.selectExpr(*figures, *_REPOST_COUNTS).first().asDict()

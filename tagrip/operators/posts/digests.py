@@ -1,15 +1,20 @@
 """Gathering the posts behind a tag, and summarising them without a language model."""
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagrip.functions.clock import Moment, time_text, within_look_back
-from tagrip.functions.text import ascii_lower, strip_blanks, words
+from tagrip.functions.clock import Moment, slot_number, time_text, within_look_back
+from tagrip.functions.text import ascii_lower, or_none, strip_blanks, words
 from tagrip.operators.joins import look_up
 from tagrip.operators.posts.tags import latest_per_text, mentions
 from tagrip.operators.posts.trending import THREE_DAYS
+from tagrip.operators.running_totals import with_starts
 from tagrip.sources.scratch import materialise
 
+_SLICE = timedelta(minutes=1)
+
 
 def digest_entries(posts: DataFrame, tags: DataFrame, base_time: Moment) -> DataFrame:
     """One row per distinct text that a chosen tag had in the three days before the base time.
@@ -31,19 +36,28 @@ def digest_lists(entries: DataFrame) -> DataFrame:
 
 def digest_texts(entries: DataFrame) -> DataFrame:
     """One row per tag with a line '- [time] author: content' for each entry, oldest first."""
-    absent = F.lit("None")
-    lines = F.transform(
-        "entries",
-        lambda entry: F.format_string(
-            "- [%s] %s: %s\n",
-            time_text(entry["posted_at"]),
-            F.coalesce(entry["author"], absent),
-            F.coalesce(entry["content"], absent),
-        ),
-    )
-    return _in_order(entries).select(
-        "tag", F.expr("bigint(size(entries)) AS post_count"), F.array_join(lines, "").alias("digest")
+    lines = F.array_join(F.transform("entries", _line), "")
+    return _in_order(entries).select("tag", F.expr("bigint(size(entries)) AS post_count"), lines.alias("digest"))
+
+
+def digest_parts(entries: DataFrame, characters: int) -> DataFrame:
+    """Each tag's digest text in consecutive parts of at most so many characters: tag, part from 0, and text.
+
+    No step holds a whole digest. Parts end between lines, unless a line fills more than half a part.
+    """
+    half = characters // 2
+    entry = F.struct("posted_at", "content", "author")
+    lines = entries.select("tag", entry.alias("entry"), slot_number(F.col("posted_at"), _SLICE).alias("slice_no"))
+    pieces = (
+        lines.withColumn("line", _line(F.col("entry")))
+        .withColumn("line_no", F.row_number().over(Window.partitionBy("tag", "slice_no").orderBy("entry")))
+        .withColumn("place", F.expr(f"explode(sequence(1, length(line), {half:d}))"))
+        .selectExpr("tag", "slice_no", "line_no", "place", f"substr(line, place, {half:d}) AS piece")
+        .withColumn("size", F.length("piece"))
     )
+    placed = with_starts(materialise(pieces, "digest-pieces"), "size", ["tag"], "slice_no", ["line_no", "place"])
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("start", "piece")))["piece"], "")
+    return placed.groupBy("tag", F.expr(f"start DIV {half:d} AS part")).agg(text.alias("text"))
 
 
 def extractive_summaries(posts: DataFrame) -> DataFrame:
@@ -71,5 +85,10 @@ def extractive_summaries(posts: DataFrame) -> DataFrame:
     )
 
 
+def _line(entry: Column) -> Column:
+    author, content = or_none(entry["author"]), or_none(entry["content"])
+    return F.format_string("- [%s] %s: %s\n", time_text(entry["posted_at"]), author, content)
+
+
 def _in_order(entries: DataFrame) -> DataFrame:
     return entries.groupBy("tag").agg(F.expr("sort_array(collect_list(struct(posted_at, content, author))) AS entries"))

@@ -1,7 +1,8 @@
 """The backlog of unlabelled posts, and interchangeable ways of labelling it.
 
 A labeller takes posts and returns at most one row for each: ``post_id``, ``tags`` (null if it
-failed), the number of ``attempts`` it made and the ``error`` of a failure.
+failed), the number of ``attempts`` it made and the ``error`` of a failure. Posts that were tried
+before come with their ``earlier_attempts``.
 """
 
 from collections.abc import Callable
@@ -10,10 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagrip.operators.joins import look_up
-from tagrip.operators.posts.language_model import Model, tag_with_model
+from tagrip.operators.posts.language_model import TaggingPrompt, tag_with_model
+from tagrip.operators.posts.model_calls import CallPolicy, Model
 from tagrip.operators.posts.replies import with_parsed_tags
 from tagrip.operators.posts.vocabulary import tag_by_rules
-from tagrip.operators.ranking import top
+from tagrip.operators.ranking import top_of_scan
 
 Labeller = Callable[[DataFrame], DataFrame]
 
@@ -23,7 +25,7 @@ BATCH_SIZE = 300
 def backlog(posts: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
     """The newest posts without tags, undated ones first. An empty list counts as labelled."""
     waiting = posts.where("tags IS NULL").select("post_id", "content", "posted_at", "author")
-    return top(waiting, [F.desc_nulls_first("posted_at"), F.col("post_id")], size)
+    return top_of_scan(waiting, [F.desc_nulls_first("posted_at"), F.col("post_id")], size)
 
 
 def label_all(posts: DataFrame, labeller: Labeller) -> DataFrame:
@@ -36,15 +38,9 @@ def label_all(posts: DataFrame, labeller: Labeller) -> DataFrame:
     )
 
 
-def label_missing(posts: DataFrame, labeller: Labeller) -> DataFrame:
-    """Like label_all, but posts that have tags keep them, with no attempts and without being shuffled."""
-    kept = posts.where("tags IS NOT NULL").selectExpr("*", "0 AS attempts", "NULL AS error")
-    return label_all(posts.where("tags IS NULL"), labeller).union(kept)
-
-
-def model_labeller(vocabulary: DataFrame, model: Model, calls_at_once: int | None = None) -> Labeller:
-    """Ask a language model once for each post."""
-    return lambda posts: tag_with_model(posts, vocabulary, model, calls_at_once).withColumn("attempts", F.lit(1))
+def model_labeller(prompt: TaggingPrompt, model: Model, policy: CallPolicy = CallPolicy()) -> Labeller:
+    """Ask a language model about each post; the policy's retries belong to that one attempt."""
+    return lambda posts: tag_with_model(posts, prompt, model, policy).withColumn("attempts", F.lit(1))
 
 
 def rules_labeller(vocabulary: DataFrame) -> Labeller:
@@ -65,7 +61,10 @@ def first_reply_labeller(replies: DataFrame) -> Labeller:
 
 
 def retrying_labeller(replies: DataFrame) -> Labeller:
-    """Replay a post's recorded replies by rising response_id until one is usable."""
+    """Replay a post's recorded replies by rising response_id until one is usable.
+
+    The replies that earlier attempts went through are not counted again.
+    """
 
     def label(posts: DataFrame) -> DataFrame:
         tries = _replies_to(posts, replies).distinct()
@@ -77,7 +76,12 @@ def retrying_labeller(replies: DataFrame) -> Labeller:
             .where("usable IS NULL OR response_id <= usable.response_id")
             .selectExpr("post_id", "usable.tags", "if(usable IS NULL, last_status, NULL) AS error")
         )
-        return counted.groupBy("post_id", "tags", "error").agg(F.expr("int(count(*)) AS attempts"))
+        answers = counted.groupBy("post_id", "tags", "error").agg(F.expr("int(count(*)) AS attempts"))
+        if "earlier_attempts" not in posts.columns:
+            return answers
+        return answers.join(posts.select("post_id", "earlier_attempts"), "post_id").selectExpr(
+            "post_id", "tags", "error", "greatest(attempts - earlier_attempts, 0) AS attempts"
+        )
 
     return label
 

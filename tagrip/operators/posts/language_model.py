@@ -1,33 +1,32 @@
-"""Asking a replaceable language model for tags and summaries.
+"""Asking a language model for the tags of posts and for summaries of digests."""
 
-A model is any picklable function from a Request to the text of its reply. The calls are made
-from Spark's tasks, and a call that fails costs only its own row.
-"""
+from dataclasses import dataclass
 
-import json
-import re
-import urllib.request
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field
-from typing import Any
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagrip.operators.expand import spread
-from tagrip.operators.posts.replies import MAX_TAGS, MIN_TAGS, TAG_CHARACTERS, with_parsed_tags
-from tagrip.operators.posts.vocabulary import SMALL_VOCABULARY, small_vocabulary, with_related_entries
+from tagrip.functions.text import or_none
+from tagrip.operators.joins import look_up
+from tagrip.operators.posts.digests import digest_parts
+from tagrip.operators.posts.model_calls import CallPolicy, Model, with_replies
+from tagrip.operators.posts.replies import MAX_TAGS, MIN_TAGS, TAG_CHARACTERS, is_well_formed, with_parsed_tags
+from tagrip.operators.ranking import top_of_scan
+from tagrip.sources.scratch import materialise
 
-TAGGING_INSTRUCTIONS = (
+TAGGING_INSTRUCTION = (
     "Tag this social post about traded tokens. Include every $cashtag, #hashtag and @handle in it, and the names "
     "of the projects it discusses, all in lower case. Prefer an existing tag to a new one that means the same, "
-    'and never give a banned tag. Answer with JSON of the form {"tags": ["..."]}. The tag lists are:\n'
+    'and never give a banned tag. Answer with JSON of the form {"tags": ["..."]}.'
 )
-SUMMARY_INSTRUCTIONS = "These social posts share one tag. Sum up briefly what a reader most needs to know from them."
+SUMMARY_INSTRUCTION = "These social posts share one tag. Sum up briefly what a reader most needs to know from them."
+MERGING_INSTRUCTION = "These are summaries of consecutive posts that share one tag. Merge them into one brief summary."
 TAGGING_TEMPERATURE = 0.3
 SUMMARY_TEMPERATURE = 0.6
 
+MAX_PROMPT_CHARACTERS = 16_000_000
+PART_CHARACTERS = 16_000
+SUMMARIES_PER_MERGE = 8
+
 # The agreed form of a tagging reply, as a JSON schema.
 REPLY_SCHEMA = {
     "type": "object",
@@ -44,132 +43,102 @@ REPLY_SCHEMA = {
 }
 
 
-@dataclass(frozen=True)
-class Request:
-    """One question to a model. ``schema`` is set where the reply must be JSON of that form."""
-
-    instructions: str
-    text: str
-    temperature: float
-    schema: dict[str, Any] | None = None
-
-
-Model = Callable[[Request], str]
+class PromptTooLong(ValueError):
+    """The tag lists and examples do not fit in a prompt; they are never shortened."""
 
 
 @dataclass(frozen=True)
-class ChatEndpoint:
-    """A model behind an HTTP service that speaks the common chat-completions protocol."""
-
-    url: str
-    model_name: str
-    api_key: str | None = field(default=None, repr=False)
-    timeout_seconds: float = 120.0
-
-    def __call__(self, request: Request) -> str:
-        turns = [{"role": "system", "content": request.instructions}, {"role": "user", "content": request.text}]
-        payload = {"model": self.model_name, "messages": turns, "temperature": request.temperature}
-        if request.schema:
-            payload["response_format"] = {
-                "type": "json_schema",
-                "json_schema": {"name": "reply", "schema": request.schema},
-            }
-        call = urllib.request.Request(self.url, json.dumps(payload).encode(), {"Content-Type": "application/json"})
-        if self.api_key:
-            call.add_unredirected_header("Authorization", f"Bearer {self.api_key}")
-        with urllib.request.urlopen(call, timeout=self.timeout_seconds) as response:
-            return json.load(response)["choices"][0]["message"]["content"]
-
-
-class OfflineModel:
-    """Stands in for a language model where there is none, for dry runs of the surrounding jobs.
-
-    It tags a post with its marked words and listed names, and sums up a digest by its last line.
-    """
-
-    def __init__(self) -> None:
-        self._instructions = ""
-        self._lists: dict[str, set[str]] = {}
-
-    def __call__(self, request: Request) -> str:
-        if request.schema is None:
-            return request.text.rpartition("\n- [")[2].partition("] ")[2]
-        if request.instructions != self._instructions:
-            lists = json.loads(request.instructions.removeprefix(TAGGING_INSTRUCTIONS))
-            self._instructions, self._lists = request.instructions, {kind: set(tags) for kind, tags in lists.items()}
-        words = re.findall(r"[$#@]?[a-z0-9_]+", request.text.lower())
-        names = self._lists["existing"].intersection([*words, *map(" ".join, zip(words, words[1:]))])
-        tags = names.union(word for word in words if word[0] in "$#@") - self._lists["banned"]
-        return json.dumps({"tags": sorted(tags)[:MAX_TAGS]})
-
-
-def tag_with_model(
-    posts: DataFrame,
-    vocabulary: DataFrame,
-    model: Model,
-    calls_at_once: int | None = None,
-    small: int = SMALL_VOCABULARY,
-) -> DataFrame:
-    """Per post_id, the ``tags`` that the model gives it, or else the ``error`` that prevented them.
+class TaggingPrompt:
+    """What the model is told with every post: an instruction, both whole tag lists and worked examples.
 
-    The prompt holds the whole vocabulary. One that is too large for a prompt is narrowed, for
-    each post, to the entries whose first word occurs in it.
+    ``examples`` has the columns content and tags. They are shown by rising ``pos`` if there is such a
+    column, and otherwise by content. Set ``max_characters`` to what the model can take.
     """
-    texts = posts.select("post_id", "content")
-    entries = small_vocabulary(vocabulary, small)
-    if entries is None:
-        texts, shared_lists = with_related_entries(texts, vocabulary), None
-    else:
-        lists = {
-            kind: sorted({entry.tag for entry in entries if entry.kind == kind}) for kind in ("existing", "banned")
-        }
-        shared_lists = json.dumps(lists, ensure_ascii=False)
 
-    def request_for(post: dict[str, Any]) -> Request:
-        own_lists = shared_lists or json.dumps(
-            {kind: post[kind] for kind in ("existing", "banned")}, ensure_ascii=False
+    vocabulary: DataFrame
+    instruction: str = TAGGING_INSTRUCTION
+    examples: DataFrame | None = None
+    max_characters: int = MAX_PROMPT_CHARACTERS
+
+    def text(self) -> str:
+        """The lines of the prompt, each ended by a line feed. Its size is checked before anything is collected."""
+        listed = self.vocabulary.where("kind IN ('existing', 'banned')").select("kind", "tag").distinct()
+        pieces = listed.selectExpr("kind", "0L AS pos", "tag AS piece")
+        if self.examples is not None:
+            lines = F.format_string("Post: %s\nTags: %s\n", or_none("content"), F.concat_ws(", ", "tags"))
+            pos = F.coalesce("pos", F.lit(0)) if "pos" in self.examples.columns else F.lit(0)
+            pieces = pieces.union(self.examples.select(F.lit("example"), pos, lines))
+        pieces = materialise(pieces, "prompt-pieces")
+        self._check(pieces.agg(F.sum(F.length("piece"))).first()[0] or 0)
+
+        ordered = sorted(pieces.collect())
+        existing, banned, examples = (
+            joint.join(piece for its_kind, _, piece in ordered if its_kind == kind)
+            for kind, joint in (("existing", ", "), ("banned", ", "), ("example", ""))
         )
-        return Request(TAGGING_INSTRUCTIONS + own_lists, post["content"] or "", TAGGING_TEMPERATURE, REPLY_SCHEMA)
+        text = f"{self.instruction}\nExisting: {existing}\nBanned: {banned}\n{examples}"
+        self._check(len(text))
+        return text
+
+    def _check(self, characters: int) -> None:
+        if characters > self.max_characters:
+            raise PromptTooLong(f"the prompt needs {characters} characters or more, but may have {self.max_characters}")
 
-    replies = with_parsed_tags(_ask(texts, "post_id", request_for, model, calls_at_once))
-    return replies.selectExpr("post_id", "tags", "if(tags IS NULL, coalesce(error, status), NULL) AS error")
 
+def worked_examples(posts: DataFrame, vocabulary: DataFrame, count: int) -> DataFrame:
+    """The newest posts with content whose stored tags break no rule: pos, content and tags."""
+    well_formed = F.size("tags").between(MIN_TAGS, MAX_TAGS) & F.forall("tags", is_well_formed)
+    proper = posts.where(F.col("content").isNotNull() & well_formed).select("post_id", "posted_at", "content", "tags")
+    banned = vocabulary.where("kind = 'banned'").select("tag")
+    tainted = look_up(proper.select("post_id", F.explode("tags").alias("tag")), banned, ["tag"], "left_semi")
+    clean = proper.join(tainted, "post_id", "left_anti")
+    newest = top_of_scan(clean, [F.desc_nulls_last("posted_at"), F.col("post_id")], count)
+    return newest.select("pos", "content", "tags")
 
-def summarise_with_model(digests: DataFrame, model: Model, calls_at_once: int | None = None) -> DataFrame:
-    """Per tag, the model's trimmed ``summary`` of its digest text; empty, with an ``error``, on failure."""
 
-    def request_for(row: dict[str, Any]) -> Request:
-        return Request(SUMMARY_INSTRUCTIONS, f"Tag: {row['tag']}\nPosts:\n{row['digest']}", SUMMARY_TEMPERATURE)
+def tagging_requests(posts: DataFrame, prompt: TaggingPrompt) -> DataFrame:
+    """For each post_id the ``system_text`` and ``user_text`` that ask a model for its tags."""
+    user_text = F.concat(F.lit("Post: "), or_none("content"))
+    return posts.select("post_id", F.lit(prompt.text()).alias("system_text"), user_text.alias("user_text"))
 
-    replies = _ask(digests.select("tag", "digest"), "tag", request_for, model, calls_at_once)
-    return replies.selectExpr("tag", "coalesce(body, '') AS summary", "error")
 
+def answer_tagging_requests(requests: DataFrame, model: Model, policy: CallPolicy = CallPolicy()) -> DataFrame:
+    """Send requests with the reply schema: per post_id the model's ``tags``, or the ``error`` that prevented them."""
+    replies = with_parsed_tags(with_replies(requests, model, policy, TAGGING_TEMPERATURE, REPLY_SCHEMA))
+    return replies.selectExpr("post_id", "tags", "if(tags IS NULL, coalesce(error, status), NULL) AS error")
 
-def _ask(
-    rows: DataFrame,
-    key: str,
-    request_for: Callable[[dict[str, Any]], Request],
-    model: Model,
-    calls_at_once: int | None,
+
+def tag_with_model(
+    posts: DataFrame, prompt: TaggingPrompt, model: Model, policy: CallPolicy = CallPolicy()
 ) -> DataFrame:
-    """One call per row, giving its key and either the reply's trimmed ``body`` or an ``error``."""
+    """Build and answer each post's request. The posts are shared out first, so the prompt is never shuffled."""
+    shared = policy.shared_out(posts.select("post_id", "content"), "post_id")
+    return answer_tagging_requests(tagging_requests(shared, prompt), model, policy)
 
-    def call(row: dict[str, Any]) -> tuple[str | None, str | None]:
-        try:
-            return _storable(model(request_for(row)).strip()), None
-        except Exception as error:
-            return None, _storable(f"{type(error).__name__}: {error}")
 
-    def call_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            bodies, errors = (pa.array(values, pa.string()) for values in zip(*map(call, batch.to_pylist())))
-            yield pa.record_batch({key: batch[key], "body": bodies, "error": errors})
+def summarise_with_model(
+    entries: DataFrame, model: Model, policy: CallPolicy = CallPolicy(), part_characters: int = PART_CHARACTERS
+) -> DataFrame:
+    """Per tag, the model's trimmed ``summary`` of all its digest entries; empty, with an ``error``, if a call fails.
 
-    # A call takes far longer than its row's size suggests, so the tasks are not sized by bytes.
-    rows = rows.repartition(calls_at_once, key) if calls_at_once else spread(rows, key)
-    schema = rows.select(key, F.expr("string(NULL) AS body"), F.expr("string(NULL) AS error")).schema
-    return rows.mapInArrow(call_all, schema)
+    A long digest is summarised in parts of bounded size, whose summaries are merged a few at a
+    time until one is left. Each level is stored, so that no call is made twice.
+    """
+    parts = digest_parts(entries, part_characters)
+    summaries = materialise(_summaries(parts, SUMMARY_INSTRUCTION, model, policy), "summaries")
+    while not summaries.where("part > 0").isEmpty():
+        groups = summaries.groupBy("tag", F.expr(f"part DIV {SUMMARIES_PER_MERGE} AS part")).agg(
+            F.array_join(F.sort_array(F.collect_list(F.struct("part", "body")))["body"], "\n").alias("text"),
+            F.min("error").alias("error"),
+            F.expr("count(*) > 1 AND count(error) = 0 AS to_merge"),
+        )
+        merged = _summaries(groups.where("to_merge"), MERGING_INSTRUCTION, model, policy)
+        summaries = materialise(merged.union(groups.where("NOT to_merge").drop("to_merge")), "summaries")
+    return summaries.selectExpr("tag", "if(error IS NULL, body, '') AS summary", "error")
 
 
-def _storable(text: str) -> str:
-    return text.encode(errors="replace").decode()
+def _summaries(parts: DataFrame, instruction: str, model: Model, policy: CallPolicy) -> DataFrame:
+    user_text = F.format_string("Tag: %s\n%s", "tag", "text").alias("user_text")
+    shared = policy.shared_out(parts, "tag", "part")
+    requests = shared.select("tag", "part", F.lit(instruction).alias("system_text"), user_text)
+    return with_replies(requests, model, policy, SUMMARY_TEMPERATURE)

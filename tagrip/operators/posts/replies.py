@@ -18,6 +18,11 @@ _PLAIN_REPLY = rf'\A \{{ "tags" : \[ (?:{_PLAIN_STRING} (?:, {_PLAIN_STRING} )*+
 _JSON_OUTLINE = r'(?s)\A (?:\{ (?:".*)?\}|\[.*\]|".*"|[-+.\w]++) \z'
 
 
+def is_well_formed(tag: Column) -> Column:
+    """True for a tag made wholly of the agreed characters."""
+    return tag.rlike(rf"\A{TAG_CHARACTERS}+\z")
+
+
 def with_parsed_tags(replies: DataFrame) -> DataFrame:
     """Replace ``body`` by its ``status`` and its ``tags``. No body can make the job fail.
 

@@ -10,18 +10,12 @@ from pyspark.sql import functions as F
 
 from tagrip.functions.text import WORD_CHARACTER, ascii_lower, marked_tags, reposted_handle, stands_alone, words
 from tagrip.operators.joins import look_up
-from tagrip.operators.posts.replies import MAX_TAGS
+from tagrip.operators.posts.replies import MAX_TAGS, is_well_formed
 
 # Vocabularies up to this size are sent to the tasks whole; larger ones are joined.
 SMALL_VOCABULARY = 2_000
 
 
-def small_vocabulary(vocabulary: DataFrame, limit: int = SMALL_VOCABULARY) -> list[Row] | None:
-    """All rows of the vocabulary, or None if there are more than ``limit``."""
-    rows = vocabulary.take(limit + 1)
-    return rows if len(rows) <= limit else None
-
-
 def tag_by_rules(
     posts: DataFrame, vocabulary: DataFrame, max_tags: int = MAX_TAGS, small: int = SMALL_VOCABULARY
 ) -> DataFrame:
@@ -31,8 +25,8 @@ def tag_by_rules(
     lower-cased, distinct and in code point order. A small vocabulary needs no shuffle at all.
     """
     text = F.col("_text")
-    entries = small_vocabulary(_keyed(vocabulary), small)
-    if entries is None:
+    entries = _keyed(vocabulary).take(small + 1)
+    if len(entries) > small:
         texts = with_related_entries(posts.select("post_id", "content"), vocabulary)
         texts = texts.withColumn("_text", ascii_lower(F.col("content")))
         names = F.filter("existing", lambda name: stands_alone(name, text))
@@ -87,6 +81,37 @@ def with_canonical_tag(tags: DataFrame, vocabulary: DataFrame) -> DataFrame:
     )
 
 
+def enforce_rules(labelled: DataFrame, vocabulary: DataFrame, max_tags: int = MAX_TAGS) -> DataFrame:
+    """Hold a labeller's ``tags`` to the rules: per post_id the ``tags`` to store, and those ``rejected``.
+
+    Tags are lower-cased. Banned and malformed ones are rejected, the others take their canonical
+    spelling, and the content's cashtags, hashtags and handles are added unless they are banned.
+    Both lists come distinct and sorted, or null if the labeller gave none. Each distinct tag is
+    judged once, by joins, so the vocabulary may have any length.
+    """
+    given, marked = F.transform("tags", ascii_lower), marked_tags(ascii_lower(F.coalesce("content", F.lit(""))))
+    offered = (
+        labelled.where("tags IS NOT NULL")
+        .select("post_id", F.size("tags").alias("given"), F.posexplode(F.concat(given, marked)).alias("place", "tag"))
+        .selectExpr("post_id", "tag", "place < given AS is_given")
+    )
+    banned = vocabulary.where("kind = 'banned'")
+    allowed = offered.select("tag").distinct().where(is_well_formed(F.col("tag"))).join(banned, "tag", "left_anti")
+    lists = (
+        look_up(offered, with_canonical_tag(allowed, vocabulary), ["tag"], "left")
+        .groupBy("post_id")
+        .agg(
+            F.expr(f"slice(sort_array(collect_set(canonical)), 1, {max_tags:d}) AS kept"),
+            F.expr("sort_array(collect_set(tag) FILTER (WHERE is_given AND canonical IS NULL)) AS rejected"),
+        )
+    )
+    return labelled.join(lists, "post_id", "left").selectExpr(
+        "post_id",
+        "if(tags IS NULL, NULL, coalesce(kept, array())) AS tags",
+        "if(tags IS NULL, NULL, coalesce(rejected, array())) AS rejected",
+    )
+
+
 def marker_recall(posts: DataFrame) -> DataFrame:
     """Per marker ($, # or @), how many of the marked words in labelled posts made it into their tags.
 

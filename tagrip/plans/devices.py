@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagrip.operators.devices import gestures, gripper, light, proximity, registers
 from tagrip.sources.scratch import scratch_folder
-from tagrip.sources.tables import read_table, stream_table
+from tagrip.sources.tables import read_table
 from tagrip.streaming import devices as live
 
 SAMPLES, CALLS, READS = "gripper_samples", "driver_calls", "gesture_reads"
@@ -111,6 +111,5 @@ def gesture_decode_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _followed(spark: SparkSession, data_dir: str, table: str, detector: live.Detector) -> DataFrame:
-    """A finished table's files need not be in order of arrival, so all of them form one batch."""
     follower = live.DeviceFollower(spark, scratch_folder(spark, "device-follower"), detector)
-    return follower.catch_up(stream_table(spark, data_dir, table, files_per_batch=None)).final_events()
+    return follower.replay(read_table(spark, data_dir, table)).final_events()

@@ -1,12 +1,15 @@
 """Queries that label posts and check the labels."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagrip.functions.clock import Moment
-from tagrip.jobs.labelling import clean_reposts, run_labelling
+from tagrip.functions.clock import Moment, time_literal
+from tagrip.jobs.labelling import clean_reposts, label_within_rules, run_labelling
 from tagrip.operators.posts.labellers import BATCH_SIZE, backlog, first_reply_labeller, retrying_labeller
-from tagrip.operators.posts.language_model import Model, OfflineModel, tag_with_model
+from tagrip.operators.posts.language_model import TaggingPrompt, tag_with_model, tagging_requests, worked_examples
+from tagrip.operators.posts.model_calls import Model, configured_model
 from tagrip.operators.posts.replies import with_parsed_tags, with_violations
 from tagrip.operators.posts.tags import mentions
 from tagrip.operators.posts.trending import rising_tags
@@ -14,9 +17,11 @@ from tagrip.operators.posts.vocabulary import marker_recall, tag_by_rules, with_
 from tagrip.sources.csv_files import read_csv, write_csv
 from tagrip.sources.scratch import scratch_folder
 from tagrip.sources.tables import read_table, stream_table, working_copy
+from tagrip.streaming.label_trends import LabelTrendService
 from tagrip.streaming.labelling import LabelService, ReplyMonitor
 
 CLOCK_TIME = "2024-11-16 00:00:00"
+MIDNIGHTS = tuple(f"2024-11-{day} 00:00:00" for day in range(12, 17))
 
 
 def label_backlog(spark: SparkSession, data_dir: str, batch_size: int = BATCH_SIZE) -> DataFrame:
@@ -57,10 +62,39 @@ def label_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitor.catch_up(stream_table(spark, data_dir, "label_responses")).runs.read()
 
 
+def label_trend_stream(spark: SparkSession, data_dir: str, run_times: Sequence[Moment] = MIDNIGHTS) -> DataFrame:
+    """The top 20 and the backlog that the standing labeller publishes after each of its runs."""
+    replies = read_table(spark, data_dir, "label_responses")
+    service = LabelTrendService(
+        spark,
+        scratch_folder(spark, "label-trends"),
+        lambda now: retrying_labeller(replies.where(F.col("received_at") <= time_literal(now))),
+    )
+    return service.serve(stream_table(spark, data_dir, "posts"), run_times).rankings.read()
+
+
+def label_enforce_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tags stored for each waiting post once the tag rules are applied to its reply, and those rejected."""
+    posts, vocabulary = working_copy(spark, data_dir, "posts"), read_table(spark, data_dir, "tag_vocabulary")
+    return label_within_rules(posts, retrying_labeller(read_table(spark, data_dir, "label_responses")), vocabulary)
+
+
+def label_requests(
+    spark: SparkSession, data_dir: str, instruction: str = "Tag this post.", examples: int = 9
+) -> DataFrame:
+    """The model's request for each waiting post, with both tag lists and the newest well-tagged posts as examples."""
+    posts, vocabulary = read_table(spark, data_dir, "posts"), read_table(spark, data_dir, "tag_vocabulary")
+    prompt = TaggingPrompt(vocabulary, instruction, worked_examples(posts, vocabulary, examples))
+    return tagging_requests(posts.where("tags IS NULL"), prompt)
+
+
 def label_with_model(spark: SparkSession, data_dir: str, model: Model | None = None) -> DataFrame:
-    """Tags or an error for every unlabelled post, from the given model or the offline stand-in."""
+    """Tags or an error for every unlabelled post, from the given or configured model, or else by the rules."""
     waiting = read_table(spark, data_dir, "posts").where("tags IS NULL")
-    return tag_with_model(waiting, read_table(spark, data_dir, "tag_vocabulary"), model or OfflineModel())
+    vocabulary = read_table(spark, data_dir, "tag_vocabulary")
+    if model := model or configured_model():
+        return tag_with_model(waiting, TaggingPrompt(vocabulary), model)
+    return tag_by_rules(waiting, vocabulary).withColumn("error", F.lit(None).cast("string"))
 
 
 def parse_label_responses(spark: SparkSession, data_dir: str) -> DataFrame:

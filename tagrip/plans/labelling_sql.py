@@ -127,11 +127,8 @@ WITH texts AS (
 )
 SELECT post_id, coalesce(tags, []) AS tags FROM texts LEFT JOIN allowed USING (post_id)"""
 
-# DuckDB's levenshtein counts bytes, so one edit is spelled out in code points.
-CANONICAL_TAGS = """
-WITH in_use AS (
-    SELECT tag, count(*) AS mentions FROM (SELECT unnest(tags) AS tag FROM posts) WHERE tag IS NOT NULL GROUP BY tag
-), allowed AS (
+# From the tags in_use. DuckDB's levenshtein counts bytes, so one edit is spelled out in code points.
+_NEAREST_ENTRIES = """allowed AS (
     SELECT tag AS entry FROM tag_vocabulary WHERE kind = 'existing'
     EXCEPT SELECT tag FROM tag_vocabulary WHERE kind = 'banned'
 ), near AS MATERIALIZED (
@@ -142,9 +139,78 @@ WITH in_use AS (
     WHERE list_bool_or(list_transform(range(length(tag) + 1), lambda n: left(tag, n) = left(entry, n)
           AND (tag[n + 2:] IN (entry[n + 1:], entry[n + 2:]) OR tag[n + 1:] = entry[n + 2:])))
     QUALIFY row_number() OVER (PARTITION BY tag ORDER BY edits, entry) = 1
-)
+)"""
+
+CANONICAL_TAGS = f"""
+WITH in_use AS (
+    SELECT tag, count(*) AS mentions FROM (SELECT unnest(tags) AS tag FROM posts) WHERE tag IS NOT NULL GROUP BY tag
+), {_NEAREST_ENTRIES}
 SELECT tag, mentions, coalesce(entry, tag) AS canonical, edits FROM in_use LEFT JOIN nearest USING (tag)"""
 
+_IS_ALLOWED = """regexp_full_match(tag, '[a-z0-9 @#$_]+')
+    AND tag NOT IN (SELECT tag FROM tag_vocabulary WHERE kind = 'banned')"""
+
+LABELS_WITHIN_RULES = f"""
+WITH {_RETRIED}, waiting AS (
+    SELECT retried.* FROM retried JOIN posts USING (post_id) WHERE posts.tags IS NULL
+), offered AS (
+    SELECT post_id, {ascii_lower("unnest(tags)")} AS tag, true AS is_given FROM waiting
+    UNION ALL
+    SELECT post_id, unnest({_marked_tags(ascii_lower("content"))}), false FROM waiting WHERE tags IS NOT NULL
+), in_use AS (
+    SELECT DISTINCT tag FROM offered WHERE {_IS_ALLOWED}
+), {_NEAREST_ENTRIES}, lists AS (
+    SELECT post_id, list_sort(list_distinct(list(coalesce(entry, in_use.tag))))[:17] AS kept,
+           list_sort(list_distinct(list(offered.tag) FILTER (is_given AND in_use.tag IS NULL))) AS rejected
+    FROM offered LEFT JOIN in_use USING (tag) LEFT JOIN nearest USING (tag) GROUP BY post_id
+)
+SELECT post_id, if(tags IS NULL, NULL, coalesce(kept, [])) AS tags,
+       if(waiting.tags IS NULL, NULL, coalesce(rejected, [])) AS rejected
+FROM waiting LEFT JOIN lists USING (post_id)"""
+
+TAGGING_REQUESTS = f"""
+WITH improper AS (
+    SELECT post_id FROM (SELECT post_id, unnest(tags) AS tag FROM posts) WHERE ({_IS_ALLOWED}) IS NOT TRUE
+), examples AS (
+    SELECT * FROM posts ANTI JOIN improper USING (post_id) WHERE content IS NOT NULL AND len(tags) BETWEEN 1 AND 17
+    ORDER BY posted_at DESC NULLS LAST, post_id LIMIT 9
+), prompt AS (
+    SELECT concat(
+        E'Tag this post.\\nExisting: ', string_agg(DISTINCT tag, ', ' ORDER BY tag) FILTER (kind = 'existing'),
+        E'\\nBanned: ', string_agg(DISTINCT tag, ', ' ORDER BY tag) FILTER (kind = 'banned'), E'\\n',
+        (SELECT string_agg(concat('Post: ', content, E'\\nTags: ', array_to_string(tags, ', '), E'\\n'), ''
+                           ORDER BY posted_at DESC NULLS LAST, post_id) FROM examples)) AS system_text
+    FROM tag_vocabulary
+)
+SELECT post_id, system_text, 'Post: ' || coalesce(content, 'None') AS user_text FROM posts, prompt WHERE tags IS NULL"""
+
+# A post takes its tags at the first run that has seen both it and a usable reply.
+_FATES = f"""{PARSED_REPLIES}, fates AS MATERIALIZED (
+    SELECT posts.* REPLACE (coalesce(posts.tags, replies.tags) AS tags),
+           greatest(date_trunc('day', greatest(ingested_at, received_at) + INTERVAL 86399999999 MICROSECOND),
+                    TIMESTAMP '2024-11-12') AS ready_at
+    FROM posts LEFT JOIN replies ON posts.post_id = replies.post_id AND posts.tags IS NULL AND replies.tags IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY posts.post_id ORDER BY ready_at, response_id) = 1
+)"""
+
+
+def _published_at(midnight: str) -> str:
+    """A repost has lost its handle if a run up to this one found it labelled and a day old at most."""
+    first_chance = "greatest(ready_at, date_trunc('day', posted_at + INTERVAL 86399999999 MICROSECOND))"
+    cleaned = f"{first_chance} <= least(TIMESTAMP '{midnight}', posted_at + INTERVAL 24 HOUR)"
+    stored = f"""(
+        SELECT author, posted_at, {_WITHOUT_HANDLE} AS tags
+        FROM (SELECT *, CASE WHEN {cleaned} THEN {_HANDLE} END AS handle FROM fates WHERE ready_at <= '{midnight}'))"""
+    waiting = f"ingested_at <= '{midnight}' AND (tags IS NULL OR ready_at > '{midnight}')"
+    return f"""
+    SELECT TIMESTAMP '{midnight}' AS base_time, *, (SELECT count(*) FROM fates WHERE {waiting}) AS backlog
+    FROM ({ten_day_ranking(stored, midnight)})"""
+
+
+RANKINGS_AFTER_EACH_RUN = f"WITH {_FATES}" + " UNION ALL ".join(
+    _published_at(f"2024-11-{day} 00:00:00") for day in range(12, 17)
+)
+
 MARKER_RECALL = f"""
 WITH required AS (
     SELECT post_id, tags, {_HANDLE} AS handle, unnest(list_distinct({_marked_tags(ascii_lower("content"))})) AS tag

@@ -1,14 +1,17 @@
 """Queries that count, rank and summarise tags."""
 
+from collections.abc import Sequence
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tagrip.functions.clock import Moment
 from tagrip.operators.posts import digests, tags, trending
-from tagrip.operators.posts.language_model import Model, OfflineModel, summarise_with_model
-from tagrip.sources.scratch import scratch_folder
-from tagrip.sources.tables import read_table, stream_table
+from tagrip.operators.posts.language_model import summarise_with_model
+from tagrip.operators.posts.model_calls import Model, configured_model
+from tagrip.sources.scratch import materialise, scratch_folder
+from tagrip.sources.tables import read_table, run_sql, stream_table
 from tagrip.streaming.trends import HourlyTotals, TrendRefresher
 
 # Default base times: of the ten-day ranking, of the three-day ranking, and the range of the history.
@@ -17,6 +20,18 @@ DIGEST_TIME = "2024-11-15 01:00:00"
 FIRST_MIDNIGHT = "2024-10-27 00:00:00"
 LAST_MIDNIGHT = "2024-11-16 00:00:00"
 
+# Phrases whose characters would change a statement or a pattern if they were pasted into one.
+PHRASES = ("\\", "it's", "$5K", "_x", "%", "' OR 1=1 --")
+PHRASE_SEARCH = " UNION ALL ".join(
+    f"""
+    SELECT :phrase AS phrase, '{table}' AS table_name, count(*) AS post_count, count(DISTINCT author) AS users,
+           min(posted_at) AS first_at, max(posted_at) AS last_at
+    FROM {table}
+    WHERE posted_at >= CAST(:base_time AS TIMESTAMP_NTZ) - make_dt_interval(0, :hours)
+      AND posted_at < CAST(:base_time AS TIMESTAMP_NTZ) AND contains(content, :phrase)"""
+    for table in ("posts", "archive_posts")
+)
+
 
 def trending_tags(spark: SparkSession, data_dir: str, base_time: Moment = BASE_TIME) -> DataFrame:
     """The 20 cashtags, hashtags and handles that few authors have pushed hardest in ten days."""
@@ -90,8 +105,13 @@ def tag_digest_prompts(spark: SparkSession, data_dir: str, base_time: Moment = D
 def tag_model_summaries(
     spark: SparkSession, data_dir: str, base_time: Moment = DIGEST_TIME, model: Model | None = None
 ) -> DataFrame:
-    """A summary for each of the three-day top 20, from the given model or the offline stand-in."""
-    return summarise_with_model(digests.digest_texts(_top_entries(spark, data_dir, base_time)), model or OfflineModel())
+    """A summary for each of the three-day top 20, from the given or configured model, or else by TF-IDF."""
+    entries = materialise(_top_entries(spark, data_dir, base_time), "digest-entries")
+    if model := model or configured_model():
+        return summarise_with_model(entries, model)
+    extracts = digests.extractive_summaries(entries.selectExpr("content", "array(tag) AS tags"))
+    every_tag = entries.select("tag").distinct().join(extracts, "tag", "left")
+    return every_tag.selectExpr("tag", "coalesce(summary, '') AS summary", "string(NULL) AS error")
 
 
 def tag_extractive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,6 +119,15 @@ def tag_extractive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return digests.extractive_summaries(read_table(spark, data_dir, "archive_posts"))
 
 
+def sql_phrase_search(
+    spark: SparkSession, data_dir: str, base_time: str = BASE_TIME, hours: int = 240, phrases: Sequence[str] = PHRASES
+) -> DataFrame:
+    """How often and by how many authors each phrase was written in a look-back window, live and in the archive."""
+    searches = ({"base_time": base_time, "hours": hours, "phrase": phrase} for phrase in phrases)
+    tables = ["posts", "archive_posts"]
+    return reduce(DataFrame.union, (run_sql(spark, data_dir, PHRASE_SEARCH, tables, values) for values in searches))
+
+
 def _top_entries(spark: SparkSession, data_dir: str, base_time: Moment) -> DataFrame:
     archive = read_table(spark, data_dir, "archive_posts")
     return digests.digest_entries(archive, trending.hottest_niche_tags(archive, base_time), base_time)

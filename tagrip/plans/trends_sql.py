@@ -114,3 +114,18 @@ WITH documents AS (
 SELECT tag, count(*) OVER (PARTITION BY tag) AS document_count, weight,
        trim(content, ' ' || chr(9) || chr(10) || chr(13)) AS summary
 FROM tagged QUALIFY row_number() OVER (PARTITION BY tag ORDER BY round(weight, 6) DESC, content) = 1"""
+
+PHRASE_COUNTS = r"""
+WITH recent AS (
+    SELECT * FROM (
+        SELECT 'posts' AS table_name, content, author, posted_at FROM posts
+        UNION ALL
+        SELECT 'archive_posts', content, author, posted_at FROM archive_posts)
+    WHERE posted_at >= '2024-11-05 13:00:00' AND posted_at < '2024-11-15 13:00:00'
+)
+SELECT phrase, names.table_name, count(posted_at) AS post_count, count(DISTINCT author) AS users,
+       min(posted_at) AS first_at, max(posted_at) AS last_at
+FROM unnest(['\', 'it''s', '$5K', '_x', '%', ''' OR 1=1 --']) AS phrases(phrase)
+CROSS JOIN unnest(['posts', 'archive_posts']) AS names(table_name)
+LEFT JOIN recent ON recent.table_name = names.table_name AND contains(content, phrase)
+GROUP BY phrase, names.table_name"""

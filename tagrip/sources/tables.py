@@ -1,5 +1,7 @@
 """The input tables: one Parquet file or folder named ``<table>.parquet`` in a data folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tagrip.sources.scratch import scratch_folder
@@ -41,27 +43,51 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = FILES_PER_BATCH
-) -> DataFrame:
-    """Read a table's files, oldest first, and any that arrive later, as a stream; the table must exist.
-
-    Without a number of files per batch, a batch takes all that are waiting.
-    """
-    reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Read a table's files, oldest first, and any that arrive later, as a stream; the table must exist."""
+    schema = read_table(spark, data_dir, name).schema
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses the path of a single file, but accepts a pattern that matches it.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
+def stream_in_order(rows: DataFrame, order: str, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Stream finished rows by a rising column, in batches of bounded size, however they were stored.
+
+    They are sorted into files of bounded size in ``folder``; a later call finds them there. A file
+    stream goes by modification times, so these are set to follow the order.
+    """
+    spark = rows.sparkSession
+    staged = StoredTable(spark, folder).create_from(rows.orderBy(order)).version().paths[0]
+    path = spark._jvm.org.apache.hadoop.fs.Path(staged)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    for place, file in enumerate(sorted((status.getPath() for status in files.listStatus(path)), key=str), start=1):
+        files.setTimes(file, 1000 * place, -1)
+    return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch).parquet(staged)
+
+
 def working_copy(spark: SparkSession, data_dir: str, name: str) -> StoredTable:
     """A new stored table in scratch space that starts as an input table and can be changed freely."""
     return StoredTable(spark, scratch_folder(spark, name)).adopt(table_path(data_dir, name))
 
 
-def run_sql(spark: SparkSession, data_dir: str, statement: str, tables: list[str], **parameters: object) -> DataFrame:
-    """Run SQL over the named tables. ``:name`` markers are bound as values, never pasted as text."""
+def run_sql(
+    spark: SparkSession,
+    data_dir: str,
+    statement: str,
+    tables: Sequence[str],
+    parameters: dict[str, object] | list[object] | None = None,
+) -> DataFrame:
+    """Run SQL over the named tables, with a dict for its ``:name`` markers or a list for its ``?`` markers.
+
+    Parameters are bound as values, never pasted as text. A faulty statement or a missing parameter
+    is an error.
+    """
     for name in tables:
         read_table(spark, data_dir, name).createOrReplaceTempView(name)
-    return spark.sql(statement, args=parameters)
+    if not parameters or isinstance(parameters, dict):
+        return spark.sql(statement, args=parameters or {})
+    # Given more than four positional values directly, Spark 4.1 binds them in the wrong order.
+    named = {f"value{place}": value for place, value in enumerate(parameters)}
+    markers = ", ".join(f":{name}" for name in named)
+    return spark.sql(f"EXECUTE IMMEDIATE :statement USING {markers}", args={"statement": statement, **named})

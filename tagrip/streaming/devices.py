@@ -6,6 +6,7 @@ as a whole table does, together with the few older rows per device that stand fo
 
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from tagrip.operators.devices import gestures, gripper, light, proximity
 from tagrip.operators.ranking import first_per_group, top_per_group
 from tagrip.sources.scratch import materialise
 from tagrip.sources.stored_table import StoredTable, Transform
+from tagrip.sources.tables import FILES_PER_BATCH, stream_in_order
 from tagrip.streaming.standing_job import MAX_DELAY, StandingJob
 
 
@@ -36,12 +38,16 @@ class Detector:
     recast: Transform = lambda rows: rows.drop("received_at")
 
 
+class ArrivedOutOfOrder(RuntimeError):
+    """A batch holds rows that were received on time, but whose time an earlier batch has settled."""
+
+
 class DeviceFollower(StandingJob):
     """Appends a detector's events to ``events`` as soon as they are certain.
 
-    Batches must follow ``received_at``; within a batch, order is free. A row received more than
-    ``max_delay`` after its time is dropped and counted, as is one that an out-of-order batch
-    brings after its time has been settled.
+    A row received more than ``max_delay`` after its time is dropped and counted, and no other row
+    ever is. Live batches must follow ``received_at``, though within a batch order is free; one that
+    does not stops the job with ArrivedOutOfOrder. For files in any other order, use ``replay``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, detector: Detector, max_delay: timedelta = MAX_DELAY):
@@ -63,6 +69,10 @@ class DeviceFollower(StandingJob):
         remaining = self._new_events(self.detector.find(self.held.read()))
         return self.events.read().unionByName(remaining) if self.events.exists() else remaining
 
+    def replay(self, log: DataFrame, files_per_batch: int = FILES_PER_BATCH) -> Self:
+        """Work through a finished log in order of arrival, in bounded batches; after a stop, call it again."""
+        return self.catch_up(stream_in_order(self.prepare(log), "received_at", f"{self.folder}/log", files_per_batch))
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         log = stream.select("device_id", self.detector.time, "received_at", *self.detector.columns)
         self.held.create(self.detector.recast(log).schema)
@@ -73,8 +83,11 @@ class DeviceFollower(StandingJob):
             return
         time, settled = F.col(self.detector.time), self.settled_before()
         horizon = F.col("received_at") - F.lit(self.max_delay)
-        late = (time < horizon) | (time < time_literal(settled))
-        late_rows, reached = batch.agg(F.count_if(late), F.max(horizon)).first()
+        late = time < horizon
+        missed = F.count_if(~late & (time < time_literal(settled)))
+        late_rows, missed_rows, reached = batch.agg(F.count_if(late), missed, F.max(horizon)).first()
+        if missed_rows:
+            raise ArrivedOutOfOrder(f"batch {batch_id} has {missed_rows} on-time rows before {settled}; replay the log")
         frontier = max(settled, reached or settled)
 
         rows = self.held.read().unionByName(self.detector.recast(batch.where(~late)))

@@ -7,21 +7,22 @@ from pyspark.sql import functions as F
 
 from tagrip.functions.clock import micros, slot_start
 from tagrip.operators.joins import matching
-from tagrip.operators.posts.labellers import Labeller, label_missing
+from tagrip.operators.posts.labellers import Labeller, label_all
 from tagrip.operators.posts.replies import with_failure_flag
 from tagrip.operators.posts.reposts import strip_reposted_handles
 from tagrip.sources.records import as_rows
+from tagrip.sources.scratch import materialise
 from tagrip.sources.tables import SCHEMAS
 from tagrip.streaming.standing_job import RUN_INTERVAL, StandingJob
 
-BATCH_RECORD = "batch_id bigint, posts bigint, labelled bigint, failed bigint, elapsed_seconds double"
+BATCH_RECORD = "batch_id bigint, posts bigint, retried bigint, labelled bigint, failed bigint, elapsed_seconds double"
 
 
 class LabelService(StandingJob):
     """Labels arriving posts, cleans reposts as of their arrival, and merges them into ``posts``.
 
-    A post that fails is stored with null tags and its ``error``, so it stays in the backlog.
-    Every batch leaves one record in ``runs``.
+    A post that fails is stored with null tags and its ``error``. Every trigger takes this backlog
+    again, whether or not new posts have come, and leaves one record in ``runs``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, labeller: Labeller):
@@ -30,36 +31,40 @@ class LabelService(StandingJob):
         self.posts = self.own_table("posts", f"{SCHEMAS['posts']}, attempts int, error string")
         self.runs = self.own_table("runs", BATCH_RECORD)
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """Spark skips a trigger without new input, so a second source offers each one a row to discard."""
+        beats = self.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+        return stream.unionByName(beats.where("value < 0").select(), allowMissingColumns=True)
+
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        started, ids = time.monotonic(), batch.select("post_id")
+        started = time.monotonic()
         if self.lacks(self.posts, batch_id):
-            labelled = self._labelled(batch).withColumn("arrived", F.lit(True))
-            arrivals = self.posts.patch(
-                lambda stored: matching(stored, ids, "post_id"),
-                lambda stored: stored.join(ids, "post_id", "left_anti").unionByName(labelled, allowMissingColumns=True),
-                **self.receipt(self.posts, batch_id),
-            ).where("arrived")
-        else:
-            arrivals = matching(self.posts.read(), ids, "post_id")
+            self._merge(batch, batch_id)
         if self.lacks(self.runs, batch_id):
-            counts = arrivals.selectExpr(
-                "count(*) AS posts", "count_if(attempts > 0 AND error IS NULL) AS labelled", "count(error) AS failed"
-            ).first()
-            record = {"batch_id": batch_id, **counts.asDict(), "elapsed_seconds": time.monotonic() - started}
+            counts = self.posts.version().notes["counts"]
+            record = {"batch_id": batch_id, **counts, "elapsed_seconds": time.monotonic() - started}
             self.runs.append(as_rows(self.spark, [record], BATCH_RECORD), **self.receipt(self.runs, batch_id))
 
-    def retry_backlog(self) -> None:
-        """Between batches, give every stored post without tags to the labeller again."""
-
-        def relabel(stored: DataFrame) -> DataFrame:
-            again = self._labelled(stored.drop("error").withColumnRenamed("attempts", "earlier_attempts"))
-            return again.withColumn("attempts", F.expr("attempts + earlier_attempts")).drop("earlier_attempts")
-
-        self.posts.patch(lambda stored: stored.where("tags IS NULL"), relabel)
-
-    def _labelled(self, posts: DataFrame) -> DataFrame:
-        labelled = label_missing(posts, self.labeller)
-        return strip_reposted_handles(labelled, F.col("ingested_at")).drop("handle", "removed")
+    def _merge(self, batch: DataFrame, batch_id: int) -> None:
+        arrivals = batch.selectExpr("*", "0 AS attempts", "string(NULL) AS error")
+        backlog = self.posts.read().where("tags IS NULL").join(batch.select("post_id"), "post_id", "left_anti")
+        waiting = arrivals.where("tags IS NULL").withColumn("retried", F.lit(False))
+        waiting = waiting.unionByName(backlog.withColumn("retried", F.lit(True)))
+        tried = label_all(waiting.drop("error").withColumnRenamed("attempts", "earlier_attempts"), self.labeller)
+        tried = materialise(tried.withColumn("attempts", F.expr("attempts + earlier_attempts")), "tried-posts")
+        counts = tried.selectExpr("count_if(retried) AS retried", "count(tags) AS labelled", "count(error) AS failed")
+
+        # Failures get files of their own, so that taking them again rewrites little else.
+        tried = tried.select(arrivals.columns)
+        fresh = arrivals.union(tried).where("tags IS NOT NULL").union(tried.where("tags IS NULL"))
+        cleaned = strip_reposted_handles(fresh, F.col("ingested_at")).select(fresh.columns)
+        ids = batch.select("post_id").union(tried.select("post_id"))
+        self.posts.patch(
+            lambda stored: matching(stored, ids, "post_id"),
+            lambda stored: stored.join(ids, "post_id", "left_anti").unionByName(cleaned),
+            counts={"posts": batch.count(), **counts.first().asDict()},
+            **self.receipt(self.posts, batch_id),
+        )
 
 
 class ReplyMonitor(StandingJob):

@@ -50,9 +50,13 @@ class StandingJob(ABC):
     def own_table(self, name: str, schema: StructType | str) -> StoredTable:
         return StoredTable(self.spark, f"{self.folder}/{name}").create(schema)
 
+    def last_batch(self, table: StoredTable) -> int:
+        """The number of the last batch that the table has committed, -1 before the first."""
+        return table.version().notes.get(self._note_name(table), -1)
+
     def lacks(self, table: StoredTable, batch_id: int) -> bool:
         """True unless the table has committed this batch already."""
-        return table.version().notes.get(self._note_name(table), -1) < batch_id
+        return self.last_batch(table) < batch_id
 
     def receipt(self, table: StoredTable, batch_id: int) -> dict[str, int]:
         """The note that a write of this batch to the table must carry."""

@@ -2,20 +2,27 @@
 
 import io
 import json
+import re
+import threading
 import urllib.request
+from collections import Counter
+from datetime import datetime, timedelta
 
 import pytest
 
-from tagrip.jobs.labelling import clean_reposts, run_labelling
-from tagrip.operators.posts.labellers import model_labeller, rules_labeller
+from tagrip.jobs.labelling import clean_reposts, label_within_rules, run_labelling
+from tagrip.operators.posts.digests import digest_parts, digest_texts
+from tagrip.operators.posts.labellers import model_labeller, retrying_labeller, rules_labeller
 from tagrip.operators.posts.language_model import (
     REPLY_SCHEMA,
-    TAGGING_INSTRUCTIONS,
-    ChatEndpoint,
-    Request,
+    PromptTooLong,
+    TaggingPrompt,
+    answer_tagging_requests,
     summarise_with_model,
     tag_with_model,
+    tagging_requests,
 )
+from tagrip.operators.posts.model_calls import CallPolicy, ChatEndpoint, Request
 from tagrip.operators.posts.vocabulary import tag_by_rules
 from tagrip.plans import labelling, labelling_sql, trends, trends_sql
 from tagrip.plans.labelling import CLOCK_TIME
@@ -23,8 +30,22 @@ from tagrip.sources.csv_files import read_csv
 from tagrip.sources.lease import AlreadyRunning
 from tagrip.sources.stored_table import StoredTable
 from tagrip.sources.tables import read_table, working_copy
+from tests.awkward_tables import TICK, write_rows
 from tests.helpers import assert_matches_sql, assert_same_rows, duck
 
+NOW = datetime.fromisoformat(CLOCK_TIME)
+NO_PAUSES = CallPolicy(first_pause_seconds=0)
+WAITING = "post_id bigint, content string"
+ENTRIES = "tag string, content string, author string, posted_at timestamp_ntz"
+
+
+def file_per_post(spark, folder, posts):
+    """A stored table of posts given as (content, posted_at, tags), numbered from 0."""
+    for key, (content, posted_at, tags) in enumerate(posts):
+        post = (key, content, posted_at, "bob", tags, 0, 0, NOW)
+        write_rows(folder / f"posts.parquet/{key}.parquet", "posts", [post])
+    return working_copy(spark, str(folder), "posts")
+
 
 @pytest.fixture
 def posts(spark, tables):
@@ -69,7 +90,8 @@ def test_a_run_asks_the_model_once_per_post(spark, posts, vocabulary, tmp_path):
         calls.add(1)
         return '{"tags": ["a"]}'
 
-    run_labelling(posts, model_labeller(vocabulary, model), CLOCK_TIME, str(tmp_path), 40).changes.collect()
+    labeller = model_labeller(TaggingPrompt(vocabulary), model, CallPolicy(threads=1))
+    run_labelling(posts, labeller, CLOCK_TIME, str(tmp_path), 40).changes.collect()
     assert calls.value == 40
 
 
@@ -79,36 +101,110 @@ def test_cleaning_reposts_again_removes_nothing(posts):
     assert posts.read().count() == 900
 
 
-@pytest.mark.parametrize(("small", "offered"), [(10, ["$coin", "moon", "sun"]), (2, ["moon"])])
-def test_each_post_gets_tags_or_its_own_error(spark, vocabulary, small, offered):
+def test_a_run_stores_the_last_days_cleanup_and_rewrites_only_what_changes(spark, vocabulary, tmp_path):
+    day = timedelta(hours=24)
+    reposts = [("RT @Ann: hi", at, ["@ann", "x"]) for at in (NOW - day - TICK, NOW - day, NOW, NOW + TICK)]
+    table = file_per_post(spark, tmp_path, [*reposts, ("RT @Ann: hi", NOW, ["x"]), ("RT @Ann: #new", NOW, None)])
+    before = set(table.read().inputFiles())
+    run_labelling(table, rules_labeller(vocabulary), NOW, str(tmp_path), batch_size=None)
+    stored = [["@ann", "x"], ["x"], ["x"], ["@ann", "x"], ["x"], ["#new"]]
+    assert_same_rows(table.read().select("post_id", "tags"), enumerate(stored))
+    assert {file[-9] for file in before & set(table.read().inputFiles())} == set("034")
+
+    version = table.version()
+    assert run_labelling(table, rules_labeller(vocabulary), NOW, str(tmp_path)).counts["reposts_matched"] == 4
+    assert clean_reposts(table, NOW).counts == {"reposts_matched": 4, "reposts_cleaned": 0}
+    assert table.version() == version
+
+
+def test_the_rules_decide_what_is_stored(spark, vocabulary, tmp_path):
+    waiting = [(text, NOW, None) for text in ("$COIN a#no #Yes $1", None, "#lost", None)]
+    table = file_per_post(spark, tmp_path, [*waiting, ("RT @a: #b", NOW, ["$coin", "@a"])])
+    many = [f"#{number:02d}" for number in range(20)]
+    bodies = [{"tags": ["MON", "$Coin", "#sun", "suns", " x", "é", ""]}, {}, ["broken"], {"tags": many[::-1]}]
+    replies = spark.createDataFrame(
+        [(key, key, json.dumps(body)) for key, body in enumerate(bodies)], "response_id long, post_id long, body string"
+    )
+    expected = [(0, [" x", "#sun", "#yes", "moon", "sun"], ["", "$coin", "é"]), (1, [], []), (2, None, None)]
+    expected.append((3, many[:17], []))
+    assert_same_rows(label_within_rules(table, retrying_labeller(replies), vocabulary), expected)
+    assert_same_rows(table.read().select("post_id", "tags"), [*(row[:2] for row in expected), (4, ["$coin", "@a"])])
+
+
+def test_every_request_holds_both_whole_lists_however_long(spark):
+    existing, banned = [f"tag{number:04d}" for number in range(2500)], ["$coin", "tag0007"]
+    rows = [(tag, "existing") for tag in existing] * 2 + [(tag, "banned") for tag in banned] * 6
+    vocabulary = spark.createDataFrame(rows, "tag string, kind string")
+    examples = spark.createDataFrame([("b", []), ("a", ["x", "y"])], "content string, tags array<string>")
+    whole = f"Do it.\nExisting: {', '.join(existing)}\nBanned: $coin, tag0007\nPost: a\nTags: x, y\nPost: b\nTags: \n"
+
     def model(request):
-        lists = json.loads(request.instructions.removeprefix(TAGGING_INSTRUCTIONS))
-        return {"to the Moon": json.dumps({"tags": lists["existing"] + lists["banned"]}), "": "Sorry."}[request.text]
+        is_complete = request.instructions == whole and request.schema == REPLY_SCHEMA
+        return json.dumps({"tags": [request.text, str(is_complete)]})
+
+    waiting = spark.createDataFrame([(1, "hello there"), (2, None)], WAITING)
+    requests = tagging_requests(waiting, TaggingPrompt(vocabulary, "Do it.", examples))
+    expected = [(1, ["Post: hello there", "True"], None), (2, ["Post: None", "True"], None)]
+    assert_same_rows(answer_tagging_requests(requests, model), expected)
+    with pytest.raises(PromptTooLong):
+        TaggingPrompt(vocabulary, max_characters=20_000).text()
 
-    waiting = spark.createDataFrame([(1, "to the Moon"), (2, None), (3, "down")], "post_id bigint, content string")
-    expected = [(1, offered, None), (2, None, "invalid_json"), (3, None, "KeyError: 'down'")]
-    assert_same_rows(tag_with_model(waiting, vocabulary, model, small=small), expected)
 
+def test_each_post_gets_tags_or_its_own_error_and_a_passing_failure_recovers(spark, vocabulary):
+    calls = Counter()
 
-def test_summaries_are_trimmed_and_empty_after_a_failure(spark):
     def model(request):
-        if "#down" in request.text:
-            raise TimeoutError("no answer")
-        return f"\n {request.text.split()[-1]} \n"
+        calls[request.text] += 1
+        if request.text == "Post: down" or request.text == "Post: flaky" and calls[request.text] < 3:
+            raise TimeoutError(f"call {calls[request.text]}")
+        return "Sorry." if request.text == "Post: None" else '{"tags": ["a"]}'
 
-    digests = spark.createDataFrame([("#up", "all is well\n"), ("#down", "x\n")], "tag string, digest string")
-    assert_same_rows(
-        summarise_with_model(digests, model), [("#up", "well", None), ("#down", "", "TimeoutError: no answer")]
-    )
+    waiting = spark.createDataFrame([(1, "flaky"), (2, None), (3, "down")], WAITING)
+    expected = [(1, ["a"], None), (2, None, "invalid_json"), (3, None, "TimeoutError: call 3")]
+    assert_same_rows(tag_with_model(waiting, TaggingPrompt(vocabulary), model, NO_PAUSES), expected)
 
 
-def test_the_offline_model_answers_for_every_post_and_top_tag(spark, tables):
-    data = tables("awkward")
-    labels = labelling.label_with_model(spark, data).where("error IS NULL AND NOT array_contains(tags, 'swap')")
-    assert_matches_sql(labels.select("post_id"), "SELECT post_id FROM posts WHERE tags IS NULL", data)
-    digests = duck(data).sql(trends_sql.TAG_DIGEST).fetchall()
-    expected = [(tag, f"{users[-1]}: {texts[-1]}".strip(), None) for tag, texts, users, _ in digests]
-    assert_same_rows(trends.tag_model_summaries(spark, data), expected)
+def test_a_task_makes_a_bounded_number_of_calls_at_once(spark, vocabulary):
+    shared = {}
+
+    def model(_):
+        shared.setdefault("barrier", threading.Barrier(3)).wait(timeout=30)
+        return json.dumps({"tags": [str(threading.get_ident())]})
+
+    waiting = spark.range(12).selectExpr("id AS post_id", "'text' AS content")
+    answers = tag_with_model(waiting, TaggingPrompt(vocabulary), model, CallPolicy(tasks=1, threads=3, retries=0))
+    assert len({row.tags[0] for row in answers.collect()}) == 3
+
+
+def test_a_long_digest_is_summarised_in_bounded_parts_that_miss_no_post(spark):
+    rows = [("#long", f"post{number}", "ann", NOW + timedelta(seconds=7 * number)) for number in range(400)]
+    rows += [("#huge", "😀" * 1000 + " post1", None, NOW), ("#short", None, "ann", NOW), ("#short", "post2", "", NOW)]
+    rows += [("#down", "poison" if number == 31 else f"post{number}", "ann", NOW) for number in range(90)]
+    entries = spark.createDataFrame(rows, ENTRIES)
+    parts = digest_parts(entries, 300).toPandas().sort_values("part")
+    assert parts["text"].str.len().max() <= 300
+    assert parts.groupby("tag")["text"].sum().to_dict() == dict(digest_texts(entries).drop("post_count").collect())
+
+    def model(request):
+        if "poison" in request.text:
+            raise TimeoutError("no answer")
+        return f"\n {' '.join(re.findall(r'post[0-9]+', request.text))} \n"
+
+    every_post = " ".join(row[1] for row in rows[:400])
+    expected = [("#long", every_post, None), ("#huge", "post1", None), ("#short", "post2", None)]
+    summaries = summarise_with_model(entries, model, NO_PAUSES, part_characters=300)
+    assert_same_rows(summaries, [*expected, ("#down", "", "TimeoutError: no answer")])
+
+
+def test_without_a_model_the_rules_label_and_a_post_summarises(spark, tables, monkeypatch):
+    monkeypatch.delenv("TAGRIP_MODEL_URL", raising=False)
+    data, waiting = tables("awkward"), "SELECT post_id FROM posts WHERE tags IS NULL"
+    by_rules = f"SELECT *, NULL::VARCHAR AS error FROM ({labelling_sql.TAGS_BY_RULES}) WHERE post_id IN ({waiting})"
+    assert_matches_sql(labelling.label_with_model(spark, data), by_rules, data)
+    digests = {tag: texts for tag, texts, _, _ in duck(data).sql(trends_sql.TAG_DIGEST).fetchall()}
+    summaries = trends.tag_model_summaries(spark, data).collect()
+    assert sorted(row.tag for row in summaries) == sorted(digests)
+    assert all(row.summary in [(text or "").strip(" \t\r\n") for text in digests[row.tag]] for row in summaries)
 
 
 def test_the_chat_endpoint_sends_both_turns_and_the_schema(monkeypatch):

@@ -24,6 +24,9 @@ SQL = {
     labelling.label_then_trend: labelling_sql.TRENDING_AFTER_LABELLING,
     labelling.label_service_stream: labelling_sql.LABELLED_ON_ARRIVAL,
     labelling.label_run_log: labelling_sql.LABEL_RUN_LOG,
+    labelling.label_trend_stream: labelling_sql.RANKINGS_AFTER_EACH_RUN,
+    labelling.label_enforce_rules: labelling_sql.LABELS_WITHIN_RULES,
+    labelling.label_requests: labelling_sql.TAGGING_REQUESTS,
     labelling.parse_label_responses: labelling_sql.PARSED_LABEL_RESPONSES,
     labelling.validate_label_responses: labelling_sql.VALIDATED_LABEL_RESPONSES,
     labelling.rules_tagger: labelling_sql.TAGS_BY_RULES,
@@ -43,6 +46,7 @@ SQL = {
     trends.tag_digest: trends_sql.TAG_DIGEST,
     trends.tag_digest_prompts: trends_sql.TAG_DIGEST_PROMPTS,
     trends.tag_extractive_summary: trends_sql.TAG_EXTRACTIVE_SUMMARY,
+    trends.sql_phrase_search: trends_sql.PHRASE_COUNTS,
     loading.conform_feed: loading_sql.CONFORMED_FEED,
     loading.token_feed_load: loading_sql.FEED_LOAD_REPORT,
     loading.merge_overwrite: loading_sql.TOKENS_AFTER_OVERWRITE,

@@ -172,5 +172,13 @@ def test_a_missing_table_is_an_error(spark, tmp_path, open_table):
 
 @pytest.mark.parametrize("author", ["ann", "ann' OR 'a' = 'a"])
 def test_sql_parameters_are_values(spark, tables, author):
-    found = run_sql(spark, tables("awkward"), "SELECT * FROM posts WHERE author = :author", ["posts"], author=author)
+    found = run_sql(spark, tables("awkward"), "SELECT * FROM posts WHERE author = :name", ["posts"], {"name": author})
     assert found.count() == read_table(spark, tables("awkward"), "posts").where(F.col("author") == author).count()
+
+
+def test_positional_parameters_and_missing_ones(spark, tables):
+    awkward = ["\\", "a\\'b", "${env:HOME}", ":name", "?"]
+    assert list(run_sql(spark, tables("awkward"), "SELECT ?, ?, ?, ?, ?", [], awkward).first()) == awkward
+    for statement in ("SELECT :unbound", "SELECT nothing FROM posts"):
+        with pytest.raises(AnalysisException):
+            run_sql(spark, tables("awkward"), statement, ["posts"], {"other": 1})

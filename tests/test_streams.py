@@ -10,14 +10,16 @@ from pyspark.errors import StreamingQueryException
 
 from tagrip.operators.posts.labellers import retrying_labeller, rules_labeller
 from tagrip.plans import devices_sql, labelling_sql, loading_sql, trends_sql
+from tagrip.plans.labelling import MIDNIGHTS, label_trend_stream
 from tagrip.plans.trends import LAST_MIDNIGHT
 from tagrip.sources.journal import Journal
 from tagrip.sources.tables import read_table, stream_table, table_path
 from tagrip.streaming import devices
+from tagrip.streaming.label_trends import LabelTrendService
 from tagrip.streaming.labelling import LabelService, ReplyMonitor
 from tagrip.streaming.trends import HourlyTotals, TrendRefresher
 from tagrip.streaming.upserts import token_upserter
-from tests.awkward_tables import TEN_MINUTES, arrow_schema, awkward_rows, write_rows
+from tests.awkward_tables import TEN_MINUTES, TICK, arrow_schema, awkward_rows, write_rows
 from tests.helpers import assert_matches_sql, assert_same_rows, duck, settings
 
 BATCHES = 5
@@ -164,33 +166,94 @@ def test_finished_hours_are_not_rewritten(spark, tmp_path):
     assert job.totals.read().selectExpr("sum(mentions)").first()[0] == 300
 
 
-def test_a_row_behind_the_settled_time_is_counted_as_late(spark, tmp_path):
+def test_an_on_time_row_behind_the_settled_time_stops_the_job(spark, tmp_path):
     noon, hour = datetime(2024, 11, 5, 12), timedelta(hours=1)
     for number, times in enumerate([[noon, noon + hour], [noon - hour]]):
         deliver(tmp_path, "gripper_samples", number, [(1, time, time, None, None, 200, 0, 0, 0, 0) for time in times])
     follower = devices.DeviceFollower(spark, f"{tmp_path}/job", devices.SIGNAL_CHANGES)
-    follower.catch_up(stream_table(spark, str(tmp_path), "gripper_samples", 1))
-    assert (follower.events.read().collect(), follower.late_rows()) == ([(1, noon, True)], 1)
+    with pytest.raises(StreamingQueryException, match="1 on-time rows before"):
+        follower.catch_up(stream_table(spark, str(tmp_path), "gripper_samples", 1))
+    assert (follower.events.read().collect(), follower.late_rows()) == ([(1, noon, True)], 0)
 
 
-def test_the_service_runs_on_a_timer_replaces_resent_posts_and_retries_failures(spark, tables, tmp_path):
-    noon = datetime(2024, 11, 5, 12)
+@pytest.mark.parametrize("name", ["light", "gestures"])
+def test_a_log_split_by_device_is_replayed_in_bounded_batches(spark, tables, tmp_path, monkeypatch, name):
+    case, data = CASES[name], tables("awkward")
+    rows = awkward_rows()[case.table]
+    for number in range(3):
+        deliver(tmp_path, case.table, number, [row for row in rows if row[0] % 3 == number])
+    monkeypatch.setattr("tagrip.sources.stored_table.ROWS_PER_FILE", len(rows) // 3 + 1)
+
+    def resume():
+        return case.job(spark, f"{tmp_path}/job", data).replay(read_table(spark, str(tmp_path), case.table), 1)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="application was lost"):
+        crash_after_first_commit_of(1, patch)
+        resume()
+    job = resume()
+    assert_matches_sql(job.final_events(), case.sql, data)
+    assert job.last_batch(job.held) >= 2 and job.late_rows() == sum(row[2] > row[1] + TEN_MINUTES for row in rows)
+
+
+def test_the_service_runs_on_a_timer_replaces_resent_posts_and_retakes_its_backlog(spark, tables, tmp_path):
+    noon, columns = datetime(2024, 11, 5, 12), ["post_id", "tags", "attempts", "error"]
     replies = spark.createDataFrame([(1, 1, "made-up prose")], "response_id bigint, post_id bigint, body string")
     service = LabelService(spark, f"{tmp_path}/job", retrying_labeller(replies))
     deliver(
         tmp_path, "posts", 0, [(1, "#one", noon, "ann", None, 0, 0, noon), (2, "", noon, "ann", ["old"], 0, 0, noon)]
     )
-    query = service.start(stream_table(spark, str(tmp_path), "posts"), every=timedelta(milliseconds=200))
+    deliver(tmp_path, "posts", 1, [(2, "", noon, "ann", ["new"], 0, 0, noon)])
+    stream = stream_table(spark, str(tmp_path), "posts", files_per_batch=1)
+    service.catch_up(stream).catch_up(stream)
+    assert_same_rows(service.posts.read().select(columns), [(1, None, 1, "invalid_json"), (2, ["new"], 0, None)])
+    assert_same_rows(service.runs.read().drop("elapsed_seconds"), [(0, 2, 0, 0, 1), (1, 1, 1, 0, 1), (2, 0, 1, 0, 1)])
+
+    # The outage is over, but no new file arrives.
+    service.labeller = rules_labeller(read_table(spark, tables("awkward"), "tag_vocabulary"))
+    query = service.start(stream, every=timedelta(hours=1))
     try:
-        query.processAllAvailable()
-        deliver(tmp_path / "outbox", "posts", 1, [(2, "", noon, "ann", ["new"], 0, 0, noon)])
-        os.link(tmp_path / "outbox/posts.parquet/1.parquet", tmp_path / "posts.parquet/1.parquet")
-        query.processAllAvailable()
+        while not query.lastProgress:
+            query.awaitTermination(0.1)
     finally:
         query.stop()
-
-    columns = ["post_id", "tags", "attempts", "error"]
-    assert_same_rows(service.posts.read().select(columns), [(1, None, 1, "invalid_json"), (2, ["new"], 0, None)])
-    service.labeller = rules_labeller(read_table(spark, tables("awkward"), "tag_vocabulary"))
-    service.retry_backlog()
     assert_same_rows(service.posts.read().select(columns), [(1, ["#one"], 2, None), (2, ["new"], 0, None)])
+    assert [row.post_id for row in service.posts.untouched().collect()] == [2]
+
+
+def test_labelling_and_ranking_survive_splitting_and_a_crash_at_each_commit(spark, tables, tmp_path, monkeypatch):
+    data, rows = tables("awkward"), awkward_rows()["posts"]
+    for number in range(3):
+        deliver(tmp_path, "posts", number, rows[number::3])
+    replies, add = read_table(spark, data, "label_responses"), Journal.add
+    crashes = [("inbox", 3), ("posts", 3), ("runs", 4), ("rankings", 5)]
+
+    def add_and_crash(journal, number, record):
+        add(journal, number, record)
+        if (journal.folder.split("/")[-2], number) in crashes:
+            raise ConnectionError("the application was lost")
+
+    def resume():
+        service = LabelTrendService(
+            spark, f"{tmp_path}/job", lambda now: retrying_labeller(replies.where(f"received_at <= '{now}'"))
+        )
+        return service.serve(stream_table(spark, str(tmp_path), "posts", files_per_batch=1), MIDNIGHTS)
+
+    monkeypatch.setattr(Journal, "add", add_and_crash)
+    for _ in crashes:
+        with pytest.raises(Exception, match="application was lost"):
+            resume()
+    service = resume()
+    assert_matches_sql(service.rankings.read(), labelling_sql.RANKINGS_AFTER_EACH_RUN, data)
+    published = service.rankings.read().select("base_time", "backlog").distinct().collect()
+    assert_same_rows(service.runs.read().select("base_time", "waiting"), published)
+
+
+def test_a_late_reply_reaches_the_ranking_but_misses_the_cleanup(spark, tmp_path):
+    first, second = datetime(2024, 11, 12), datetime(2024, 11, 13)
+    noon = first - timedelta(hours=12)
+    deliver(tmp_path, "posts", 0, [(key, f"RT @u{key}: hi", noon, None, None, 0, 0, first) for key in (1, 2)])
+    replies = [(1, 1, first, '{"tags": ["@u1", "#a"]}'), (2, 2, first + TICK, '{"tags": ["@u2"]}')]
+    deliver(tmp_path, "label_responses", 0, replies)
+    expected = [(first, 1, "#a", 3.5 / 0.8, 0, 1)]
+    expected += [(second, 1, "#a", 2.5 / 0.8, 0, 0), (second, 2, "@u2", 2.5 / 0.8, 0, 0)]
+    assert_same_rows(label_trend_stream(spark, str(tmp_path), [first, second]), expected)
