@@ -37,6 +37,10 @@ def tables(tmp_path_factory: pytest.TempPathFactory) -> Callable[[str], str]:
     write_awkward_tables(generated / "empty", empty=True)
 
     def folder(name: str) -> str:
-        return str(generated / name if (generated / name).exists() else Path(os.environ["TEST_DATA_DIR"]) / name)
+        if (generated / name).exists():
+            return str(generated / name)
+        if "TEST_DATA_DIR" not in os.environ:
+            pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+        return str(Path(os.environ["TEST_DATA_DIR"], name))
 
     return folder
