@@ -4,16 +4,19 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 from typing import Literal, get_args, get_origin
 
 from tagrip import commands
 from tagrip.plans import arms, devices, labelling, loading, staff, trends
 from tagrip.session import build_session
 
+MODULES = (commands, labelling, trends, loading, staff, devices, arms)
 
-def main(argv: Sequence[str] | None = None) -> None:
+
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = MODULES) -> None:
     """Run one command, then show its first rows or write all of them to ``--output``."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(modules).parse_args(argv))
     run, master, output, shown = (arguments.pop(name) for name in ("run", "master", "output", "show"))
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("tagrip").setLevel(logging.INFO)
@@ -24,10 +27,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(shown, truncate=80)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = MODULES) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tagrip", description="Run a job or a named query.")
     subcommands = parser.add_subparsers(required=True, metavar="command")
-    for module in (commands, labelling, trends, loading, staff, devices, arms):
+    for module in modules:
         for name, function in vars(module).items():
             if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_"):
                 summary = inspect.getdoc(function).splitlines()[0]
