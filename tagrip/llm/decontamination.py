@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tagrip.functions.names import quoted
 from tagrip.llm.documents import broadcast_if_few, version_of
-from tagrip.llm.positions import covered, merged_spans, span
+from tagrip.llm.positions import covered, merged_spans, outside, span
 from tagrip.sources.scratch import materialise
 
 WINDOW_WORDS = 10
@@ -66,8 +66,7 @@ def cut_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int =
     text, spans = docs["text"], found["spans"]
     lead = F.regexp_extract(text, f"^[{_SEPARATORS}]*", 0)
     words = F.regexp_extract_all(text, F.lit(f"{_WORD_CHARACTER}+[{_SEPARATORS}]*"), 0)
-    clean = F.filter(words, lambda _, place: ~F.exists(spans, lambda hit: place.between(hit["start"], hit["end"] - 1)))
-    rest = F.when(spans.isNull(), text).otherwise(F.concat(lead, F.array_join(clean, "")))
+    rest = F.when(spans.isNull(), text).otherwise(F.concat(lead, F.array_join(outside(words, spans), "")))
     columns = [rest.alias(name) if name == "text" else docs[quoted(name)] for name in docs.columns]
     return docs.join(found, _same_document(docs, found), "left").select(*columns)
 

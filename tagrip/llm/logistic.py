@@ -37,7 +37,9 @@ def fit_logistic(features: SparseMatrix, targets: np.ndarray, penalties: np.ndar
         chances = sigmoid(features.times(weights))
         gradient = features.transposed_times(chances - targets) + penalties * weights
         curvature = chances * (1 - chances)
-        return _solve(lambda way: features.transposed_times(curvature * features.times(way)) + penalties * way, gradient)
+        return _solve(
+            lambda way: features.transposed_times(curvature * features.times(way)) + penalties * way, gradient
+        )
 
     weights = np.zeros(features.shape[1])
     while True:

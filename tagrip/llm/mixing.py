@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from tagrip.functions.names import quoted
 from tagrip.llm.documents import distinct_documents, one_per_id, preference
 from tagrip.llm.mix_schedule import Schedule, capped_targets
-from tagrip.llm.positions import merged_spans, span, with_starts
+from tagrip.llm.positions import inside, merged_spans, span
+from tagrip.operators.running_totals import with_starts
 from tagrip.session import task_count
 from tagrip.sources.records import as_rows
 from tagrip.sources.scratch import materialise
@@ -116,7 +117,7 @@ def block_tokens(mix: Mix, docs: DataFrame) -> DataFrame:
     per_document = uses.groupBy("span.doc_id").agg(F.collect_list(F.struct(*uses.columns)).alias("uses"))
     words = F.regexp_extract_all("text", F.lit(_WORD), 0).alias("words")
     used = distinct_documents(docs).select("doc_id", "text").join(per_document, "doc_id").select(words, "uses")
-    pieces = used.select("words", F.inline("uses")).withColumn("piece", _slice(F.col("words"), F.col("span")))
+    pieces = used.select("words", F.inline("uses")).withColumn("piece", inside(F.col("words"), F.col("span")))
     in_order = F.sort_array(F.collect_list(F.struct("place", "piece")))
     return pieces.groupBy("shard", "slot", "source").agg(F.flatten(in_order["piece"]).alias("tokens"))
 
@@ -135,7 +136,7 @@ def mixed_documents(mix: Mix, docs: DataFrame) -> DataFrame:
 
     stretch = F.col("mix.stretch")
     words = F.regexp_extract_all("doc.text", F.lit(f"[{_SPACE}]*+{_WORD}|[{_SPACE}]+"), 0)
-    excerpt = F.regexp_replace(F.array_join(_slice(words, stretch), ""), f"^[{_SPACE}]+", "")
+    excerpt = F.regexp_replace(F.array_join(inside(words, stretch), ""), f"^[{_SPACE}]+", "")
     text = F.when(stretch["end"] - stretch["start"] == F.col("mix.size"), F.col("doc.text")).otherwise(excerpt)
     return joined.select(*(text.alias(name) if name == "text" else f"doc.{quoted(name)}" for name in docs.columns))
 
@@ -174,7 +175,3 @@ def _spans_within(length: Column) -> Column:
         return F.struct(piece["doc_id"].alias("doc_id"), piece["start"].alias("start"), end.alias("end"))
 
     return F.transform(F.filter("pieces", lambda piece: piece["offset"] < length), cut)
-
-
-def _slice(words: Column, wanted: Column) -> Column:
-    return F.slice(words, (wanted["start"] + 1).cast("int"), (wanted["end"] - wanted["start"]).cast("int"))

@@ -42,7 +42,8 @@ def find_near_duplicates(
     leaders = materialise(one_per_id(signatures.where("size > 0"), "fingerprint", F.col("doc_id")), "leaders")
 
     components = _components(texts, leaders, similarity, small_bucket).withColumnRenamed("node", "doc_id")
-    of_set = leaders.join(components, "doc_id", "left").selectExpr("fingerprint", "coalesce(component, doc_id) AS first")
+    of_set = leaders.join(components, "doc_id", "left")
+    of_set = of_set.select("fingerprint", F.coalesce("component", "doc_id").alias("first"))
     component_id = F.coalesce("first", "doc_id")
     return look_up(signatures, of_set, ["fingerprint"], "left").select(
         "doc_id",

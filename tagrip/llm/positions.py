@@ -1,39 +1,29 @@
-"""Positions in long sequences: where rows start when laid end to end, and spans within a text."""
+"""Spans of positions within a text, as column expressions."""
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def with_starts(rows: DataFrame, size: str, keys: Sequence[str], bucket: str, order: Sequence[str]) -> DataFrame:
-    """Add ``start``, the total ``size`` of the rows with the same keys that come earlier by (bucket, order).
-
-    A task sees the rows of one bucket or the totals of one key's buckets, never all rows of a key.
-    """
-    totals = rows.groupBy(*keys, bucket).agg(F.sum(size).alias(size))
-    bucket_starts = totals.select(*keys, bucket, _total_before(size, keys, [bucket]).alias("start"))
-    within = _total_before(size, [*keys, bucket], order)
-    return rows.join(bucket_starts, [*keys, bucket]).withColumn("start", F.col("start") + within)
-
-
 def span(start: Column, end: Column) -> Column:
     """The positions from ``start`` up to but not including ``end``."""
-    return F.struct(start.alias("start"), end.alias("end"))
+    return F.struct(start.cast("long").alias("start"), end.cast("long").alias("end"))
 
 
 def merged_spans(spans: Column) -> Column:
-    """The same positions as an ascending array of spans that neither overlap nor touch."""
+    """The same positions as an ascending array of spans that neither overlap nor touch.
+
+    With starts and ends sorted on their own, there is a gap wherever a start exceeds the end before it.
+    """
 
-    def extend(merged: Column, following: Column) -> Column:
-        last = F.try_element_at(merged, F.lit(-1))
-        joined = span(last["start"], F.greatest(last["end"], following["end"]))
-        return F.when(
-            following["start"] <= last["end"], F.array_append(F.slice(merged, 1, F.size(merged) - 1), joined)
-        ).otherwise(F.array_append(merged, following))
+    def merge(bounds: Column) -> Column:
+        starts, ends = bounds["starts"], bounds["ends"]
+        opening = F.filter(starts, lambda start, place: F.coalesce(start > F.get(ends, place - 1), F.lit(True)))
+        closing = F.filter(ends, lambda end, place: F.coalesce(F.get(starts, place + 1) > end, F.lit(True)))
+        return F.zip_with(opening, closing, span)
 
-    span_array = "array<struct<start:bigint,end:bigint>>"
-    return F.aggregate(F.sort_array(spans.cast(span_array)), F.array().cast(span_array), extend)
+    return _once(F.struct(*(F.sort_array(spans[side]).alias(f"{side}s") for side in ("start", "end"))), merge)
 
 
 def covered(spans: Column | str) -> Column:
@@ -41,6 +31,21 @@ def covered(spans: Column | str) -> Column:
     return F.aggregate(spans, F.lit(0).cast("long"), lambda total, one: total + one["end"] - one["start"])
 
 
-def _total_before(size: str, keys: Sequence[str], order: Sequence[str]) -> Column:
-    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return F.sum(size).over(so_far) - F.col(size)
+def inside(items: Column, wanted: Column) -> Column:
+    """The entries of an array that lie in a span."""
+    return F.slice(items, (wanted["start"] + 1).cast("int"), (wanted["end"] - wanted["start"]).cast("int"))
+
+
+def outside(items: Column, merged: Column) -> Column:
+    """The entries of an array that lie in none of some merged spans."""
+
+    def between_spans(entries: Column) -> Column:
+        gaps = F.zip_with(F.array_prepend(merged["end"], 0), F.array_append(merged["start"], F.size(entries)), span)
+        return F.flatten(F.transform(gaps, lambda gap: inside(entries, gap)))
+
+    return _once(items, between_spans)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Bind a value to a variable; inside a lambda, Spark would compute it again for every entry."""
+    return F.transform(F.array(value), use)[0]

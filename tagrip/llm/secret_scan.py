@@ -14,10 +14,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagrip.llm.positions import merged_spans, span
 from tagrip.llm.texts import per_text
 from tagrip.llm.tokenising import read_vocabulary
 
@@ -43,7 +42,7 @@ HARMLESS = {
     "uuid": "(?:[A-Za-z]+[/_-])*[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}",
     "ulid": "[0-7][0-9A-HJKMNP-TV-Z]{25}",
     "number or date": "[0-9+/_-]+",
-    "words or path": "[/_-]*+(?:(?:[A-Z]?[a-z]++|[A-Z]++|[0-9]++)[0-9]{0,4}+(?:[+/_-]++|=*$))++",
+    "name or path": "[/_-]*+(?:(?:[A-Z]?[a-z]{1,14}+|[A-Z]{1,14}+|[0-9]++)[0-9]{0,4}+(?:[+/_-]++|=*$))++",
 }
 _HARMLESS = re.compile("|".join(HARMLESS.values()))
 _WORTH_SCANNING = rf"""{_KEY_NAMES}["']? *[:=]|{CANDIDATE.pattern}"""
@@ -65,15 +64,16 @@ def find_secrets(
     return docs.withColumn("secrets", per_text("text", scanner, "array<struct<kind:string,start:long,end:long>>"))
 
 
-def redacted(text: Column, secrets: Column, mask: str = "[SECRET]") -> Column:
-    """The text with each stretch of findings replaced by the mask; null stays null."""
-    stretches = merged_spans(F.transform(secrets, lambda found: span(found["start"], found["end"])))
-
-    def hide(rest: Column, stretch: Column) -> Column:
-        start, end = stretch["start"].cast("int"), stretch["end"].cast("int")
-        return F.overlay(rest, F.lit(mask), start + 1, end - start)
-
-    return F.aggregate(F.reverse(stretches), text, hide)
+def redact_secrets(
+    docs: DataFrame,
+    mask: str = "[SECRET]",
+    rank_file: str = RANK_FILE,
+    max_chars_per_token: float = MAX_CHARS_PER_TOKEN,
+) -> DataFrame:
+    """All rows, with each unbroken stretch of findings in ``text`` replaced by the mask. Null stays null."""
+    scanner = partial(_Scanner, read_vocabulary(rank_file), max_chars_per_token)
+    masked = per_text("text", lambda: partial(scanner().masked, mask), "string")
+    return docs.withColumn("text", F.when(F.col("text").isNotNull(), masked))
 
 
 class _Scanner:
@@ -90,6 +90,17 @@ class _Scanner:
             findings[row] = self._scan(texts[row].as_py())
         return pa.array(findings, _SPANS)
 
+    def masked(self, mask: str, texts: pa.Array) -> pa.Array:
+        results = []
+        for text, findings in zip(texts.to_pylist(), self(texts).to_pylist(), strict=True):
+            shown, reached = [], 0
+            for found in findings:
+                if found["start"] > reached or not shown:
+                    shown.append(text[reached : found["start"]])
+                reached = max(reached, found["end"])
+            results.append(mask.join([*shown, text[reached:]]))
+        return pa.array(results, pa.string())
+
     def _scan(self, text: str) -> list[tuple[str, int, int]]:
         known = [
             (kind, *match.span())

@@ -76,7 +76,7 @@ def fit_toxicity(
     terms = (*listed, *mined)
 
     found = per_text("text", lambda: lambda chunk: Evidence.in_texts(chunk, terms).to_arrow(), EVIDENCE)
-    evidence = texts.select("doc_id", F.xxhash64("text").alias("lot"), found.alias("evidence"))
+    evidence = texts.select("doc_id", F.xxhash64("doc_id", "text").alias("lot"), found.alias("evidence"))
     evidence = materialise(look_up(evidence, labels, ["doc_id"], "left").drop("doc_id"), "toxic-evidence")
     drawn = _hash_sample(evidence, F.col("lot"), training_rows).toArrow()
     stored, known = drawn["evidence"].combine_chunks(), _as_labels(drawn["toxic"])

@@ -5,13 +5,12 @@ of its most probable partitions, whose vectors are then ranked exactly. Large pa
 cells and their visitors into batches, so a task holds one cell and one batch however skewed either is.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from math import isqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tagrip.llm.documents import one_per_id
@@ -73,8 +72,10 @@ def build_index(
     partitions = partitions or max(1, min(isqrt(count), len(sample) // SAMPLED_PER_PARTITION))
     router = fit_router(sample, partitions, seed)
 
-    home = _route(router, np.ones(partitions), probes=1, least_rows=1)[0]
-    rows = materialise(usable.withColumn("partition", home), "vector-index")
+    def home(embeddings: pa.Array) -> pa.Array:
+        return pa.array(router.logits(_matrix(embeddings, dimensions)).argmax(axis=1), pa.int32())
+
+    rows = materialise(usable.withColumn("partition", F.arrow_udf(home, "int")("embedding")), "vector-index")
     index = VectorIndex(router, rows, _partition_counts(rows, partitions), partitions, 1.0)
     return _calibrated(index, trials, k, target_recall) if len(trials) and partitions > 1 else index
 
@@ -95,7 +96,7 @@ def search(index: VectorIndex, queries: DataFrame, k: int = NEIGHBOURS, probes:
     cells = _per_partition(-(-index.sizes // cell_rows))
     batches = _per_partition(-(-_partition_counts(visits, partitions) // BATCH_QUERIES))
 
-    def tiled(rows: DataFrame, dealt: str, among: Column, repeated: str, times: Column):
+    def tiled(rows: DataFrame, dealt: str, among: Column, repeated: str, times: Column) -> GroupedData:
         rows = rows.where((among > 0) & (times > 0)).withColumn(dealt, F.pmod(F.hash("vec_id"), among))
         rows = rows.withColumn(repeated, F.explode(F.sequence(F.lit(0), times - 1)))
         return spread(rows, "partition", "cell", "batch").groupBy("partition", "cell", "batch")

@@ -53,7 +53,8 @@ def rows():
         f"{prose(2, 150_000)} {QUESTION}",
         *(" ".join(random.Random(seed).choices("ab", k=300)) for seed in range(4)),
     ]
-    return [*enumerate(texts), (10, texts[10]), (10, "same id, but clean"), (None, QUESTION), (None, "clean"), (3, "one")]
+    repeats = [(10, texts[10]), (10, "same id, but clean"), (3, "one")]
+    return [*enumerate(texts), *repeats, (None, QUESTION), (None, "clean")]
 
 
 @pytest.mark.parametrize("broadcast_bytes", [10**8, 3000])

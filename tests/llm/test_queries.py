@@ -1,7 +1,12 @@
-"""The named corpus queries against their SQL."""
+"""The named corpus queries against their SQL, and the command line."""
+
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
 
+import tagrip
 from tagrip.llm import queries, queries_sql
 from tests.helpers import assert_matches_sql
 
@@ -15,3 +20,26 @@ SQL = {
 @pytest.mark.parametrize("query", SQL)
 def test_query_matches_its_sql(spark, tables, query):
     assert_matches_sql(query(spark, tables("sf0.01")), SQL[query], tables("sf0.01"))
+
+
+def test_commands_run_where_the_package_is_not_installed(tables, tmp_path):
+    data = tables("sf0.001")
+    calls = [
+        ["archive", data, "archives"],
+        ["rewrite_archives", "archives", "rewritten"],
+        ["encode", data, "tokens"],
+        ["decode", "tokens"],
+        ["mix", data, '{"src0": 1}'],
+        *([name, data] for name in ("redact", "cut_benchmark", "token_counts", "toxicity_scores", "document_quality")),
+    ]
+    script = f"""
+import sys
+sys.path.insert(0, {str(Path(tagrip.__file__).parents[1])!r})
+from tagrip.cli import main
+from tagrip.llm import commands, queries
+from tagrip.session import build_session
+build_session("local[2]", {{"spark.sql.shuffle.partitions": "2"}})
+for call in {calls!r}:
+    main(call, (commands, queries))
+"""
+    subprocess.run([sys.executable, "-c", script], cwd=tmp_path, check=True, timeout=900)

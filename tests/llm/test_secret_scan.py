@@ -6,11 +6,8 @@ import random
 import re
 import uuid
 
-import pytest
-from pyspark.sql import functions as F
-
 from tagrip.llm import queries
-from tagrip.llm.secret_scan import find_secrets, redacted
+from tagrip.llm.secret_scan import find_secrets, redact_secrets
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, final_plan, prose
 
@@ -71,17 +68,15 @@ def test_digests_identifiers_and_long_words_are_not(spark):
     assert random_spans(spark, harmless) == [[]] * len(harmless)
 
 
-@pytest.mark.parametrize(
-    ("text", "masked"),
-    [
-        (f"😀 token = '{'ab12' * 8}', then q8Zr2LxV0pTb7KfWc3YhN5 end", "😀 [SECRET]', then [SECRET] end"),
-        ("nothing", "nothing"),
-        (None, None),
-    ],
-)
-def test_redaction_masks_overlapping_findings_once(spark, text, masked):
-    scanned = find_secrets(documents(spark, [(1, text)]))
-    assert scanned.select(redacted(F.col("text"), F.col("secrets"))).first()[0] == masked
+def test_redaction_masks_overlapping_findings_once(spark):
+    masked = {
+        f"😀 token = '{'ab12' * 8}', then q8Zr2LxV0pTb7KfWc3YhN5 end": "😀 [SECRET]', then [SECRET] end",
+        "xqzjvkwpfhgtyrmbdlcsqx": "[SECRET]",
+        "nothing": "nothing",
+        None: None,
+    }
+    expected = documents(spark, enumerate(masked.values())).collect()
+    assert_same_rows(redact_secrets(documents(spark, enumerate(masked))), expected)
 
 
 def test_no_rows_and_no_shuffle(spark):

@@ -94,5 +94,6 @@ def test_held_out_labels_languages_and_sources_change_no_score(spark, tables, tm
     docs = spark.read.parquet(f"{data}/documents.parquet").withColumns({"lang": F.lit("x"), "source": F.lit("y")})
     docs.repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
     flipped = F.expr("if(crc32(string(doc_id)) % 5 = 0, 1 - toxic, toxic)")
-    spark.read.parquet(f"{data}/labels.parquet").withColumn("toxic", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    labels = spark.read.parquet(f"{data}/labels.parquet").withColumn("toxic", flipped)
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
     assert_same_rows(queries.toxicity_scores(spark, str(tmp_path)), queries.toxicity_scores(spark, data).collect())
