@@ -39,7 +39,7 @@ BEGIN, END = b"\xfe", b"\xff"
 _SHARD_MIXER = 2_654_435_761
 _LOOKUPS_AT_ONCE = 1 << 20
 
-type Discounts = dict[int, tuple[float, float, float]]
+Discounts = dict[int, tuple[float, float, float]]
 
 
 @dataclass(frozen=True)

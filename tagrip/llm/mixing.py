@@ -34,7 +34,7 @@ MAX_SOURCES = 100_000
 _SPACE = r"\x20\x09-\x0D"
 _WORD = f"[^{_SPACE}]+"
 
-type Weights = Mapping[str | None, float] | Callable[[list[str | None]], Sequence[float]]
+Weights = Mapping[str | None, float] | Callable[[list[str | None]], Sequence[float]]
 
 
 @dataclass(frozen=True)

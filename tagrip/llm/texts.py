@@ -11,7 +11,7 @@ from tagrip.llm.ragged import Ragged, ranges_of_size
 
 CHUNK_BYTES = 4 << 20
 
-type TextKernel = Callable[[pa.Array], pa.Array]
+TextKernel = Callable[[pa.Array], pa.Array]
 
 
 def readable(text: Column | str) -> Column:
