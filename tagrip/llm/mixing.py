@@ -98,7 +98,8 @@ def mix_sources(
 
     wanted = np.array([round(target) for target in targets], np.int64)
     slots = _slots(spark, Schedule(np.array(sizes, np.int64), wanted, block_length, shard_blocks, seed))
-    filled = slots.join(_packed_blocks(documents, block_length, seed), ["stream", "block"])
+    # Spark would size the slots by the few shard numbers that they come from, and broadcast them.
+    filled = slots.hint("shuffle_hash").join(_packed_blocks(documents, block_length, seed), ["stream", "block"])
     return Mix(
         documents.select("doc_id", "source", "size", "source_size", "target"),
         filled.select("shard", "slot", "source", "epoch", _spans_within(F.col("length")).alias("spans")),
