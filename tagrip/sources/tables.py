@@ -1,5 +1,6 @@
 """The input tables: one Parquet file or folder named ``<table>.parquet`` in a data folder."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,10 +60,11 @@ def stream_in_order(rows: DataFrame, order: str, folder: str, files_per_batch: i
     """
     spark = rows.sparkSession
     staged = StoredTable(spark, folder).create_from(rows.orderBy(order)).version().paths[0]
-    path = spark._jvm.org.apache.hadoop.fs.Path(staged)
-    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    for place, file in enumerate(sorted((status.getPath() for status in files.listStatus(path)), key=str), start=1):
-        files.setTimes(file, 1000 * place, -1)
+    parts = spark._jvm.org.apache.hadoop.fs.Path(f"{staged}/part-*")
+    files = parts.getFileSystem(spark._jsc.hadoopConfiguration())
+    paths = [status.getPath() for status in files.globStatus(parts)]
+    for place, path in enumerate(sorted(paths, key=lambda path: _task_and_file(path.getName())), start=1):
+        files.setTimes(path, 1000 * place, -1)
     return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch).parquet(staged)
 
 
@@ -91,3 +93,8 @@ def run_sql(
     named = {f"value{place}": value for place, value in enumerate(parameters)}
     markers = ", ".join(f":{name}" for name in named)
     return spark.sql(f"EXECUTE IMMEDIATE :statement USING {markers}", args={"statement": statement, **named})
+
+
+def _task_and_file(name: str) -> tuple[int, ...]:
+    """The two counters in the name of a file that Spark wrote."""
+    return tuple(map(int, re.match(r"part-(\d+)-.*[-.]c(\d+)\.", name).groups()))
