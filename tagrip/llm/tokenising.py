@@ -4,6 +4,7 @@ Words repeat, so the costly steps run once per distinct word or pre-token of a c
 array operations carry their results to every occurrence.
 """
 
+import codecs
 import json
 import os
 import re
@@ -11,7 +12,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tagrip.llm.ragged import Ragged
@@ -32,11 +33,11 @@ _WORD_SPLITTERS = [
     {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
-# Up to here no character combines with another, and all Unicode versions agree on case and class.
-_LAST_LATIN = "ſ"
+# Latin characters that are no white space, never combine, and have one lower case in all Unicode versions.
+_LATIN_WORD = r"^[\x{21}-\x{7E}\x{A1}-\x{12F}\x{131}-\x{17F}]+$"
 # Byte-level vocabularies write the bytes that are not printable in Latin-1 as the characters from U+0100 on.
 _UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-_BYTE_CHARACTERS = {byte: 0x100 + place for place, byte in enumerate(_UNPRINTABLE)}
+_BYTE_CHARACTERS = "".join(chr(0x100 + _UNPRINTABLE.index(n) if n in _UNPRINTABLE else n) for n in range(256))
 
 
 def read_vocabulary(file: str) -> str:
@@ -56,7 +57,6 @@ class PreTokeniser:
         self.special_ids = {token["content"]: token["id"] for token in added}
         longest_first = sorted(self.special_ids, key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self._latin_pieces = regex.compile(_WORD_PATTERN).findall
         self._word_level = (
             (config["normalizer"] or {}).get("normalizers") == _WORD_NORMALIZERS
             and (config["pre_tokenizer"] or {}).get("pretokenizers") == _WORD_SPLITTERS
@@ -68,31 +68,36 @@ class PreTokeniser:
 
         The list starts with the special strings, which stand for themselves only in those places.
         """
-        if self._word_level:
-            units_of_text, units = split_words(texts)
-        else:
-            units_of_text, units = Ragged(np.arange(len(texts)), np.arange(len(texts) + 1)), texts
+        if not self._word_level:
+            return self._split_by_library(texts)
+        words_of_text, words = split_words(texts)
+        is_latin = pc.match_substring_regex(words, _LATIN_WORD)
+        for special in self.special_ids:
+            is_latin = pc.and_not(is_latin, pc.match_substring(words, special))
+        of_others, pieces = self._split_by_library(words.filter(pc.invert(is_latin)))
+        of_latin, latin_pieces = _split_latin_words(words.filter(is_latin))
+        both = Ragged.from_lengths(
+            np.append(of_others.values, of_latin.values + len(pieces)), np.append(of_others.lengths, of_latin.lengths)
+        )
+        is_latin = is_latin.to_numpy(zero_copy_only=False)
+        places = np.where(is_latin, len(of_others) + np.cumsum(is_latin), np.cumsum(~is_latin)) - 1
+        return words_of_text.expand(both.take(places)), pieces + latin_pieces
+
+    def _split_by_library(self, texts: pa.Array) -> tuple[Ragged, list[str]]:
         special = {content: number for number, content in enumerate(self.special_ids)}
         ordinary: dict[str, int] = {}
         numbers, offsets = [], [0]
-        for unit in units.to_numpy(zero_copy_only=False):
-            for part in self._special.split(unit):
+        for text in texts.to_numpy(zero_copy_only=False):
+            for part in filter(None, self._special.split(text)):
                 if part in special:
                     numbers.append(special[part])
                     continue
                 for piece in self._pieces(part):
                     numbers.append(ordinary.setdefault(piece, len(special) + len(ordinary)))
             offsets.append(len(numbers))
-        return units_of_text.expand(Ragged(np.array(numbers, np.int32), np.array(offsets))), [*special, *ordinary]
+        return Ragged(np.array(numbers, np.int32), np.array(offsets)), [*special, *ordinary]
 
     def _pieces(self, text: str) -> list[str]:
-        if not text:
-            return []
-        if self._word_level and text.isascii() and text.isprintable():
-            return [text.lower()] if text.isalpha() else self._latin_pieces(text.lower())
-        if self._word_level and max(text) <= _LAST_LATIN:
-            pieces = self._latin_pieces(text.lower())
-            return [piece.encode().decode("latin-1").translate(_BYTE_CHARACTERS) for piece in pieces]
         normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
         text = text if normalizer is None else normalizer.normalize_str(text)
         return [text] if splitter is None else [piece for piece, _ in splitter.pre_tokenize_str(text)]
@@ -113,3 +118,11 @@ class Encoder:
             ids += [token.id for token in tokenize(piece)]
             offsets.append(len(ids))
         return pieces_of_text.expand(Ragged(np.array(ids, np.uint32), np.array(offsets)))
+
+
+def _split_latin_words(words: pa.Array) -> tuple[Ragged, list[str]]:
+    """What a word-level tokenizer makes of Latin words, for all of them at once."""
+    numbers, pieces = split_words(pc.replace_substring_regex(pc.utf8_lower(words), _WORD_PATTERN, r" \0"))
+    joined = b" ".join(pieces.cast(pa.binary()).to_numpy(zero_copy_only=False))
+    spelled, _ = codecs.charmap_decode(joined, "strict", _BYTE_CHARACTERS)
+    return numbers, spelled.split(_BYTE_CHARACTERS[ord(" ")])
