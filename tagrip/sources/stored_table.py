@@ -48,6 +48,7 @@ class StoredTable:
         self.path = path
         self._versions = Journal(spark, f"{path}/versions")
         self._data_folder = self._versions.folder.removesuffix("versions") + "data"
+        self._last_read: Version | None = None
 
     def exists(self) -> bool:
         return self._versions.latest() > 0
@@ -82,8 +83,10 @@ class StoredTable:
         number = self._versions.latest()
         if not number:
             raise FileNotFoundError(f"no stored table at {self.path}")
-        record = self._versions.read(number)
-        return Version(**record | {"schema": StructType.fromJson(record["schema"])})
+        if not self._last_read or self._last_read.number != number:
+            record = self._versions.read(number)
+            self._last_read = Version(**record | {"schema": StructType.fromJson(record["schema"])})
+        return self._last_read
 
     def read(self) -> DataFrame:
         """The current rows. The DataFrame keeps showing them whatever is committed later."""

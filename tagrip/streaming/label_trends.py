@@ -70,7 +70,8 @@ class LabelTrendService(StandingJob):
         due = self.inbox.read().where(~self._taken() & (F.col("ingested_at") <= clock))
         arrivals = first_per_group(due, ["post_id"], [F.desc("batch_id")]).select(stored.columns)
         backlog = stored.join(due, "post_id", "left_anti").union(arrivals).where("tags IS NULL")
-        tried = materialise(label_all(backlog, self.labeller_at(run_time)).select(stored.columns), "tried-posts")
+        tried = label_all(materialise(backlog, "backlog"), self.labeller_at(run_time))
+        tried = materialise(tried.select(stored.columns), "tried-posts")
         labelled, waiting = tried.selectExpr("count(tags)", "count_if(tags IS NULL)").first()
         replaced = due.select("post_id").union(tried.select("post_id"))
 

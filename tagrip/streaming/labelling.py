@@ -49,7 +49,7 @@ class LabelService(StandingJob):
         arrivals = batch.selectExpr("*", "0 AS attempts", "string(NULL) AS error")
         backlog = self.posts.read().where("tags IS NULL").join(batch.select("post_id"), "post_id", "left_anti")
         waiting = arrivals.where("tags IS NULL").withColumn("retried", F.lit(False))
-        waiting = waiting.unionByName(backlog.withColumn("retried", F.lit(True)))
+        waiting = materialise(waiting.unionByName(backlog.withColumn("retried", F.lit(True))), "backlog")
         tried = label_all(waiting.drop("error").withColumnRenamed("attempts", "earlier_attempts"), self.labeller)
         tried = materialise(tried.withColumn("attempts", F.expr("attempts + earlier_attempts")), "tried-posts")
         counts = tried.selectExpr("count_if(retried) AS retried", "count(tags) AS labelled", "count(error) AS failed")
