@@ -4,7 +4,7 @@
 2. Half keys that no other leader shares are dropped, and the pairs of the rest are the table keys.
 3. The members of a small bucket are candidates for each other. Those of a crowded bucket go through
    an exact prefix filter instead, which first ties them to central documents and then lists what
-   could still join two groups. A mass of near copies thus costs time in proportion to its size.
+   could still join two groups. Documents that are in one group by then are never compared.
 4. Candidates are confirmed on their full sets, which are computed for candidates only.
 """
 
@@ -71,6 +71,8 @@ def _components(texts: DataFrame, leaders: DataFrame, similarity: Similarity, sm
     entries = materialise(prefix_entries(sets.where("crowded"), similarity.percent), "prefix-entries")
     pairs = _pairs_of_items(small).select("one", "other").union(pairs_with_centres(entries, similarity.percent))
     components = connected_components(_confirmed(pairs, sets, similarity.percent))
+    if entries.isEmpty():
+        return components
 
     pairs = pairs_across_components(entries, components, similarity.percent)
     bridges = _confirmed(pairs, sets.where("crowded"), similarity.percent)

@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 
 from tagrip.llm.ragged import Ragged, ranges_of_size
 from tagrip.operators.joins import look_up
+from tagrip.sources.scratch import materialise
 
 # Frequencies are counted in so many slots. Collisions worsen the order, but cannot lose a pair.
 FREQUENCY_SLOTS = 1 << 22
 BITMAP_WORDS = 4
+GROUPS_PER_TILE = 500
 _SHINGLES_AT_ONCE = 1 << 19
 _PARTNER = "doc_id, size, reach, bitmap"
 
@@ -47,26 +49,51 @@ def pairs_across_components(entries: DataFrame, components: DataFrame, percent:
     """Every pair that could be a link between two different components.
 
     The smaller set of such a pair reaches at least its own size. Those entries are summed up per
-    shingle and component, so that a document rules out a whole component in one comparison.
+    shingle and component, so that a document rules out a whole component in one comparison. Where
+    many components share a shingle, the comparisons are dealt out in tiles.
     """
     placed = look_up(entries, components.withColumnRenamed("node", "doc_id"), ["doc_id"], "left")
     placed = placed.withColumn("component", F.coalesce("component", "doc_id"))
     smaller = placed.where("reach >= size").withColumnRenamed("component", "theirs")
-    groups = smaller.groupBy("shingle", "theirs").agg(F.min("size").alias("smallest"), F.max("reach").alias("furthest"))
-    visits = look_up(placed, groups, ["shingle"])
-    visits = visits.where("component != theirs AND smallest <= least(size, reach) AND size <= furthest")
+    groups = smaller.groupBy("shingle", "theirs").agg(
+        F.min("size").alias("smallest"),
+        F.max("size").alias("largest"),
+        F.max("reach").alias("furthest"),
+        F.expr(f"array({_per_word('bit_and(bitmap[#])', ', ')}) AS set_in_all"),
+        F.expr(f"array({_per_word('bit_or(bitmap[#])', ', ')}) AS set_in_any"),
+    )
+    groups = materialise(groups, "prefix-groups")
+    tiles = groups.groupBy("shingle").agg(F.ceil(F.count("*") / GROUPS_PER_TILE).alias("tiles"))
+    dealt = look_up(groups, tiles, ["shingle"]).withColumn("tile", F.pmod(F.xxhash64("theirs"), "tiles"))
+    repeated = look_up(placed, tiles, ["shingle"]).withColumn("tile", F.expr("explode(sequence(0, tiles - 1))"))
+
+    differs_from_all = _per_word("bit_count(bitmap[#] & ~set_in_any[#] | ~bitmap[#] & set_in_all[#])", " + ")
+    visits = (
+        look_up(repeated.drop("tiles"), dealt, ["shingle", "tile"])
+        .where("component != theirs AND smallest <= least(size, reach) AND size <= furthest")
+        .where(_few_enough(differs_from_all, "size + largest", percent))
+        .select(*entries.columns, "theirs")
+    )
     partners = smaller.selectExpr("shingle", "theirs", f"struct({_PARTNER}) AS partner")
     met = look_up(visits, partners, ["shingle", "theirs"])
     return _possible_links(met.where("(partner.size, partner.doc_id) < (size, doc_id)"), percent)
 
 
 def _possible_links(met: DataFrame, percent: int) -> DataFrame:
-    differing = " + ".join(f"bit_count(bitmap[{word}] ^ partner.bitmap[{word}])" for word in range(BITMAP_WORDS))
+    differing = _per_word("bit_count(bitmap[#] ^ partner.bitmap[#])", " + ")
     in_reach = met.where("size <= partner.reach AND partner.size <= reach")
-    alike = in_reach.where(f"{100 + percent} * ({differing}) <= {100 - percent} * (size + partner.size)")
+    alike = in_reach.where(_few_enough(differing, "size + partner.size", percent))
     return alike.selectExpr("doc_id AS one", "partner.doc_id AS other")
 
 
+def _per_word(term: str, joint: str) -> str:
+    return joint.join(term.replace("#", str(word)) for word in range(BITMAP_WORDS))
+
+
+def _few_enough(differences: str, both_sizes: str, percent: int) -> str:
+    return f"{100 + percent} * ({differences}) <= {100 - percent} * ({both_sizes})"
+
+
 def _set_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, Ragged]]:
     for batch in batches:
         for start, end in ranges_of_size(batch["shingles"].value_lengths().to_numpy(), _SHINGLES_AT_ONCE):

@@ -68,7 +68,8 @@ def texts():
 
 
 @pytest.mark.parametrize(("similarity", "small_bucket"), [(Similarity(3, 85), 8), (Similarity(), 1)])
-def test_groups_match_comparing_all_pairs(spark, texts, similarity, small_bucket):
+def test_groups_match_comparing_all_pairs(spark, texts, monkeypatch, similarity, small_bucket):
+    monkeypatch.setattr("tagrip.llm.prefix_filter.GROUPS_PER_TILE", 5)
     found = find_near_duplicates(documents(spark, texts.items()), similarity, small_bucket)
     assert_same_rows(found, all_pairs(texts, similarity))
 
