@@ -99,10 +99,10 @@ def label_within_rules(posts: StoredTable, labeller: Labeller, vocabulary: DataF
     null, and the post stays in the backlog.
     """
     waiting = posts.read().where("tags IS NULL").select("post_id", "content", "tags")
-    judged = enforce_rules(materialise(label_all(waiting, labeller), "raw-labels"), vocabulary)
-    judged = materialise(judged, "judged-labels")
-    _store_tags(posts, judged.where("tags IS NOT NULL"))
-    return judged
+    checked = enforce_rules(materialise(label_all(waiting, labeller), "raw-labels"), vocabulary)
+    checked = materialise(checked, "checked-labels")
+    _store_tags(posts, checked.where("tags IS NOT NULL"))
+    return checked
 
 
 def _store_tags(posts: StoredTable, changed: DataFrame) -> None:

@@ -87,7 +87,7 @@ def enforce_rules(labelled: DataFrame, vocabulary: DataFrame, max_tags: int = MA
     Tags are lower-cased. Banned and malformed ones are rejected, the others take their canonical
     spelling, and the content's cashtags, hashtags and handles are added unless they are banned.
     Both lists come distinct and sorted, or null if the labeller gave none. Each distinct tag is
-    judged once, by joins, so the vocabulary may have any length.
+    checked once, by joins, so the vocabulary may have any length.
     """
     given, marked = F.transform("tags", ascii_lower), marked_tags(ascii_lower(F.coalesce("content", F.lit(""))))
     offered = (
