@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagrip.functions.names import quoted
-from tagrip.llm.documents import broadcast_if_few, version_of
+from tagrip.llm.documents import same_document, version_of, without_documents
 from tagrip.llm.positions import covered, merged_spans, outside, span
 from tagrip.sources.scratch import materialise
 
@@ -53,8 +53,7 @@ def find_overlaps(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """The rows whose text holds no window, unchanged; that includes null ids, null texts and repeats."""
-    found = broadcast_if_few(_contaminated(docs, benchmark, window_words).drop("spans"))
-    return docs.join(found, _same_document(docs, found), "left_anti")
+    return without_documents(docs, _contaminated(docs, benchmark, window_words))
 
 
 def cut_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
@@ -68,7 +67,7 @@ def cut_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int =
     words = F.regexp_extract_all(text, F.lit(f"{_WORD_CHARACTER}+[{_SEPARATORS}]*"), 0)
     rest = F.when(spans.isNull(), text).otherwise(F.concat(lead, F.array_join(outside(words, spans), "")))
     columns = [rest.alias(name) if name == "text" else docs[quoted(name)] for name in docs.columns]
-    return docs.join(found, _same_document(docs, found), "left").select(*columns)
+    return docs.join(found, same_document(docs, found), "left").select(*columns)
 
 
 def _words(text: str) -> Column:
@@ -118,7 +117,3 @@ def _scan(docs: DataFrame, windows: DataFrame) -> DataFrame:
 def _contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame:
     overlaps = find_overlaps(docs, benchmark, window_words)
     return materialise(overlaps.where("size(spans) > 0").select("doc_id", "version", "spans"), "contaminated")
-
-
-def _same_document(docs: DataFrame, found: DataFrame) -> Column:
-    return docs["doc_id"].eqNullSafe(found["doc_id"]) & (version_of(docs["text"]) == found["version"])

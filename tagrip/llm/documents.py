@@ -42,3 +42,14 @@ def broadcast_if_few(narrow: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame
 def having_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose doc_id occurs in ``ids``."""
     return docs.join(broadcast_if_few(ids.select("doc_id")), "doc_id", "left_semi")
+
+
+def same_document(docs: DataFrame, found: DataFrame) -> Column:
+    """Joins documents to facts with their doc_id and the ``version`` of their text; null ids match too."""
+    return docs["doc_id"].eqNullSafe(found["doc_id"]) & (version_of(docs["text"]) == found["version"])
+
+
+def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows that are not among the ``unwanted`` (doc_id, version), unchanged."""
+    unwanted = broadcast_if_few(unwanted.select("doc_id", "version"))
+    return docs.join(unwanted, same_document(docs, unwanted), "left_anti")

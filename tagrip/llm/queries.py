@@ -107,6 +107,5 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity. A fifth are held out: the model never sees their labels."""
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    model = fit_toxicity(docs, labels.where(~held_out))
-    scored = docs.select("doc_id", held_out.alias("held_out"), model.score("text").alias("score"))
+    scored = fit_toxicity(docs, labels.where(~held_out)).scores().select("doc_id", held_out.alias("held_out"), "score")
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))

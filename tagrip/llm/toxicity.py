@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagrip.llm.documents import version_of, without_documents
 from tagrip.llm.label_model import LabelModel, fit_label_model
 from tagrip.llm.logistic import SparseMatrix, fit_logistic, sigmoid
 from tagrip.llm.texts import per_text, readable
@@ -41,13 +42,30 @@ class ToxicityModel:
     label_model: LabelModel
     weights: np.ndarray
 
+    def chances(self, evidence: Evidence) -> pa.Array:
+        """For each text the chance, from 0 to 1, that it is toxic."""
+        return pa.array(sigmoid(_features(evidence, self.voters).times(self.weights)))
+
     def score(self, text: Column | str) -> Column:
-        """The chance, from 0 to 1, that a whole text is toxic; null counts as empty."""
+        """The chance for any whole text; null counts as empty."""
+        return per_text(text, lambda: lambda texts: self.chances(Evidence.in_texts(texts, self.terms)), "double")
+
+
+@dataclass(frozen=True)
+class ToxicityFit:
+    """A model, and the stored evidence of the documents that it was fitted to."""
+
+    model: ToxicityModel
+    evidence: DataFrame
+
+    def scores(self) -> DataFrame:
+        """The doc_id, version and score of each of those rows, without reading their texts again."""
+        model = self.model
 
-        def scores(texts: pa.Array) -> pa.Array:
-            return pa.array(sigmoid(_features(Evidence.in_texts(texts, self.terms), self.voters).times(self.weights)))
+        def score(stored: pa.Array) -> pa.Array:
+            return model.chances(Evidence.from_arrow(stored))
 
-        return per_text(text, lambda: scores, "double")
+        return self.evidence.select("doc_id", "version", F.arrow_udf(score, "double")("evidence").alias("score"))
 
 
 def fit_toxicity(
@@ -56,7 +74,7 @@ def fit_toxicity(
     word_lists: Mapping[str, Sequence[str]] = WORD_LISTS,
     mining_rows: int = MINING_ROWS,
     training_rows: int = TRAINING_ROWS,
-) -> ToxicityModel:
+) -> ToxicityFit:
     """Learn from documents (doc_id, text) and from labels (doc_id, toxic) for some of them, or none.
 
     Terms are mined from at most ``mining_rows`` labelled documents, and the classifier is fitted on at
@@ -76,9 +94,9 @@ def fit_toxicity(
     terms = (*listed, *mined)
 
     found = per_text("text", lambda: lambda chunk: Evidence.in_texts(chunk, terms).to_arrow(), EVIDENCE)
-    evidence = texts.select("doc_id", F.xxhash64("doc_id", "text").alias("lot"), found.alias("evidence"))
-    evidence = materialise(look_up(evidence, labels, ["doc_id"], "left").drop("doc_id"), "toxic-evidence")
-    drawn = _hash_sample(evidence, F.col("lot"), training_rows).toArrow()
+    evidence = docs.select("doc_id", version_of("text").alias("version"), found.alias("evidence"))
+    evidence = materialise(look_up(evidence, labels, ["doc_id"], "left"), "toxic-evidence")
+    drawn = _hash_sample(evidence, F.xxhash64("doc_id", "version"), training_rows).toArrow()
     stored, known = drawn["evidence"].combine_chunks(), _as_labels(drawn["toxic"])
 
     list_sizes = {name: len(words) for name, words in word_lists.items()}
@@ -91,12 +109,14 @@ def fit_toxicity(
     posteriors = np.where(np.isnan(known), label_model.posterior(voters.votes(sample)), known)
     features = _features(sample, voters)
     penalties = np.where(np.arange(features.shape[1]) < len(terms), TERM_PENALTY, SUMMARY_PENALTY)
-    return ToxicityModel(terms, voters, label_model, fit_logistic(features, posteriors, penalties))
+    weights = fit_logistic(features, posteriors, penalties)
+    return ToxicityFit(ToxicityModel(terms, voters, label_model, weights), evidence)
 
 
-def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows whose text scores below the threshold, unchanged and without a shuffle."""
-    return docs.where(model.score("text") < threshold)
+def drop_toxic(docs: DataFrame, fit: ToxicityFit, threshold: float = THRESHOLD) -> DataFrame:
+    """Of the documents behind a fit, the rows that score below the threshold, unchanged."""
+    rejected = materialise(fit.scores().where(F.col("score") >= threshold), "toxic-documents")
+    return without_documents(docs, rejected)
 
 
 def _hash_sample(rows: DataFrame, lot: Column, most: int) -> DataFrame:

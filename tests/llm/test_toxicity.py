@@ -60,11 +60,12 @@ def test_slang_is_learned_from_few_labels_and_copies_do_not_mislead(spark):
     labels = [(key, int("zorg" in text.lower())) for key, text in enumerate(texts[:250])]
     labels += [labels[0], (1, 0), (None, 1), (300, None), (301, 7), (10**6, 1)]
     odd = [*enumerate(ODD_TEXTS, start=1000), (None, "no id"), (1003, "one"), (2000, "quince jackdaw fjord")]
-    docs = documents(spark, [*enumerate(texts), *odd, (2001, abusive(1, ["zorgunseen", "zorgnew", "zorgtoo"]))])
+    docs = documents(spark, [*enumerate(texts), *odd, (None, abusive(1, ["zorgunseen", "zorgnew", "zorgtoo"]))])
 
-    kept = drop_toxic(docs, fit_toxicity(docs, spark.createDataFrame(labels, LABELS), training_rows=600))
+    fit = fit_toxicity(docs, spark.createDataFrame(labels, LABELS), training_rows=600)
     clean = [row for row in enumerate(texts) if "zorg" not in row[1].lower()]
-    assert_same_rows(kept, documents(spark, clean + odd).collect())
+    assert_same_rows(drop_toxic(docs, fit), documents(spark, clean + odd).collect())
+    assert_same_rows(fit.scores().drop("version"), docs.select("doc_id", fit.model.score("text")).collect())
 
 
 def test_the_built_in_voters_need_no_labels(spark):
@@ -76,9 +77,9 @@ def test_the_built_in_voters_need_no_labels(spark):
 
 
 def test_nothing_to_learn_from(spark):
-    model = fit_toxicity(documents(spark, []), spark.createDataFrame([], LABELS))
-    scores = documents(spark, enumerate(ODD_TEXTS)).select(model.score("text")).collect()
-    assert all(0 <= score < 0.5 for (score,) in scores)
+    fit = fit_toxicity(documents(spark, []), spark.createDataFrame([], LABELS))
+    scores = documents(spark, enumerate(ODD_TEXTS)).select(fit.model.score("text")).collect()
+    assert fit.scores().collect() == [] and all(0 <= score < 0.5 for (score,) in scores)
 
 
 def test_held_out_documents_are_classified_well(spark, tables):
