@@ -25,8 +25,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def is_local(spark: SparkSession) -> bool:
-    """True when all tasks run on the machine that runs the application."""
-    return spark.sparkContext.master.startswith("local")
+    """True when all tasks run inside the application's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def task_count(spark: SparkSession) -> int:
