@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tagrip.llm.ragged import offsets_of
 from tagrip.llm.texts import readable, text_chunks
+from tagrip.session import task_count
 from tagrip.sources.scratch import materialise
 
 ORDER = 5
@@ -75,7 +76,7 @@ def perplexities(docs: DataFrame, model: KneserNeyModel, block_bytes: int = BLOC
     Null ids and languages are passed on, and repeated rows are scored each time. A null text is
     empty, and is scored by its end alone. Other columns are ignored.
     """
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = task_count(docs.sparkSession)
     copies = -(-tasks // model.shards)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), readable("text").alias("text"))
     # Sorted input gives the same blocks when a task is repeated. Their one shuffle serves both uses below.
