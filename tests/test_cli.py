@@ -8,7 +8,9 @@ import pytest
 
 import tagrip
 from tagrip.cli import build_parser, main
-from tagrip.plans import loading_sql, trends_sql
+from tagrip.plans import devices_sql, loading_sql, trends_sql
+from tagrip.sources.stored_table import StoredTable
+from tagrip.sources.tables import read_table
 from tests.helpers import assert_matches_sql
 
 
@@ -38,6 +40,23 @@ def test_jobs_leave_tables_that_can_be_read_again(spark, tables, tmp_path):
     assert_matches_sql(shown("hours/totals"), trends_sql.TAG_HOURLY_TOTALS, data)
 
 
+def test_stored_labels_can_be_ranked_once_or_by_the_standing_job(spark, tables, tmp_path):
+    data, base_time = tables("sf0.001"), "2024-11-16 00:00:00"
+    main(["label_within_rules", data, f"{tmp_path}/store"])
+    main(["show_table", f"{tmp_path}/store/posts", "--output", f"{tmp_path}/posts.parquet"])
+    main(["rank", f"{tmp_path}/store", "--base-time", base_time, "--output", f"{tmp_path}/top"])
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/top"), trends_sql.ten_day_ranking("posts", base_time), tmp_path)
+
+    main(["label_and_rank", data, f"{tmp_path}/service", "--every-minutes", "0", "--labeller", "rules"])
+    (run,) = StoredTable(spark, f"{tmp_path}/service/runs").read().collect()
+    assert (run.labelled, run.waiting) == (read_table(spark, data, "posts").where("tags IS NULL").count(), 0)
+
+
+def test_a_device_log_is_replayed(spark, tables, tmp_path):
+    main(["replay", "light", tables("sf0.001"), f"{tmp_path}/job", "--output", f"{tmp_path}/events"])
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/events"), devices_sql.LIVE_SIGNAL_CHANGES, tables("sf0.001"))
+
+
 def test_sql_is_run_with_its_parameters(spark, tables, capsys):
     statement = "SELECT count(*) AS n FROM posts WHERE post_id < :id"
     main(["sql", tables("awkward"), statement, "--parameters", '{"id": 123}'])
@@ -54,7 +73,7 @@ def test_tasks_run_where_the_package_is_not_installed(tables, tmp_path):
 import sys
 sys.path.insert(0, {str(Path(tagrip.__file__).parents[1])!r})
 from tagrip.cli import main
-for query in "arm_dataset_build arm_self_supervised_train gesture_decode sample_throttle label_with_model".split():
+for query in "arm_dataset_build seven_joint_inverse_kinematics gesture_decode sample_throttle arm_model_train".split():
     main([query, {tables("sf0.001")!r}, "--master", "local[2]"])
 """
     subprocess.run([sys.executable, "-c", script], cwd=tmp_path, check=True, timeout=900)
