@@ -27,7 +27,7 @@ from tagrip.llm.files import list_files, new_folder, open_file, publishing
 from tagrip.llm.texts import CHUNK_BYTES
 from tagrip.llm.warc_records import BLANK_LINE, bare_digest, compressed_record, read_records, sha1_label
 from tagrip.operators.joins import look_up
-from tagrip.sources.scratch import write_and_read
+from tagrip.sources.scratch import materialise, write_and_read
 
 ARCHIVE_BYTES = 1 << 30
 UNKNOWN_DATE = "1970-01-01T00:00:00Z"
@@ -137,6 +137,7 @@ def _revisits(captures: DataFrame, min_bytes: int) -> DataFrame:
         F.struct("page_id", "url", "fetched_at", F.xxhash64("payload").alias("checksum")).alias("capture"),
     )
     headers = one_per_id(headers, "page_id", F.desc("version")).where(F.col("payload_bytes") >= min_bytes)
+    headers = materialise(headers.select("page_id", "digest", "capture"), "capture-headers")
     originals = headers.groupBy("digest").agg(F.max("capture").alias("original"), F.count("*").alias("captures"))
     repeats = look_up(headers, originals.where("captures > 1"), ["digest"])
     # SHA-1 collisions can be manufactured, so a second hash has to agree before a payload is left out.
