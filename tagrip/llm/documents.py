@@ -27,7 +27,10 @@ def one_per_id(rows: DataFrame, key: str, order: Column) -> DataFrame:
 
 
 def distinct_documents(docs: DataFrame) -> DataFrame:
-    """For each non-null doc_id the one row that counts."""
+    """For each non-null doc_id the one row that counts. Texts are sorted and shuffled only if some id repeats."""
+    identified = docs.where("doc_id IS NOT NULL")
+    if not identified.groupBy("doc_id").count().where("count > 1").count():
+        return identified
     return one_per_id(docs, "doc_id", preference(docs).desc())
 
 

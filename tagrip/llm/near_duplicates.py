@@ -15,7 +15,7 @@ from tagrip.llm.components import connected_components
 from tagrip.llm.documents import broadcast_if_few, distinct_documents, having_ids, one_per_id, version_of
 from tagrip.llm.prefix_filter import pairs_across_components, pairs_with_centres, prefix_entries
 from tagrip.llm.shingles import SIGNATURE, Similarity
-from tagrip.llm.texts import per_text
+from tagrip.llm.texts import per_text, small_batches
 from tagrip.operators.expand import spread
 from tagrip.operators.joins import look_up
 from tagrip.sources.scratch import materialise
@@ -38,10 +38,11 @@ def find_near_duplicates(
     signature = per_text("text", lambda: similarity.signatures, SIGNATURE, _HASHING_BYTES)
     signatures = texts.select("doc_id", "version", signature.alias("signature"))
     signatures = one_per_id(signatures, "doc_id", F.desc("version")).select("doc_id", "signature.*")
-    signatures = materialise(signatures, "signatures")
-    leaders = materialise(one_per_id(signatures.where("size > 0"), "fingerprint", F.col("doc_id")), "leaders")
+    with small_batches(docs.sparkSession):
+        signatures = materialise(signatures, "signatures")
+        leaders = materialise(one_per_id(signatures.where("size > 0"), "fingerprint", F.col("doc_id")), "leaders")
+        components = _components(texts, leaders, similarity, small_bucket).withColumnRenamed("node", "doc_id")
 
-    components = _components(texts, leaders, similarity, small_bucket).withColumnRenamed("node", "doc_id")
     of_set = leaders.join(components, "doc_id", "left")
     of_set = of_set.select("fingerprint", F.coalesce("component", "doc_id").alias("first"))
     component_id = F.coalesce("first", "doc_id")

@@ -8,6 +8,9 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 
+# Positions take more memory than values, so they are worked out for so many sequences at a time.
+_TAKEN_AT_ONCE = 1 << 15
+
 
 @dataclass(frozen=True)
 class Ragged:
@@ -57,9 +60,11 @@ class Ragged:
         """The sequences with the given numbers, in that order."""
         lengths = self.lengths[numbers]
         offsets = offsets_of(lengths)
-        places = np.repeat(self.offsets[numbers] - offsets[:-1], lengths)
-        places += np.arange(offsets[-1])
-        return type(self)(self.values[places], offsets)
+        values = np.empty(offsets[-1], self.values.dtype)
+        for first, last in pairwise([*range(0, len(numbers), _TAKEN_AT_ONCE), len(numbers)]):
+            shifts = np.repeat(self.offsets[numbers[first:last]] - offsets[first:last], lengths[first:last])
+            values[offsets[first] : offsets[last]] = self.values[shifts + np.arange(offsets[first], offsets[last])]
+        return type(self)(values, offsets)
 
     def expand(self, meanings: Self) -> Self:
         """Replace each value ``v`` by all of sequence ``v`` of ``meanings``."""

@@ -1,15 +1,19 @@
 """Running array code over whole texts inside tasks, a bounded number of bytes at a time."""
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tagrip.llm.ragged import Ragged, ranges_of_size
 
 CHUNK_BYTES = 4 << 20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 TextKernel = Callable[[pa.Array], pa.Array]
 
@@ -19,6 +23,30 @@ def readable(text: Column | str) -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
+@contextmanager
+def small_batches(spark: SparkSession, limit: int = CHUNK_BYTES) -> Iterator[None]:
+    """Within the block, hand texts to tasks about ``limit`` bytes at a time.
+
+    Spark's default batch is large, and every task holds several copies of it outside the heap.
+    """
+    before = spark.conf.get(_BATCH_BYTES, None)
+    spark.conf.set(_BATCH_BYTES, limit)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_BATCH_BYTES)
+        else:
+            spark.conf.set(_BATCH_BYTES, before)
+
+
+def release_memory() -> None:
+    """Return freed memory to the system. Python workers outlive their tasks, beside a JVM that may need it."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def text_chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of whole rows with about ``limit`` bytes in their column ``text``."""
     for batch in batches:
@@ -31,12 +59,16 @@ def per_text(
 ) -> Column:
     """A column computed from each text by the kernel that ``prepare`` sets up once per task."""
 
-    def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def results(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kernel = None
         for texts in filter(len, batches):
             kernel = kernel or prepare()
             yield pa.concat_arrays([kernel(texts[start:end]) for start, end in _byte_ranges(texts, chunk_bytes)])
 
+    def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from results(batches)
+        release_memory()
+
     return F.arrow_udf(over_texts, result_type)(readable(text))
 
 

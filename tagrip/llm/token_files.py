@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tagrip.llm.documents import version_of
 from tagrip.llm.files import full_uri, new_folder, open_file, publishing
 from tagrip.llm.ragged import Ragged, ranges_of_size
-from tagrip.llm.texts import readable, text_chunks
+from tagrip.llm.texts import readable, release_memory, small_batches, text_chunks
 from tagrip.llm.token_format import Block, TokenFile, write_blocks
 from tagrip.llm.tokenising import TOKENISING_BYTES, TOKENIZER_FILE, Encoder, read_vocabulary
 from tagrip.operators.expand import spread
@@ -68,8 +68,13 @@ def write_token_files(
             tokens = [len(block.ids.values) for block in blocks]
             yield pa.record_batch({"part": [part], "name": [name], "bytes": [size], "block_tokens": [tokens]})
 
-    files = ordered.mapInArrow(write_files, "part long, name string, bytes long, block_tokens array<long>")
-    return write_and_read(files, f"{folder}/manifest")
+    def write_and_release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from write_files(batches)
+        release_memory()
+
+    files = ordered.mapInArrow(write_and_release, "part long, name string, bytes long, block_tokens array<long>")
+    with small_batches(docs.sparkSession, TOKENISING_BYTES):
+        return write_and_read(files, f"{folder}/manifest")
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tagrip.llm.documents import version_of, without_documents
 from tagrip.llm.label_model import LabelModel, fit_label_model
 from tagrip.llm.logistic import SparseMatrix, fit_logistic, sigmoid
-from tagrip.llm.texts import per_text, readable
+from tagrip.llm.texts import per_text, readable, small_batches
 from tagrip.llm.toxic_terms import EVIDENCE, PATTERNS, WORD_LISTS, Evidence, as_bits, as_flags, mine_terms
 from tagrip.llm.voters import Voters
 from tagrip.operators.joins import look_up
@@ -89,13 +89,15 @@ def fit_toxicity(
     texts = docs.select("doc_id", readable("text").alias("text"))
     examples = texts.join(F.broadcast(_hash_sample(labels, F.xxhash64("doc_id"), mining_rows)), "doc_id")
     listed = [word for words in word_lists.values() for word in words]
-    mined = mine_terms(materialise(examples.select("text", "toxic").distinct(), "labelled-texts"))
+    with small_batches(docs.sparkSession):
+        mined = mine_terms(materialise(examples.select("text", "toxic").distinct(), "labelled-texts"))
     mined = {term: strength for term, strength in mined.items() if term not in listed}
     terms = (*listed, *mined)
 
     found = per_text("text", lambda: lambda chunk: Evidence.in_texts(chunk, terms).to_arrow(), EVIDENCE)
     evidence = docs.select("doc_id", version_of("text").alias("version"), found.alias("evidence"))
-    evidence = materialise(look_up(evidence, labels, ["doc_id"], "left"), "toxic-evidence")
+    with small_batches(docs.sparkSession):
+        evidence = materialise(look_up(evidence, labels, ["doc_id"], "left"), "toxic-evidence")
     drawn = _hash_sample(evidence, F.xxhash64("doc_id", "version"), training_rows).toArrow()
     stored, known = drawn["evidence"].combine_chunks(), _as_labels(drawn["toxic"])
 

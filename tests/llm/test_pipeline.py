@@ -52,5 +52,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert [row.start for row in encoded] == [0, *(row.start + row.n_tokens for row in encoded[:-1])]
 
 
-def test_an_empty_corpus_passes_through(spark, tmp_path):
+def test_an_empty_corpus_passes_through_and_leaves_the_session_as_it_was(spark, tmp_path):
+    settings = spark.conf.getAll
     assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, [])).collect() == []
+    assert spark.conf.getAll == settings
