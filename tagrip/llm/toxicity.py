@@ -117,7 +117,8 @@ def fit_toxicity(
 
 def drop_toxic(docs: DataFrame, fit: ToxicityFit, threshold: float = THRESHOLD) -> DataFrame:
     """Of the documents behind a fit, the rows that score below the threshold, unchanged."""
-    rejected = materialise(fit.scores().where(F.col("score") >= threshold), "toxic-documents")
+    # A score that is both tested and kept would be computed twice, by two Python workers per task.
+    rejected = materialise(fit.scores().where(F.col("score") >= threshold).drop("score"), "toxic-documents")
     return without_documents(docs, rejected)
 
 
