@@ -7,46 +7,54 @@ from typing import Any
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from sentencepiece import SentencePieceProcessor
 
-from tagrip.llm.ragged import Ragged, offsets_of
+from tagrip.llm.merges import MergeTable
+from tagrip.llm.ragged import Ragged
 from tagrip.llm.texts import per_text
 from tagrip.llm.tokenising import TOKENISING_BYTES, TOKENIZER_FILE, PreTokeniser, read_vocabulary
 
 # Few enough pre-tokens for their arrays to stay in the processor's cache.
 PIECES_AT_ONCE = 16_384
 _UNSUPPORTED_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
+# How sentencepiece writes a space.
+_SPACE_MARK = "▁"
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str = TOKENIZER_FILE) -> DataFrame:
-    """Add ``n_tokens``, the number of ids that a BPE tokenizer of the tokenizers library gives for ``text``.
+    """Add ``n_tokens``, the number of ids that a BPE tokenizer gives for ``text``.
 
-    No special token is added, and a special string inside a text is one token. Every row is counted
-    on its own and in full, without a shuffle, whatever its other columns hold and however often it
-    is repeated. Null and empty texts have no tokens. An existing column ``n_tokens`` is replaced.
+    The file is a ``.json`` of the tokenizers library, where a special string inside a text is one
+    token, or a ``.model`` of sentencepiece, where it is ordinary text. No special token is added.
+
+    Every row is counted on its own and in full, without a shuffle, whatever its other columns hold
+    and however often it is repeated. Null and empty texts have no tokens. An existing column
+    ``n_tokens`` is replaced.
     """
-    counter = partial(TokenCounter, read_vocabulary(tokenizer_file))
+    definition = read_vocabulary(tokenizer_file)
+    counter = partial(SentencePieceCounter if isinstance(definition, bytes) else TokenCounter, definition)
     return docs.withColumn("n_tokens", per_text("text", counter, "long", TOKENISING_BYTES))
 
 
 class TokenCounter:
-    """Counts the tokens of one task's texts."""
+    """Counts the tokens of one task's texts, as the tokenizers library would."""
 
     def __init__(self, definition: str):
         self._pre_tokeniser = PreTokeniser(definition)
-        self._merges = MergeTable(json.loads(definition)["model"])
+        self._model = BpeModel(json.loads(definition)["model"])
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         pieces_of_text, pieces = self._pre_tokeniser.split(texts)
         counts = np.ones(len(pieces), np.int64)
         for start in range(len(self._pre_tokeniser.special_ids), len(pieces), PIECES_AT_ONCE):
-            some = slice(start, start + PIECES_AT_ONCE)
-            counts[some] = self._merges.survivors(self._merges.symbols(pieces[some]))
+            counts[start : start + PIECES_AT_ONCE] = self._model.count(pieces[start : start + PIECES_AT_ONCE])
         return pa.array(Ragged(counts[pieces_of_text.values], pieces_of_text.offsets).sums())
 
 
-class MergeTable:
-    """The ranked merges of a BPE model, as arrays."""
+class BpeModel:
+    """The vocabulary and merges of a model of the tokenizers library."""
 
     def __init__(self, model: dict[str, Any]):
         if model["type"] != "BPE" or any(map(model.get, _UNSUPPORTED_OPTIONS)):
@@ -54,66 +62,75 @@ class MergeTable:
         self._ids = ids = model["vocab"]
         self._suffix = model.get("end_of_word_suffix") or ""
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-        triples = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
-        left, right, self._merged = np.array(triples, np.int64).reshape(-1, 3).T
-        self._pairs = pd.Index(left << 32 | right)
-        self._no_merge = len(triples)
-
-        # All occurrences of a pair may merge at once only if no merge can make a pair of lower rank.
-        ranks, last_made = np.arange(len(triples)), np.full(max(ids.values()) + 1, -1)
-        np.maximum.at(last_made, self._merged, ranks)
-        self._ranks_rise = bool((np.maximum(last_made[left], last_made[right]) < ranks).all())
-
-    def symbols(self, pieces: list[str]) -> Ragged:
-        """Each pre-token as the ids of its characters, the last marked as such. Unknown ones are left out."""
-        points = Ragged.from_lengths(np.frombuffer("".join(pieces).encode("utf-32-le"), "<u4"), list(map(len, pieces)))
-        places, alphabet = pd.factorize(points.values)
+        merges = [(rank, ids[left], ids[right], ids[left + right]) for rank, (left, right) in enumerate(pairs)]
+        self._merges = MergeTable(merges, max(map(len, ids)))
+
+    def count(self, pieces: list[str]) -> np.ndarray:
+        """The tokens of each pre-token. Its last character is marked as such, and unknown ones are left out."""
+        characters, alphabet = _characters(pieces)
         inner, final = (
-            np.array([self._ids.get(chr(point) + suffix, -1) for point in alphabet], np.int64)
+            np.array([self._ids.get(character + suffix, -1) for character in alphabet], np.int64)
             for suffix in ("", self._suffix)
         )
-        ids, lasts = inner[places], points.offsets[1:][points.lengths > 0] - 1
-        ids[lasts] = final[places[lasts]]
-        return Ragged(ids, points.offsets).where(ids >= 0)
-
-    def survivors(self, sequences: Ragged) -> np.ndarray:
-        """How many symbols each sequence keeps once no merge applies to it.
-
-        In each step, every sequence applies its own lowest-ranked pair wherever that occurs. Finished
-        sequences leave the arrays, and only the pairs next to a merge are looked up again.
-        """
-        counts = sequences.lengths
-        active = np.flatnonzero(counts)
-        symbols, lengths = sequences.values.copy(), counts[active]
-        is_last = np.zeros(len(symbols), bool)
-        is_last[np.cumsum(lengths) - 1] = True
-        ranks = self._ranks_at(np.arange(len(symbols)), symbols, is_last)
-        while len(active):
-            starts = offsets_of(lengths)[:-1]
-            lowest = np.minimum.reduceat(ranks, starts)
-            unfinished = lowest < self._no_merge
-            stays = np.repeat(unfinished, lengths)
-            at = self._without_overlaps(np.flatnonzero((ranks == np.repeat(lowest, lengths)) & stays), starts)
-
-            symbols[at], is_last[at], stays[at + 1] = self._merged[ranks[at]], is_last[at + 1], False
-            lengths = lengths - np.diff(np.searchsorted(at, starts), append=len(at))
-            counts[active] = lengths
-
-            ranks[at] = ranks[at - 1] = -1
-            symbols, is_last, ranks = symbols[stays], is_last[stays], ranks[stays]
-            active, lengths = active[unfinished], lengths[unfinished]
-            stale = np.flatnonzero(ranks < 0)
-            ranks[stale] = self._ranks_at(stale, symbols, is_last)
-        return counts
-
-    def _ranks_at(self, places: np.ndarray, symbols: np.ndarray, is_last: np.ndarray) -> np.ndarray:
-        """The rank of the pair that starts at each place."""
-        ranks = self._pairs.get_indexer(symbols[places] << 32 | symbols.take(places + 1, mode="clip"))
-        return np.where((ranks < 0) | is_last[places], self._no_merge, ranks).astype(np.int32)
-
-    def _without_overlaps(self, places: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Of the places of each sequence's best pair, those to merge now: in a run like 'aaaa', every other."""
-        if not self._ranks_rise:
-            return places[np.diff(np.searchsorted(starts, places, "right"), prepend=0) > 0]
-        run_starts = np.maximum.accumulate(np.where(np.diff(places, prepend=-2) > 1, places, 0))
-        return places[(places - run_starts) % 2 == 0]
+        ids, lasts = inner[characters.values], characters.offsets[1:][characters.lengths > 0] - 1
+        ids[lasts] = final[characters.values[lasts]]
+        return self._merges.survivors(Ragged(ids, characters.offsets).where(ids >= 0))
+
+
+class SentencePieceCounter:
+    """Counts the tokens of one task's texts, as a sentencepiece BPE model with byte fallback would.
+
+    Two symbols merge if together they spell a piece, whose score gives the rank. No piece has a space
+    after another character, so each word with the spaces before it is a pre-token. Where the pieces
+    for runs of spaces share one rank, such a run takes a step for each of its spaces.
+    """
+
+    def __init__(self, definition: bytes):
+        self._model = model = SentencePieceProcessor(model_proto=definition)
+        reserved = (model.is_control, model.is_unknown, model.is_byte)
+        ordinary = (number for number in range(len(model)) if not any(test(number) for test in reserved))
+        self._ids = ids = {model.id_to_piece(number): number for number in ordinary}
+        _require_plain_bpe(model, ids)
+        merges = [
+            (-int(model.get_score(number)), ids[piece[:cut]], ids[piece[cut:]], number)
+            for piece, number in ids.items()
+            for cut in range(1, len(piece))
+            if piece[:cut] in ids and piece[cut:] in ids
+        ]
+        self._merges = MergeTable(merges, max(map(len, ids)))
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        marked = pa.array([self._model.normalize(text) for text in texts.to_pylist()], pa.string())
+        words_of_text = pc.split_pattern(pc.replace_substring_regex(marked, f"{_SPACE_MARK}+", r" \0"), " ")
+        words = words_of_text.flatten().dictionary_encode()
+        counts = np.empty(len(words.dictionary), np.int64)
+        for start in range(0, len(counts), PIECES_AT_ONCE):
+            some = slice(start, start + PIECES_AT_ONCE)
+            counts[some] = self._count(words.dictionary[some].to_pylist())
+        per_word = Ragged.from_lengths(counts[words.indices.to_numpy()], words_of_text.value_lengths().to_numpy())
+        return pa.array(per_word.sums())
+
+    def _count(self, words: list[str]) -> np.ndarray:
+        """An unknown character merges with nothing, and then gives a token for each of its bytes."""
+        characters, alphabet = _characters(words)
+        ids = np.array([self._ids.get(character, self._model.unk_id()) for character in alphabet], np.int64)
+        extra = np.array([0 if character in self._ids else len(character.encode()) - 1 for character in alphabet])
+        symbols, further_bytes = (Ragged(values[characters.values], characters.offsets) for values in (ids, extra))
+        return self._merges.survivors(symbols) + further_bytes.sums()
+
+
+def _characters(pieces: list[str]) -> tuple[Ragged, list[str]]:
+    """Each pre-token as numbers into a list of distinct characters, and that list."""
+    numbers, points = pd.factorize(np.frombuffer("".join(pieces).encode("utf-32-le"), "<u4"))
+    return Ragged.from_lengths(numbers, list(map(len, pieces))), list(map(chr, points))
+
+
+def _require_plain_bpe(model: SentencePieceProcessor, ids: dict[str, int]) -> None:
+    """A unigram model shows by scores that are not whole, and user-defined symbols by several scores of zero."""
+    scores = np.array([model.get_score(number) for number in ids.values()])
+    if (scores % 1).any() or (scores == 0).sum() > 1 or any(map(model.is_unused, ids.values())):
+        raise ValueError("only BPE models without user-defined or unused pieces are supported")
+    if not any(map(model.is_byte, range(len(model)))):
+        raise ValueError("only models with byte fallback are supported")
+    if any(_SPACE_MARK in piece.lstrip(_SPACE_MARK) for piece in ids) or not set("".join(ids)) <= ids.keys() - {" "}:
+        raise ValueError("only models whose pieces stay within a word and consist of known characters are supported")

@@ -4,7 +4,7 @@ Texts are sorted once and tokenised once. Each file carries the frequency table
 share, so it can be read, copied or replaced on its own. See ``token_format`` for the layout.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import chain, groupby
 from operator import itemgetter
@@ -20,7 +20,7 @@ from tagrip.llm.files import full_uri, new_folder, open_file, publishing
 from tagrip.llm.ragged import Ragged, ranges_of_size
 from tagrip.llm.texts import readable, release_memory, small_batches, text_chunks
 from tagrip.llm.token_format import Block, TokenFile, write_blocks
-from tagrip.llm.tokenising import TOKENISING_BYTES, TOKENIZER_FILE, Encoder, read_vocabulary
+from tagrip.llm.tokenising import TOKENISING_BYTES, TOKENIZER_FILE, TextEncoder, encoder_for
 from tagrip.operators.expand import spread
 from tagrip.operators.running_totals import with_starts
 from tagrip.sources.scratch import write_and_read
@@ -41,6 +41,7 @@ def write_token_files(
 ) -> DataFrame:
     """Write each text's ids, followed by ``end_id``, to ``*.rans`` files in a new folder, by ascending doc_id.
 
+    The tokenizer is a ``.json`` of the tokenizers library or a ``.model`` of sentencepiece.
     Returns the list of files, whose names sort in that order too. It is also stored under
     ``manifest``, which marks the folder as complete.
 
@@ -57,7 +58,7 @@ def write_token_files(
     )
     # Copies of one row are interchangeable, and their origin lets a mass of them span several tasks.
     ordered = rows.orderBy(F.asc_nulls_last("doc_id"), "version", "origin").select("doc_id", "text")
-    blocks_of = partial(_blocks, read_vocabulary(tokenizer_file), end_id, block_tokens)
+    blocks_of = partial(_blocks, encoder_for(tokenizer_file), end_id, block_tokens)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
@@ -91,10 +92,12 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return shared.sortWithinPartitions("name", "block").mapInArrow(reader, schema)
 
 
-def _blocks(definition: str, end_id: int, block_tokens: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+def _blocks(
+    new_encoder: Callable[[], TextEncoder], end_id: int, block_tokens: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[Block]:
     encode = None
     for chunk in text_chunks(batches, TOKENISING_BYTES):
-        encode = encode or Encoder(definition)
+        encode = encode or new_encoder()
         plain = encode(chunk["text"])
         ended = Ragged.from_lengths(np.insert(plain.values, plain.offsets[1:], end_id), plain.lengths + 1)
         for first, last in ranges_of_size(ended.lengths, block_tokens):

@@ -1,4 +1,4 @@
-"""From texts to pre-tokens and token ids, exactly as the tokenizers library gives them.
+"""From texts to pre-tokens and token ids, exactly as the tokenizer's own library gives them.
 
 Words repeat, so the costly steps run once per distinct word or pre-token of a chunk of texts, and
 array operations carry their results to every occurrence.
@@ -8,11 +8,14 @@ import codecs
 import json
 import os
 import re
+from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tagrip.llm.ragged import Ragged
@@ -39,10 +42,22 @@ _LATIN_WORD = r"^[\x{21}-\x{7E}\x{A1}-\x{12F}\x{131}-\x{17F}]+$"
 _UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 _BYTE_CHARACTERS = "".join(chr(0x100 + _UNPRINTABLE.index(n) if n in _UNPRINTABLE else n) for n in range(256))
 
+TextEncoder = Callable[[pa.Array], Ragged]
 
-def read_vocabulary(file: str) -> str:
-    """The content of a tokenizer's file. A relative path starts from the folder named by TOKENIZER_DIR."""
-    return Path(os.environ.get("TOKENIZER_DIR", ""), file).read_text(encoding="utf-8")
+
+def read_vocabulary(file: str) -> str | bytes:
+    """The content of a tokenizer's file: bytes for a sentencepiece ``.model``, and text for any other.
+
+    A relative path starts from the folder named by TOKENIZER_DIR.
+    """
+    path = Path(os.environ.get("TOKENIZER_DIR", ""), file)
+    return path.read_bytes() if path.suffix == ".model" else path.read_text(encoding="utf-8")
+
+
+def encoder_for(file: str) -> Callable[[], TextEncoder]:
+    """Read a tokenizer's file now, and return what sets up its encoder inside a task."""
+    definition = read_vocabulary(file)
+    return partial(SentencePieceEncoder if isinstance(definition, bytes) else Encoder, definition)
 
 
 class PreTokeniser:
@@ -120,6 +135,17 @@ class Encoder:
         return pieces_of_text.expand(Ragged(np.array(ids, np.uint32), np.array(offsets)))
 
 
+class SentencePieceEncoder:
+    """Gives a sentencepiece model's token ids for whole texts, without its begin and end ids."""
+
+    def __init__(self, definition: bytes):
+        self._model = SentencePieceProcessor(model_proto=definition)
+
+    def __call__(self, texts: pa.Array) -> Ragged:
+        ids = [np.array(self._model.encode(text.as_py()), np.uint32) for text in texts]
+        return Ragged.from_arrow(pa.array(ids, pa.list_(pa.uint32())))
+
+
 def _split_latin_words(words: pa.Array) -> tuple[Ragged, list[str]]:
     """What a word-level tokenizer makes of Latin words, for all of them at once."""
     numbers, pieces = split_words(pc.replace_substring_regex(pc.utf8_lower(words), _WORD_PATTERN, r" \0"))

@@ -1,34 +1,42 @@
-"""Token counts and token files against the tokenizers library, and the entropy coder by round trips."""
+"""Token counts and token files against the tokenizers' own libraries, and the entropy coder by round trips."""
 
 import json
 import random
 import zlib
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models
 
 from tagrip.llm import queries
+from tagrip.llm.merges import MergeTable
 from tagrip.llm.ragged import Ragged
 from tagrip.llm.rans import CorruptData, FrequencyTable
-from tagrip.llm.token_counts import MergeTable, TokenCounter, count_tokens
+from tagrip.llm.token_counts import BpeModel, SentencePieceCounter, TokenCounter, count_tokens
 from tagrip.llm.token_files import read_token_files, write_token_files
 from tagrip.llm.token_format import Block, TokenFile, write_blocks
-from tagrip.llm.tokenising import TOKENIZER_FILE, Encoder, read_vocabulary
+from tagrip.llm.tokenising import TOKENIZER_FILE, Encoder, SentencePieceEncoder, read_vocabulary
 from tests import helpers
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
+PIECE_FILE = "piece_bpe_32k.model"
 TEXTS = [*ODD_TEXTS, *(prose(seed, 20 * seed) for seed in range(30)), prose(0, 60_000), "a" * 30_001, "'" * 999]
 ROWS = [*((7 * place % 50 - 9, text) for place, text in enumerate(TEXTS)), (12, "one"), (12, "longer"), (None, "no id")]
 
 
-@pytest.fixture(scope="module", params=[TOKENIZER_FILE, "byte_bpe_50k.json"])
+@pytest.fixture(scope="module", params=[TOKENIZER_FILE, "byte_bpe_50k.json", PIECE_FILE])
 def coders(request):
     definition = read_vocabulary(request.param)
-    return Tokenizer.from_str(definition), Encoder(definition), TokenCounter(definition)
+    if request.param == PIECE_FILE:
+        library = SentencePieceProcessor(model_proto=definition).encode
+        return library, SentencePieceEncoder(definition), SentencePieceCounter(definition)
+    encode = Tokenizer.from_str(definition).encode
+    return lambda text: encode(text, add_special_tokens=False).ids, Encoder(definition), TokenCounter(definition)
 
 
 @pytest.fixture(scope="module")
@@ -38,8 +46,8 @@ def ids_of():
 
 
 def assert_as_the_library(coders, texts):
-    tokenizer, encode, count = coders
-    expected = [encoding.ids for encoding in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    library, encode, count = coders
+    expected = list(map(library, texts))
     assert [ids.tolist() for ids in encode(pa.array(texts, pa.string()))] == expected
     assert count(pa.array(texts, pa.string())).to_pylist() == list(map(len, expected))
 
@@ -49,6 +57,11 @@ def test_every_latin_character_and_odd_text(coders):
     assert_as_the_library(coders, [*around, *filter(None, TEXTS)])
 
 
+def test_runs_of_spaces_and_long_texts_without_any(coders):
+    indented = [f"{' ' * width}x{' ' * width}▁<s> <0x0A>{' ' * width}" for width in range(70)]
+    assert_as_the_library(coders, [*indented, prose(3, 8000).replace(" ", ""), "thethenthere" * 300, "", " " * 2000])
+
+
 @settings(max_examples=150, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.lists(st.text(max_size=4) | st.sampled_from([*" \n'sTaé́Σ", "<|endoftext|>"])).map("".join)))
 def test_any_text(coders, texts):
@@ -61,8 +74,38 @@ def test_merging_in_step_equals_merging_one_by_one(merges):
     tokenizer = Tokenizer(models.BPE(vocabulary, [tuple(pair.split(",")) for pair in merges.split()]))
     draw = random.Random(1)
     pieces = ["".join(draw.choices("aaabb?", k=draw.randrange(14))) for _ in range(3000)]
-    table = MergeTable(json.loads(tokenizer.to_str())["model"])
-    assert table.survivors(table.symbols(pieces)).tolist() == [len(tokenizer.encode(piece)) for piece in pieces]
+    model = BpeModel(json.loads(tokenizer.to_str())["model"])
+    assert model.count(pieces).tolist() == [len(tokenizer.encode(piece)) for piece in pieces]
+
+
+@pytest.mark.parametrize("seed", range(12))
+def test_tied_and_cascading_merges_equal_a_plain_loop(seed):
+    draw = random.Random(seed)
+    spellings = ["".join(letters) for length in (2, 3, 4) for letters in product("abc", repeat=length)]
+    rank_of = {piece: draw.randrange(3 + 5 * seed) for piece in spellings if draw.random() < 0.6}
+    ids = {piece: number for number, piece in enumerate([*"abc", *rank_of])}
+    joined = [(left, right, left + right) for left, right in product(ids, ids) if left + right in rank_of]
+    table = MergeTable([(rank_of[both], ids[left], ids[right], ids[both]) for left, right, both in joined], 4)
+
+    def one_by_one(symbols):
+        while ranked := [(rank_of[a + b], at) for at, (a, b) in enumerate(pairwise(symbols)) if a + b in rank_of]:
+            _, at = min(ranked)
+            symbols = [*symbols[:at], symbols[at] + symbols[at + 1], *symbols[at + 2 :]]
+        return len(symbols)
+
+    words = [draw.choices("abc", k=draw.randrange(120)) for _ in range(200)]
+    symbols = Ragged.from_lists([[ids[letter] for letter in word] for word in words], np.int64)
+    assert table.survivors(symbols).tolist() == list(map(one_by_one, words))
+
+
+def test_a_sentencepiece_model_counts_and_stores_every_row(spark, tmp_path):
+    encode = SentencePieceProcessor(model_proto=read_vocabulary(PIECE_FILE)).encode
+    docs, ids = documents(spark, ROWS), [(key, encode(text or "")) for key, text in ROWS]
+    counted = count_tokens(docs, PIECE_FILE).select("doc_id", "n_tokens")
+    helpers.assert_same_rows(counted, [(key, len(its)) for key, its in ids])
+    write_token_files(docs, f"{tmp_path}/tokens", PIECE_FILE)
+    stored = read_token_files(spark, f"{tmp_path}/tokens").selectExpr("doc_id", "crc32(ids)")
+    helpers.assert_same_rows(stored, [(key, zlib.crc32(np.array([*its, 2], "<u4"))) for key, its in ids])
 
 
 def test_counting_keeps_every_row(spark, ids_of, tmp_path):
