@@ -26,12 +26,16 @@ def one_per_id(rows: DataFrame, key: str, order: Column) -> DataFrame:
     return rows.where(F.col(key).isNotNull()).withColumn(place, first).where(F.col(quoted(place)) == 1).drop(place)
 
 
+def repeats_an_id(rows: DataFrame, key: str) -> bool:
+    """True when two rows share a key that is not null."""
+    return rows.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1").count() > 0
+
+
 def distinct_documents(docs: DataFrame) -> DataFrame:
     """For each non-null doc_id the one row that counts. Texts are sorted and shuffled only if some id repeats."""
-    identified = docs.where("doc_id IS NOT NULL")
-    if not identified.groupBy("doc_id").count().where("count > 1").count():
-        return identified
-    return one_per_id(docs, "doc_id", preference(docs).desc())
+    if repeats_an_id(docs, "doc_id"):
+        return one_per_id(docs, "doc_id", preference(docs).desc())
+    return docs.where("doc_id IS NOT NULL")
 
 
 def broadcast_if_few(narrow: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:

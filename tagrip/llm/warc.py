@@ -3,7 +3,7 @@
 A *capture* has the columns page_id, url, fetched_at (a WARC date), http_headers and payload (both
 binary). Which capture keeps a payload is decided on headers alone: they are reduced to one original
 per payload digest before they are shuffled, so a payload that fills a third of a crawl costs no more
-than any other.
+than any other. Revisits are written from those headers, and responses from where their payloads lie.
 """
 
 import gzip
@@ -22,10 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tagrip.llm.documents import one_per_id, version_of
+from tagrip.llm.documents import BROADCAST_ROWS, broadcast_if_few, one_per_id, repeats_an_id, version_of
 from tagrip.llm.files import list_files, new_folder, open_file, publishing
 from tagrip.llm.texts import CHUNK_BYTES
-from tagrip.llm.warc_records import BLANK_LINE, bare_digest, compressed_record, read_records, sha1_label
+from tagrip.llm.warc_records import BLANK_LINE, bare_digest, compressed_record, digest_label, read_records, sha1_label
 from tagrip.operators.joins import look_up
 from tagrip.sources.scratch import materialise, write_and_read
 
@@ -64,28 +64,32 @@ def as_captures(pages: DataFrame, fetched_at: str = UNKNOWN_DATE) -> DataFrame:
 
 
 def write_archives(
-    captures: DataFrame, folder: str, min_bytes: int = 0, archive_bytes: int = ARCHIVE_BYTES
+    captures: DataFrame,
+    folder: str,
+    min_bytes: int = 0,
+    archive_bytes: int = ARCHIVE_BYTES,
+    broadcast_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
     """Write captures to ``*.warc.gz`` files in a new folder, and return the list of those files.
 
     Of captures with equal payloads of ``min_bytes`` or more, the one with the largest page_id is a
     response and the others revisit it. Record ids, digests and lengths are all made afresh. The
-    list is also stored under ``manifest``, which marks the folder as complete.
+    list is also stored under ``manifest``, which marks the folder as complete. Payloads are
+    shuffled only if a page_id repeats, or there are more than ``broadcast_rows`` revisits.
 
     Captures without a page_id are left out, and of those that share one, that with the longest
     payload is written. A null payload is empty; a null url, date or HTTP header gets a placeholder.
     Other columns are ignored. Without captures there are no archives.
     """
     target = new_folder(captures.sparkSession, folder)
-    captures = captures.select(
-        F.col("page_id").cast("long"),
-        F.coalesce(F.make_valid_utf8("url"), F.lit(UNKNOWN_URL)).alias("url"),
-        F.coalesce("fetched_at", F.lit(UNKNOWN_DATE)).alias("fetched_at"),
-        F.coalesce("http_headers", F.lit(b"HTTP/1.1 200 OK")).alias("http_headers"),
-        F.coalesce("payload", F.lit(b"")).alias("payload"),
-    ).withColumn("version", F.struct(version_of("payload"), "url", "fetched_at", F.xxhash64("http_headers", "payload")))
-    distinct = one_per_id(captures, "page_id", F.desc("version")).drop("version")
-    planned = distinct.join(_revisits(captures, min_bytes), "page_id", "left").sortWithinPartitions("page_id")
+    version = F.struct(version_of("payload"), F.xxhash64("url", "fetched_at", "http_headers", "payload"))
+    captures = _with_placeholders(captures).where("page_id IS NOT NULL").withColumn("version", version)
+    headers = materialise(_headers(captures), "capture-headers")
+    if repeats_an_id(headers, "page_id"):
+        captures, headers = (one_per_id(rows, "page_id", F.desc("version")) for rows in (captures, headers))
+    revisits = materialise(_revisits(headers.where(F.col("payload_bytes") >= min_bytes)), "revisits")
+    responses = captures.join(broadcast_if_few(revisits.select("page_id"), broadcast_rows), "page_id", "left_anti")
+    planned = responses.drop("version").unionByName(revisits, allowMissingColumns=True).sortWithinPartitions("page_id")
     written = planned.mapInArrow(partial(_write_files, target, archive_bytes), "name string, records long, bytes long")
     return write_and_read(written, f"{folder}/manifest")
 
@@ -127,22 +131,34 @@ def rewrite_archives(spark: SparkSession, source: str, target: str, min_bytes: i
     return write_archives(captures, target, min_bytes)
 
 
-def _revisits(captures: DataFrame, min_bytes: int) -> DataFrame:
-    """The page_id of each capture that repeats a payload, and the ``original`` that keeps it."""
-    headers = captures.select(
-        "page_id",
-        "version",
-        F.octet_length("payload").alias("payload_bytes"),
-        F.unhex(F.sha1("payload")).alias("digest"),
-        F.struct("page_id", "url", "fetched_at", F.xxhash64("payload").alias("checksum")).alias("capture"),
+def _with_placeholders(captures: DataFrame) -> DataFrame:
+    return captures.select(
+        F.col("page_id").cast("long"),
+        F.coalesce(F.make_valid_utf8("url"), F.lit(UNKNOWN_URL)).alias("url"),
+        F.coalesce("fetched_at", F.lit(UNKNOWN_DATE)).alias("fetched_at"),
+        F.coalesce("http_headers", F.lit(b"HTTP/1.1 200 OK")).alias("http_headers"),
+        F.coalesce("payload", F.lit(b"")).alias("payload"),
     )
-    headers = one_per_id(headers, "page_id", F.desc("version")).where(F.col("payload_bytes") >= min_bytes)
-    headers = materialise(headers.select("page_id", "digest", "capture"), "capture-headers")
-    originals = headers.groupBy("digest").agg(F.max("capture").alias("original"), F.count("*").alias("captures"))
+
+
+def _headers(captures: DataFrame) -> DataFrame:
+    """The captures with the size and two hashes of each payload in its place."""
+    summary = {
+        "payload_bytes": F.octet_length("payload"),
+        "digest": F.unhex(F.sha1("payload")),
+        "checksum": F.xxhash64("payload"),
+    }
+    return captures.withColumns(summary).drop("payload")
+
+
+def _revisits(headers: DataFrame) -> DataFrame:
+    """The header of each capture that repeats a payload, with the ``original`` that keeps it."""
+    original = F.max(F.struct("page_id", "url", "fetched_at", "checksum")).alias("original")
+    originals = headers.groupBy("digest").agg(original, F.count("*").alias("captures"))
     repeats = look_up(headers, originals.where("captures > 1"), ["digest"])
     # SHA-1 collisions can be manufactured, so a second hash has to agree before a payload is left out.
-    repeats = repeats.where("page_id != original.page_id AND capture.checksum = original.checksum")
-    return repeats.select("page_id", "original")
+    repeats = repeats.where("page_id != original.page_id AND checksum = original.checksum")
+    return repeats.select("page_id", "url", "fetched_at", "http_headers", "digest", "original")
 
 
 def _write_files(folder: str, archive_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,7 +194,7 @@ def _capture_record(capture: dict[str, Any], archive_name: str) -> bytes:
         "WARC-Warcinfo-ID": _record_id(archive_name),
         "WARC-Date": _one_line(capture["fetched_at"]),
         "WARC-Target-URI": _one_line(capture["url"]),
-        "WARC-Payload-Digest": sha1_label(capture["payload"]),
+        "WARC-Payload-Digest": digest_label(capture["digest"]) if original else sha1_label(capture["payload"]),
         "Page-ID": capture["page_id"],
         "Content-Type": "application/http; msgtype=response",
     }

@@ -15,9 +15,14 @@ class BrokenArchive(ValueError):
     """An archive is cut off, is not WARC, or fails one of its digests."""
 
 
+def digest_label(digest: bytes) -> str:
+    """A SHA-1 digest as WARC headers state it."""
+    return "sha1:" + base64.b32encode(digest).decode()
+
+
 def sha1_label(content: bytes) -> str:
-    """The digest as WARC headers state it."""
-    return "sha1:" + base64.b32encode(hashlib.sha1(content).digest()).decode()
+    """The digest of some content as WARC headers state it."""
+    return digest_label(hashlib.sha1(content).digest())
 
 
 def bare_digest(label: str) -> str:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tagrip.llm.warc import as_captures, read_archives, resolve_revisits, rewrite_archives, write_archives
 from tagrip.llm.warc_records import BrokenArchive, compressed_record, read_records
-from tests.helpers import assert_same_rows
+from tagrip.sources.scratch import write_and_read
+from tests.helpers import assert_same_rows, settings
 from tests.llm.corpus import CLASHING
 
 PAGES = "page_id long, url string, html string"
@@ -73,6 +74,22 @@ def test_every_payload_comes_back_and_is_stored_once(spark, pages, tmp_path):
     assert [fields["warc-type"] for fields, _ in read_records(io.BytesIO(first_member))] == ["warcinfo"]
 
 
+@pytest.mark.parametrize(("broadcast_rows", "shuffled"), [(1000, False), (10, True)])
+def test_payloads_are_shuffled_only_when_revisits_are_many(spark, tmp_path, monkeypatch, broadcast_rows, shuffled):
+    plans = []
+
+    def write_noting_plan(rows, path):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write_and_read(rows, path)
+
+    monkeypatch.setattr("tagrip.llm.warc.write_and_read", write_noting_plan)
+    distinct = spark.createDataFrame([(page_id, None, html) for page_id, html in HTML.items()], PAGES)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        write_archives(as_captures(distinct), f"{tmp_path}/new", broadcast_rows=broadcast_rows)
+    assert ["Exchange hashpartitioning" in plan for plan in plans] == [shuffled]
+    assert_same_rows(restored(spark, tmp_path / "new"), expected_rows(0))
+
+
 def test_rewriting_resolves_old_revisits_under_a_new_minimum(spark, pages, tmp_path):
     write_archives(as_captures(pages), f"{tmp_path}/old")
     rewrite_archives(spark, f"{tmp_path}/old", f"{tmp_path}/new", min_bytes=12)
