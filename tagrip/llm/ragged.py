@@ -56,6 +56,10 @@ class Ragged:
         """The same sequences with only the marked values."""
         return type(self)(self.values[keep], offsets_of(keep)[self.offsets])
 
+    def followed_by(self, more: Self) -> Self:
+        """These sequences and then the others."""
+        return self.from_lengths(np.append(self.values, more.values), np.append(self.lengths, more.lengths))
+
     def take(self, numbers: np.ndarray) -> Self:
         """The sequences with the given numbers, in that order."""
         lengths = self.lengths[numbers]

@@ -14,8 +14,10 @@ from sentencepiece import SentencePieceProcessor
 from tagrip.llm.merges import MergeTable
 from tagrip.llm.ragged import Ragged
 from tagrip.llm.texts import per_text
-from tagrip.llm.tokenising import TOKENISING_BYTES, TOKENIZER_FILE, PreTokeniser, read_vocabulary
+from tagrip.llm.tokenising import TOKENIZER_FILE, PreTokeniser, read_vocabulary
 
+# Larger chunks repeat more of their words.
+COUNTING_BYTES = 12 << 20
 # Few enough pre-tokens for their arrays to stay in the processor's cache.
 PIECES_AT_ONCE = 16_384
 _UNSUPPORTED_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
@@ -35,7 +37,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str = TOKENIZER_FILE) -> DataF
     """
     definition = read_vocabulary(tokenizer_file)
     counter = partial(SentencePieceCounter if isinstance(definition, bytes) else TokenCounter, definition)
-    return docs.withColumn("n_tokens", per_text("text", counter, "long", TOKENISING_BYTES))
+    return docs.withColumn("n_tokens", per_text("text", counter, "long", COUNTING_BYTES))
 
 
 class TokenCounter:

@@ -20,7 +20,7 @@ from tagrip.llm.files import full_uri, new_folder, open_file, publishing
 from tagrip.llm.ragged import Ragged, ranges_of_size
 from tagrip.llm.texts import readable, release_memory, small_batches, text_chunks
 from tagrip.llm.token_format import Block, TokenFile, write_blocks
-from tagrip.llm.tokenising import TOKENISING_BYTES, TOKENIZER_FILE, TextEncoder, encoder_for
+from tagrip.llm.tokenising import TOKENIZER_FILE, TextEncoder, encoder_for
 from tagrip.operators.expand import spread
 from tagrip.operators.running_totals import with_starts
 from tagrip.sources.scratch import write_and_read
@@ -74,7 +74,7 @@ def write_token_files(
         release_memory()
 
     files = ordered.mapInArrow(write_and_release, "part long, name string, bytes long, block_tokens array<long>")
-    with small_batches(docs.sparkSession, TOKENISING_BYTES):
+    with small_batches(docs.sparkSession):
         return write_and_read(files, f"{folder}/manifest")
 
 
@@ -96,7 +96,7 @@ def _blocks(
     new_encoder: Callable[[], TextEncoder], end_id: int, block_tokens: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Block]:
     encode = None
-    for chunk in text_chunks(batches, TOKENISING_BYTES):
+    for chunk in text_chunks(batches):
         encode = encode or new_encoder()
         plain = encode(chunk["text"])
         ended = Ragged.from_lengths(np.insert(plain.values, plain.offsets[1:], end_id), plain.lengths + 1)

@@ -8,6 +8,7 @@ import codecs
 import json
 import os
 import re
+from array import array
 from collections.abc import Callable
 from functools import partial
 from pathlib import Path
@@ -22,8 +23,7 @@ from tagrip.llm.ragged import Ragged
 from tagrip.llm.texts import split_words
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-# Larger chunks repeat more of their words.
-TOKENISING_BYTES = 12 << 20
+REMEMBERED_BYTES = 8 << 20
 
 # The set-up of word-level tokenizers that lower the case and drop all white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -91,9 +91,7 @@ class PreTokeniser:
             is_latin = pc.and_not(is_latin, pc.match_substring(words, special))
         of_others, pieces = self._split_by_library(words.filter(pc.invert(is_latin)))
         of_latin, latin_pieces = _split_latin_words(words.filter(is_latin))
-        both = Ragged.from_lengths(
-            np.append(of_others.values, of_latin.values + len(pieces)), np.append(of_others.lengths, of_latin.lengths)
-        )
+        both = of_others.followed_by(Ragged(of_latin.values + len(pieces), of_latin.offsets))
         is_latin = is_latin.to_numpy(zero_copy_only=False)
         places = np.where(is_latin, len(of_others) + np.cumsum(is_latin), np.cumsum(~is_latin)) - 1
         return words_of_text.expand(both.take(places)), pieces + latin_pieces
@@ -119,20 +117,36 @@ class PreTokeniser:
 
 
 class Encoder:
-    """Gives the library's token ids for whole texts, without adding any special token."""
+    """Gives the library's token ids for whole texts, without adding any special token.
 
-    def __init__(self, definition: str):
-        self._pre_tokeniser = PreTokeniser(definition)
+    The ids of the pre-tokens met so far are remembered in arrays until those hold ``remembered_bytes``.
+    The common ones come early, so later chunks ask the library only about their rare ones.
+    """
+
+    def __init__(self, definition: str, remembered_bytes: int = REMEMBERED_BYTES):
+        self._pre_tokeniser, self._room = PreTokeniser(definition), remembered_bytes
+        self._known = pa.array([], pa.string())
+        # The ids of the special strings, and then those of the known pre-tokens.
+        self._ids = Ragged.from_lists([[number] for number in self._pre_tokeniser.special_ids.values()], np.uint32)
 
     def __call__(self, texts: pa.Array) -> Ragged:
         pieces_of_text, pieces = self._pre_tokeniser.split(texts)
-        tokenize = self._pre_tokeniser.tokenizer.model.tokenize
-        ids = list(self._pre_tokeniser.special_ids.values())
-        offsets = list(range(len(ids) + 1))
-        for piece in pieces[len(ids) :]:
-            ids += [token.id for token in tokenize(piece)]
+        specials = len(self._pre_tokeniser.special_ids)
+        pieces = pa.array(pieces[specials:], pa.string())
+        found = pc.index_in(pieces, self._known)
+        new, places = pieces.filter(found.is_null()), found.fill_null(0).to_numpy() + specials
+        places[found.is_null().to_numpy(zero_copy_only=False)] = len(self._ids) + np.arange(len(new))
+        ids = self._ids.followed_by(self._tokenised(new))
+        if self._known.nbytes + self._ids.values.nbytes + self._ids.offsets.nbytes < self._room:
+            self._known, self._ids = pa.concat_arrays([self._known, new]), ids
+        return pieces_of_text.expand(ids.take(np.append(np.arange(specials), places)))
+
+    def _tokenised(self, pieces: pa.Array) -> Ragged:
+        tokenize, ids, offsets = self._pre_tokeniser.tokenizer.model.tokenize, array("I"), array("q", [0])
+        for piece in pieces.to_numpy(zero_copy_only=False):
+            ids.extend([token.id for token in tokenize(piece)])
             offsets.append(len(ids))
-        return pieces_of_text.expand(Ragged(np.array(ids, np.uint32), np.array(offsets)))
+        return Ragged(np.asarray(ids), np.asarray(offsets))
 
 
 class SentencePieceEncoder:

@@ -68,6 +68,13 @@ def test_any_text(coders, texts):
     assert_as_the_library(coders, texts)
 
 
+@pytest.mark.parametrize("remembered_bytes", [0, 2000, 10**9])
+def test_ids_do_not_depend_on_how_much_is_remembered(ids_of, remembered_bytes):
+    encode = Encoder(read_vocabulary(TOKENIZER_FILE), remembered_bytes)
+    for text in filter(None, TEXTS * 2):
+        assert encode(pa.array([text])).values.tolist() == ids_of(text)
+
+
 @pytest.mark.parametrize("merges", ["a,a a,b aa,aa ab,a b,b", "ab,a a,b b,b a,a aa,aa"], ids=["rising", "disordered"])
 def test_merging_in_step_equals_merging_one_by_one(merges):
     vocabulary = {token: number for number, token in enumerate("a b aa ab bb aba aaaa".split())}
