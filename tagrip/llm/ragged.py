@@ -54,7 +54,8 @@ class Ragged:
 
     def where(self, keep: np.ndarray) -> Self:
         """The same sequences with only the marked values."""
-        return type(self)(self.values[keep], offsets_of(keep)[self.offsets])
+        dropped_before = np.searchsorted(np.flatnonzero(~keep), self.offsets)
+        return type(self)(self.values[keep], self.offsets - dropped_before)
 
     def followed_by(self, more: Self) -> Self:
         """These sequences and then the others."""

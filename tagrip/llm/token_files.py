@@ -29,6 +29,8 @@ END_ID = 2
 BLOCK_TOKENS = 1 << 20
 FILE_TOKENS = 1 << 25
 BLOCKS_PER_READ = 4
+# Larger chunks repeat more of their words, but need some fifteen times their size in memory.
+ENCODING_BYTES = 8 << 20
 
 
 def write_token_files(
@@ -74,7 +76,7 @@ def write_token_files(
         release_memory()
 
     files = ordered.mapInArrow(write_and_release, "part long, name string, bytes long, block_tokens array<long>")
-    with small_batches(docs.sparkSession):
+    with small_batches(docs.sparkSession, ENCODING_BYTES):
         return write_and_read(files, f"{folder}/manifest")
 
 
@@ -96,7 +98,7 @@ def _blocks(
     new_encoder: Callable[[], TextEncoder], end_id: int, block_tokens: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Block]:
     encode = None
-    for chunk in text_chunks(batches):
+    for chunk in text_chunks(batches, ENCODING_BYTES):
         encode = encode or new_encoder()
         plain = encode(chunk["text"])
         ended = Ragged.from_lengths(np.insert(plain.values, plain.offsets[1:], end_id), plain.lengths + 1)

@@ -24,6 +24,8 @@ from tagrip.llm.texts import split_words
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 REMEMBERED_BYTES = 8 << 20
+# The library's token objects are large, so few of them are kept alive at a time.
+_TOKENISED_AT_ONCE = 64
 
 # The set-up of word-level tokenizers that lower the case and drop all white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -136,17 +138,18 @@ class Encoder:
         found = pc.index_in(pieces, self._known)
         new, places = pieces.filter(found.is_null()), found.fill_null(0).to_numpy() + specials
         places[found.is_null().to_numpy(zero_copy_only=False)] = len(self._ids) + np.arange(len(new))
-        ids = self._ids.followed_by(self._tokenised(new))
+        ids = self._ids.followed_by(self._tokenised(new.to_numpy(zero_copy_only=False).tolist()))
         if self._known.nbytes + self._ids.values.nbytes + self._ids.offsets.nbytes < self._room:
             self._known, self._ids = pa.concat_arrays([self._known, new]), ids
         return pieces_of_text.expand(ids.take(np.append(np.arange(specials), places)))
 
-    def _tokenised(self, pieces: pa.Array) -> Ragged:
-        tokenize, ids, offsets = self._pre_tokeniser.tokenizer.model.tokenize, array("I"), array("q", [0])
-        for piece in pieces.to_numpy(zero_copy_only=False):
-            ids.extend([token.id for token in tokenize(piece)])
-            offsets.append(len(ids))
-        return Ragged(np.asarray(ids), np.asarray(offsets))
+    def _tokenised(self, pieces: list[str]) -> Ragged:
+        tokenize, ids, lengths = self._pre_tokeniser.tokenizer.model.tokenize, array("I"), array("q")
+        for start in range(0, len(pieces), _TOKENISED_AT_ONCE):
+            tokens = list(map(tokenize, pieces[start : start + _TOKENISED_AT_ONCE]))
+            ids.fromlist([token.id for of_piece in tokens for token in of_piece])
+            lengths.extend(map(len, tokens))
+        return Ragged.from_lengths(np.asarray(ids), lengths)
 
 
 class SentencePieceEncoder:
