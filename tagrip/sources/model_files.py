@@ -1,17 +1,23 @@
 """Saving and reloading fitted models. Saving again adds a version; loading takes the latest."""
 
-from dataclasses import asdict
+import uuid
+from dataclasses import fields, is_dataclass
+from typing import Any, get_args, get_origin
 
 import numpy as np
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tagrip.sources.journal import Journal
 
 
 def save_model(spark: SparkSession, model: object, folder: str) -> None:
-    """Store a model, which is a dataclass of numeric arrays, without losing precision."""
+    """Store a model without losing precision.
+
+    A model is a dataclass of numbers, numeric arrays, tuples, dicts, DataFrames and further such
+    dataclasses. Its DataFrames are written first, so a version appears whole or not at all.
+    """
     journal = Journal(spark, folder)
-    arrays = {name: np.asarray(values).tolist() for name, values in asdict(model).items()}
+    arrays = _stored(model, folder)
     journal.add(journal.latest() + 1, {"kind": type(model).__name__, "arrays": arrays})
 
 
@@ -24,4 +30,27 @@ def load_model[Model](spark: SparkSession, kind: type[Model], folder: str) -> Mo
     record = journal.read(latest)
     if record["kind"] != kind.__name__:
         raise ValueError(f"{folder} holds a {record['kind']}, not a {kind.__name__}")
-    return kind(**{name: np.array(values) for name, values in record["arrays"].items()})
+    return _restored(spark, kind, record["arrays"], folder)
+
+
+def _stored(part: Any, folder: str) -> Any:
+    """A part of a model as plain values. A DataFrame is written as Parquet, and stands there by its name."""
+    if is_dataclass(part):
+        return {field.name: _stored(getattr(part, field.name), folder) for field in fields(part)}
+    if isinstance(part, DataFrame):
+        name = f"table-{uuid.uuid4().hex}"
+        part.write.parquet(f"{folder}/{name}")
+        return name
+    if isinstance(part, dict):
+        return [(key, _stored(value, folder)) for key, value in part.items()]
+    return np.asarray(part).tolist()
+
+
+def _restored(spark: SparkSession, kind: Any, stored: Any, folder: str) -> Any:
+    if is_dataclass(kind):
+        return kind(**{field.name: _restored(spark, field.type, stored[field.name], folder) for field in fields(kind)})
+    if kind is DataFrame:
+        return spark.read.parquet(f"{folder}/{stored}")
+    if get_origin(kind) is dict:
+        return {key: _restored(spark, get_args(kind)[1], value, folder) for key, value in stored}
+    return np.array(stored) if kind is np.ndarray else kind(stored)

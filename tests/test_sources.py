@@ -2,12 +2,14 @@
 
 import os
 import time
+from dataclasses import dataclass
 from datetime import timedelta
 from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagrip.operators.arms.linear import LinearMap
@@ -144,6 +146,20 @@ def test_the_last_saved_model_reloads_exactly(spark, tmp_path):
         load_model(spark, Network, str(tmp_path))
 
 
+def test_a_model_may_hold_tables_and_other_models(spark, tmp_path):
+    @dataclass
+    class Composite:
+        inner: LinearMap
+        rows: DataFrame
+        names: dict[int, tuple[str, ...]]
+
+    model = Composite(LinearMap(np.eye(1), np.ones(1)), spark.range(3), {1: ("é", "b"), 2: ()})
+    save_model(spark, model, str(tmp_path))
+    reloaded = load_model(spark, Composite, str(tmp_path))
+    assert reloaded.inner.weights.tolist() == [[1]] and reloaded.names == {1: ("é", "b"), 2: ()}
+    assert_same_rows(reloaded.rows, [(0,), (1,), (2,)])
+
+
 def test_scratch_space_is_the_configured_folder_and_required_on_a_cluster(spark):
     assert scratch_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
