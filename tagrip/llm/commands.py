@@ -1,11 +1,24 @@
-"""The corpus jobs as a scheduler runs them: from paths and plain values to texts and files that stay."""
+"""The corpus jobs as a scheduler runs them: from paths and plain values to texts, files and models that stay."""
 
 import json
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagrip.llm import decontamination, mixing, secret_scan, token_files, warc
+from tagrip.llm import (
+    decontamination,
+    kneser_ney,
+    mixing,
+    near_duplicates,
+    quality,
+    secret_scan,
+    token_files,
+    toxicity,
+    vector_search,
+    warc,
+)
+from tagrip.llm.shingles import Similarity
 from tagrip.llm.tokenising import TOKENIZER_FILE
+from tagrip.sources.model_files import load_model, save_model
 from tagrip.sources.tables import read_table
 
 
@@ -24,6 +37,56 @@ def redact(spark: SparkSession, data_dir: str, mask: str = "[SECRET]") -> DataFr
     return secret_scan.redact_secrets(read_table(spark, data_dir, "documents"), mask)
 
 
+def train_quality(spark: SparkSession, data_dir: str, model_folder: str, order: int = kneser_ney.ORDER) -> None:
+    """Save a language model of the documents that are labelled good."""
+    trusted = quality.labelled_good(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    save_model(spark, kneser_ney.train(trusted, order), model_folder)
+
+
+def rate_quality(
+    spark: SparkSession, data_dir: str, model_folder: str, kept_share: float = quality.KEPT_SHARE
+) -> DataFrame:
+    """Each document's perplexity under a saved language model, and whether it passes in its language."""
+    model = load_model(spark, kneser_ney.KneserNeyModel, model_folder)
+    return quality.rate_quality(read_table(spark, data_dir, "documents"), model, kept_share)
+
+
+def train_toxicity(spark: SparkSession, data_dir: str, model_folder: str) -> None:
+    """Save a toxicity classifier that has learned from the documents and their labels."""
+    fit = toxicity.fit_toxicity(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    save_model(spark, fit.model, model_folder)
+
+
+def drop_toxic(
+    spark: SparkSession, data_dir: str, model_folder: str, threshold: float = toxicity.THRESHOLD
+) -> DataFrame:
+    """The documents that a saved toxicity classifier lets through, in one pass without a shuffle."""
+    model = load_model(spark, toxicity.ToxicityModel, model_folder)
+    return read_table(spark, data_dir, "documents").where(model.score("text") < threshold)
+
+
+def deduplicate(
+    spark: SparkSession, data_dir: str, shingle_words: int = Similarity.shingle_words, percent: int = Similarity.percent
+) -> DataFrame:
+    """The documents that are left when one stays of each group of near duplicates."""
+    docs = read_table(spark, data_dir, "documents")
+    return near_duplicates.drop_near_duplicates(docs, Similarity(shingle_words, percent))
+
+
+def build_index(
+    spark: SparkSession, data_dir: str, index_folder: str, target_recall: float = vector_search.TARGET_RECALL
+) -> None:
+    """Save an index of all embeddings."""
+    index = vector_search.build_index(read_table(spark, data_dir, "embeddings"), target_recall=target_recall)
+    save_model(spark, index, index_folder)
+
+
+def search_index(spark: SparkSession, data_dir: str, index_folder: str, k: int = vector_search.NEIGHBOURS) -> DataFrame:
+    """For every embedding, the nearest of those in a saved index that have another id."""
+    index = load_model(spark, vector_search.VectorIndex, index_folder)
+    return vector_search.search(index, read_table(spark, data_dir, "embeddings"), k)
+
+
 def cut_benchmark(spark: SparkSession, data_dir: str, window_words: int = decontamination.WINDOW_WORDS) -> DataFrame:
     """The documents with the benchmark's passages cut out of them."""
     docs, benchmark = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagrip.llm.documents import having_ids
 from tagrip.llm.kneser_ney import KneserNeyModel, perplexities
 from tagrip.sources.scratch import materialise
 
@@ -13,6 +14,11 @@ KEPT_SHARE = 0.9
 GRID_STEP = 0.002
 
 
+def labelled_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents to trust: those that any of the labels (doc_id, quality) gives a quality of 1."""
+    return having_ids(docs, labels.where("quality = 1"))
+
+
 def rate_quality(
     docs: DataFrame,
     model: KneserNeyModel,

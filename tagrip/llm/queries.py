@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from tagrip.llm import kneser_ney
 from tagrip.llm.decontamination import find_overlaps
-from tagrip.llm.documents import having_ids
 from tagrip.llm.mixing import mix_sources, repeating_weights, tokens_taken
 from tagrip.llm.near_duplicates import find_near_duplicates
-from tagrip.llm.quality import KEPT_SHARE, rate_quality
+from tagrip.llm.quality import KEPT_SHARE, labelled_good, rate_quality
 from tagrip.llm.secret_scan import KNOWN_SHAPES, find_secrets
 from tagrip.llm.shingles import Similarity
 from tagrip.llm.token_counts import count_tokens
@@ -33,7 +32,7 @@ def archived_pages(spark: SparkSession, data_dir: str, min_bytes: int = 0) -> Da
 def document_quality(spark: SparkSession, data_dir: str, kept_share: float = KEPT_SHARE) -> DataFrame:
     """Each document's perplexity under a model of those labelled good, and whether it passes in its language."""
     docs = read_table(spark, data_dir, "documents")
-    trusted = having_ids(docs, read_table(spark, data_dir, "labels").where("quality = 1"))
+    trusted = labelled_good(docs, read_table(spark, data_dir, "labels"))
     return rate_quality(docs, kneser_ney.train(trusted), kept_share)
 
 

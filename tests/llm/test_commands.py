@@ -39,6 +39,7 @@ def test_commands_survive_lost_tasks_without_the_package_installed(tables, tmp_p
         ["rewrite_archives", "archives", "rewritten"],
         ["encode", data, "tokens"],
         ["decode", "tokens", "--output", "decoded"],
+        ["deduplicate", data],
         ["mix", data, '{"src0": 1}'],
         *([name, data] for name in ("redact", "cut_benchmark", "token_counts", "toxicity_scores", "document_quality")),
     ]
