@@ -26,17 +26,22 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))
 
 
-def fit_logistic(features: SparseMatrix, targets: np.ndarray, penalties: np.ndarray) -> np.ndarray:
-    """The weights that minimise cross-entropy plus ``penalties * weights ** 2 / 2``, by damped Newton steps."""
+def fit_logistic(
+    features: SparseMatrix, targets: np.ndarray, penalties: np.ndarray, counts: np.ndarray | int = 1
+) -> np.ndarray:
+    """The weights that minimise cross-entropy plus ``penalties * weights ** 2 / 2``, by damped Newton steps.
+
+    Each row stands for ``counts`` equal ones.
+    """
 
     def loss(weights: np.ndarray) -> float:
         margins = features.times(weights)
-        return (np.logaddexp(0, margins) - targets * margins).sum() + penalties @ weights**2 / 2
+        return (counts * (np.logaddexp(0, margins) - targets * margins)).sum() + penalties @ weights**2 / 2
 
     def newton_step(weights: np.ndarray) -> np.ndarray:
         chances = sigmoid(features.times(weights))
-        gradient = features.transposed_times(chances - targets) + penalties * weights
-        curvature = chances * (1 - chances)
+        gradient = features.transposed_times(counts * (chances - targets)) + penalties * weights
+        curvature = counts * chances * (1 - chances)
         return _solve(
             lambda way: features.transposed_times(curvature * features.times(way)) + penalties * way, gradient
         )

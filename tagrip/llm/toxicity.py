@@ -77,8 +77,9 @@ def fit_toxicity(
 ) -> ToxicityFit:
     """Learn from documents (doc_id, text) and from labels (doc_id, toxic) for some of them, or none.
 
-    Terms are mined from at most ``mining_rows`` labelled documents, and the classifier is fitted on at
-    most ``training_rows`` documents, both chosen by hash. The label model counts every document.
+    Terms are mined from at most ``mining_rows`` labelled documents, and all labels decide which of them
+    get a vote. The label model counts every document. The classifier is fitted on every labelled
+    document and at most ``training_rows`` others. Both samples are chosen by hash.
 
     Labels other than 0 and 1, or without an id, are ignored, and of conflicting ones toxic wins.
     Documents without an id are unlabelled, repeated rows count each time, null texts are empty, and
@@ -98,20 +99,20 @@ def fit_toxicity(
     evidence = docs.select("doc_id", version_of("text").alias("version"), found.alias("evidence"))
     with small_batches(docs.sparkSession):
         evidence = materialise(look_up(evidence, labels, ["doc_id"], "left"), "toxic-evidence")
-    drawn = _hash_sample(evidence, F.xxhash64("doc_id", "version"), training_rows).toArrow()
-    stored, known = drawn["evidence"].combine_chunks(), _as_labels(drawn["toxic"])
 
     list_sizes = {name: len(words) for name, words in word_lists.items()}
-    voters = Voters.choose(list_sizes, np.array([*mined.values()]), Evidence.from_arrow(stored.filter(known == 1)))
+    voters = Voters.choose(list_sizes, np.array([*mined.values()]), evidence.where("toxic IS NOT NULL"))
     label_model = _fit_to_votes(evidence, voters)
 
+    training = _training_set(evidence, training_rows)
+    stored, known = training["evidence"].combine_chunks(), _as_labels(training["toxic"])
     # An empty text, known to be clean, keeps the fit defined when there is nothing else.
     sample = Evidence.from_arrow(pa.concat_arrays([stored, Evidence.in_texts(pa.array([""]), terms).to_arrow()]))
     known = np.append(known, 0)
     posteriors = np.where(np.isnan(known), label_model.posterior(voters.votes(sample)), known)
     features = _features(sample, voters)
     penalties = np.where(np.arange(features.shape[1]) < len(terms), TERM_PENALTY, SUMMARY_PENALTY)
-    weights = fit_logistic(features, posteriors, penalties)
+    weights = fit_logistic(features, posteriors, penalties, np.append(training["count"].to_numpy(), 1))
     return ToxicityFit(ToxicityModel(terms, voters, label_model, weights), evidence)
 
 
@@ -128,6 +129,13 @@ def _hash_sample(rows: DataFrame, lot: Column, most: int) -> DataFrame:
     return rows.where(fraction * rows.count() < 2 * most).orderBy(fraction, "toxic").limit(most)
 
 
+def _training_set(evidence: DataFrame, unlabelled_rows: int) -> pa.Table:
+    """All labelled rows and a sample of the others. Most hold no term, so equal ones come once, with their count."""
+    drawn = _hash_sample(evidence.where("toxic IS NULL"), F.xxhash64("doc_id", "version"), unlabelled_rows)
+    tally = evidence.where("toxic IS NOT NULL").union(drawn).groupBy("evidence", "toxic").count()
+    return tally.withColumn("lot", F.xxhash64("evidence", "toxic")).toArrow().sort_by("lot")
+
+
 def _fit_to_votes(evidence: DataFrame, voters: Voters) -> LabelModel:
     """The combinations of votes are bounded by the number of voters, however many documents there are."""
 

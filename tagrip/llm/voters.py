@@ -1,9 +1,14 @@
 """Rules of thumb that each flag some toxic texts, and are each often wrong or silent."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tagrip.llm.ragged import Ragged
 from tagrip.llm.toxic_terms import PATTERNS, Evidence, as_flags
@@ -27,20 +32,22 @@ class Voters:
     lexicon_of: np.ndarray
 
     @classmethod
-    def choose(cls, list_sizes: dict[str, int], strengths: np.ndarray, toxic: Evidence) -> Self:
+    def choose(cls, list_sizes: dict[str, int], strengths: np.ndarray, labelled: DataFrame) -> Self:
         """The given word lists, whose terms come first, and lexicons of the mined terms that earn their place.
 
         Any rare word of a much-copied toxic text looks toxic too. So each labelled toxic text has one
         unit of credit, which goes again and again to its terms in proportion to the credit they hold.
-        Terms that merely accompany better explanations end up with none.
+        Terms that merely accompany better explanations end up with none. A term also has to occur in
+        more toxic texts than clean ones. Every row of ``labelled`` (evidence, toxic) counts.
         """
         listed = np.repeat(np.arange(len(list_sizes)), list(list_sizes.values()))
         credit = np.append(np.full(len(listed), strengths.max(initial=1)), strengths)
-        texts, terms = toxic.terms.owners(), toxic.terms.values
+        toxic = labelled.where("toxic = 1").select("evidence")
         for _ in range(CREDIT_STEPS):
-            claims = credit[terms] * toxic.counts
-            credit = np.bincount(terms, claims / np.bincount(texts, claims)[texts], len(credit))
-        earned = credit[len(listed) :] >= LEAST_CREDIT
+            credit = _totals(toxic.mapInArrow(partial(_share_credit, credit), "term long, amount double"), len(credit))
+        lead = _totals(labelled.selectExpr("explode(evidence.terms) AS term", "2 * toxic - 1 AS amount"), len(credit))
+        # Rounding keeps the order in which tasks are added up from deciding a tie.
+        earned = ((credit.round(9) >= LEAST_CREDIT) & (lead > 0))[len(listed) :]
         mined = np.where(earned, len(list_sizes) + np.cumsum(earned) % MINED_LEXICONS, -1)
         return cls((*list_sizes, *(f"mined {n + 1}" for n in range(MINED_LEXICONS))), np.append(listed, mined))
 
@@ -62,3 +69,17 @@ class Voters:
                 as_flags(evidence.patterns, len(PATTERNS)),
             ]
         )
+
+
+def _share_credit(credit: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        toxic = Evidence.from_arrow(batch["evidence"])
+        texts, terms = toxic.terms.owners(), toxic.terms.values
+        claims = credit[terms] * toxic.counts
+        yield pa.record_batch({"term": terms, "amount": claims / np.bincount(texts, claims)[texts]})
+
+
+def _totals(amounts: DataFrame, terms: int) -> np.ndarray:
+    """For each of so many terms, the sum of its rows (term, amount)."""
+    sums = amounts.groupBy("term").agg(F.sum("amount").alias("amount")).toArrow()
+    return np.bincount(sums["term"].to_numpy(), sums["amount"].to_numpy(), terms)

@@ -13,6 +13,7 @@ from tagrip.llm.label_model import fit_label_model
 from tagrip.llm.logistic import SparseMatrix, fit_logistic, sigmoid
 from tagrip.llm.toxic_terms import Evidence
 from tagrip.llm.toxicity import drop_toxic, fit_toxicity
+from tagrip.llm.voters import Voters
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
@@ -68,6 +69,23 @@ def test_slang_is_learned_from_few_labels_and_copies_do_not_mislead(spark):
     assert_same_rows(fit.scores().drop("version"), docs.select("doc_id", fit.model.score("text")).collect())
 
 
+@pytest.mark.parametrize("training_rows", [0, 50])
+def test_few_labels_all_count_in_a_corpus_far_larger_than_the_training_sample(spark, training_rows):
+    rows = [(key, abusive(key, SLANG) if key % 8 == 0 else prose(key, 80)) for key in range(1, 6001)]
+    labels = spark.createDataFrame([(key, int(key % 8 == 0)) for key in range(1, 161)], LABELS)
+    fit = fit_toxicity(documents(spark, rows), labels, training_rows=training_rows)
+    flagged = {row.doc_id for row in fit.scores().where("score >= 0.5").collect()}
+    toxic = set(range(8, 6001, 8))
+    assert (len(flagged & toxic), len(flagged - toxic)) == (len(toxic), 0)
+
+
+def test_a_term_that_the_labels_beyond_the_mining_sample_show_to_be_clean_gets_no_vote(spark):
+    texts = ["zorg"] * 3 + ["quince"] * 10
+    found = Evidence.in_texts(pa.array(texts), ["zorg", "quince"]).to_arrow()
+    labelled = spark.createDataFrame(pa.table({"evidence": found, "toxic": [1] * 5 + [0] * 8}))
+    assert (Voters.choose({}, np.ones(2), labelled).lexicon_of >= 0).tolist() == [True, False]
+
+
 def test_the_built_in_voters_need_no_labels(spark):
     insults = ["idiot", "moron", "scum", "vermin", "loser", "bastard"]
     rows = [(key, abusive(key, insults) if key % 10 == 0 else prose(key, 80)) for key in range(1, 400)]
