@@ -32,7 +32,6 @@ PATTERNS = {
     "shouting": r"(?:[A-Z]{3,} ){2}[A-Z]{3,}!",
 }
 STEM_LENGTHS = range(3, 8)
-MINED_TERMS = 4096
 EVIDENCE = "struct<n_words:long,terms:array<long>,counts:array<long>,patterns:long>"
 
 
@@ -80,8 +79,8 @@ def as_flags(bits: np.ndarray, width: int) -> np.ndarray:
     return (bits[:, None] >> np.arange(width) & 1).astype(bool)
 
 
-def mine_terms(labelled: DataFrame, most: int = MINED_TERMS) -> dict[str, float]:
-    """The terms that lean furthest to the toxic of texts (text, toxic), strongest first, with that strength.
+def mine_terms(labelled: DataFrame) -> dict[str, float]:
+    """All terms that lean to the toxic of texts (text, toxic), strongest first, with that strength.
 
     Strength is the log-likelihood ratio of a term's share of toxic texts against the overall share.
     """
@@ -95,7 +94,7 @@ def mine_terms(labelled: DataFrame, most: int = MINED_TERMS) -> dict[str, float]
     strength = F.col("texts") * (share * F.log(share / prior) + clean_part)
     leaning = counts.where((F.col("toxic") >= 2) & (share >= (1 + prior) / 2)).withColumn("strength", strength)
     narrowest_first = F.col("term").endswith("*"), F.length("term").desc(), "term"
-    return dict(leaning.orderBy(F.desc("strength"), *narrowest_first).select("term", "strength").take(most))
+    return dict(leaning.orderBy(F.desc("strength"), *narrowest_first).select("term", "strength").collect())
 
 
 def _plain_words(texts: pa.Array) -> tuple[Ragged, pa.Array]:

@@ -1,6 +1,6 @@
 """Scoring toxicity with a linear classifier that is trained by weak supervision.
 
-1. Terms are mined from the labelled texts, if there are any.
+1. Terms are mined from the labelled texts, if there are any. Near copies count once.
 2. One pass finds all terms and patterns in every text, and the voters vote on that evidence.
 3. A label model learns the voters' accuracies and correlations from the votes on the whole corpus.
 4. A logistic regression learns from the label model's posteriors. It also sees the terms that no
@@ -15,9 +15,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagrip.llm.documents import version_of, without_documents
+from tagrip.llm.documents import broadcast_if_few, version_of, without_documents
 from tagrip.llm.label_model import LabelModel, fit_label_model
 from tagrip.llm.logistic import SparseMatrix, fit_logistic, sigmoid
+from tagrip.llm.near_duplicates import find_near_duplicates
 from tagrip.llm.texts import per_text, readable, small_batches
 from tagrip.llm.toxic_terms import EVIDENCE, PATTERNS, WORD_LISTS, Evidence, as_bits, as_flags, mine_terms
 from tagrip.llm.voters import Voters
@@ -81,14 +82,20 @@ def fit_toxicity(
     get a vote. The label model counts every document. The classifier is fitted on every labelled
     document and at most ``training_rows`` others. Both samples are chosen by hash.
 
+    In mining and in choosing voters, near copies with the same label count as one document. They are
+    grouped before the sample is drawn, so a much-copied text cannot crowd out the others.
+
     Labels other than 0 and 1, or without an id, are ignored, and of conflicting ones toxic wins.
-    Documents without an id are unlabelled, repeated rows count each time, null texts are empty, and
-    other columns play no part. Without any sign of toxicity, the model scores every text as clean.
+    Documents without an id are unlabelled, repeated rows otherwise count each time, null texts are empty,
+    and other columns play no part. Without any sign of toxicity, the model scores every text as clean.
     """
     labels = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     labels = materialise(labels, "toxic-labels")
-    texts = docs.select("doc_id", readable("text").alias("text"))
-    examples = texts.join(F.broadcast(_hash_sample(labels, F.xxhash64("doc_id"), mining_rows)), "doc_id")
+    texts = docs.select("doc_id", version_of("text").alias("version"), readable("text").alias("text"))
+    labelled = texts.join(broadcast_if_few(labels), "doc_id").select(_example_id(), "text", "toxic")
+    originals = _originals(labelled)
+    drawn = _hash_sample(originals, F.xxhash64("example"), mining_rows)
+    examples = labelled.join(F.broadcast(drawn), "example", "left_semi")
     listed = [word for words in word_lists.values() for word in words]
     with small_batches(docs.sparkSession):
         mined = mine_terms(materialise(examples.select("text", "toxic").distinct(), "labelled-texts"))
@@ -101,7 +108,9 @@ def fit_toxicity(
         evidence = materialise(look_up(evidence, labels, ["doc_id"], "left"), "toxic-evidence")
 
     list_sizes = {name: len(words) for name, words in word_lists.items()}
-    voters = Voters.choose(list_sizes, np.array([*mined.values()]), evidence.where("toxic IS NOT NULL"))
+    witnesses = evidence.where("toxic IS NOT NULL").select(_example_id(), "evidence", "toxic").distinct()
+    witnesses = materialise(witnesses.join(originals, "example", "left_semi"), "labelled-evidence")
+    voters = Voters.choose(list_sizes, np.array([*mined.values()]), witnesses)
     label_model = _fit_to_votes(evidence, voters)
 
     training = _training_set(evidence, training_rows)
@@ -123,6 +132,18 @@ def drop_toxic(docs: DataFrame, fit: ToxicityFit, threshold: float = THRESHOLD)
     return without_documents(docs, rejected)
 
 
+def _example_id() -> Column:
+    """A number for each labelled text, also among those that share a doc_id. Its lowest bit is the label."""
+    return (F.shiftleft(F.xxhash64("doc_id", "version"), 1) + F.col("toxic").cast("long")).alias("example")
+
+
+def _originals(labelled: DataFrame) -> DataFrame:
+    """One (example, toxic) for each label within each group of near copies."""
+    groups = find_near_duplicates(labelled.select(F.col("example").alias("doc_id"), "text"))
+    firsts = groups.groupBy("component_id", F.expr("doc_id & 1").alias("toxic")).agg(F.min("doc_id").alias("example"))
+    return materialise(firsts.drop("component_id"), "labelled-originals")
+
+
 def _hash_sample(rows: DataFrame, lot: Column, most: int) -> DataFrame:
     """The ``most`` rows with the lowest lots. Thinning first keeps each task from offering a full sample."""
     fraction = F.pmod(lot, F.lit(1 << 52)) / (1 << 52)

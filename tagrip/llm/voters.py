@@ -35,7 +35,7 @@ class Voters:
     def choose(cls, list_sizes: dict[str, int], strengths: np.ndarray, labelled: DataFrame) -> Self:
         """The given word lists, whose terms come first, and lexicons of the mined terms that earn their place.
 
-        Any rare word of a much-copied toxic text looks toxic too. So each labelled toxic text has one
+        Any rare word that a few toxic texts share looks toxic too. So each labelled toxic text has one
         unit of credit, which goes again and again to its terms in proportion to the credit they hold.
         Terms that merely accompany better explanations end up with none. A term also has to occur in
         more toxic texts than clean ones. Every row of ``labelled`` (evidence, toxic) counts.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tagrip.llm import queries
 from tagrip.llm.label_model import fit_label_model
 from tagrip.llm.logistic import SparseMatrix, fit_logistic, sigmoid
-from tagrip.llm.toxic_terms import Evidence
+from tagrip.llm.toxic_terms import Evidence, mine_terms
 from tagrip.llm.toxicity import drop_toxic, fit_toxicity
 from tagrip.llm.voters import Voters
 from tests.helpers import assert_same_rows
@@ -86,6 +86,27 @@ def test_a_term_that_the_labels_beyond_the_mining_sample_show_to_be_clean_gets_n
     assert (Voters.choose({}, np.ones(2), labelled).lexicon_of >= 0).tolist() == [True, False]
 
 
+def test_a_crowd_of_near_copies_of_a_long_toxic_text_counts_once(spark):
+    rare = prose(1, 3000, "ba ce di fo gu ha je ki ly mu ny pa qe ri so ty va we xi yo").split()
+    rare = [f"{word}{place}x" for place, word in enumerate(rare)]
+    rows = [(key, abusive(key, SLANG) if key % 8 == 0 else prose(key, 80)) for key in range(1, 801)]
+    copies = [(1000 + copy, f"{' '.join(rare)} idiot {copy}") for copy in range(100)]
+    labels = [(key, int(key % 8 == 0)) for key in range(1, 401)] + [(key, 1) for key, _ in copies]
+    docs = documents(spark, [*rows, *copies, (2000, " ".join(rare[:500]))])
+
+    fit = fit_toxicity(docs, spark.createDataFrame(labels, LABELS))
+    flagged = {row.doc_id for row in fit.scores().where("score >= 0.5").collect()}
+    slang = set(range(8, 801, 8))
+    assert len(flagged & slang) == len(slang)
+    assert flagged - slang == {key for key, _ in copies} and set(rare).isdisjoint(fit.model.terms)
+
+
+def test_every_leaning_term_is_mined(spark):
+    words = [f"w{number:05}" for number in range(5000)]
+    rows = [(" ".join(words), 1), (" ".join(reversed(words)), 1), ("plain", 0), ("simple", 0)]
+    assert len(mine_terms(spark.createDataFrame(rows, "text string, toxic int")).keys() & words) == len(words)
+
+
 def test_the_built_in_voters_need_no_labels(spark):
     insults = ["idiot", "moron", "scum", "vermin", "loser", "bastard"]
     rows = [(key, abusive(key, insults) if key % 10 == 0 else prose(key, 80)) for key in range(1, 400)]
