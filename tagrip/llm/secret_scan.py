@@ -24,6 +24,8 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 # How texts are cut before the ranks of such a file apply.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MAX_CHARS_PER_TOKEN = 1.9
+# The shorter a string, the more often a rare word tokenises as badly as a key.
+MIN_LENGTH = 16
 
 KINDS = ("assign", "access", "hex", "random")
 _KEY_NAMES = "(?i:password|passwd|secret|token|api_?key)"
@@ -33,7 +35,12 @@ KNOWN_SHAPES = {
     "access": (re.compile("(AKIA[A-Z0-9]+)"), 20),
     "hex": (re.compile("([0-9a-f]{24,})"), 24),
 }
-CANDIDATE = re.compile("[A-Za-z0-9+/_-]{20,}={0,2}")
+_KEY_CHARACTER = "[A-Za-z0-9+/_-]"
+# Visible ASCII without the quotes and the equals sign, which set a value apart from its name.
+_PASSWORD_CHARACTER = "[!#-&(-<>-_a-~]"
+_SURROUNDING = ".,:;!?()[]{}<>"
+# A password mixes cases and symbols, and is no web address.
+_PASSWORD = re.compile("(?=.*[a-z])(?=.*[A-Z])(?=.*[!#$%&*?@^~])(?!.*://)")
 # Strings that may tokenise badly, but are public by nature.
 HARMLESS = {
     "digest": "(?:0x)?(?:[0-9A-Fa-f]{32}|[0-9A-Fa-f]{40}|[0-9A-Fa-f]{64}|[0-9A-Fa-f]{96}|[0-9A-Fa-f]{128})",
@@ -41,26 +48,34 @@ HARMLESS = {
     "content id": "Qm[1-9A-HJ-NP-Za-km-z]{44}|bafy[a-z2-7]{55}",
     "uuid": "(?:[A-Za-z]+[/_-])*[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}",
     "ulid": "[0-7][0-9A-HJKMNP-TV-Z]{25}",
-    "number or date": "[0-9+/_-]+",
-    "name or path": "[/_-]*+(?:(?:[A-Z]?[a-z]{1,14}+|[A-Z]{1,14}+|[0-9]++)[0-9]{0,4}+(?:[+/_-]++|=*$))++",
+    "number or date": "[0-9+/_-]++(?:T[0-9+_-]++Z?)?",
+    "word of five vowels or more": "(?=(?i:[^aeiou]*+[aeiou]){5})(?:[A-Za-z][a-z]{0,18}|[A-Z]{1,19})",
 }
 _HARMLESS = re.compile("|".join(HARMLESS.values()))
-_WORTH_SCANNING = rf"""{_KEY_NAMES}["']? *[:=]|{CANDIDATE.pattern}"""
+# The shape of names and paths, but also of keys that are written in groups.
+_GROUPED = re.compile("[/_-]*+(?:(?:[A-Z]?[a-z]{1,14}+|[A-Z]{1,14}+|[0-9]++)[0-9]{0,4}+(?:[+/_-]++|=*$))++")
+_WORD = re.compile("[A-Za-z]+")
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 
 
 def find_secrets(
-    docs: DataFrame, rank_file: str = RANK_FILE, max_chars_per_token: float = MAX_CHARS_PER_TOKEN
+    docs: DataFrame,
+    rank_file: str = RANK_FILE,
+    max_chars_per_token: float = MAX_CHARS_PER_TOKEN,
+    min_length: int = MIN_LENGTH,
 ) -> DataFrame:
     """Add ``secrets``, the (kind, start, end) of every finding in ``text``, by start and then in the order of KINDS.
 
     Positions count code points, and an assignment's span includes the name assigned to. Known shapes
     may overlap each other; a random string is reported unless they cover it already.
 
+    A random string has ``min_length`` characters or more. If it is written in groups or holds
+    punctuation, its letters must also tokenise badly when they are read as lower-case words.
+
     Every row is scanned on its own, whatever its other columns hold and however often it is
     repeated. Null and empty texts have no findings. An existing column ``secrets`` is replaced.
     """
-    scanner = partial(_Scanner, read_vocabulary(rank_file), max_chars_per_token)
+    scanner = partial(_Scanner, read_vocabulary(rank_file), max_chars_per_token, min_length)
     return docs.withColumn("secrets", per_text("text", scanner, "array<struct<kind:string,start:long,end:long>>"))
 
 
@@ -69,9 +84,10 @@ def redact_secrets(
     mask: str = "[SECRET]",
     rank_file: str = RANK_FILE,
     max_chars_per_token: float = MAX_CHARS_PER_TOKEN,
+    min_length: int = MIN_LENGTH,
 ) -> DataFrame:
     """All rows, with each unbroken stretch of findings in ``text`` replaced by the mask. Null stays null."""
-    scanner = partial(_Scanner, read_vocabulary(rank_file), max_chars_per_token)
+    scanner = partial(_Scanner, read_vocabulary(rank_file), max_chars_per_token, min_length)
     masked = per_text("text", lambda: partial(scanner().masked, mask), "string")
     return docs.withColumn("text", F.when(F.col("text").isNotNull(), masked))
 
@@ -79,14 +95,17 @@ def redact_secrets(
 class _Scanner:
     """Scans one task's texts. A linear-time search first sets aside those that cannot hold a finding."""
 
-    def __init__(self, rank_lines: str, max_chars_per_token: float):
+    def __init__(self, rank_lines: str, max_chars_per_token: float, min_length: int):
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(str.split, rank_lines.splitlines())}
         self._encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self._max_chars_per_token = max_chars_per_token
+        self._key_runs = re.compile(f"{_KEY_CHARACTER}{{{min_length},}}={{0,2}}")
+        self._password_runs = re.compile(f"{_PASSWORD_CHARACTER}{{{min_length},}}")
+        self._worth_scanning = rf"""{_KEY_NAMES}["']? *[:=]|{self._password_runs.pattern}"""
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         findings = [[]] * len(texts)
-        for row in pc.indices_nonzero(pc.match_substring_regex(texts, _WORTH_SCANNING)).to_pylist():
+        for row in pc.indices_nonzero(pc.match_substring_regex(texts, self._worth_scanning)).to_pylist():
             findings[row] = self._scan(texts[row].as_py())
         return pa.array(findings, _SPANS)
 
@@ -111,15 +130,40 @@ class _Scanner:
         reported = np.zeros(len(text), bool)
         for _, start, end in known:
             reported[start:end] = True
-        random = [("random", start, end) for start, end in self._random_strings(text) if not reported[start:end].all()]
+        random = []
+        for start, end in (*self._passwords(text), *self._keys(text)):
+            if not reported[start:end].all():
+                random.append(("random", start, end))
+                reported[start:end] = True
         return sorted(known + random, key=lambda found: (found[1], KINDS.index(found[0])))
 
-    def _random_strings(self, text: str) -> Iterator[tuple[int, int]]:
-        for match in CANDIDATE.finditer(text):
-            if not _HARMLESS.fullmatch(match[0]) and self._chars_per_token(match[0]) <= self._max_chars_per_token:
+    def _keys(self, text: str) -> Iterator[tuple[int, int]]:
+        for match in self._key_runs.finditer(text):
+            run = match[0]
+            if _HARMLESS.fullmatch(run) or not self._tokenises_badly(run):
+                continue
+            if not (_GROUPED.fullmatch(run) and self._reads_as_words(run)):
                 yield match.span()
 
-    def _chars_per_token(self, run: str, piece: int = 4096) -> float:
+    def _passwords(self, text: str) -> Iterator[tuple[int, int]]:
+        for match in self._password_runs.finditer(text):
+            core = match[0].strip(_SURROUNDING)
+            if _PASSWORD.match(core) and self._tokenises_badly(core) and not self._reads_as_words(core):
+                yield match.span()
+
+    def _tokenises_badly(self, run: str) -> bool:
+        return len(run) / self._count_tokens(run) <= self._max_chars_per_token
+
+    def _reads_as_words(self, run: str) -> bool:
+        """Capitals, digits and separators cost tokens in any name, so only the letters are judged.
+
+        Where they are a third of the run or less, as in a time stamp, they are too few to tell.
+        """
+        words = _WORD.findall(run.lower())
+        letters = sum(map(len, words))
+        tokens = self._count_tokens(" " + " ".join(words))
+        return 3 * letters <= len(run) or letters / tokens > self._max_chars_per_token
+
+    def _count_tokens(self, run: str, piece: int = 4096) -> int:
         """Merging takes quadratic time on unbroken letters, so a very long run is encoded piece by piece."""
-        tokens = sum(len(self._encoding.encode_ordinary(run[at : at + piece])) for at in range(0, len(run), piece))
-        return len(run) / tokens
+        return sum(len(self._encoding.encode_ordinary(run[at : at + piece])) for at in range(0, len(run), piece))

@@ -4,6 +4,7 @@ import base64
 import hashlib
 import random
 import re
+import string
 import uuid
 
 from tagrip.llm import queries
@@ -22,9 +23,9 @@ def known_shapes(text):
     return [f"{kind}:{start}:{end}" for start, _, kind, end in sorted(found)]
 
 
-def random_spans(spark, strings):
+def random_spans(spark, strings, **options):
     docs = documents(spark, ((place, f"😀 see {text} here") for place, text in enumerate(strings)))
-    rows = find_secrets(docs).orderBy("doc_id").collect()
+    rows = find_secrets(docs, **options).orderBy("doc_id").collect()
     return [[row.text[start:end] for kind, start, end in row.secrets if kind == "random"] for row in rows]
 
 
@@ -53,6 +54,28 @@ def test_random_strings_of_unknown_shape_are_found(spark):
     assert sum(found == [key] for found, key in zip(random_spans(spark, keys), keys)) >= 0.97 * len(keys)
 
 
+def test_short_grouped_and_punctuated_secrets_are_found(spark):
+    # These keys and passwords are made up for the test.
+    secrets = ["q8Zr2LxV0pTb7KfW", "XQZJV-KWPFH-GTYRM-BDLCS", "xqzjv_kwpfh_gtyrm_bdlcs", "q8Z#r2L!xV0$pT;b7K"]
+    assert random_spans(spark, secrets) == [[secret] for secret in secrets]
+    draw = random.Random(7)
+    keys = ["-".join("".join(draw.choices(string.ascii_uppercase, k=5)) for _ in range(4)) for _ in range(300)]
+    assert sum(found == [key] for found, key in zip(random_spans(spark, keys), keys)) >= 0.97 * len(keys)
+
+
+def test_the_least_length_is_a_parameter(spark):
+    # These keys are made up for the test.
+    keys = ["q8Zr2LxV0pTb", "q8Zr2LxV0pTb7KfW"]
+    assert random_spans(spark, keys, min_length=12) == [[key] for key in keys]
+    assert random_spans(spark, keys, min_length=17) == [[], []]
+
+
+def test_names_times_and_addresses_with_punctuation_are_not_secrets(spark):
+    harmless = ["HAVE_SYS_PARAM_H", "2024-11-15T13-00-00Z", "Jo.Lee.55@mail4.example.com", "https://x.io/?q=Z&p=2"]
+    harmless += ["20241115T130000Z", "einieerpfverkeit"]
+    assert random_spans(spark, harmless) == [[]] * len(harmless)
+
+
 def test_digests_identifiers_and_long_words_are_not(spark):
     harmless = [
         "AbstractSingletonProxyFactoryBean",
