label_trend_stream: read the inbox and stored posts once per update

Symptom: Each run scanned its inbox five times and the stored posts three times before ranking, and deduplicated the arriving posts twice.
Evidence: On 500,000 posts (the large input) the five runs read 19,766,366 rows and shuffled 287 MB written, 292 MB read, through 113 exchanges.
Fix: Keep the deduplicated arrivals in scratch space, and find the backlog, resent posts and reposts to clean in one pass over the stored posts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1049 -> 882 s, shuffle 2.70 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 8.88 -> 5.96 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 213 -> 213 MB; at 6 GB of input CPU 2654 -> 2933 s, shuffle 18.01 -> 13.86 GB, spill 0.00 -> 0.00 GB, read 54.76 -> 36.81 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 688 -> 747 MB; with hot keys, at 1 GB of input CPU 855 -> 936 s, shuffle 2.67 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 8.83 -> 5.90 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 213 -> 213 MB.

@@ -93,6 +93,12 @@ class StoredTable:
         current = self.version()
         return self._scan(current.schema, current.paths)
 
+    def located(self) -> DataFrame:
+        """The current rows as ``patch`` offers them to its filter, each with the ``_file`` that holds it."""
+        current = self.version()
+        file = F.col("_metadata.file_path") if current.paths else F.lit(None).cast("string")
+        return self._scan(current.schema, current.paths).withColumn("_file", file)
+
     def untouched(self) -> DataFrame:
         """The current rows that the last write left where they were."""
         current = self.version()

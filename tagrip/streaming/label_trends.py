@@ -66,18 +66,21 @@ class LabelTrendService(StandingJob):
         return (F.col("batch_id") <= last_batch) & (F.col("ingested_at") <= time_literal(_last_run(self.posts)))
 
     def _update_posts(self, run_time: datetime) -> None:
-        started, clock, stored = time.monotonic(), time_literal(run_time), self.posts.read()
+        started, clock, stored = time.monotonic(), time_literal(run_time), self.posts.version()
+        columns = stored.schema.names
         due = self.inbox.read().where(~self._taken() & (F.col("ingested_at") <= clock))
-        arrivals = first_per_group(due, ["post_id"], [F.desc("batch_id")]).select(stored.columns)
-        backlog = stored.join(due, "post_id", "left_anti").union(arrivals).where("tags IS NULL")
+        arrivals = materialise(first_per_group(due, ["post_id"], [F.desc("batch_id")]).select(columns), "arrivals")
+        changing = materialise(_changing(self.posts.located(), arrivals, clock), "changing-posts")
+        backlog = changing.where("unlabelled IS NOT NULL AND NOT resent").select("unlabelled.*")
+        backlog = backlog.union(arrivals.where("tags IS NULL"))
         tried = label_all(materialise(backlog, "backlog"), self.labeller_at(run_time))
-        tried = materialise(tried.select(stored.columns), "tried-posts")
+        tried = materialise(tried.select(columns), "tried-posts")
         labelled, waiting = tried.selectExpr("count(tags)", "count_if(tags IS NULL)").first()
-        replaced = due.select("post_id").union(tried.select("post_id"))
+        replaced = arrivals.select("post_id").union(tried.select("post_id"))
 
         def affected(rows: DataFrame) -> DataFrame:
-            cleaned = strip_reposted_handles(rows, clock).where("removed > 0").select(rows.columns)
-            return rows.join(replaced, "post_id", "left_semi").union(cleaned)
+            # Another job may have moved posts to other files while the labeller was at work.
+            return changing if self.posts.version().number == stored.number else _changing(rows, arrivals, clock)
 
         def merged(rows: DataFrame) -> DataFrame:
             # Failures get files of their own, so that taking them again rewrites little else.
@@ -100,5 +103,20 @@ class LabelTrendService(StandingJob):
             self.rankings.append(ranking, last_run=run_time.isoformat())
 
 
+def _changing(located: DataFrame, arrivals: DataFrame, clock: Column) -> DataFrame:
+    """The ``_file`` of each stored post that is ``resent``, lacks tags or loses a handle, from one pass.
+
+    Only a post without tags takes its columns through the join, as ``unlabelled``.
+    """
+    unlabelled = F.when(F.col("tags").isNull(), F.struct(*arrivals.columns)).alias("unlabelled")
+    return (
+        strip_reposted_handles(located, clock)
+        .select("post_id", "_file", "removed", unlabelled)
+        .join(arrivals.selectExpr("post_id", "true AS resent"), "post_id", "left")
+        .where("resent OR unlabelled IS NOT NULL OR removed > 0")
+        .selectExpr("_file", "resent IS NOT NULL AS resent", "unlabelled")
+    )
+
+
 def _last_run(table: StoredTable) -> datetime:
     return datetime.fromisoformat(table.version().notes.get("last_run", datetime.min.isoformat()))

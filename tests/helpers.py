@@ -1,6 +1,8 @@
 """Comparing results, and running SQL on a data folder with DuckDB."""
 
 import math
+import uuid
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
@@ -68,6 +70,24 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+@contextmanager
+def work_done(spark: SparkSession) -> Iterator[Counter[str]]:
+    """Once the block has ended: the ``rows_read``, ``rows_shuffled`` and ``bytes_shuffled`` of its jobs."""
+    context, group, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield totals
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    for stage in map(store.lastStageAttempt, filter(tracker.getStageInfo, stages)):
+        totals["rows_read"] += stage.inputRecords()
+        totals["rows_shuffled"] += stage.shuffleWriteRecords()
+        totals["bytes_shuffled"] += stage.shuffleWriteBytes()
+
+
 def _spark_type(name: str) -> str:
     return f"array<{_spark_type(name[:-2])}>" if name.endswith("[]") else SPARK_TYPES[name]
 

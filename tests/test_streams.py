@@ -20,7 +20,7 @@ from tagrip.streaming.labelling import LabelService, ReplyMonitor
 from tagrip.streaming.trends import HourlyTotals, TrendRefresher
 from tagrip.streaming.upserts import token_upserter
 from tests.awkward_tables import TEN_MINUTES, TICK, arrow_schema, awkward_rows, write_rows
-from tests.helpers import assert_matches_sql, assert_same_rows, duck, settings
+from tests.helpers import assert_matches_sql, assert_same_rows, duck, settings, work_done
 
 BATCHES = 5
 
@@ -257,3 +257,48 @@ def test_a_late_reply_reaches_the_ranking_but_misses_the_cleanup(spark, tmp_path
     expected = [(first, 1, "#a", 3.5 / 0.8, 0, 1)]
     expected += [(second, 1, "#a", 2.5 / 0.8, 0, 0), (second, 2, "@u2", 2.5 / 0.8, 0, 0)]
     assert_same_rows(label_trend_stream(spark, str(tmp_path), [first, second]), expected)
+
+
+def trend_service(spark, folder, replies):
+    """The replies are made up for the test."""
+    deliver(folder, "label_responses", 0, replies)
+    labeller = retrying_labeller(read_table(spark, str(folder), "label_responses"))
+    return LabelTrendService(spark, f"{folder}/job", lambda _: labeller)
+
+
+def test_a_run_reads_its_inbox_once_and_the_stored_posts_once_before_ranking_them(spark, tmp_path):
+    first, second, count = datetime(2024, 11, 12), datetime(2024, 11, 13), 2000
+    posts = [(key, "", first, "ann", ["#a"] if key else None, 0, 0, first) for key in range(count)]
+    deliver(tmp_path, "posts", 0, [*posts, (count, "", first, "ann", ["#b"], 0, 0, second)])
+    service, stream = trend_service(spark, tmp_path, []), stream_table(spark, str(tmp_path), "posts")
+    service.serve(stream, [first])
+    with work_done(spark) as work:
+        service.serve(stream, [second])
+    assert count < work["rows_read"] < 3.5 * count
+
+
+@pytest.mark.parametrize("rewritten_meanwhile", [False, True])
+def test_a_run_merges_resent_repeated_and_odd_posts(spark, tmp_path, rewritten_meanwhile):
+    first, second = datetime(2024, 11, 12), datetime(2024, 11, 13)
+    early = [(1, "", ["#old"]), (2, None, None), (3, "RT @u: hi", ["@u", None]), (4, "", []), (5, "", None)]
+    early += [(6, "", ["#old"]), (None, None, None)]
+    late = [(1, "", None), (1, "", None), (2, None, ["#two"]), (6, "", ["#six"]), (7, None, None)]
+    service = trend_service(spark, tmp_path, [(1, 1, first, '{"tags": ["#one"]}')])
+    labeller = service.labeller_at(first)
+
+    def labeller_at(now):
+        if rewritten_meanwhile and now == second:
+            service.posts.rewrite(lambda rows: rows.repartition(3))
+        return labeller
+
+    service.labeller_at = labeller_at
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        for number, (now, posts) in enumerate([(first, early), (second, late)]):
+            rows = [(key, content, first + TICK, None, tags, 0, 0, now) for key, content, tags in posts]
+            deliver(tmp_path, "posts", number, rows)
+            service.serve(stream_table(spark, str(tmp_path), "posts"), [now])
+
+    expected = [(1, ["#one"]), (2, ["#two"]), (3, [None]), (4, []), (5, None), (6, ["#six"]), (7, None)]
+    # A null id matches nothing, so the second try of that post does not replace the first.
+    assert_same_rows(service.posts.read().select("post_id", "tags"), [*expected, (None, None), (None, None)])
+    assert_same_rows(service.runs.read().drop("labelling_seconds"), [(first, 0, 3), (second, 1, 3)])
