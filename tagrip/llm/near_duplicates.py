@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagrip.llm.components import connected_components
-from tagrip.llm.documents import broadcast_if_few, distinct_documents, having_ids, one_per_id, version_of
+from tagrip.llm.documents import broadcast_if_few, distinct_documents, having_ids, one_per_id, repeats_an_id, version_of
 from tagrip.llm.prefix_filter import pairs_across_components, pairs_with_centres, prefix_entries
 from tagrip.llm.shingles import SIGNATURE, Similarity
 from tagrip.llm.texts import per_text, small_batches
@@ -36,17 +36,18 @@ def find_near_duplicates(
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text", version_of("text").alias("version"))
     signature = per_text("text", lambda: similarity.signatures, SIGNATURE, _HASHING_BYTES)
-    signatures = texts.select("doc_id", "version", signature.alias("signature"))
-    signatures = one_per_id(signatures, "doc_id", F.desc("version")).select("doc_id", "signature.*")
+    signatures = texts.where("doc_id IS NOT NULL").select("doc_id", "version", signature.alias("signature"))
     with small_batches(docs.sparkSession):
-        signatures = materialise(signatures, "signatures")
+        signatures = materialise(signatures.select("doc_id", "version", "signature.*"), "signatures")
+        if repeats_an_id(signatures, "doc_id"):
+            signatures = materialise(one_per_id(signatures, "doc_id", F.desc("version")), "distinct-signatures")
         leaders = materialise(one_per_id(signatures.where("size > 0"), "fingerprint", F.col("doc_id")), "leaders")
         components = _components(texts, leaders, similarity, small_bucket).withColumnRenamed("node", "doc_id")
 
     of_set = leaders.join(components, "doc_id", "left")
     of_set = of_set.select("fingerprint", F.coalesce("component", "doc_id").alias("first"))
     component_id = F.coalesce("first", "doc_id")
-    return look_up(signatures, of_set, ["fingerprint"], "left").select(
+    return look_up(signatures, of_set, ["fingerprint"], "left", narrow=True).select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         component_id.alias("component_id"),
@@ -88,7 +89,8 @@ def _table_keys(leaders: DataFrame) -> DataFrame:
 
 def _shared(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose key also occurs in another, with the number of its ``sharers``."""
-    return look_up(rows, rows.groupBy(key).agg(F.count("*").alias("sharers")).where("sharers > 1"), [key])
+    shared = rows.groupBy(key).agg(F.count("*").alias("sharers")).where("sharers > 1")
+    return look_up(rows, shared, [key], narrow=True)
 
 
 def _pairs_of_items(rows: DataFrame) -> DataFrame:

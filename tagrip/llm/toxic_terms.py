@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tagrip.llm.ragged import Ragged
 from tagrip.llm.texts import split_words, text_chunks
+from tagrip.sources.scratch import materialise
 
 # Common English abuse, by kind.
 WORD_LISTS = {
@@ -33,6 +34,7 @@ PATTERNS = {
 }
 STEM_LENGTHS = range(3, 8)
 EVIDENCE = "struct<n_words:long,terms:array<long>,counts:array<long>,patterns:long>"
+_BROADCAST_TERMS = 250_000
 
 
 @dataclass(frozen=True)
@@ -83,12 +85,20 @@ def mine_terms(labelled: DataFrame) -> dict[str, float]:
     """All terms that lean to the toxic of texts (text, toxic), strongest first, with that strength.
 
     Strength is the log-likelihood ratio of a term's share of toxic texts against the overall share.
+    A term has to be in two toxic texts, so those are counted first. If such terms are few enough to
+    broadcast, the other texts shuffle no counts but theirs.
     """
     prior = labelled.agg(F.avg("toxic")).first()[0]
     if prior in (None, 0, 1):
         return {}
-    counts = labelled.mapInArrow(_count_terms, "term string, toxic long, texts long").groupBy("term")
-    counts = counts.agg(F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts"))
+    in_toxic, in_others = (
+        labelled.where(label).mapInArrow(_count_terms, "term string, toxic long, texts long")
+        for label in ("toxic = 1", "toxic IS DISTINCT FROM 1")
+    )
+    candidates = materialise(_summed(in_toxic).where("toxic >= 2"), "candidate-terms")
+    if candidates.count() <= _BROADCAST_TERMS:
+        in_others = in_others.join(F.broadcast(candidates.select("term")), "term", "left_semi")
+    counts = _summed(candidates.union(in_others))
     share = F.col("toxic") / F.col("texts")
     clean_part = F.coalesce((1 - share) * F.log((1 - share) / (1 - prior)), F.lit(0))
     strength = F.col("texts") * (share * F.log(share / prior) + clean_part)
@@ -97,6 +107,10 @@ def mine_terms(labelled: DataFrame) -> dict[str, float]:
     return dict(leaning.orderBy(F.desc("strength"), *narrowest_first).select("term", "strength").collect())
 
 
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts"))
+
+
 def _plain_words(texts: pa.Array) -> tuple[Ragged, pa.Array]:
     numbers, spaced = split_words(texts)
     parts, words = split_words(pc.replace_substring_regex(pc.utf8_lower(spaced), r"[^\pL\pM\pN]+", " "))

@@ -23,7 +23,7 @@ from tagrip.llm.texts import per_text, readable, small_batches
 from tagrip.llm.toxic_terms import EVIDENCE, PATTERNS, WORD_LISTS, Evidence, as_bits, as_flags, mine_terms
 from tagrip.llm.voters import Voters
 from tagrip.operators.joins import look_up
-from tagrip.sources.scratch import materialise
+from tagrip.sources.scratch import materialise, precomputed
 
 THRESHOLD = 0.5
 MINING_ROWS = 20_000
@@ -32,6 +32,8 @@ TERM_PENALTY = 3.0
 SUMMARY_PENALTY = 0.01
 # Counts are taken relative to the text's length plus this, so that one word does not decide a short text.
 _DAMPING_WORDS = 100
+# Each mining task shuffles its own vocabulary, so a sample strewn over many files is read in larger shares.
+_MINED_PER_TASK = 2_500
 
 
 @dataclass(frozen=True)
@@ -98,14 +100,14 @@ def fit_toxicity(
     examples = labelled.join(F.broadcast(drawn), "example", "left_semi")
     listed = [word for words in word_lists.values() for word in words]
     with small_batches(docs.sparkSession):
-        mined = mine_terms(materialise(examples.select("text", "toxic").distinct(), "labelled-texts"))
+        mined = mine_terms(_distinct_texts(examples).coalesce(max(1, mining_rows // _MINED_PER_TASK)))
     mined = {term: strength for term, strength in mined.items() if term not in listed}
     terms = (*listed, *mined)
 
     found = per_text("text", lambda: lambda chunk: Evidence.in_texts(chunk, terms).to_arrow(), EVIDENCE)
     evidence = docs.select("doc_id", version_of("text").alias("version"), found.alias("evidence"))
     with small_batches(docs.sparkSession):
-        evidence = materialise(look_up(evidence, labels, ["doc_id"], "left"), "toxic-evidence")
+        evidence = materialise(look_up(evidence, labels, ["doc_id"], "left", narrow=True), "toxic-evidence")
 
     list_sizes = {name: len(words) for name, words in word_lists.items()}
     witnesses = evidence.where("toxic IS NOT NULL").select(_example_id(), "evidence", "toxic").distinct()
@@ -144,6 +146,15 @@ def _originals(labelled: DataFrame) -> DataFrame:
     return materialise(firsts.drop("component_id"), "labelled-originals")
 
 
+def _distinct_texts(sample: DataFrame) -> DataFrame:
+    """The distinct (text, toxic) of a sample of bounded size. Only those whose checksum repeats are shuffled."""
+    checksum = F.xxhash64("text", "toxic").alias("checksum")
+    sample = materialise(sample.select("text", "toxic", checksum), "labelled-texts")
+    repeated = F.broadcast(precomputed(sample.groupBy("checksum").count().where("count > 1"), "repeated-texts"))
+    single, copies = (sample.join(repeated, "checksum", how) for how in ("left_anti", "left_semi"))
+    return single.union(copies.distinct()).drop("checksum")
+
+
 def _hash_sample(rows: DataFrame, lot: Column, most: int) -> DataFrame:
     """The ``most`` rows with the lowest lots. Thinning first keeps each task from offering a full sample."""
     fraction = F.pmod(lot, F.lit(1 << 52)) / (1 << 52)

@@ -10,15 +10,20 @@ from tagrip.functions.names import quoted
 _KEY_HASH = "_key_hash"
 
 
-def look_up(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def look_up(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner", narrow: bool = False
+) -> DataFrame:
     """Join rows with a side that has one row, or a few, for each key.
 
     Adaptive execution broadcasts ``per_key`` if its measured size allows, and otherwise splits
     the partitions of hot keys. It cannot split a join that shares its shuffle with an aggregate
     on the same keys, which is the usual case here. Joining on the keys' hash as well gives the
-    join shuffles of its own.
+    join shuffles of its own. ``narrow`` keeps one bit of that hash, for rows so short that eight
+    more bytes which do not compress would be much of their shuffle.
     """
     key_hash = F.xxhash64(*map(quoted, keys))
+    if narrow:
+        key_hash = key_hash.bitwiseAND(1)
     joined = rows.withColumn(_KEY_HASH, key_hash).join(per_key.withColumn(_KEY_HASH, key_hash), [_KEY_HASH, *keys], how)
     return joined.drop(_KEY_HASH)
 

@@ -115,5 +115,12 @@ def test_dropping_keeps_one_row_of_each_group(spark):
     assert_same_rows(drop_near_duplicates(documents(spark, others + kept)), documents(spark, kept).collect())
 
 
+@pytest.mark.parametrize("repeats", [[], [(2, "shorter"), (2, None), (3, None)]])
+def test_rows_without_an_id_are_left_out_whether_or_not_an_id_repeats(spark, repeats):
+    text = "one two three four five six"
+    docs = documents(spark, [(None, text), (None, None), (1, text), (2, text), (3, None), (4, ""), *repeats])
+    assert_same_rows(find_near_duplicates(docs), [(1, 2, 1, True), (2, 2, 1, False), (3, 0, 3, True), (4, 0, 4, True)])
+
+
 def test_no_documents(spark):
     assert find_near_duplicates(documents(spark, [])).collect() == []

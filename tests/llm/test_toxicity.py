@@ -12,9 +12,9 @@ from tagrip.llm import queries
 from tagrip.llm.label_model import fit_label_model
 from tagrip.llm.logistic import SparseMatrix, fit_logistic, sigmoid
 from tagrip.llm.toxic_terms import Evidence, mine_terms
-from tagrip.llm.toxicity import drop_toxic, fit_toxicity
+from tagrip.llm.toxicity import _distinct_texts, drop_toxic, fit_toxicity
 from tagrip.llm.voters import Voters
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, work_done
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 LABELS = "doc_id long, toxic int"
@@ -107,6 +107,25 @@ def test_every_leaning_term_is_mined(spark):
     assert len(mine_terms(spark.createDataFrame(rows, "text string, toxic int")).keys() & words) == len(words)
 
 
+def test_terms_that_no_toxic_text_holds_are_not_shuffled(spark, monkeypatch):
+    words = " ".join(f"w{number:05}" for number in range(5000))
+    rows = [("ox ax", 1), ("ox ax it", 1), (words, 0), ("ax", 0), ("ax", None), ("", 0)]
+    labelled = spark.createDataFrame(rows, "text string, toxic int")
+    with work_done(spark) as work:
+        mined = mine_terms(labelled)
+    assert mined == {"ox": pytest.approx(2 * np.log(5 / 2))} and 0 < work["rows_shuffled"] < 100
+    monkeypatch.setattr("tagrip.llm.toxic_terms._BROADCAST_TERMS", 0)
+    assert mine_terms(labelled) == mined
+
+
+def test_only_the_repeated_texts_of_the_mining_sample_are_shuffled(spark):
+    rows = [(prose(key, 2000), key % 2) for key in range(100)]
+    rows += [rows[0], rows[0], (rows[0][0], 1), ("", 0), ("", 0), ("", 1), (" ", 0)]
+    with work_done(spark) as work:
+        assert_same_rows(_distinct_texts(spark.createDataFrame(rows, "text string, toxic int")), set(rows))
+    assert 0 < work["bytes_shuffled"] < sum(len(text) for text, _ in rows) / 10
+
+
 def test_the_built_in_voters_need_no_labels(spark):
     insults = ["idiot", "moron", "scum", "vermin", "loser", "bastard"]
     rows = [(key, abusive(key, insults) if key % 10 == 0 else prose(key, 80)) for key in range(1, 400)]
