@@ -14,6 +14,8 @@ from tagrip.operators.running_totals import with_starts
 from tagrip.sources.scratch import materialise
 
 _SLICE = timedelta(minutes=1)
+# A term is common if it has one in so many of all (document, term) pairs. No corpus can have more such terms than this.
+_COMMON_TERMS = 100_000
 
 
 def digest_entries(posts: DataFrame, tags: DataFrame, base_time: Moment) -> DataFrame:
@@ -62,29 +64,44 @@ def digest_parts(entries: DataFrame, characters: int) -> DataFrame:
 
 def extractive_summaries(posts: DataFrame) -> DataFrame:
     """Per tag, its number of distinct texts and the one with the highest summed TF-IDF weight."""
-    # Terms and tags travel with a hash of their text, so a text is not copied for each of them.
-    texts = posts.where("content IS NOT NULL").withColumn("text_id", F.expr("unhex(sha2(content, 224))"))
-    documents = texts.select("text_id", "content").distinct()
-    terms = words(ascii_lower(F.col("content")))
-
-    # Every document also holds the empty term, whose holders are thus the number of documents.
-    held = documents.select(F.explode(F.array_append(F.array_distinct(terms), "")).alias("term"))
-    holders = materialise(held.groupBy("term").count(), "term-holders")
-    document_count = holders.where("term = ''").select("count").scalar()
-    rarities = holders.select("term", F.ln(document_count / F.col("count")).alias("rarity"))
-    occurrences = documents.select("text_id", F.explode(terms).alias("term"))
-    weights = look_up(occurrences, rarities, ["term"]).groupBy("text_id").agg(F.expr("sum(rarity) AS weight"))
-
-    weighed = documents.join(weights, "text_id", "left").fillna({"weight": 0.0})
-    ranked = weighed.selectExpr("text_id", "struct(-round(weight, 6) AS lightness, content, weight) AS document")
+    # Terms travel with the number of their text and tags with its hash, so it is not copied for each of them.
+    texts = posts.where("content IS NOT NULL")
+    text_id = F.expr("unhex(sha2(content, 224)) AS text_id")
+    documents = texts.select("content").distinct().withColumn("text_no", F.monotonically_increasing_id())
+    documents = materialise(documents, "distinct-texts")
+
+    weighed = documents.join(_weights(documents), "text_no", "left").fillna({"weight": 0.0})
+    ranked = weighed.select(text_id, F.expr("struct(-round(weight, 6) AS lightness, content, weight) AS document"))
     return (
-        look_up(mentions(texts, "text_id").distinct(), ranked, ["text_id"])
+        look_up(mentions(texts, text_id).distinct(), ranked, ["text_id"], narrow=True)
         .groupBy("tag")
         .agg(F.expr("count(*) AS document_count"), F.expr("min(document) AS best"))
         .select("tag", "document_count", "best.weight", strip_blanks(F.col("best.content")).alias("summary"))
     )
 
 
+def _weights(documents: DataFrame) -> DataFrame:
+    """The summed TF-IDF ``weight`` of each document (text_no, content) that has a term.
+
+    Most occurrences are of common terms, and are added up where their document lies. Only the others
+    are shuffled to meet the rest of the vocabulary, which may be of any size.
+    """
+    terms = words(ascii_lower(F.col("content")))
+
+    # Every document also holds the empty term, whose holders are thus the number of documents.
+    held = documents.select(F.explode(F.array_append(F.array_distinct(terms), "")).alias("term"))
+    holders = materialise(held.groupBy("term").count(), "term-holders")
+    document_count, holdings = holders.agg(F.max("count"), F.sum("count")).first()
+    rarity = F.ln(F.lit(document_count) / F.col("count")).alias("rarity")
+    is_common = F.col("count") >= F.lit(holdings) / _COMMON_TERMS
+    common, rare = (holders.where(chosen).select("term", rarity) for chosen in (is_common, ~is_common))
+
+    occurrences = documents.select("text_no", F.explode(terms).alias("term"))
+    of_common = occurrences.join(F.broadcast(common), "term")
+    of_rare = look_up(occurrences.join(F.broadcast(common), "term", "left_anti"), rare, ["term"], narrow=True)
+    return of_common.unionByName(of_rare).groupBy("text_no").agg(F.expr("sum(rarity) AS weight"))
+
+
 def _line(entry: Column) -> Column:
     author, content = or_none(entry["author"]), or_none(entry["content"])
     return F.format_string("- [%s] %s: %s\n", time_text(entry["posted_at"]), author, content)

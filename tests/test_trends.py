@@ -1,12 +1,13 @@
 """Tag rankings and estimates beyond their default parameters."""
 
+import math
 from datetime import datetime, timedelta
 
 import pytest
 
-from tagrip.operators.posts import tags, trending
+from tagrip.operators.posts import digests, tags, trending
 from tagrip.plans import trends, trends_sql
-from tests.helpers import assert_matches_sql, assert_same_rows, duck
+from tests.helpers import assert_matches_sql, assert_same_rows, duck, settings, work_done
 
 
 def test_the_ten_day_score_by_hand(spark):
@@ -49,3 +50,25 @@ def test_estimated_authors_are_close_to_the_true_number(spark, tables, data):
 def test_an_empty_name_is_an_author_and_null_is_not(spark):
     posts = spark.createDataFrame([("", ["a"]), (None, ["b"])], "author string, tags array<string>")
     assert_same_rows(tags.approximate_tag_users(posts), [("a", 1, 1), ("b", 1, 0)])
+
+
+def test_summaries_do_not_shuffle_the_occurrences_of_common_terms(spark):
+    filler = " ".join(f"w{number}" for number in range(100))
+    posts = spark.range(1000).selectExpr(f"concat(id, ' {filler}') AS content", "array('x') AS tags")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), work_done(spark) as work:
+        assert_same_rows(digests.extractive_summaries(posts), [("x", 1000, math.log(1000), f"0 {filler}")])
+    assert 0 < work["rows_shuffled"] < 20_000
+
+
+@pytest.mark.parametrize("common_terms", [1, 5, 100])
+def test_summaries_of_odd_posts_do_not_depend_on_which_terms_are_common(spark, monkeypatch, common_terms):
+    monkeypatch.setattr(digests, "_COMMON_TERMS", common_terms)
+    rows = [("a A b b", ["x", "x", None]), ("a A b b", ["x", "y"]), ("a c", ["x"]), ("a", None), ("!", [])]
+    posts = spark.createDataFrame([*rows, ("", ["z"]), (None, ["x", "silent"])], "content string, tags array<string>")
+    weight = 2 * math.log(5 / 3) + 2 * math.log(5)
+    expected = [("x", 2, weight, "a A b b"), ("y", 1, weight, "a A b b"), ("z", 1, 0.0, "")]
+    assert_same_rows(digests.extractive_summaries(posts), expected)
+
+
+def test_no_posts_give_no_summaries(spark):
+    assert digests.extractive_summaries(spark.createDataFrame([], "content string, tags array<string>")).isEmpty()
